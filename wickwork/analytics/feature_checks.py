@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickwork.features import ExponentialAverage, FeaturePipeline, with_features
 from wickwork.features.standard import MA_WINDOWS, MOMENTUM_WINDOWS
-from wickwork.functions.rolling import rolling_mean
+from wickwork.functions.rolling import rolling_mean, running_totals
 from wickwork.functions.times import utc_day
 from wickwork.operators.series import Running, Series, candle_series, priced_series
 from wickwork.operators.smoothing import span_weight
@@ -19,32 +19,31 @@ _LEAST_DEVIATION = 1e-9
 
 def profile(series: Series, pipeline: FeaturePipeline) -> DataFrame:
     """By series and output of a pipeline: its nulls, when it first has a value, the nulls after that, and its range."""
-
-    def described(name: str) -> Column:
-        ready = F.col(name).isNotNull()
-        nulls = F.count("*") - F.count(name)
-        warm_up_rows = F.min(F.when(ready, F.col("earlier_rows")))
-        return F.struct(
-            F.lit(name).alias("feature"),
-            F.count("*").alias("row_count"),
-            nulls.alias("null_count"),
-            F.min(F.when(ready, F.col(series.order))).alias("first_ready_time"),
-            F.zeroifnull(nulls - warm_up_rows).alias("nulls_after_ready"),
-            F.min(name).alias("min_value"),
-            F.max(name).alias("max_value"),
-        )
-
     rows = pipeline.apply(series.running({"earlier_rows": Running.sum(F.lit(1))})).to_frame()
-    profiles = rows.groupBy(*series.keys).agg(F.array(*map(described, pipeline.outputs)).alias("profiles"))
-    return profiles.select(*series.keys, F.inline("profiles"))
+    values = F.posexplode(F.array(*pipeline.outputs)).alias("place", "value")
+    ready = F.col("value").isNotNull()
+    nulls = F.count_if(~ready)
+    profiles = rows.select(*series.keys, series.order, "earlier_rows", values).groupBy(*series.keys, "place").agg(
+        F.get(F.lit(pipeline.outputs), "place").alias("feature"),
+        F.count("*").alias("row_count"),
+        nulls.alias("null_count"),
+        F.min(F.when(ready, F.col(series.order))).alias("first_ready_time"),
+        F.zeroifnull(nulls - F.min(F.when(ready, F.col("earlier_rows")))).alias("nulls_after_ready"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+    return profiles.drop("place")
 
 
 def relative_signals(
     window: WindowSpec, ma_windows: Sequence[int] = MA_WINDOWS, momentum_windows: Sequence[int] = MOMENTUM_WINDOWS
 ) -> dict[str, Column]:
-    """The close relative to each simple average and to each earlier close, which makes symbols comparable."""
+    """The close relative to each simple average and to each earlier close, which makes symbols comparable.
+
+    The step needs the ``running_totals`` of the close.
+    """
     close = F.col("close")
-    levels = {f"SMA_{rows}": rolling_mean(close, rows, window) for rows in ma_windows}
+    levels = {f"SMA_{rows}": rolling_mean("close", rows, window) for rows in ma_windows}
     levels |= {f"MMT_{rows}": F.lag(close, rows).over(window) for rows in momentum_windows}
     return {name: F.try_divide(close, level) - 1 for name, level in levels.items()}
 
@@ -63,21 +62,23 @@ def sweep_windows(
         outcome = F.lead(close, horizon).over(window) / close - 1
         return {**relative_signals(window, ma_windows, momentum_windows), "outcome": outcome}
 
-    def scored(name: str, signal: Column) -> Column:
-        outcome = F.when(signal.isNotNull(), F.col("outcome"))
-        deviations = F.stddev_pop(signal), F.stddev_pop(outcome)
-        varies = F.least(*deviations) >= _LEAST_DEVIATION
-        correlation = F.when(varies, F.covar_pop(signal, outcome) / (deviations[0] * deviations[1]))
-        return F.struct(F.lit(name).alias("feature"), F.count(signal).alias("pair_count"), correlation.alias("correlation"))
-
-    series = priced_series(candles).windowed(signals_and_outcome, before=max(*ma_windows, *momentum_windows), after=horizon)
+    series = priced_series(candles).windowed(
+        *running_totals("close"), signals_and_outcome, before=max([*ma_windows, *momentum_windows]), after=horizon
+    )
     averages = [ExponentialAverage(span) for span in ma_windows]
     signals = {name: F.col(name) for name in series.columns if name.startswith(("SMA_", "MMT_"))}
     signals |= {average.name: F.try_divide(close, F.col(average.name)) - 1 for average in averages}
 
-    rows = with_features(series, *averages).to_frame().where(F.col("outcome").isNotNull())
-    scores = rows.groupBy("symbol").agg(F.array(*(scored(*signal) for signal in signals.items())).alias("scores"))
-    return scores.select("symbol", F.inline("scores")).where(F.col("pair_count") >= min_pairs)
+    rows = with_features(series, *averages).to_frame()
+    pairs = rows.select("symbol", "outcome", F.posexplode(F.array(*signals.values())).alias("place", "signal")).dropna()
+    deviations = F.stddev_pop("signal"), F.stddev_pop("outcome")
+    correlation = F.covar_pop("signal", "outcome") / (deviations[0] * deviations[1])
+    scores = pairs.groupBy("symbol", "place").agg(
+        F.get(F.lit(list(signals)), "place").alias("feature"),
+        F.count("*").alias("pair_count"),
+        F.when(F.least(*deviations) >= _LEAST_DEVIATION, correlation).alias("correlation"),
+    )
+    return scores.where(F.col("pair_count") >= min_pairs).drop("place")
 
 
 def restart_drift(candles: DataFrame, span: int = 200, tolerance: float = 1e-4) -> DataFrame:

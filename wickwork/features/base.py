@@ -1,12 +1,14 @@
 """The kinds of feature. Built-in and user-defined features subclass the same four."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql.types import DataType
 
+from wickwork.functions.rolling import WindowStep, running_totals
 from wickwork.operators.recurrence import Bars, Recurrence
 from wickwork.operators.series import Series
 from wickwork.operators.smoothing import Levels, Smoother, advance_levels
@@ -28,6 +30,9 @@ class WindowFeature(Feature):
 
     rows_before = 0
 
+    # The inputs of which the feature takes a ``rolling_mean``.
+    averaged: Sequence[str] = ()
+
     def columns(self, window: WindowSpec) -> Mapping[str, Column]:
         raise NotImplementedError(f"{type(self).__name__} defines no computation: implement columns()")
 
@@ -83,13 +88,36 @@ def compute_together(series: Series, features: Sequence[WindowFeature]) -> Serie
         reach.update(dict.fromkeys(feature.outputs, inherited + feature.rows_before))
     wanted = [*series.columns, *reach]
 
-    series = series.windowed(*(feature.columns for feature in features), before=max(reach.values(), default=0))
+    series = series.windowed(*_window_steps(features), before=max(reach.values(), default=0))
     recurrences = [feature for feature in features if isinstance(feature, Recurrence)]
     if recurrences:
         series = series.scan(recurrences, drop=[name for name in series.columns if name not in wanted])
     return series.select(*wanted)
 
 
+def consecutive_groups(features: Iterable[Feature], can_follow: Callable[[Feature, Feature], bool]) -> list[list]:
+    """Cut a list of features wherever one can't follow some member of the group so far."""
+    groups: list[list] = []
+    for feature in features:
+        if groups and all(can_follow(earlier, feature) for earlier in groups[-1]):
+            groups[-1].append(feature)
+        else:
+            groups.append([feature])
+    return groups
+
+
 def percent(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     """``100 * part / whole``; missing where ``whole`` is zero or missing."""
     return np.divide(100 * part, whole, out=np.full(len(whole), np.nan), where=whole != 0)
+
+
+def _window_steps(features: Sequence[WindowFeature]) -> Iterator[WindowStep]:
+    """Features that don't read each other share their steps."""
+    for group in consecutive_groups(features, lambda earlier, later: set(earlier.outputs).isdisjoint(later.inputs)):
+        if averaged := dict.fromkeys(name for feature in group for name in feature.averaged):
+            yield from running_totals(*averaged)
+        yield partial(_all_columns, group)
+
+
+def _all_columns(features: Sequence[WindowFeature], window: WindowSpec) -> Mapping[str, Column]:
+    return {name: column for feature in features for name, column in feature.columns(window).items()}

@@ -20,9 +20,10 @@ class SimpleAverage(WindowFeature):
         require_positive_int("window", window)
         self.window, self.source, self.name = window, source, name or f"SMA_{window}"
         self.inputs, self.outputs, self.rows_before = [source], [self.name], window - 1
+        self.averaged = [source]
 
     def columns(self, window: WindowSpec) -> Mapping[str, Column]:
-        return {self.name: rolling_mean(F.col(self.source), self.window, window)}
+        return {self.name: rolling_mean(self.source, self.window, window)}
 
 
 class ExponentialAverage(SmoothedFeature):
@@ -88,6 +89,7 @@ class Dmi(SmoothedFeature):
     null, so ``ADX`` is null until prices have moved.
     """
 
+    rows_before = 1
     passes = 2
     _ALL_STAGES = ("TR", "ATR", "plus_DM", "minus_DM", "plus_DI", "minus_DI", "DX", "ADX")
     _MAIN_STAGES = ("plus_DM", "minus_DM", "ADX")

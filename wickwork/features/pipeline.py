@@ -1,10 +1,10 @@
 """An ordered list of features."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from wickwork.features.base import Feature, RecurrentFeature, WindowFeature, compute_together
+from wickwork.features.base import Feature, RecurrentFeature, WindowFeature, compute_together, consecutive_groups
 from wickwork.operators.series import Series
 from wickwork.validation import require_columns
 
@@ -34,7 +34,7 @@ class FeaturePipeline:
 
     def apply(self, series: Series) -> Series:
         self.check(series.columns)
-        for group in self._groups():
+        for group in consecutive_groups(self.features, _can_follow):
             series = group[0].compute(series) if len(group) == 1 else compute_together(series, group)
         return series
 
@@ -45,16 +45,6 @@ class FeaturePipeline:
         self.check(rows.columns)
         return self.apply(Series.of(rows, keys, order)).to_frame()
 
-    def _groups(self) -> Iterator[list[Feature]]:
-        group: list[Feature] = []
-        for feature in self.features:
-            if not all(_can_follow(earlier, feature) for earlier in group):
-                yield group
-                group = []
-            group.append(feature)
-        if group:
-            yield group
-
 
 def with_features(series: Series, *features: Feature) -> Series:
     return FeaturePipeline(features).apply(series)

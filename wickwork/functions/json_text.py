@@ -41,21 +41,22 @@ def to_integer(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_INTEGER}\z"), text.try_cast("long"))
 
 
-def candle_fields(values: Column) -> dict[str, Column]:
-    """The twelve typed fields from an array of their texts. ``is_candle`` tells whether they can be trusted."""
-    return {name: F.get(values, place).try_cast(kind) for place, (name, kind) in enumerate(CANDLE_TYPES.items())}
+def candle_fields(values: str) -> dict[str, Column]:
+    """The twelve typed fields from a column with an array of their texts. ``is_candle`` tells whether to trust them."""
+    kinds = enumerate(CANDLE_TYPES.items())
+    return {name: F.expr(f"try_cast(get({values}, {place}) AS {kind.simpleString()})") for place, (name, kind) in kinds}
 
 
-def is_candle(values: Column) -> Column:
-    """Whether ``values`` is twelve JSON numbers that fit their fields; all but the first may be null.
+def is_candle(values: str, allow_nulls: bool) -> Column:
+    """Whether the array holds twelve JSON numbers that fit their fields; never null. The time is always required.
 
-    The row must hold the columns of ``candle_fields`` already. The result is never null.
+    The row must hold the columns of ``candle_fields`` already.
     """
-    valid = (F.size(values) == len(CANDLE_TYPES)) & F.col("open_time").isNotNull()
+    tests = [f"size({values}) = {len(CANDLE_TYPES)}"]
     for place, (name, kind) in enumerate(CANDLE_TYPES.items()):
-        fits = F.col(name).isNotNull() if kind == LONG else F.abs(name) < float("inf")
-        valid &= F.get(values, place).isNull() | fits
-    return F.coalesce(valid & F.array_join(values, ",", "0").rlike(_CANDLE), F.lit(False))
+        fits = f"`{name}` IS NOT NULL" if kind == LONG else f"abs(`{name}`) < double('infinity')"
+        tests.append(f"({fits} OR get({values}, {place}) IS NULL)" if allow_nulls and name != "open_time" else fits)
+    return F.coalesce(F.expr(" AND ".join(tests)) & F.array_join(values, ",", "0").rlike(_CANDLE), F.lit(False))
 
 
 def _parse_whole(

@@ -1,35 +1,59 @@
 """Aggregates over the last rows of an ordered window."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# A step of window expressions: given the ordered window, it returns new columns by name.
+WindowStep = Callable[[WindowSpec], Mapping[str, Column]]
 
-def rolling_mean(value: Column, rows: int, window: WindowSpec) -> Column:
-    """The mean of the last ``rows`` values; null unless all of them exist.
+# A column with this prefix only serves later steps, and is dropped after the last.
+SCRATCH = "__"
 
-    Spark adds up a sliding frame anew for every row. This takes the difference of two running totals instead, so
-    its cost doesn't depend on ``rows``. What each addition loses to rounding goes into a second total, which keeps
-    a huge value from blurring the means after it.
+_ROW = f"{SCRATCH}row"
+
+
+def running_totals(*names: str) -> tuple[WindowStep, WindowStep]:
+    """The two steps that must come before any ``rolling_mean`` of the named columns.
+
+    What each addition loses to rounding goes into a second total, so a huge value doesn't blur the means after it.
     """
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    value = value.cast("double")
-    total = F.sum(value).over(so_far)
-    lost = value - (total - F.coalesce(F.sum(value).over(earlier), F.lit(0.0)))
-    totals = F.struct(
-        total.alias("total"), F.sum(lost).over(so_far).alias("lost"), F.count(value).over(so_far).alias("count")
-    )
-    now, then = F.lag(totals, 0).over(window), F.lag(totals, rows).over(window)
 
-    def grown(field: str) -> Column:
-        return now[field] - F.coalesce(then[field], F.lit(0))
+    def totals(window: WindowSpec) -> Mapping[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        sums = {_helper("earlier", name): F.expr(f"sum(double(`{name}`))").over(earlier) for name in names}
+        return {**sums, _ROW: F.row_number().over(window)}
+
+    def corrections(window: WindowSpec) -> Mapping[str, Column]:
+        so_far, columns = window.rowsBetween(Window.unboundedPreceding, Window.currentRow), {}
+        for name in names:
+            earlier, value = f"nvl(`{_helper('earlier', name)}`, 0D)", f"nvl(double(`{name}`), 0D)"
+            columns[_helper("total", name)] = F.expr(f"{earlier} + {value}")
+            columns[_helper("lost", name)] = F.expr(f"sum({value} - (({earlier} + {value}) - {earlier}))").over(so_far)
+            columns[_helper("last_null", name)] = F.expr(f"max(if(`{name}` IS NULL, {_ROW}, 0))").over(so_far)
+        return columns
+
+    return totals, corrections
 
-    return F.when(grown("count") == rows, (grown("total") + grown("lost")) / rows)
+
+def rolling_mean(name: str, rows: int, window: WindowSpec) -> Column:
+    """The mean of a column's last ``rows`` values; null unless all of them exist.
+
+    Spark adds up a sliding frame anew for every row. This takes the difference of two ``running_totals`` instead,
+    so its cost doesn't depend on ``rows``, and all the means of one column share the totals.
+    """
+    total, lost = (
+        F.col(helper) - F.lag(helper, rows, 0.0).over(window) for helper in (_helper("total", name), _helper("lost", name))
+    )
+    return F.when(F.expr(f"{_ROW} - `{_helper('last_null', name)}` >= {rows}"), (total + lost) / rows)
 
 
 def rolling(aggregate: Callable[[Column], Column], value: Column, rows: int, window: WindowSpec) -> Column:
     """Any aggregate of the last ``rows`` values; null unless all of them exist. Meant for short frames."""
     frame = window.rowsBetween(1 - rows, Window.currentRow)
     return F.when(F.count(value).over(frame) == rows, aggregate(value).over(frame))
+
+
+def _helper(kind: str, name: str) -> str:
+    return f"{SCRATCH}{kind}_{name}"

@@ -12,7 +12,7 @@ from wickwork.operators.series import priced_series
 
 BASIS_POINTS = 10_000
 
-# Below this share of the returns' squares, residual squares that are derived from sums have lost too many digits.
+# A fit that leaves less than this share of the squares unexplained has lost too many digits, and gets a second pass.
 _NEAR_PERFECT = 1e-5
 
 
@@ -21,31 +21,14 @@ def fit_autoregressions(candles: DataFrame, lags: int = 3, penalty: float = 1.0,
 
     Returns are log returns in basis points. Only their sums of products are shuffled, never a symbol's rows.
     """
+    names = [f"coef_{lag}" for lag in range(1, lags + 1)]
     examples = _lagged_returns(candles, lags)
-    orders, names = range(1, lags + 1), [f"coef_{lag}" for lag in range(1, lags + 1)]
-
-    def product(i: int, j: int) -> Column:
-        return F.col(f"product_{max(i, j)}_{min(i, j)}")
-
-    products = (
-        F.sum(F.col(f"r{i}") * F.col(f"r{j}")).alias(f"product_{i}_{j}") for i in range(lags + 1) for j in range(i + 1)
-    )
-    sums = examples.groupBy("symbol").agg(F.count("*").alias("example_count"), *products)
-    solved = solve_symmetric(
-        sums.where(F.col("example_count") >= min_examples),
-        [[product(i, j) + (penalty if i == j else 0.0) for j in orders] for i in orders],
-        [product(i, 0) for i in orders],
-        names,
-    )
-    explained = sum(F.col(name) * (product(lag, 0) + penalty * F.col(name)) for lag, name in zip(orders, names))
-    squares = product(0, 0) - explained
-    trusted_squares = F.when(squares >= _NEAR_PERFECT * product(0, 0), squares)
-    fits = materialize(solved.select("symbol", "example_count", *names, trusted_squares.alias("squares")), "fits")
-
-    near_perfect = fits.where(F.col("squares").isNull())
-    if not near_perfect.isEmpty():
-        fits = fits.where(F.col("squares").isNotNull()).unionByName(_measured(near_perfect, examples, names))
-    return fits.select("symbol", "example_count", *names, F.sqrt(F.col("squares") / F.col("example_count")).alias("rmse"))
+    fits = _improved(examples.withColumns(dict.fromkeys(names, F.lit(0.0))), names, penalty)
+    fits = materialize(fits.where(F.col("example_count") >= min_examples), "fits")
+    if not fits.where("near_perfect").isEmpty():
+        refined = _improved(lookup(examples, fits.where("near_perfect"), ["symbol"]), names, penalty)
+        fits = fits.where("NOT near_perfect").unionByName(refined)
+    return fits.selectExpr("symbol", "example_count", *names, "sqrt(greatest(squares, 0) / example_count) AS rmse")
 
 
 def _lagged_returns(candles: DataFrame, lags: int) -> DataFrame:
@@ -58,8 +41,27 @@ def _lagged_returns(candles: DataFrame, lags: int) -> DataFrame:
     return series.to_frame().where(F.col(f"r{lags}").isNotNull())
 
 
-def _measured(fits: DataFrame, examples: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The fits with their residual squares added up row by row."""
-    residual = F.col("r0") - sum(F.col(name) * F.col(f"r{lag}") for lag, name in enumerate(names, 1))
-    rows = lookup(examples, fits, ["symbol"])
-    return rows.groupBy("symbol", "example_count", *names).agg(F.sum(residual * residual).alias("squares"))
+def _improved(examples: DataFrame, names: Sequence[str], penalty: float) -> DataFrame:
+    """Each symbol's best weights and residual ``squares``, found as a step from the weights that its examples hold."""
+
+    def product(i: int, j: int) -> Column:
+        return F.col(f"product_{max(i, j)}_{min(i, j)}")
+
+    weights = {lag: F.col(name) for lag, name in enumerate(names, 1)}
+    residuals = examples.withColumn("r0", F.col("r0") - sum(weights[lag] * F.col(f"r{lag}") for lag in weights))
+    products = (F.expr(f"sum(r{i} * r{j}) AS product_{i}_{j}") for i in range(len(names) + 1) for j in range(i + 1))
+    solved = solve_symmetric(
+        residuals.groupBy("symbol", *names).agg(F.count("*").alias("example_count"), *products),
+        [[product(i, j) + (penalty if i == j else 0.0) for j in weights] for i in weights],
+        [product(lag, 0) - penalty * weights[lag] for lag in weights],
+        [f"step_{lag}" for lag in weights],
+    )
+    best = {lag: weights[lag] + F.col(f"step_{lag}") for lag in weights}
+    squares = product(0, 0) - sum(F.col(f"step_{lag}") * (product(lag, 0) + penalty * best[lag]) for lag in weights)
+    return solved.select(
+        "symbol",
+        "example_count",
+        *(weight.alias(name) for weight, name in zip(best.values(), names)),
+        squares.alias("squares"),
+        (squares < _NEAR_PERFECT * product(0, 0)).alias("near_perfect"),
+    )

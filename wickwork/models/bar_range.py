@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wickwork.functions.rolling import rolling_mean
+from wickwork.functions.rolling import rolling_mean, running_totals
 from wickwork.models.examples import split_by_time
 from wickwork.operators.series import candle_series
 from wickwork.schema import CANDLE_KEY
@@ -38,21 +38,20 @@ def score_ranges(examples: DataFrame, model_path: str) -> DataFrame:
 
 def range_examples(candles: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Training and held-out rows with the ``next_range``, the recent mean range as ``baseline``, and ``signals``."""
-    bar_range = F.col("range")
 
     def recent_ranges(window: WindowSpec) -> Mapping[str, Column]:
         # The squared mean of square roots follows the usual range, and hardly moves for one wild bar.
-        calm = (F.pow(rolling_mean(F.sqrt(bar_range), rows, window), 2) for rows in (5, BASELINE_ROWS))
+        calm = (F.pow(rolling_mean("root_range", rows, window), 2) for rows in (5, BASELINE_ROWS))
         return {
-            "next_range": F.lead(bar_range).over(window),
-            "baseline": rolling_mean(bar_range, BASELINE_ROWS, window),
+            "next_range": F.lead("range").over(window),
+            "baseline": rolling_mean("range", BASELINE_ROWS, window),
             "calm_means": F.array(*calm),
         }
 
     series = (
         candle_series(candles, "high", "low", "close", where=F.expr("close > 0 AND high >= low AND low > 0"))
-        .with_columns({"range": F.expr("(high - low) / close")})
-        .windowed(recent_ranges, before=BASELINE_ROWS - 1, after=1)
+        .with_columns({"range": F.expr("(high - low) / close"), "root_range": F.expr("sqrt((high - low) / close)")})
+        .windowed(*running_totals("range", "root_range"), recent_ranges, before=BASELINE_ROWS - 1, after=1)
     )
     is_example = F.col("baseline").isNotNull() & F.col("next_range").isNotNull()
     signals = F.array_append("calm_means", F.col("baseline"))

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wickwork.functions.rolling import rolling_mean
+from wickwork.functions.rolling import rolling_mean, running_totals
 from wickwork.models.examples import split_by_time
 from wickwork.operators.series import priced_series
 from wickwork.schema import CANDLE_KEY
@@ -43,16 +43,20 @@ def direction_examples(candles: DataFrame) -> tuple[DataFrame, DataFrame]:
     close = F.col("close")
 
     def moves(window: WindowSpec) -> Mapping[str, Column]:
+        move = close - F.lag(close).over(window)
         return {
             "next_close": F.lead(close).over(window),
-            "move": close - F.lag(close).over(window),
+            "move": move,
+            "move_size": F.abs(move),
             "momentum": close - F.lag(close, HISTORY_ROWS).over(window),
-            "above_short": close - rolling_mean(close, 5, window),
-            "above_long": close - rolling_mean(close, HISTORY_ROWS, window),
         }
 
-    def usual_move(window: WindowSpec) -> Mapping[str, Column]:
-        return {"usual_move": rolling_mean(F.abs("move"), HISTORY_ROWS, window)}
+    def means(window: WindowSpec) -> Mapping[str, Column]:
+        return {
+            "above_short": close - rolling_mean("close", 5, window),
+            "above_long": close - rolling_mean("close", HISTORY_ROWS, window),
+            "usual_move": rolling_mean("move_size", HISTORY_ROWS, window),
+        }
 
     def scaled(name: str, moves_spanned: float) -> Column:
         size = F.try_divide(F.col(name), F.col("usual_move") * moves_spanned**0.5)
@@ -66,7 +70,9 @@ def direction_examples(candles: DataFrame) -> tuple[DataFrame, DataFrame]:
         scaled("above_long", HISTORY_ROWS / 2),
         scaled("momentum", HISTORY_ROWS),
     )
-    series = priced_series(candles).windowed(moves, usual_move, before=HISTORY_ROWS, after=1)
+    series = priced_series(candles).windowed(
+        moves, *running_totals("close", "move_size"), means, before=HISTORY_ROWS, after=1
+    )
     is_example = F.col("momentum").isNotNull() & (F.col("next_close") != close)
     return split_by_time(series, is_example, (F.col("next_close") > close).alias("went_up"), signals.alias("signals"))
 

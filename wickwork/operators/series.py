@@ -14,10 +14,11 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.folders import materialize
+from wickwork.functions.rolling import SCRATCH, WindowStep
 from wickwork.operators.lookup import hot_keys, lookup
 from wickwork.operators.numbering import number_rows
 from wickwork.operators.recurrence import Recurrence, scan_blocks, scan_series
@@ -28,8 +29,6 @@ from wickwork.validation import require_columns
 _POSITION = "_position"
 _BLOCK = "_block"
 
-WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
-
 
 @dataclass(frozen=True, eq=False)
 class Running:
@@ -124,10 +123,10 @@ class Series:
         """Add the columns of a table with one row per series. A series that it doesn't list is dropped."""
         return self._each(lambda rows: lookup(rows, table, self.keys))
 
-    def windowed(self, *steps: WindowColumns, before: int = 0, after: int = 0) -> Self:
+    def windowed(self, *steps: WindowStep, before: int = 0, after: int = 0) -> Self:
         """Add window expressions that together reach at most ``before`` rows back and ``after`` rows ahead.
 
-        Every step is given the ordered window and may read the columns of earlier steps.
+        A step may read the columns of earlier steps. Each is a pass over the rows, so use as few as possible.
         """
 
         def apply(rows: DataFrame, *partition: str) -> DataFrame:
@@ -135,7 +134,7 @@ class Series:
             for step in steps:
                 columns = dict(step(window))
                 rows = rows.withColumns(columns) if columns else rows
-            return rows
+            return rows.drop(*(name for name in rows.columns if name.startswith(SCRATCH)))
 
         short = apply(self.short, *self.keys)
         if self.long is None:

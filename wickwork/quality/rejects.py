@@ -22,7 +22,7 @@ def rejected_pages(attempts: DataFrame) -> DataFrame:
         F.coalesce("row_index", F.lit(WHOLE)).alias("row_index"),
         F.upper("symbol").alias("symbol"),
         reason.otherwise("http_error").alias("reason"),
-        F.coalesce("body", F.to_json("values")).alias("original_text"),
+        F.coalesce("body", F.to_json("texts")).alias("original_text"),
     )
 
 

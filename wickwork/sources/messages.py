@@ -36,9 +36,10 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     # A generator keeps the optimizer from copying the parse into every filter and column that uses it.
     parsed = messages.withColumn("parsed", F.explode(F.array(parse_object(F.col("payload"), _AS_SENT))))
-    candle = F.col("parsed.k").cast(_AS_NAMED)
-    typed = parsed.withColumn("values", F.array(*(candle[name] for name in CANDLE_FIELDS))).withColumns(
-        candle_fields(F.col("values"))
+    typed = (
+        parsed.withColumn("candle", F.col("parsed.k").cast(_AS_NAMED))
+        .withColumn("texts", F.expr(f"array({', '.join(f'candle.{name}' for name in CANDLE_FIELDS)})"))
+        .withColumns(candle_fields("texts"))
     )
     received_time = F.unix_millis("received_at")
     return typed.select(
@@ -49,7 +50,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         received_time.alias("received_time"),
         F.try_subtract(received_time, F.col("close_time")).alias("delay_ms"),
         *CANDLE_FIELDS,
-        F.when(is_candle(F.col("values")), candle["is_final"]).alias("is_closed"),
+        F.when(is_candle("texts", allow_nulls=False), F.col("candle.is_final")).alias("is_closed"),
     )
 
 

@@ -74,7 +74,7 @@ class LiveFeatures(LiveJob):
             *batch.columns, "settled", *(F.col(name).alias(f"stored_{name}") for name in self._averages.levels)
         )
         versions = stored.unionByName(batch.withColumn("settled", F.lit(False)), allowMissingColumns=True)
-        series = Series.of(versions, version="msg_seq").windowed(last_settled, after=1)
+        series = Series.of(versions.withColumn("version", F.col("msg_seq")), version="version").windowed(last_settled, after=1)
         self.table.replace(with_features(series, *self._features).to_frame().where(~F.col("settled")))
 
     def read(self) -> DataFrame:
