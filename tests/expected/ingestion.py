@@ -23,9 +23,9 @@ def walk(data, feed, day):
     return pages, cursor, "no_response"
 
 
-def fetched_days(data):
+def fetched_days(data, due):
     """Each due day with its rows in paging order, or with None if it failed."""
-    for symbol, day, *_ in backfill_worklist(data):
+    for symbol, day, *_ in due:
         pages, _, reason = walk(data, data.runnable[symbol], day)
         if reason in ("no_response", "bad_row"):
             yield symbol, day, None
@@ -34,7 +34,8 @@ def fetched_days(data):
 
 
 def saved_days(data):
-    return {(symbol, day): list({r.open_time: r for r in rows}.values()) for symbol, day, rows in fetched_days(data) if rows}
+    days = fetched_days(data, backfill_worklist(data))
+    return {(symbol, day): list({row.open_time: row for row in rows}.values()) for symbol, day, rows in days if rows}
 
 
 def pending_features(data):
@@ -58,14 +59,21 @@ def feed_config_check(data):
         yield feed.symbol, *interval, feed.step and DAY // feed.step, *file_type, *windows
 
 
-def backfill_worklist(data):
+def day_calendar(data):
     for symbol, feed in data.runnable.items():
         for day in calendar(feed):
-            file = data.day_files.get(("raw", symbol, day, feed.file_type))
-            if file is None or file.size_bytes < (51200 if feed.min_bytes is None else feed.min_bytes):
-                path = f"raw/{day.year}/{symbol}_{day:%Y%m%d}.{feed.file_type}"
-                reason = ("undersized", file.size_bytes) if file else ("missing", None)
-                yield symbol, day, path, *reason, start_of(day), start_of(day) + DAY - 1
+            path = f"raw/{day.year}/{symbol}_{day:%Y%m%d}.{feed.file_type}"
+            yield symbol, day, path, start_of(day), start_of(day) + DAY - 1, DAY // feed.step
+
+
+def backfill_worklist(data):
+    for symbol, day, path, start, end, _ in day_calendar(data):
+        feed = data.runnable[symbol]
+        file = data.day_files.get(("raw", symbol, day, feed.file_type))
+        if file is None:
+            yield symbol, day, path, "missing", None, start, end
+        elif file.size_bytes < (51200 if feed.min_bytes is None else feed.min_bytes):
+            yield symbol, day, path, "undersized", file.size_bytes, start, end
 
 
 def backlog_counts(data):
@@ -89,7 +97,23 @@ def backfill_job(data):
 
 
 def backfill_day_report(data):
-    for symbol, day, rows in fetched_days(data):
+    return day_report(data, backfill_worklist(data))
+
+
+def incomplete_day_backfill(data):
+    def bars(key):
+        return len({row.open_time for row in data.stored_days.get(key, [])})
+
+    return day_report(data, [row for row in day_calendar(data) if alert_for(bars(row[:2]), row[-1])])
+
+
+def live_message_decode(data):
+    candles = (row for row in data.messages if row.candle)
+    return [(row.msg_seq, row.symbol, row.closed, row.sent_time, *fields_of(row.candle)) for row in candles]
+
+
+def day_report(data, due):
+    for symbol, day, rows in fetched_days(data, due):
         times, expected = [row.open_time for row in rows or []], DAY // data.runnable[symbol].step
         status = "failed" if rows is None else alert_for(len(times), expected) or "complete"
         yield symbol, day, status, len(times), len(set(times)), expected, ratio(len(times), expected)

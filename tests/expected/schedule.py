@@ -52,6 +52,18 @@ def lookback_coverage(data):
             yield symbol, day, longest[symbol], back, day - timedelta(back), *counts
 
 
+def lookback_expand(data):
+    days = current_days(data)
+    for symbol, day in pending_days(data):
+        for back in (0, 1):
+            for row in days.get((symbol, day - timedelta(back)), []):
+                yield symbol, day, row.open_time, row.close, back > 0
+
+
+def outdated_feature_refresh(data):
+    return feature_rows(current_days(data), [row[:2] for row in outdated_feature_days(data) if row[2] != "orphan"])
+
+
 def feature_catchup_job(data):
     return feature_rows(current_days(data), pending_days(data))
 

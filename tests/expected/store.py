@@ -22,6 +22,10 @@ def file_catalog(data):
         yield file.file_path, kind, *(file.parts or [None] * 4), file.size_bytes
 
 
+def dedup_keep_last(data):
+    return [(row.symbol, *fields_of(row), row.write_seq) for row in data.current.values()]
+
+
 def day_archive_import(data):
     for (symbol, day), rows in grouped(data.candles, lambda row: (row.symbol, row.file_day)).items():
         if re.fullmatch("[A-Z0-9]+", symbol):

@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from wickwork.features.base import Feature, SmoothedFeature, WindowFeature, percent
-from wickwork.functions.rolling import rolling
+from wickwork.features.base import Feature, SmoothedFeature, percent
+from wickwork.functions.rolling import array_total, last_values
 from wickwork.functions.times import utc_day
 from wickwork.operators.recurrence import Bars
 from wickwork.operators.series import Running, Series
@@ -39,25 +39,32 @@ class RelativeStrength(SmoothedFeature):
         return dict(zip(self.outputs, [gain, loss, percent(gain, gain + loss)]))
 
 
-class VolatilityBands(WindowFeature):
+class VolatilityBands(Feature):
     """Bands of ``width`` standard deviations around the mean close, and the channel from lowest low to highest high."""
 
     inputs = ("high", "low", "close")
 
     def __init__(self, window: int = 20, width: float = 2.0, prefix: str = ""):
         require_positive_int("window", window)
-        self.window, self.width, self.rows_before = window, width, window - 1
+        self.window, self.width = window, width
         names = (f"SMA_{window}", "upper_band", "lower_band", "channel_high", "channel_low")
         self.outputs = [prefix + name for name in names]
 
-    def columns(self, window: WindowSpec) -> Mapping[str, Column]:
-        deviation = rolling(F.stddev_pop, F.col("close"), self.window, window)
-        # Adding up equal closes can round, and their bands should be exactly that close.
-        mean = F.when(deviation == 0, F.col("close")).otherwise(rolling(F.avg, F.col("close"), self.window, window))
-        highest = rolling(F.max, F.col("high"), self.window, window)
-        lowest = rolling(F.min, F.col("low"), self.window, window)
-        margin = self.width * deviation
-        return dict(zip(self.outputs, [mean, mean + margin, mean - margin, highest, lowest]))
+    def compute(self, series: Series) -> Series:
+        def if_full(name: str, value: Column) -> Column:
+            return F.when(F.size(f"_{name}") == self.window, value)
+
+        # Distances from the latest close are small, so their squares lose no digits, and equal closes give 0.
+        moments = {"_offset": "({0} - close)", "_square": "pow({0} - close, 2)"}
+        framed = series.windowed(
+            lambda window: {f"_{name}": last_values(name, self.window, window) for name in self.inputs},
+            before=self.window - 1,
+        ).with_columns({name: array_total("_close", self.window, term) / self.window for name, term in moments.items()})
+        mean = if_full("close", F.col("close") + F.col("_offset"))
+        margin = self.width * F.expr("sqrt(_square - _offset * _offset)")
+        channel = if_full("high", F.array_max("_high")), if_full("low", F.array_min("_low"))
+        values = [mean, mean + margin, mean - margin, *channel]
+        return framed.with_columns(dict(zip(self.outputs, values))).select(*series.columns, *self.outputs)
 
 
 class IntradayVwap(Feature):

@@ -10,6 +10,9 @@ from wickwork.settings import overridden
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Prices and amounts rarely repeat, and trying to build dictionaries of them takes a third of the time to write.
+PARQUET_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.enable.dictionary#symbol": "true"}
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -71,7 +74,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     Unlike a checkpoint, the table can be read back by column and has a size that the optimizer knows.
     """
     path = scratch_folder(rows.sparkSession, label).path
-    rows.write.mode("append").parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path, "append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

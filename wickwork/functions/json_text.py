@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
 
+from wickwork.functions.evaluation import only_if
 from wickwork.schema import CANDLE_TYPES, LONG, STRING
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -18,7 +19,7 @@ _END_KEY = "end_of_text"
 def parse_rows(text: Column) -> Column:
     """The values, as text, of a JSON array of arrays; null unless the whole of ``text`` is such an array."""
     rows = _parse_whole(text, ArrayType(ArrayType(STRING)), "[[", "]]", lambda end: F.get(F.get(end, 0), 0))
-    return _only_if(rows, lambda parsed: F.forall(parsed, lambda row: row.isNotNull()))
+    return only_if(rows, lambda parsed: F.forall(parsed, lambda row: row.isNotNull()))
 
 
 def parse_object(text: Column, fields: StructType) -> Column:
@@ -70,9 +71,4 @@ def _parse_whole(
     end = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit("," + end_opens), end, F.lit(end_closes + "]"))
     pair = F.from_json(wrapped, ArrayType(kind), _STRICT)
-    return F.get(_only_if(pair, lambda parsed: (F.size(parsed) == 2) & (read_end(F.get(parsed, 1)) == end)), 0)
-
-
-def _only_if(value: Column, test: Callable[[Column], Column]) -> Column:
-    """``value`` if it passes ``test``, else null. Unlike ``when``, this evaluates the value only once."""
-    return F.get(F.filter(F.array(value), test), 0)
+    return F.get(only_if(pair, lambda parsed: (F.size(parsed) == 2) & (read_end(F.get(parsed, 1)) == end)), 0)

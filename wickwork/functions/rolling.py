@@ -13,6 +13,9 @@ SCRATCH = "__"
 
 _ROW = f"{SCRATCH}row"
 
+# Spark compiles a sum that is spelled out, but interprets a fold. Only a short one fits in a method.
+_LONGEST_SPELLED_OUT = 32
+
 
 def running_totals(*names: str) -> tuple[WindowStep, WindowStep]:
     """The two steps that must come before any ``rolling_mean`` of the named columns.
@@ -49,10 +52,19 @@ def rolling_mean(name: str, rows: int, window: WindowSpec) -> Column:
     return F.when(F.expr(f"{_ROW} - `{_helper('last_null', name)}` >= {rows}"), (total + lost) / rows)
 
 
-def rolling(aggregate: Callable[[Column], Column], value: Column, rows: int, window: WindowSpec) -> Column:
-    """Any aggregate of the last ``rows`` values; null unless all of them exist. Meant for short frames."""
-    frame = window.rowsBetween(1 - rows, Window.currentRow)
-    return F.when(F.count(value).over(frame) == rows, aggregate(value).over(frame))
+def last_values(name: str, rows: int, window: WindowSpec) -> Column:
+    """An array of the values that a column has in the last ``rows`` rows. Meant for short frames.
+
+    Array functions of this are several times faster than aggregates over the sliding frame itself.
+    """
+    return F.collect_list(name).over(window.rowsBetween(1 - rows, Window.currentRow))
+
+
+def array_total(array: str, size: int, term: str) -> Column:
+    """The sum of an SQL ``term`` over an array of ``size`` doubles, with ``{0}`` standing for the element."""
+    if size > _LONGEST_SPELLED_OUT:
+        return F.expr(f"aggregate({array}, 0D, (total, element) -> total + {term.format('element')})")
+    return F.expr(" + ".join(term.format(f"get({array}, {place})") for place in range(size)))
 
 
 def _helper(kind: str, name: str) -> str:

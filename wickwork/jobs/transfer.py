@@ -36,7 +36,8 @@ def import_archive(archive_root: str, store: RawStore, file_type: str = "parquet
     store.load(read_archive(spark, archive_root, file_type), day=F.col("day"))
 
     name = F.substring_index("file_path", "/", -1)
-    files = list_files(spark, archive_root, f"*.{file_type}").withColumns({"file_name": name, **parse_file_name(name)})
+    listed = list_files(spark, archive_root, f"*.{file_type}")
+    files = listed.select(name.alias("file_name"), "size_bytes", F.inline(F.array(parse_file_name(name))))
     imported = store.parquet.read().groupBy(*SYMBOL_DAY).agg(
         F.count("*").alias("row_count"),
         F.min("open_time").alias("first_open_time"),

@@ -15,15 +15,19 @@ from wickwork.sources.catalog import day_file_path, day_files
 from wickwork.sources.feeds import feed_calendar, feed_windows
 
 
+def wanted_days(feeds: DataFrame) -> DataFrame:
+    """Every calendar day of the runnable feeds, with the path of its raw file and its first and last millisecond."""
+    path = F.concat(F.lit("raw/"), day_file_path("symbol", "day", "file_type"))
+    start = day_start("day")
+    return feed_calendar(feeds).withColumns({"file_path": path, "start_time": start, "end_time": start + (DAY_MS - 1)})
+
+
 def days_to_fetch(feeds: DataFrame, listing: DataFrame) -> DataFrame:
-    """The calendar days whose raw file is missing or under its feed's least size, with the bounds of each request."""
-    path = F.concat(F.lit("raw/"), day_file_path("symbol", "day", F.col("file_type")))
-    wanted = feed_calendar(feeds).withColumn("file_path", path)
+    """The wanted days whose raw file is missing, or under its feed's least size."""
     files = day_files(listing, "raw", file_type=None).select("file_path", "size_bytes")
     size = F.col("size_bytes")
     reason = F.when(size.isNull(), "missing").when(size < F.col("min_bytes"), "undersized")
-    due = wanted.join(files, "file_path", "left").withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return due.withColumns({"start_time": day_start("day"), "end_time": day_start("day") + (DAY_MS - 1)})
+    return wanted_days(feeds).join(files, "file_path", "left").withColumn("reason", reason).where("reason IS NOT NULL")
 
 
 def days_lacking_candles(feeds: DataFrame, stored: DataFrame) -> DataFrame:

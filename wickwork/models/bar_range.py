@@ -2,50 +2,49 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wickwork.functions.rolling import rolling_mean, running_totals
 from wickwork.models.examples import split_by_time
+from wickwork.models.least_absolute import LinearModel, fit_least_absolute
 from wickwork.operators.series import candle_series
 from wickwork.schema import CANDLE_KEY
 
 BASELINE_ROWS = 20
+SIGNALS = ("baseline", "calm_short", "calm_long")
 
-_REWEIGHTINGS = 3
-
-# Errors below this share of the median range all weigh the same, which keeps the weights finite.
-_LEAST_ERROR_SHARE = 0.05
+# The error that counts as none, as a share of the median range.
+_LEAST_ERROR_SHARE = 0.02
 
 
 def forecast_ranges(candles: DataFrame, model_path: str) -> DataFrame:
     """Fit on the earlier examples, save the model at ``model_path``, and score the later ones with the saved model."""
     training, held_out = range_examples(candles)
+    model = LinearModel({"baseline": 1.0})
     typical = training.where(F.col("next_range") > 0).agg(F.percentile_approx("next_range", 0.5, 100)).first()[0]
-    if typical is None:
-        return held_out.select(*CANDLE_KEY, "next_range", "baseline", F.col("baseline").alias("forecast"))
-    _fit_least_absolute(training, _LEAST_ERROR_SHARE * typical).save(model_path)
+    if typical is not None:
+        model = fit_least_absolute(training, SIGNALS, "next_range", model, _LEAST_ERROR_SHARE * typical)
+    model.save(candles.sparkSession, model_path)
     return score_ranges(held_out, model_path)
 
 
 def score_ranges(examples: DataFrame, model_path: str) -> DataFrame:
     """A saved model's ``forecast`` for each example."""
-    forecast = F.greatest(_prediction(LinearRegressionModel.load(model_path)), F.lit(0.0))
+    forecast = F.greatest(LinearModel.load(examples.sparkSession, model_path).prediction(), F.lit(0.0))
     return examples.select(*CANDLE_KEY, "next_range", "baseline", forecast.alias("forecast"))
 
 
 def range_examples(candles: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Training and held-out rows with the ``next_range``, the recent mean range as ``baseline``, and ``signals``."""
+    """Training and held-out rows with the ``next_range`` and the signals, of which ``baseline`` is the recent mean."""
 
     def recent_ranges(window: WindowSpec) -> Mapping[str, Column]:
-        # The squared mean of square roots follows the usual range, and hardly moves for one wild bar.
-        calm = (F.pow(rolling_mean("root_range", rows, window), 2) for rows in (5, BASELINE_ROWS))
         return {
             "next_range": F.lead("range").over(window),
             "baseline": rolling_mean("range", BASELINE_ROWS, window),
-            "calm_means": F.array(*calm),
+            # The squared mean of square roots follows the usual range, and hardly moves for one wild bar.
+            "calm_short": rolling_mean("root_range", 5, window) ** 2,
+            "calm_long": rolling_mean("root_range", BASELINE_ROWS, window) ** 2,
         }
 
     series = (
@@ -54,22 +53,4 @@ def range_examples(candles: DataFrame) -> tuple[DataFrame, DataFrame]:
         .windowed(*running_totals("range", "root_range"), recent_ranges, before=BASELINE_ROWS - 1, after=1)
     )
     is_example = F.col("baseline").isNotNull() & F.col("next_range").isNotNull()
-    signals = F.array_append("calm_means", F.col("baseline"))
-    return split_by_time(series, is_example, "next_range", "baseline", signals.alias("signals"))
-
-
-def _fit_least_absolute(training: DataFrame, least_error: float) -> LinearRegressionModel:
-    """Reweighted least squares. It starts from the baseline, and every round lowers the absolute error."""
-    regression = LinearRegression(labelCol="next_range", weightCol="weight", solver="normal", regParam=least_error / 100)
-    rows = training.withColumn("features", array_to_vector("signals"))
-    prediction = F.col("baseline")
-    for _ in range(_REWEIGHTINGS):
-        error = F.greatest(F.abs(F.col("next_range") - prediction), F.lit(least_error))
-        model = regression.fit(rows.withColumn("weight", least_error / error))
-        prediction = _prediction(model)
-    return model
-
-
-def _prediction(model: LinearRegressionModel) -> Column:
-    terms = (F.col("signals")[place] * float(weight) for place, weight in enumerate(model.coefficients.toArray()))
-    return sum(terms, F.lit(model.intercept))
+    return split_by_time(series, is_example, "next_range", *SIGNALS)

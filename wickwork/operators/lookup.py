@@ -2,22 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.folders import materialize
 from wickwork.settings import BLOCK_ROWS, BROADCAST_ROWS
 
+_NEVER_HOT_BLOCKS = 2
+_ALWAYS_HOT_BLOCKS = 10
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """The keys with more rows than one task should take, with the number of tasks, ``shards``, that they need.
 
-    Returns None if there is no such key. Only the key columns are read, and they are counted before the shuffle.
+def hot_keys(rows: DataFrame, key: Sequence[str], *details: Column) -> DataFrame | None:
+    """The keys whose rows should be split, with their number of ``_shards`` and the aggregates ``details``.
+
+    Returns None if there is no such key, which takes one pass over the key columns alone. Splitting has a price,
+    so a key of a few blocks is hot only if it holds more than one core's share of all rows.
     """
-    block_rows = BLOCK_ROWS.get(rows.sparkSession)
-    shards = F.ceil(F.count("*") / block_rows)
-    hot = rows.groupBy(*key).agg(shards.alias("shards")).where(F.col("shards") > 1)
-    return None if hot.isEmpty() else materialize(hot, "hot-keys")
+    spark = rows.sparkSession
+    block_rows = BLOCK_ROWS.get(spark)
+    sizes = rows.groupBy(*key).agg(F.count("*").alias("_rows"), *details)
+    total, largest = sizes.selectExpr("nvl(sum(_rows), 0)", "nvl(max(_rows), 0)").first()
+    fair_share = total / spark.sparkContext.defaultParallelism
+    limit = min(max(fair_share, _NEVER_HOT_BLOCKS * block_rows), _ALWAYS_HOT_BLOCKS * block_rows)
+    if largest <= limit:
+        return None
+    hot = sizes.where(F.col("_rows") > limit).withColumn("_shards", F.ceil(F.col("_rows") / block_rows))
+    return materialize(hot.drop("_rows"), "hot-keys")
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -33,7 +43,6 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     hot = hot_keys(rows, key)
     if hot is None:
         return rows.join(table, key, how)
-    hot = hot.withColumnRenamed("shards", "_shards")
     hot = F.broadcast(hot) if hot.count() <= most else hot
     shards = F.coalesce("_shards", F.lit(1))
     # Salting by input partition also spreads rows that are identical, which a hash of their content can't.

@@ -4,7 +4,7 @@ A window partitioned by symbol sends a symbol's whole history through one task.
 key first, and treats the two kinds differently:
 
 * Short series take one shuffle and one sort, which deduplication, windows and recurrences all share.
-* Long series are numbered and cut into blocks of equal size. A window sees a copy of the neighbouring rows that it
+* Long series are cut into blocks of about equal size. A window sees a copy of the neighbouring rows that it
   reaches; running aggregates and recurrences pass one summary from block to block.
 
 The results are the same either way.
@@ -17,18 +17,13 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.folders import materialize
 from wickwork.functions.rolling import SCRATCH, WindowStep
+from wickwork.operators.blocks import BLOCK, PLACE, Blocks, LocalChange, slice_width
 from wickwork.operators.lookup import hot_keys, lookup
-from wickwork.operators.numbering import number_rows
 from wickwork.operators.recurrence import Recurrence, scan_blocks, scan_series
-from wickwork.operators.versions import keep_last
 from wickwork.settings import BLOCK_ROWS
 from wickwork.validation import require_columns
 
-_POSITION = "_position"
-_BLOCK = "_block"
-
 
 @dataclass(frozen=True, eq=False)
 class Running:
@@ -56,13 +51,12 @@ class Running:
 
 @dataclass(frozen=True, eq=False)
 class Series:
-    """Rows that form one series per key, in the order of one column. Make one with ``Series.of``."""
+    """Rows that form one series per key, in the order of an integer column. Make one with ``Series.of``."""
 
     keys: tuple[str, ...]
     order: str
     short: DataFrame
-    long: DataFrame | None = None
-    long_is_costly: bool = False
+    long: Blocks | None = None
 
     @classmethod
     def of(
@@ -80,23 +74,21 @@ class Series:
         """
         keys = tuple(keys)
         require_columns(rows.columns, [*keys, order, *filter(None, [version])], "a series")
-        columns = [name for name in rows.columns if name != version]
         chosen = F.lit(True) if where is None else where
 
-        hot = hot_keys(rows, keys)
-        short = rows if hot is None else lookup(rows, hot, keys, "left_anti")
-        if version:
-            next_position = F.lead(order).over(Window.partitionBy(*keys).orderBy(order, version))
-            short = short.withColumn("_superseded", next_position.eqNullSafe(F.col(order))).where("NOT _superseded")
-        short = short.where(chosen).select(*columns)
-        if hot is None:
-            return cls(keys, order, short)
+        def settle(part: DataFrame, partition: Sequence[str]) -> DataFrame:
+            if version:
+                next_position = F.lead(order).over(Window.partitionBy(*partition).orderBy(order, version))
+                marked = part.withColumn("_superseded", next_position.eqNullSafe(F.col(order)))
+                part = marked.where("NOT _superseded").drop("_superseded", version)
+            return part.where(chosen)
 
-        long = lookup(rows, hot, keys, "left_semi")
-        if version:
-            long = keep_last(long, [*keys, order], version)
-        long = number_rows(long.where(chosen).select(*columns), keys, [order], _POSITION)
-        return cls(keys, order, short, long.withColumn(_BLOCK, _block_at(long, 0)))
+        hot = hot_keys(rows, keys, slice_width(order, BLOCK_ROWS.get(rows.sparkSession)))
+        if hot is None:
+            return cls(keys, order, rows)._changed(settle)
+        widths = hot.drop("_shards")
+        long = Blocks.cut(rows, widths, keys, order, version, chosen)
+        return cls(keys, order, lookup(rows, widths, keys, "left_anti"), long)._changed(settle)
 
     @classmethod
     def bounded(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Self:
@@ -108,20 +100,19 @@ class Series:
         return self.short.columns
 
     def to_frame(self) -> DataFrame:
-        return self.short if self.long is None else self.short.unionByName(self.long.select(*self.columns))
+        return self.short if self.long is None else self.short.unionByName(self.long.frame().drop(*PLACE))
 
     def select(self, *names: str) -> Self:
         """Keep the named columns, which must include the keys and the order."""
-        long = None if self.long is None else self.long.select(*names, _POSITION, _BLOCK)
-        return replace(self, short=self.short.select(*names), long=long)
+        return self._changed(lambda rows, partition: rows.select(*names, *(PLACE if BLOCK in partition else ())))
 
     def with_columns(self, columns: Mapping[str, Column]) -> Self:
         """Add columns that depend on their own row only."""
-        return self._each(lambda rows: rows.withColumns(dict(columns)))
+        return self._changed(lambda rows, partition: rows.withColumns(dict(columns)))
 
     def with_attributes(self, table: DataFrame) -> Self:
         """Add the columns of a table with one row per series. A series that it doesn't list is dropped."""
-        return self._each(lambda rows: lookup(rows, table, self.keys))
+        return self._changed(lambda rows, partition: lookup(rows, table, self.keys))
 
     def windowed(self, *steps: WindowStep, before: int = 0, after: int = 0) -> Self:
         """Add window expressions that together reach at most ``before`` rows back and ``after`` rows ahead.
@@ -129,20 +120,14 @@ class Series:
         A step may read the columns of earlier steps. Each is a pass over the rows, so use as few as possible.
         """
 
-        def apply(rows: DataFrame, *partition: str) -> DataFrame:
+        def apply(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
             window = Window.partitionBy(*partition).orderBy(self.order)
             for step in steps:
                 columns = dict(step(window))
                 rows = rows.withColumns(columns) if columns else rows
             return rows.drop(*(name for name in rows.columns if name.startswith(SCRATCH)))
 
-        short = apply(self.short, *self.keys)
-        if self.long is None:
-            return replace(self, short=short)
-        readers = F.sequence(_block_at(self.long, -after), _block_at(self.long, before))
-        overlapping = self.long.withColumn(_BLOCK, F.explode(readers)) if before or after else self.long
-        long = apply(overlapping, *self.keys, _BLOCK).where(F.col(_BLOCK) == _block_at(self.long, 0))
-        return replace(self, short=short, long=long)
+        return self._changed(apply, before, after)
 
     def running(self, aggregates: Mapping[str, Running], within: Sequence[str] = ()) -> Self:
         """Add aggregates that reach to the end of the series, or of its part with equal ``within`` columns."""
@@ -158,13 +143,11 @@ class Series:
         short = apply(self.short, group, lambda name: F.lit(None))
         if self.long is None:
             return replace(self, short=short)
-        long = self._long_for_several_passes()
-        blocks = long.groupBy(*group, _BLOCK).agg(
-            *(each.aggregate(each.value).alias(name) for name, each in aggregates.items())
-        )
-        carries = blocks.withColumns({name: each.over(F.col(name), group, _BLOCK) for name, each in aggregates.items()})
-        long = apply(long.join(carries, [*group, _BLOCK]), [*group, _BLOCK], F.col)
-        return replace(self, short=short, long=long, long_is_costly=True)
+        long, block_key = self.long.frame_for_several_passes(), [*group, BLOCK]
+        blocks = long.groupBy(*block_key).agg(*(each.aggregate(each.value).alias(name) for name, each in aggregates.items()))
+        carries = blocks.withColumns({name: each.over(F.col(name), group, BLOCK) for name, each in aggregates.items()})
+        long = apply(long.join(carries, block_key), block_key, F.col)
+        return replace(self, short=short, long=self.long.after_passes(long))
 
     def scan(self, recurrences: Sequence[Recurrence], drop: Sequence[str] = ()) -> Self:
         """Add the columns of recurrences, in one Arrow stage. The columns ``drop`` don't come back from it."""
@@ -172,15 +155,13 @@ class Series:
         short = scan_series(self.short, self.keys, self.order, recurrences, keep)
         if self.long is None:
             return replace(self, short=short)
-        long = self._long_for_several_passes()
-        long = scan_blocks(long, self.keys, _BLOCK, self.order, recurrences, [*keep, _POSITION, _BLOCK])
-        return replace(self, short=short, long=long, long_is_costly=True)
-
-    def _each(self, change: Callable[[DataFrame], DataFrame]) -> Self:
-        return replace(self, short=change(self.short), long=None if self.long is None else change(self.long))
+        long = self.long.frame_for_several_passes()
+        long = scan_blocks(long, self.keys, BLOCK, self.order, recurrences, [*keep, *PLACE])
+        return replace(self, short=short, long=self.long.after_passes(long))
 
-    def _long_for_several_passes(self) -> DataFrame:
-        return materialize(self.long, "long-series") if self.long_is_costly else self.long
+    def _changed(self, change: LocalChange, before: int = 0, after: int = 0) -> Self:
+        long = None if self.long is None else self.long.then(change, before, after)
+        return replace(self, short=change(self.short, self.keys), long=long)
 
 
 def candle_series(candles: DataFrame, *fields: str, where: Column | None = None) -> Series:
@@ -193,8 +174,3 @@ def candle_series(candles: DataFrame, *fields: str, where: Column | None = None)
 def priced_series(candles: DataFrame, *fields: str) -> Series:
     """Each symbol's current candles that close above 0, so that returns are defined between any two."""
     return candle_series(candles, "close", *fields, where=F.col("close") > 0)
-
-
-def _block_at(rows: DataFrame, offset: int) -> Column:
-    """The block that holds the row ``offset`` places after each row."""
-    return F.floor(F.greatest(F.col(_POSITION) + (offset - 1), F.lit(0)) / BLOCK_ROWS.get(rows.sparkSession))

@@ -5,13 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from wickwork.folders import scratch_folder
 from wickwork.functions.times import utc_day
 from wickwork.jobs.backfill import backfill_feeds, fetch_days, scan_days
-from wickwork.jobs.worklists import backlog, days_to_fetch
+from wickwork.jobs.worklists import backlog, days_to_fetch, wanted_days
+from wickwork.operators.versions import current_candles
 from wickwork.quality.rejects import quarantine_rejects
 from wickwork.quality.service import delivery_delays, fetch_failures
-from wickwork.schema import SYMBOL_DAY
+from wickwork.schema import CANDLE_FIELDS, SYMBOL_DAY
 from wickwork.sources.feeds import check_feeds
 from wickwork.sources.history import RecordedPages
+from wickwork.sources.messages import decode_messages
 from wickwork.sources.pages import decode_pages
+from wickwork.sources.raw_store import RawStore
 from wickwork.sources.tables import Tables
 
 
@@ -30,6 +33,12 @@ def feed_config_check(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def day_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day that a runnable feed wants, with its file, its bounds and the number of bars to expect."""
+    days = wanted_days(Tables(spark, folder).feeds).withColumnRenamed("bars_per_day", "expected")
+    return days.select(*SYMBOL_DAY, "file_path", "start_time", "end_time", "expected")
+
+
 def backfill_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """The days that a backfill would fetch, with the reason and the bounds of each request."""
     tables = Tables(spark, folder)
@@ -65,11 +74,24 @@ def backfill_day_report(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_days(days_to_fetch(tables.feeds, tables.stored_files), RecordedPages(tables.history_pages)).report()
 
 
+def incomplete_day_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Refetch the days of which a store of the current candles holds under 99%, and report on each."""
+    tables, store = Tables(spark, folder), RawStore(spark, scratch_folder(spark, "backfill") / "raw")
+    store.load(current_candles(tables.candles))
+    return backfill_feeds(tables.feeds, store.root, RecordedPages(tables.history_pages)).days
+
+
 def history_page_decode(spark: SparkSession, folder: str) -> DataFrame:
     """All recorded responses as typed candles, each traceable to its page."""
     return decode_pages(Tables(spark, folder).history_pages)
 
 
+def live_message_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """All well-formed candle messages, finished or not, as typed rows, each once."""
+    decoded = decode_messages(Tables(spark, folder).live_messages).where("is_closed IS NOT NULL")
+    return decoded.select("msg_seq", "symbol", "is_closed", "sent_time", *CANDLE_FIELDS).distinct()
+
+
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the pages, page rows and messages that can't be used, and return them with their reasons."""
     tables = Tables(spark, folder)

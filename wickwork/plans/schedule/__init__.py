@@ -4,15 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wickwork.features.standard import MA_WINDOWS, MOMENTUM_WINDOWS, lookback_days
 from wickwork.folders import scratch_folder
 from wickwork.jobs.daily import run_daily
-from wickwork.jobs.features import FeatureJobs
+from wickwork.jobs.features import FeatureJobs, with_lookback
 from wickwork.jobs.worklists import days_to_compute, in_working_order, lookback_report, outdated_features
-from wickwork.operators.versions import current_candles
+from wickwork.operators.versions import current_candles, keep_last
 from wickwork.plans import TODAY
 from wickwork.schema import SYMBOL_DAY
 from wickwork.sources.history import RecordedPages
-from wickwork.sources.raw_store import RawStore
+from wickwork.sources.raw_store import CandleTable, RawStore
 from wickwork.sources.tables import Tables
 
 
@@ -33,6 +34,15 @@ def lookback_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return lookback_report(tables.feeds, tables.candles)
 
 
+def lookback_expand(spark: SparkSession, folder: str) -> DataFrame:
+    """The current candles from which each pending day's features would be computed, warm-up rows included."""
+    tables = Tables(spark, folder)
+    targets = days_to_compute(tables.stored_files)
+    loaded = with_lookback(CandleTable(tables.candles), targets, lookback_days(MA_WINDOWS, MOMENTUM_WINDOWS))
+    current = keep_last(loaded, ["symbol", "target", "open_time"], "write_seq")
+    return current.selectExpr("symbol", "target AS target_day", "open_time", "close", "day < target AS is_warm_up")
+
+
 def feature_catchup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Compute and store the standard indicators of every pending day, and return the feature table."""
     tables = Tables(spark, folder)
@@ -48,6 +58,14 @@ def feature_incremental_job(spark: SparkSession, folder: str, today: date = TODA
     return jobs.read()
 
 
+def outdated_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Recompute the feature days that a repair of their raw day or of its lookback has outdated."""
+    tables = Tables(spark, folder)
+    jobs = _feature_jobs(tables)
+    jobs.compute_days(outdated_features(tables.stored_files).where("reason <> 'orphan'"))
+    return jobs.read()
+
+
 def nightly_feature_run(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Run the catch-up and then yesterday into one feature table, and report what it holds."""
     tables = Tables(spark, folder)

@@ -24,6 +24,11 @@ def file_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return classify_files(Tables(spark, folder).stored_files).drop("modified_at")
 
 
+def dedup_keep_last(spark: SparkSession, folder: str) -> DataFrame:
+    """The current candles: the last written version of each."""
+    return current_candles(Tables(spark, folder).candles)
+
+
 def day_archive_import(spark: SparkSession, folder: str) -> DataFrame:
     """Export the candles as one file per symbol and day, import that archive, and report on each file."""
     root = scratch_folder(spark, "archive")

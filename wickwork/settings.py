@@ -21,8 +21,8 @@ class Setting:
         return value
 
 
-# A key with more rows than this is hot, and its rows are split over several tasks.
-BLOCK_ROWS = Setting("spark.wickwork.blockRows", 600_000)
+# The rows of a hot key are split over tasks in blocks of about this size.
+BLOCK_ROWS = Setting("spark.wickwork.blockRows", 100_000)
 
 # A lookup table is broadcast only if it has at most this many rows.
 BROADCAST_ROWS = Setting("spark.wickwork.broadcastRows", 500_000)

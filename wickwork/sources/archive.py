@@ -1,51 +1,54 @@
 """Archives with one file per symbol and day, ``YYYY/SYMBOL_YYYYMMDD.parquet``, as single-machine collectors keep."""
 
 import uuid
-from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, groupby, pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow.csv import CSVWriter
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from wickwork.folders import Folder, quick_listing
+from wickwork.functions.evaluation import once
 from wickwork.operators.recurrence import group_starts
-from wickwork.schema import CANDLE_FIELDS, CANDLE_TYPES, FILE_TYPES, record
-from wickwork.sources.catalog import FILE_SYMBOL, day_file_path, parse_file_name
+from wickwork.schema import CANDLE_FIELDS, CANDLE_TYPES, FILE_TYPES, SYMBOL_DAY, record
+from wickwork.sources.catalog import FILE_SYMBOL, parse_file_name
 from wickwork.validation import require_choice
 
 _FILE_COLUMNS = record(**CANDLE_TYPES)
 
 
-def write_archive(candles: DataFrame, root: str) -> int:
-    """Write the twelve fields of each ``symbol`` and ``day`` to a file of their own; return the number of files.
+def write_archive(rows: DataFrame, root: str, file_type: str = "parquet", columns: Sequence[str] = CANDLE_FIELDS) -> int:
+    """Write the ``columns`` of each ``symbol`` and ``day`` to a file of their own; return the number of files.
 
     Spark's writer can't choose file names, so each task streams its sorted rows into them. Versions of a candle
-    stand in the order of their ``write_seq``. Symbols that can't be part of a file name are left out.
+    stand in the order of their ``write_seq``, if they have one. Symbols that can't be part of a name are left out.
     """
-    folder = Folder(candles.sparkSession, root)
-    location, arrow_columns = folder.path, to_arrow_schema(_FILE_COLUMNS)
+    require_choice("file_type", file_type, FILE_TYPES)
+    folder = Folder(rows.sparkSession, root)
+    location, open_writer = folder.path, pq.ParquetWriter if file_type == "parquet" else CSVWriter
 
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = _open_location(location)
-        for path, pieces in groupby(_cut_by_path(batches), key=lambda piece: piece["path"][0].as_py()):
-            year = path.partition("/")[0]
+        for path, pieces in groupby(_cut_by_file(batches), key=_file_path):
+            year_folder = f"{base}/{path.partition('/')[0]}"
+            filesystem.create_dir(year_folder)
             # A retried or speculative task writes under its own hidden name, and only whole files get the real one.
-            unfinished = f"{base}/{year}/.{uuid.uuid4().hex}.tmp"
-            filesystem.create_dir(f"{base}/{year}")
-            with pq.ParquetWriter(unfinished, arrow_columns, filesystem=filesystem) as writer:
-                for piece in pieces:
-                    writer.write_batch(piece.select(CANDLE_FIELDS).cast(arrow_columns))
+            unfinished = f"{year_folder}/.{uuid.uuid4().hex}.tmp"
+            first = next(pieces).select(columns)
+            with filesystem.open_output_stream(unfinished) as sink, open_writer(sink, first.schema) as writer:
+                for piece in chain([first], pieces):
+                    writer.write_batch(piece.select(columns))
             filesystem.move(unfinished, f"{base}/{path}")
             yield pa.record_batch({"path": [path]})
 
-    nameable = candles.where(F.col("symbol").rlike(rf"\A{FILE_SYMBOL}\z"))
-    in_order = nameable.repartition("symbol", "day").sortWithinPartitions("symbol", "day", "open_time", "write_seq")
-    rows = in_order.select(day_file_path("symbol", "day", F.lit("parquet")).alias("path"), *CANDLE_FIELDS)
-    written = rows.mapInArrow(write_files, "path string").count()
+    nameable = rows.where(F.col("symbol").rlike(rf"\A{FILE_SYMBOL}\z"))
+    order = [name for name in ("open_time", "write_seq") if name in rows.columns]
+    in_order = nameable.repartition(*SYMBOL_DAY).sortWithinPartitions(*SYMBOL_DAY, *order)
+    written = in_order.select(*SYMBOL_DAY, *columns).mapInArrow(write_files, "path string").count()
     folder.touch("_SUCCESS")
     return written
 
@@ -61,19 +64,24 @@ def read_archive(spark: SparkSession, root: str, file_type: str = "parquet") ->
         options |= {"header": True, "multiLine": True, "mode": "FAILFAST"}
     with quick_listing(spark):
         rows = spark.read.load(str(root), file_type, _FILE_COLUMNS, **options)
-    name = parse_file_name(F.col("_metadata.file_name"))
     place = F.col("_metadata.row_index") if file_type == "parquet" else F.monotonically_increasing_id()
-    return rows.where(name["day"].isNotNull()).select(
-        name["symbol"].alias("symbol"), name["day"].alias("day"), place.alias("write_seq"), *CANDLE_FIELDS
-    )
+    placed = rows.select("_metadata.file_name", place.alias("write_seq"), *CANDLE_FIELDS)
+    named = placed.withColumn("named", once(parse_file_name(F.col("file_name")))).where("named.day IS NOT NULL")
+    return named.select("named.symbol", "named.day", "write_seq", *CANDLE_FIELDS)
 
 
-def _cut_by_path(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        for start, end in pairwise([*group_starts(batch, ["path"]), len(batch)]):
+        for start, end in pairwise([*group_starts(batch, SYMBOL_DAY), len(batch)]):
             yield batch.slice(start, end - start)
 
 
+def _file_path(piece: pa.RecordBatch) -> str:
+    symbol, day = (piece[name][0].as_py() for name in SYMBOL_DAY)
+    stamp = day.isoformat().replace("-", "")
+    return f"{stamp[:4]}/{symbol}_{stamp}.parquet"
+
+
 def _open_location(location: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a location in Hadoop's spelling."""
     scheme, _, rest = location.partition(":")

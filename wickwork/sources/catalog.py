@@ -4,23 +4,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.folders import Folder, quick_listing
+from wickwork.functions.evaluation import once
 from wickwork.functions.times import day_label
 
 FILE_SYMBOL = "[A-Z0-9]+"
-_FILE_NAME = rf"\A({FILE_SYMBOL})_([0-9]{{4}})([0-9]{{2}})([0-9]{{2}})\.(parquet|csv)\z"
-_ROOTS = ("raw", "features")
+_FILE_NAME = rf"{FILE_SYMBOL}_(?!0000)[0-9]{{8}}\.(?:parquet|csv)\z"
+_FILE_PATH = rf"(?:raw|features)/([0-9]{{4}})/(?={FILE_SYMBOL}_\1){_FILE_NAME}"
+_NAME_PARTS = ("symbol", "day", "file_type")
 
 
-def day_file_path(symbol: Column | str, day: Column | str, file_type: Column) -> Column:
-    """``YYYY/SYMBOL_YYYYMMDD.TYPE``."""
-    return F.format_string("%04d/%s.%s", F.year(day), day_label(symbol, day), file_type)
+def day_file_path(symbol: str, day: str, file_type: str) -> Column:
+    """``YYYY/SYMBOL_YYYYMMDD.TYPE``, from three columns."""
+    year = F.substring(F.col(day).cast("string"), 1, 4)
+    return F.concat(year, F.lit("/"), day_label(symbol, day), F.lit("."), file_type)
 
 
-def parse_file_name(name: Column) -> dict[str, Column]:
-    """``symbol``, ``day`` and ``file_type`` of a day file's name. For any other name ``day`` is null."""
-    symbol, year, month, day, file_type = (F.regexp_extract(name, _FILE_NAME, group) for group in range(1, 6))
-    parsed = F.concat_ws("-", year, month, day).try_cast("date")
-    return {"symbol": symbol, "day": F.when(year > "0000", parsed), "file_type": file_type}
+def parse_file_name(name: Column) -> Column:
+    """A struct with the ``symbol``, ``day`` and ``file_type`` in a day file's name. Any other name has no ``day``."""
+    rest = F.substring_index(name, "_", -1)
+    day = F.concat_ws("-", rest.substr(1, 4), rest.substr(5, 2), rest.substr(7, 2)).try_cast("date")
+    symbol, file_type = F.substring_index(name, "_", 1), F.substring_index(name, ".", -1)
+    parts = F.struct(symbol.alias("symbol"), day.alias("day"), file_type.alias("file_type"))
+    return F.when(name.rlike(rf"\A{_FILE_NAME}"), parts)
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -38,13 +43,15 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 def classify_files(listing: DataFrame) -> DataFrame:
     """Tell day files from temporary and stray ones, and split the path of each day file into its parts."""
     path = F.col("file_path")
-    parts = {"root": F.substring_index(path, "/", 1), **parse_file_name(F.substring_index(path, "/", -1))}
-    proper_path = F.concat("root", F.lit("/"), day_file_path("symbol", "day", F.col("file_type")))
-    is_day_file = F.col("root").isin(*_ROOTS) & F.col("day").isNotNull() & (path == proper_path)
-    kind = F.when(is_day_file, "day_file").when(path.endswith(".tmp"), "temporary").otherwise("stray")
-    classified = listing.withColumns(parts).withColumn("kind", kind)
-    known_parts = (F.when(F.col("kind") == "day_file", F.col(name)).alias(name) for name in parts)
-    return classified.select("file_path", "kind", *known_parts, "size_bytes", "modified_at")
+    named = F.when(path.rlike(rf"\A{_FILE_PATH}"), parse_file_name(F.substring_index(path, "/", -1)))
+    parts = {"root": "substring_index(file_path, '/', 1)", **{name: f"named.{name}" for name in _NAME_PARTS}}
+    return listing.withColumn("named", once(named)).selectExpr(
+        "file_path",
+        "nvl2(named.day, 'day_file', if(endswith(file_path, '.tmp'), 'temporary', 'stray')) AS kind",
+        *(f"nvl2(named.day, {part}, NULL) AS {name}" for name, part in parts.items()),
+        "size_bytes",
+        "modified_at",
+    )
 
 
 def day_files(listing: DataFrame, root: str, file_type: str | None = "parquet") -> DataFrame:

@@ -8,7 +8,7 @@ Partitions are replaced by Spark's dynamic overwrite, which moves finished folde
 writer at a time.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from datetime import date, timedelta
 from functools import cached_property
 from typing import NamedTuple
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from wickwork.folders import Folder, OwnFolder, quick_listing
+from wickwork.folders import PARQUET_OPTIONS, Folder, OwnFolder, materialize, quick_listing
 from wickwork.functions.times import epoch_day
 from wickwork.operators.lookup import lookup
 from wickwork.schema import DATE, FILE_TYPES, SYMBOL_DAY, no_rows, record
@@ -26,7 +26,7 @@ from wickwork.settings import STORE_BUCKETS, overridden
 from wickwork.validation import require_choice
 
 _FORMAT_OPTIONS = {
-    "parquet": {},
+    "parquet": PARQUET_OPTIONS,
     "csv": {
         "header": True,
         "multiLine": True,
@@ -106,18 +106,22 @@ class DayTable:
         self.recover()
         self._write(self._placed(rows), "overwrite")
 
-    def replace(self, rows: DataFrame, key: Sequence[str] = tuple(SYMBOL_DAY)) -> None:
-        """Put ``rows`` in place of the stored rows with the same key, by default their symbol-days; keep all others."""
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        """Put ``rows`` in place of the stored rows that match ``keys``, and keep all others.
+
+        ``keys`` holds distinct values of ``symbol``, ``day`` and any further columns, at least those of ``rows``.
+        By default it is their symbol-days.
+        """
         self.recover()
-        if not self.exists():
+        touched = set()
+        if self.exists():
+            keys = materialize(rows.select(*SYMBOL_DAY).distinct(), "keys") if keys is None else keys
+            touched = self._stored(self.partitions_of(keys))
+        if not touched:
             self._write(self._placed(rows), "overwrite")
             return
-        stage = self._new_stage(rows)
-        staged = self._read_stage(stage)
-        stored = self.read_partitions(self.partitions_of(staged))
-        if stored.inputFiles():
-            self._add_to_stage(stage, self._placed(lookup(stored, staged.select(*key).distinct(), key, "left_anti")))
-        self._publish(stage)
+        kept = lookup(self.read_partitions(touched), keys, keys.columns, "left_anti")
+        self.rewrite(kept.unionByName(rows.select(*self.schema.names)), touched)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
         """Like ``overwrite``, for rows derived from this table, after ``recover``. Also empties ``partitions``.
@@ -125,7 +129,8 @@ class DayTable:
         Spark can't write an empty partition, so one that is left without rows holds a single row of nulls, which
         ``read`` skips.
         """
-        stage = self._new_stage(rows)
+        stage = OwnFolder(self.spark, self.folder.path, _STAGE)
+        self._add_to_stage(stage, self._placed(rows))
         if partitions and (emptied := set(partitions) - self.partitions_of(self._read_stage(stage))):
             places = self.spark.createDataFrame(pa.Table.from_pylist([partition._asdict() for partition in emptied]))
             self._add_to_stage(stage, places.to(self._placed_schema))
@@ -158,8 +163,13 @@ class DayTable:
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names, F.expr(self._symbol_bucket).alias("bucket"))
 
+    def _stored(self, partitions: Collection[Partition]) -> set[Partition]:
+        """The partitions of the days that have a folder."""
+        days = {day for day in {partition.day for partition in partitions} if self.folder.has(_day_folder(day))}
+        return {partition for partition in partitions if partition.day in days}
+
     def _scan(self, days: Collection[date] | None, wanted: Column) -> DataFrame:
-        names = self.folder.names("year=*") if days is None else [f"year={day.year}/day={day}" for day in sorted(days)]
+        names = self.folder.names("year=*") if days is None else map(_day_folder, sorted(days))
         paths = [self.folder / name for name in names if self.folder.has(name)]
         if not paths:
             return no_rows(self.spark, self.schema)
@@ -186,13 +196,8 @@ class DayTable:
         with overridden(placed.sparkSession, _WRITE_OPTIONS):
             laid_out.write.options(**options).save(self.folder.path, self.file_type, mode, partition)
 
-    def _new_stage(self, rows: DataFrame) -> OwnFolder:
-        stage = OwnFolder(self.spark, self.folder.path, _STAGE)
-        self._add_to_stage(stage, self._placed(rows))
-        return stage
-
     def _add_to_stage(self, stage: OwnFolder, placed: DataFrame) -> None:
-        placed.write.mode("append").parquet(stage / "rows")
+        placed.write.options(**PARQUET_OPTIONS).parquet(stage / "rows", "append")
 
     def _read_stage(self, stage: Folder) -> DataFrame:
         return self.spark.read.schema(self._placed_schema).parquet(stage / "rows")
@@ -202,3 +207,7 @@ class DayTable:
         stage.touch(_STAGE_READY)
         self._write(self._read_stage(stage), "overwrite")
         stage.delete(first=_STAGE_READY)
+
+
+def _day_folder(day: date) -> str:
+    return f"year={day.year}/day={day}"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from wickwork.functions.evaluation import once
 from wickwork.functions.json_text import candle_fields, is_candle, parse_object, to_integer
 from wickwork.operators.versions import keep_last
 from wickwork.schema import CANDLE_FIELDS, CANDLE_KEY, STRING, record
@@ -34,8 +35,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     ``is_closed`` is null for a payload that is no well-formed candle message, whose fields then mean nothing.
     """
-    # A generator keeps the optimizer from copying the parse into every filter and column that uses it.
-    parsed = messages.withColumn("parsed", F.explode(F.array(parse_object(F.col("payload"), _AS_SENT))))
+    parsed = messages.withColumn("parsed", once(parse_object(F.col("payload"), _AS_SENT)))
     typed = (
         parsed.withColumn("candle", F.col("parsed.k").cast(_AS_NAMED))
         .withColumn("texts", F.expr(f"array({', '.join(f'candle.{name}' for name in CANDLE_FIELDS)})"))
@@ -50,7 +50,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         received_time.alias("received_time"),
         F.try_subtract(received_time, F.col("close_time")).alias("delay_ms"),
         *CANDLE_FIELDS,
-        F.when(is_candle("texts", allow_nulls=False), F.col("candle.is_final")).alias("is_closed"),
+        once(F.when(is_candle("texts", allow_nulls=False), F.col("candle.is_final"))).alias("is_closed"),
     )
 
 

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.functions.times import DAY_MS, epoch_ms, utc_day
-from wickwork.operators.lookup import lookup
-from wickwork.schema import CANDLE_FIELDS, CANDLE_TYPES, LONG, STRING, SYMBOL_DAY, record
+from wickwork.schema import CANDLE_FIELDS, CANDLE_TYPES, LONG, STRING, record
 from wickwork.sources.day_table import DayTable
 from wickwork.validation import require_columns
 
@@ -61,16 +60,10 @@ class RawStore:
         """Store candles as they are, as Parquet, in place of what their symbol-days held."""
         self.parquet.replace(as_stored(candles, day))
 
-    def replace_days(self, candles: DataFrame) -> None:
-        """Replace whole symbol-days, each in the ``file_type`` that its rows name. ``candles`` is read repeatedly."""
-        by_table = [(table, as_stored(candles.where(F.col("file_type") == table.file_type))) for table in self._tables]
-        had_rows = [table for table in self._tables if table.exists()]
-        for table, rows in by_table:
-            table.replace(rows)
-        for table, rows in by_table:
-            for other in had_rows:
-                if other is not table:
-                    _drop_days(other, rows.select(*SYMBOL_DAY).distinct())
+    def replace_days(self, candles: DataFrame, symbol_days: DataFrame) -> None:
+        """Replace whole symbol-days with ``candles``, each in the ``file_type`` that its rows name, and in no other."""
+        for table in self._tables:
+            table.replace(as_stored(candles.where(F.col("file_type") == table.file_type)), symbol_days)
 
 
 class CandleTable:
@@ -94,12 +87,3 @@ class CandleTable:
 def _combined(parts: Iterable[DataFrame]) -> DataFrame:
     rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
     return rows.select("symbol", "day", write_order().alias("write_seq"), *CANDLE_FIELDS)
-
-
-def _drop_days(table: DayTable, symbol_days: DataFrame) -> None:
-    """Take out the symbol-days that have moved to the other file type."""
-    candidates = table.read_partitions(table.partitions_of(symbol_days))
-    if not candidates.inputFiles():
-        return
-    if affected := table.partitions_of(lookup(candidates, symbol_days, SYMBOL_DAY, "left_semi")):
-        table.rewrite(lookup(table.read_partitions(affected), symbol_days, SYMBOL_DAY, "left_anti"), affected)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickwork.folders import Folder
+from wickwork.folders import PARQUET_OPTIONS, Folder
 from wickwork.schema import no_rows, null_row
 
 _CURRENT = "snapshot=current"
@@ -37,7 +37,7 @@ class ReportTable:
 
     def _write(self, rows: DataFrame) -> None:
         column, _, value = _CURRENT.partition("=")
-        writer = rows.withColumn(column, F.lit(value)).write.option("partitionOverwriteMode", "dynamic")
+        writer = rows.withColumn(column, F.lit(value)).write.options(partitionOverwriteMode="dynamic", **PARQUET_OPTIONS)
         writer.parquet(self.folder.path, "overwrite", column)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from wickwork.functions.times import HOUR_MS, utc_day
+from wickwork.operators.lookup import lookup
 from wickwork.operators.resampling import resample
 from wickwork.operators.versions import keep_last
 from wickwork.schema import CANDLE_KEY, CANDLE_TYPES, DOUBLE, LONG, STRING, record
@@ -33,8 +34,11 @@ class LiveIngest(LiveJob):
         table = self.store.parquet
         table.recover()
         if touched := table.partitions_of(batch):
-            versions = table.read_partitions(touched).unionByName(batch)
-            table.rewrite(keep_last(versions, ["day", *CANDLE_KEY], "msg_seq", write_order()))
+            key = ["day", *CANDLE_KEY]
+            contested = batch.select(*key, F.lit(True).alias("contested")).distinct()
+            stored = lookup(table.read_partitions(touched), contested, key, "left")
+            rivals, others = (stored.where(test).drop("contested") for test in ("contested", "contested IS NULL"))
+            table.rewrite(others.unionByName(keep_last(rivals.unionByName(batch), key, "msg_seq", write_order())))
 
     def read(self) -> DataFrame:
         return self.store.read().drop("write_seq")

@@ -75,7 +75,8 @@ class LiveFeatures(LiveJob):
         )
         versions = stored.unionByName(batch.withColumn("settled", F.lit(False)), allowMissingColumns=True)
         series = Series.of(versions.withColumn("version", F.col("msg_seq")), version="version").windowed(last_settled, after=1)
-        self.table.replace(with_features(series, *self._features).to_frame().where(~F.col("settled")))
+        revised = with_features(series, *self._features).to_frame().where("NOT settled")
+        self.table.replace(revised, needed.where("NOT settled").select(*SYMBOL_DAY))
 
     def read(self) -> DataFrame:
         shown = [f"{kind}_{self.window}" for kind in ("SMA", "EMA", "MMT")]

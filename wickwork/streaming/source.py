@@ -8,7 +8,8 @@ from wickwork.folders import scratch_folder
 from wickwork.schema import LIVE_MESSAGES
 from wickwork.validation import require_positive_int
 
-_ROWS_PER_REPLAY_FILE = 100_000
+_LEAST_ROWS_PER_FILE = 2_000
+_MOST_ROWS_PER_FILE = 1_000_000
 
 
 def message_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -23,11 +24,13 @@ def message_stream(spark: SparkSession, folder: str, files_per_batch: int | None
 def replay(messages: DataFrame, batches: int = 3) -> DataFrame:
     """A table of recorded messages as a stream of about ``batches`` batches.
 
-    A batch is made of whole files, so the table is first landed as files that are small enough.
+    A batch is made of whole files, so the table is first landed as files that are small enough to keep all cores busy.
     """
     require_positive_int("batches", batches)
-    landing = scratch_folder(messages.sparkSession, "landing")
-    rows_per_file = min(_ROWS_PER_REPLAY_FILE, math.ceil(messages.count() / batches))
+    spark, rows_per_batch = messages.sparkSession, math.ceil(messages.count() / batches)
+    for_all_cores = min(spark.sparkContext.defaultParallelism, rows_per_batch // _LEAST_ROWS_PER_FILE)
+    rows_per_file = min(math.ceil(rows_per_batch / max(for_all_cores, 1)), _MOST_ROWS_PER_FILE)
+    landing = scratch_folder(spark, "landing")
     messages.write.option("maxRecordsPerFile", rows_per_file).parquet(landing.path, "append")
     files = len(landing.names("*.parquet"))
-    return message_stream(messages.sparkSession, landing.path, max(1, math.ceil(files / batches)))
+    return message_stream(spark, landing.path, max(1, math.ceil(files / batches)))
