@@ -1,13 +1,24 @@
 """Signals, risk, market reports and the models whose results are fixed."""
 
 import math
-from itertools import combinations, groupby, pairwise
 from datetime import timedelta
+from itertools import combinations, groupby, pairwise
 
 import numpy as np
 
 from tests.expected.data import HOUR, day_of, grouped, known
-from tests.expected.features import MA_WINDOWS, MOMENTUM_WINDOWS, column, dmi, ema, lag, macd, momentum, sma, standard_set
+from tests.expected.features import (
+    MA_WINDOWS,
+    MOMENTUM_WINDOWS,
+    column,
+    dmi,
+    ema,
+    lag,
+    macd,
+    momentum,
+    sma,
+    standard_set,
+)
 
 
 def by_day(rows):
@@ -110,7 +121,8 @@ def market_breadth(data):
     for symbol, rows in data.series.items():
         for row, mean, change in zip(rows, sma(column(rows), 50), momentum(column(rows), 20)):
             is_above = mean is not None and row.close - mean > 1e-9 * abs(mean)
-            verdicts[day_of(row.open_time), symbol] = 1, mean is not None, is_above, (change or 0) > 0, (change or 0) < 0
+            rising, falling = (change or 0) > 0, (change or 0) < 0
+            verdicts[day_of(row.open_time), symbol] = 1, mean is not None, is_above, rising, falling
     for day, keys in grouped(sorted(verdicts), lambda key: key[0]).items():
         counts = [sum(flags) for flags in zip(*map(verdicts.get, keys))]
         line += counts[3] - counts[4]
@@ -184,7 +196,8 @@ def warmup_drift(data):
         for day, (first, *_) in days.items():
             warm_up = column(days.get(day - timedelta(1), []))
             whole, restarted = full[first.open_time], ema([*warm_up, first.close], 200)[-1]
-            yield symbol, day, first.open_time, len(warm_up), whole, restarted, abs(restarted - whole) > 1e-4 * abs(whole)
+            drifted = abs(restarted - whole) > 1e-4 * abs(whole)
+            yield symbol, day, first.open_time, len(warm_up), whole, restarted, drifted
 
 
 def symbol_autoregression(data):

@@ -133,7 +133,8 @@ class Data:
             match = re.fullmatch(r"([0-9]{1,6})([smhdSMHD])", feed.bar_interval or "")
             unit = match and {"s": 1000, "m": 60_000, "h": HOUR, "d": DAY}[match[2].lower()]
             feed.step = (match and int(match[1]) * unit) or None
-            feed.usable = all(each and all(n and n > 0 for n in each) for each in (feed.ma_windows, feed.momentum_windows))
+            lists = feed.ma_windows, feed.momentum_windows
+            feed.usable = all(windows and all(n and n > 0 for n in windows) for windows in lists)
             feed.longest = max(*feed.ma_windows, *feed.momentum_windows, 26) if feed.usable else None
         return feeds
 

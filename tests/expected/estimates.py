@@ -44,13 +44,15 @@ def return_quantiles(data, result):
 def delivery_delay_quantiles(data, result):
     days = grouped((row for row in data.messages if row.closed), lambda row: day_of(row.time))
     delays = {day: [row.time - row.candle.close_time for row in rows] for day, rows in days.items()}
-    assert_same_rows([(*row[:2], row[-1]) for row in result], [(day, len(each), max(each)) for day, each in delays.items()])
+    exact = [(day, len(each), max(each)) for day, each in delays.items()]
+    assert_same_rows([(*row[:2], row[-1]) for row in result], exact)
     for day, _, *estimates, _ in result:
         assert_quantiles(delays[day], (0.5, 0.95, 0.99), estimates)
 
 
 def store_size_estimate(data, result):
-    scopes = grouped(data.candles, lambda row: f"{day_of(row.open_time):%Y-%m}") | grouped(data.candles, lambda row: "*")
+    scopes = grouped(data.candles, lambda row: f"{day_of(row.open_time):%Y-%m}")
+    scopes |= grouped(data.candles, lambda row: "*")
     assert_same_rows([row[:2] for row in result], [(scope, len(rows)) for scope, rows in scopes.items()])
     for scope, _, *estimates in result:
         keys = {(row.symbol, row.open_time) for row in scopes[scope]}
@@ -113,7 +115,8 @@ def market_regimes(data, result):
 
 def candle_anomaly_scores(data, result):
     sound = data.series_where(lambda row: not broken_rules(row))
-    assert_same_rows([row[:2] for row in result], [(row.symbol, row.open_time) for rows in sound.values() for row in rows])
+    keys = [(row.symbol, row.open_time) for rows in sound.values() for row in rows]
+    assert_same_rows([row[:2] for row in result], keys)
     for symbol, *_, score, main_signal, is_anomaly in result:
         assert (score is None) == (main_signal is None) == (len(sound[symbol]) < 30)
         assert is_anomaly == (score is not None and math.isfinite(score) and score > 6)

@@ -130,7 +130,8 @@ def history_page_decode(data):
 def ingest_rejects(data):
     for page in data.pages:
         if page.rows is None:
-            yield "page", page.fetch_id, -1, page.symbol.upper(), "bad_body" if page.http_status == 200 else "http_error"
+            reason = "bad_body" if page.http_status == 200 else "http_error"
+            yield "page", page.fetch_id, -1, page.symbol.upper(), reason
         for index, row in enumerate(page.rows or []):
             if row is None:
                 yield "page", page.fetch_id, index, page.symbol.upper(), "bad_row"

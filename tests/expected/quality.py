@@ -67,8 +67,9 @@ def coverage_rollup(data):
     for symbol, feed in data.runnable.items():
         for day in calendar(feed):
             month, bars = f"{day:%Y-%m}", distinct_bars(data.stored_days.get((symbol, day), []))
-            for key in (("symbol_month", symbol, month), ("symbol", symbol, "*"), ("month", "*", month), ("total", "*", "*")):
-                groups.setdefault(key, []).append((1, bars == 0, DAY // feed.step, bars))
+            keys = ((symbol, month), (symbol, "*"), ("*", month), ("*", "*"))
+            for grain, key in zip(("symbol_month", "symbol", "month", "total"), keys):
+                groups.setdefault((grain, *key), []).append((1, bars == 0, DAY // feed.step, bars))
     for key, days in groups.items():
         totals = [sum(values) for values in zip(*days)]
         yield *key, *totals, ratio(totals[3], totals[2])
@@ -102,7 +103,8 @@ def candle_gaps(data):
 
 def gap_filled_candles(data):
     for symbol, feed in data.runnable.items():
-        usable = [row for row in data.series.get(symbol, []) if row.close is not None and row.open_time % feed.step == 0]
+        series = data.series.get(symbol, [])
+        usable = [row for row in series if row.close is not None and row.open_time % feed.step == 0]
         for rows in grouped(usable, symbol_day).values():
             by_time, last = {row.open_time: row for row in rows}, None
             for slot in range(rows[0].open_time, rows[-1].open_time + 1, feed.step):
@@ -146,8 +148,8 @@ def live_store_reconcile(data):
             pairs = [(live[each], stored[each]) for each in times if each in live and each in stored]
             matching = sum(fields_of(one) == fields_of(other) for one, other in pairs)
             unpaired = sum(each not in stored for each in times), sum(each not in live for each in times)
-            widest = max((abs(one.close - other.close) for one, other in pairs if other.close is not None), default=None)
-            yield symbol, day, matching, len(pairs) - matching, *unpaired, widest
+            differences = [abs(one.close - other.close) for one, other in pairs if other.close is not None]
+            yield symbol, day, matching, len(pairs) - matching, *unpaired, max(differences, default=None)
 
 
 def flatline_runs(data):

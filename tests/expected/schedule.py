@@ -9,7 +9,8 @@ from tests.expected.ingestion import pending_features, saved_days
 
 def feature_rows(days, targets):
     for symbol, day in targets:
-        loaded = sorted(days.get((symbol, day - timedelta(1)), []) + days.get((symbol, day), []), key=lambda r: r.open_time)
+        loaded = days.get((symbol, day - timedelta(1)), []) + days.get((symbol, day), [])
+        loaded.sort(key=lambda row: row.open_time)
         for row, *values in zip(loaded, *standard_set(loaded).values()):
             if symbol_day(row) == (symbol, day):
                 yield symbol, day, *fields_of(row), *values

@@ -48,7 +48,8 @@ def candle_range_scan(data):
 
 
 def store_compaction(data):
-    before, after = Counter((r.symbol, r.file_day) for r in data.candles), Counter(map(symbol_day, data.current.values()))
+    before = Counter((row.symbol, row.file_day) for row in data.candles)
+    after = Counter(map(symbol_day, data.current.values()))
     moved = [row for row in data.current.values() if row.file_day != day_of(row.open_time)]
     came, went = Counter(map(symbol_day, moved)), Counter((row.symbol, row.file_day) for row in moved)
     for key in before | after:

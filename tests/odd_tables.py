@@ -39,7 +39,7 @@ def bar(time, close=10.0, step=MINUTE, **fields):
 
 def wire_values(candle):
     """A candle's fields as the exchange sends them, with the decimals in quotes."""
-    return [value if value is None or name in INTEGERS else repr(value) for name, value in zip(FIELDS, map(candle.get, FIELDS))]
+    return [candle[name] if candle[name] is None or name in INTEGERS else repr(candle[name]) for name in FIELDS]
 
 
 def page_body(candles):
@@ -148,11 +148,12 @@ def _candles(rng):
         "OLD": [bar(time, step=DAY) for time in (-3 * DAY, -1, 0, 2 * DAY)],
         "ONE": [bar(start_of(TODAY))],
         "BLANK": [bar(START + place * DAY) | dict.fromkeys(FIELDS[1:]) for place in range(4)],
-        "MISFILED": [bar(START + DAY, close, file_day=day_of(START + days * DAY)) for days, close in ((2, 7.0), (0, 8.0))],
+        "MISFILED": [bar(START + DAY, 9.0 - days, file_day=day_of(START + days * DAY)) for days in (2, 0)],
         "STALE": [bar(START - 9 * DAY, 7.0, file_day=day_of(START - 10 * DAY)), bar(START - 9 * DAY, 8.0)],
         **{symbol: [bar(START + 3 * DAY, 1 / 3), bar(START + 3 * DAY + 1, 1e-9)] for symbol in AWKWARD_SYMBOLS},
     }
-    series["DIRTY"] += [candle | {"close": rng.choice([None, 49.0]), "ignore": 1} for candle in rng.sample(dirty[400:], 20)]
+    revised = rng.sample(dirty[400:], 20)
+    series["DIRTY"] += [candle | {"close": rng.choice([None, 49.0]), "ignore": 1} for candle in revised]
     series["LONG"] += [candle | {"file_day": day_of(START)} for candle in series["LONG"][195:205]]
     rows = stored(series)
     return rows + rng.sample(rows, 40) + [rows[1000]] * 150
@@ -162,8 +163,10 @@ def _pages(candles):
     pages, ids = [], count(1)
 
     def attempt(cursor, body, status=200, symbol="PAGED"):
-        request = {"symbol": symbol, "bar_interval": "1h", "start_time": cursor, "end_time": cursor // DAY * DAY + DAY - 1}
-        pages.append(request | {"fetch_id": next(ids), "fetched_at": moment(START), "http_status": status, "body": body})
+        day_end = cursor // DAY * DAY + DAY - 1
+        request = {"symbol": symbol, "bar_interval": "1h", "start_time": cursor, "end_time": day_end}
+        response = {"fetch_id": next(ids), "fetched_at": moment(START), "http_status": status, "body": body}
+        pages.append(request | response)
 
     def hours(day, first, end, close=10.0):
         return [bar(day + hour * HOUR, close, HOUR) for hour in range(first, end)]
@@ -187,9 +190,11 @@ def _pages(candles):
         attempt(day, None if status is None else '{"code":-1}', status)
     attempt(day, page_body(hours(day, 0, 24)))
     day = next(days)
-    for body in (None, "", "null", f"[{good}", f"[{good}] x", f"[{good}],[]", f"[{good},]", f"[{good},7]", "[null]", "[['a']]"):
+    spoiled = [f"[{good}{ending}" for ending in ("", "] x", "],[]", ",]", ",7]")]
+    for body in (None, "", "null", *spoiled, "[null]", "[['a']]"):
         attempt(day, body)
-    values = ['"n/a"', '""', '" 1"', '"1\\n"', '"+1"', '"01"', '".5"', '"1,5"', '"NaN"', '"1d"', "true", "[1]", "1e2", '"-0"']
+    values = ['"n/a"', '""', '" 1"', '"1\\n"', '"+1"', '"01"', '".5"', '"1,5"', '"NaN"', '"1d"']
+    values += ["true", "[1]", "1e2", '"-0"']
     rows = [good.replace(old, value, 1) for value in values for old in ('"4.0"', " 3")]
     rows += ["[]", good[:-1] + ",0]", good.replace(str(START), "null"), good.replace(" 3", str(2**63))]
     attempt(next(days), f"[{','.join(rows)}]")
@@ -219,15 +224,18 @@ def _messages(rng, candles):
     receive("LONG", START + 6 * DAY + 600_001, payload(delivered[5][1]).replace('"E"', '"sent"'))
 
     for candle in random_walk(rng, START - 5 * DAY, 4 * HOUR, 45):
-        receive("sparse", candle["close_time"] + 60_001, payload(candle, closed=not 0 <= candle["open_time"] - START < DAY))
+        closed = day_of(candle["open_time"]) != day_of(START)
+        receive("sparse", candle["close_time"] + 60_001, payload(candle, closed))
     receive("SPARSE", START, payload(bar(START + 2 * DAY, close_time=START)))
     receive("OPEN", START, payload(bar(START), closed=False))
 
     good = payload(bar(START))
-    broken = [None, "", "[]", "null", "{}", good[:-9], good + "}", good + "," + good, good.replace('"', "'"), f"[{good}]"]
+    broken = [None, "", "[]", "null", "{}"]
+    broken += [good[:-9], good + "}", good + "," + good, good.replace('"', "'"), f"[{good}]"]
     broken += [json.dumps({"k": value}) for value in (None, "paused", "", [], {}, json.dumps(json.loads(good)["k"]))]
     flaws = [{"x": "true"}, {"x": 1}, {"x": None}, {"B": None}, {"c": "~1"}, {"n": 1.0}, {"t": "1e3"}, {"o": {}}]
-    for place, text in enumerate(broken + [payload(bar(START), **flaw) for flaw in flaws] + [good.replace('"V"', '"W"')]):
+    broken += [payload(bar(START), **flaw) for flaw in flaws] + [good.replace('"V"', '"W"')]
+    for place, text in enumerate(broken):
         receive("noisy", START + place * 4 * MINUTE, text)
     for sent in ('"12"', "1.5", "{}"):
         receive("noisy", START, good.replace(str(START + 7), sent))

@@ -23,8 +23,7 @@ _SUMS = ("hours", "sum_a", "sum_b", "squares_a", "squares_b", "products")
 
 
 def hourly_returns(candles: DataFrame) -> DataFrame:
-    """One row per symbol and ``hour`` with candles: its ``trades`` and, if this hour and the last have a positive
-    close, its ``log_return``."""
+    """The ``trades`` of each symbol and ``hour``, and its ``log_return`` if it and the hour before close above 0."""
     time_if_priced = F.when(F.col("close") > 0, F.col("open_time"))
     hours = current_candles(candles).groupBy("symbol", F.floor(F.col("open_time") / HOUR_MS).alias("hour")).agg(
         F.max_by("close", time_if_priced).alias("close"), F.sum(F.zeroifnull("num_trades")).alias("trades")
@@ -37,7 +36,8 @@ def hourly_returns(candles: DataFrame) -> DataFrame:
 def most_traded(hours: DataFrame, count: int) -> DataFrame:
     """The ``count`` symbols with the most trades, among those with enough hourly returns."""
     symbols = hours.groupBy("symbol").agg(F.sum("trades").alias("trades"), F.count("log_return").alias("returns"))
-    return symbols.where(F.col("returns") >= MIN_HOURS).orderBy(F.desc("trades"), "symbol").limit(count).select("symbol")
+    eligible = symbols.where(F.col("returns") >= MIN_HOURS)
+    return eligible.orderBy(F.desc("trades"), "symbol").limit(count).select("symbol")
 
 
 def betas(candles: DataFrame, benchmarks: int = 5) -> DataFrame:
@@ -48,10 +48,10 @@ def betas(candles: DataFrame, benchmarks: int = 5) -> DataFrame:
         "hour", F.col("symbol").alias("benchmark_symbol"), F.col("log_return").alias("benchmark_return")
     )
     pairs = returns.join(leading, "hour").where(F.col("symbol") != F.col("benchmark_symbol"))
-    covariance, variance = F.covar_pop("log_return", "benchmark_return"), F.var_pop("benchmark_return")
+    covariance, variance = F.covar_pop("log_return", "benchmark_return"), _variance_if_any("benchmark_return")
     related = pairs.groupBy("symbol", "benchmark_symbol").agg(
         F.count("*").alias("shared_hours"),
-        F.try_divide(covariance, F.sqrt(variance * F.var_pop("log_return"))).alias("correlation"),
+        F.try_divide(covariance, F.sqrt(variance * _variance_if_any("log_return"))).alias("correlation"),
         F.try_divide(covariance, variance).alias("beta"),
     )
     return related.where(F.col("shared_hours") >= MIN_HOURS)
@@ -68,9 +68,9 @@ def moving_groups(candles: DataFrame, leaders: int = 500, min_correlation: float
     nodes = materialize(most_traded(hours, leaders).withColumn("node", node.cast("long")), "leaders")
 
     returns = hours.where(F.col("log_return").isNotNull()).join(F.broadcast(nodes), "symbol")
-    stretches = returns.select("node", "hour", "log_return", F.floor(F.col("hour") / _HOURS_PER_MATRIX).alias("stretch"))
     sums = (
-        stretches.groupBy("stretch")
+        returns.select("node", "hour", "log_return", F.floor(F.col("hour") / _HOURS_PER_MATRIX).alias("stretch"))
+        .groupBy("stretch")
         .applyInArrow(_pair_sums, "a long, b long, " + ", ".join(f"{name} double" for name in _SUMS))
         .groupBy("a", "b")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
@@ -90,6 +90,11 @@ def moving_groups(candles: DataFrame, leaders: int = 500, min_correlation: float
     return groups.join(nodes, "node").join(names, "least").select("symbol", "group_symbol", "group_size", "link_count")
 
 
+def _variance_if_any(name: str) -> Column:
+    """A column's variance; null if it is constant, where rounding could otherwise leave a trace."""
+    return F.when(F.min(name) < F.max(name), F.var_pop(name))
+
+
 def _pair_sums(returns: pa.Table) -> pa.Table:
     """The sums that a correlation needs, for each pair of nodes with a common hour in one stretch."""
     nodes, column = np.unique(returns["node"].to_numpy(), return_inverse=True)

@@ -1,5 +1,7 @@
 """The kinds of feature. Built-in and user-defined features subclass the same four."""
 
+from __future__ import annotations
+
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import Any
@@ -24,6 +26,14 @@ class Feature:
     def compute(self, series: Series) -> Series:
         raise NotImplementedError(f"{type(self).__name__} defines no computation: implement compute()")
 
+    def check_definition(self) -> None:
+        """Raise NotImplementedError, here rather than in a task, unless the subclass says what to compute."""
+        self._require_own(Feature.compute)
+
+    def _require_own(self, method: Callable) -> None:
+        if getattr(type(self), method.__name__) is method:
+            raise NotImplementedError(f"{type(self).__name__} defines no computation: implement {method.__name__}()")
+
 
 class WindowFeature(Feature):
     """A feature made of window expressions that look at most ``rows_before`` rows back."""
@@ -34,7 +44,10 @@ class WindowFeature(Feature):
     averaged: Sequence[str] = ()
 
     def columns(self, window: WindowSpec) -> Mapping[str, Column]:
-        raise NotImplementedError(f"{type(self).__name__} defines no computation: implement columns()")
+        raise NotImplementedError
+
+    def check_definition(self) -> None:
+        self._require_own(WindowFeature.columns)
 
     def compute(self, series: Series) -> Series:
         return compute_together(series, [self])
@@ -54,6 +67,9 @@ class RecurrentFeature(WindowFeature, Recurrence):
     def columns(self, window: WindowSpec) -> Mapping[str, Column]:
         return {}
 
+    def check_definition(self) -> None:
+        self._require_own(Recurrence.run)
+
 
 class SmoothedFeature(RecurrentFeature):
     """A feature whose only state is exponential smoothing.
@@ -63,7 +79,10 @@ class SmoothedFeature(RecurrentFeature):
 
     def smoothed(self, bars: Bars, smooth: Smoother) -> Mapping[str, np.ndarray]:
         """The new columns, from element-wise arithmetic and an unvarying sequence of calls to ``smooth``."""
-        raise NotImplementedError(f"{type(self).__name__} defines no computation: implement smoothed()")
+        raise NotImplementedError
+
+    def check_definition(self) -> None:
+        self._require_own(SmoothedFeature.smoothed)
 
     def run(self, bars: Bars, state: Levels | None) -> Mapping[str, np.ndarray]:
         return self.smoothed(bars, Smoother(levels=state))

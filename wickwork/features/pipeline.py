@@ -26,6 +26,7 @@ class FeaturePipeline:
         """Raise KeyError if a feature reads a column that doesn't exist yet, ValueError if it writes one that does."""
         known = list(columns)
         for feature in self.features:
+            feature.check_definition()
             require_columns(known, feature.inputs, type(feature).__name__)
             for name in feature.outputs:
                 if name.lower() in map(str.lower, known):

@@ -1,8 +1,10 @@
 """The few file-system calls that the jobs make, on whichever file system Spark is configured for."""
 
 import tempfile
+import threading
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,10 +63,38 @@ class OwnFolder(Folder):
         self._fs.deleteOnExit(self._location)
 
 
+class _Scope(threading.local):
+    """The scratch folders of each thread's innermost open scope."""
+
+    folders: list[OwnFolder] | None = None
+
+    def __reduce__(self):
+        """Code that is sent to a task takes no open scope along."""
+        return _Scope, ()
+
+
+_scope = _Scope()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Delete the scratch folders that are made inside a ``with`` block when it ends."""
+    outer, _scope.folders = _scope.folders, []
+    try:
+        yield
+    finally:
+        made, _scope.folders = _scope.folders, outer
+        for folder in made:
+            folder.delete()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new folder in the cluster's shared checkpoint folder, which lasts until the application ends."""
+    """A new folder in the cluster's shared checkpoint folder. It lasts to the end of its scope or the application."""
     folder = OwnFolder(spark, _shared_folder(spark), f"wickwork-{label}")
-    folder.delete_on_exit()
+    if _scope.folders is None:
+        folder.delete_on_exit()
+    else:
+        _scope.folders.append(folder)
     return folder
 
 

@@ -46,9 +46,8 @@ def rolling_mean(name: str, rows: int, window: WindowSpec) -> Column:
     Spark adds up a sliding frame anew for every row. This takes the difference of two ``running_totals`` instead,
     so its cost doesn't depend on ``rows``, and all the means of one column share the totals.
     """
-    total, lost = (
-        F.col(helper) - F.lag(helper, rows, 0.0).over(window) for helper in (_helper("total", name), _helper("lost", name))
-    )
+    helpers = _helper("total", name), _helper("lost", name)
+    total, lost = (F.col(helper) - F.lag(helper, rows, 0.0).over(window) for helper in helpers)
     return F.when(F.expr(f"{_ROW} - `{_helper('last_null', name)}` >= {rows}"), (total + lost) / rows)
 
 

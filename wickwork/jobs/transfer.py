@@ -12,7 +12,7 @@ from wickwork.operators.numbering import number_rows
 from wickwork.operators.resampling import resample
 from wickwork.schema import SYMBOL_DAY
 from wickwork.sources.archive import read_archive
-from wickwork.sources.catalog import list_files, parse_file_name
+from wickwork.sources.catalog import file_name_parts, is_day_file_name, list_files
 from wickwork.sources.day_table import DayTable, days_between
 from wickwork.sources.raw_store import PLAIN_CANDLES, RawStore
 from wickwork.sources.report_table import save_report
@@ -36,15 +36,15 @@ def import_archive(archive_root: str, store: RawStore, file_type: str = "parquet
     store.load(read_archive(spark, archive_root, file_type), day=F.col("day"))
 
     name = F.substring_index("file_path", "/", -1)
-    listed = list_files(spark, archive_root, f"*.{file_type}")
-    files = listed.select(name.alias("file_name"), "size_bytes", F.inline(F.array(parse_file_name(name))))
+    listed = list_files(spark, archive_root, f"*.{file_type}").where(is_day_file_name(name))
+    files = listed.select(name.alias("file_name"), "size_bytes", F.inline(F.array(file_name_parts(name))))
     imported = store.parquet.read().groupBy(*SYMBOL_DAY).agg(
         F.count("*").alias("row_count"),
         F.min("open_time").alias("first_open_time"),
         F.max("open_time").alias("last_open_time"),
         F.count_if(utc_day("open_time") != F.col("day")).alias("outside_rows"),
     )
-    report = files.where(F.col("day").isNotNull()).join(imported, SYMBOL_DAY, "left")
+    report = files.join(imported, SYMBOL_DAY, "left")
     report = report.select("file_name", *imported.columns, (F.col("size_bytes") > 0).alias("has_bytes"))
     return report.fillna(0, ["row_count", "outside_rows"])
 

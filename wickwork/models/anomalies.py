@@ -15,7 +15,7 @@ from wickwork.operators.series import Series
 from wickwork.quality.rules import has_possible_values
 from wickwork.schema import CANDLE_KEY
 
-SIGNALS = ("price_move", "bar_range", "log_volume", "log_trades")
+SIGNALS = ("price_move", "bar_range", "volume", "trade_count")
 
 # Added to each variance, as a share of it and absolutely, so that a constant or duplicated signal does no harm.
 _RELATIVE_RIDGE = 1e-3
@@ -39,7 +39,6 @@ def score_anomalies(candles: DataFrame, threshold: float = 6.0, min_candles: int
     )
     return scored.select(
         *CANDLE_KEY,
-        *SIGNALS,
         score,
         F.when(score.isNotNull(), F.greatest(*offsets)["name"]).alias("main_signal"),
         F.coalesce(score > threshold, F.lit(False)).alias("is_anomaly"),
@@ -53,8 +52,9 @@ def candle_points(candles: DataFrame) -> DataFrame:
     series = Series.of(judged, version="write_seq", where=F.col("possible")).windowed(
         lambda window: {"from_price": F.coalesce(F.lag("close").over(window), "open")}, before=1
     )
-    signals = (F.expr("ln(close / from_price)"), F.expr("sqrt(ln(high / low))"), F.log1p("volume"), F.log1p("num_trades"))
-    return series.to_frame().select(*CANDLE_KEY, *(signal.alias(name) for name, signal in zip(SIGNALS, signals)))
+    # Roots tame the long tails. Unlike logarithms, they allow zeros without depending on the unit of volume.
+    signals = ("ln(close / from_price)", "sqrt(ln(high / low))", "sqrt(sqrt(volume))", "sqrt(sqrt(num_trades))")
+    return series.to_frame().selectExpr(*CANDLE_KEY, *signals).toDF(*CANDLE_KEY, *SIGNALS)
 
 
 def _usual_mix(points: DataFrame, min_candles: int) -> DataFrame:

@@ -25,7 +25,8 @@ def predict_direction(candles: DataFrame, model_path: str) -> DataFrame:
     training, held_out = direction_examples(candles)
     if training.isEmpty():
         return held_out.select(*CANDLE_KEY, "went_up", F.lit(0.5).alias("p_up"))
-    labelled = training.select(array_to_vector("signals").alias("features"), F.col("went_up").cast("double").alias("label"))
+    label = F.col("went_up").cast("double")
+    labelled = training.select(array_to_vector("signals").alias("features"), label.alias("label"))
     LogisticRegression(regParam=0.003, maxIter=25, tol=1e-5).fit(labelled).save(model_path)
     return score_direction(held_out, model_path)
 

@@ -15,6 +15,6 @@ def split_by_time(series: Series, is_example: Column, *columns: Column | str) ->
     counted = series.running({"_earlier": Running.sum(one), "_later": Running.sum(one, backward=True)})
     place = F.col("_earlier") + 1
     is_training = 100 * place <= TRAINING_PERCENT * (place + F.col("_later"))
-    chosen = counted.to_frame().where(is_example)
-    examples = materialize(chosen.select(*series.keys, series.order, *columns, is_training.alias("training")), "examples")
+    chosen = counted.to_frame().where(is_example).withColumn("training", is_training)
+    examples = materialize(chosen.select(*series.keys, series.order, *columns, "training"), "examples")
     return examples.where("training").drop("training"), examples.where("NOT training").drop("training")

@@ -14,8 +14,8 @@ SHAPE = ("direction", "jumpiness", "stillness")
 
 _MAX_ITERATIONS = 100
 
-# The clustering has settled when an iteration moves no more than this share of the days.
-_SETTLED = 0.02
+# The clustering has settled when no more than this share of the days lie nearer to another cluster's mean.
+_SETTLED = 0.01
 
 
 def day_shapes(candles: DataFrame, min_moves: int = 10) -> DataFrame:
@@ -43,11 +43,12 @@ def cluster_days(shapes: DataFrame, regimes: int = 4) -> DataFrame:
     days = ranked.count()
     regime = F.floor((F.col("rank") - 1) * regimes / max(days, 1)).cast("int")
     sums = _cluster_sums(ranked, regime, regime)
-    for _ in range(_MAX_ITERATIONS if days else 0):
-        previous, regime = regime, _nearest(sums)
-        sums = _cluster_sums(ranked, regime, previous)
-        if sum(cluster.newcomers for cluster in sums) <= _SETTLED * days:
+    for iteration in range(_MAX_ITERATIONS if days else 0):
+        nearest = _nearest(sums)
+        sums = _cluster_sums(ranked, nearest, regime)
+        if iteration and sum(cluster.newcomers for cluster in sums) <= _SETTLED * days:
             break
+        regime = nearest
     return ranked.select(*shapes.columns, regime.alias("regime"))
 
 

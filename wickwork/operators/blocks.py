@@ -54,9 +54,12 @@ class Blocks:
     ) -> Self:
         """Cut the series that ``widths`` lists. A position has a rank only if its last version ``counts``."""
         size, slice_key = BLOCK_ROWS.get(rows.sparkSession), [*keys, "_slice"]
-        sliced = lookup(rows, widths, keys).select(*rows.columns, F.floor(F.col(order) / F.col("_slice_width")).alias("_slice"))
+        slice_number = F.floor(F.col(order) / F.col("_slice_width"))
+        sliced = lookup(rows, widths, keys).select(*rows.columns, slice_number.alias("_slice"))
         if version:
-            positions = sliced.groupBy(*slice_key, order).agg(F.max_by(counts, version).alias("_counts"), F.count("*").alias("_copies"))
+            positions = sliced.groupBy(*slice_key, order).agg(
+                F.max_by(counts, version).alias("_counts"), F.count("*").alias("_copies")
+            )
         else:
             positions = sliced.withColumns({"_counts": counts, "_copies": F.lit(1)})
 

@@ -144,7 +144,8 @@ class Series:
         if self.long is None:
             return replace(self, short=short)
         long, block_key = self.long.frame_for_several_passes(), [*group, BLOCK]
-        blocks = long.groupBy(*block_key).agg(*(each.aggregate(each.value).alias(name) for name, each in aggregates.items()))
+        block_totals = (each.aggregate(each.value).alias(name) for name, each in aggregates.items())
+        blocks = long.groupBy(*block_key).agg(*block_totals)
         carries = blocks.withColumns({name: each.over(F.col(name), group, BLOCK) for name, each in aggregates.items()})
         long = apply(long.join(carries, block_key), block_key, F.col)
         return replace(self, short=short, long=self.long.after_passes(long))

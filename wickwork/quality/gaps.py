@@ -17,8 +17,8 @@ def missing_ranges(feeds: DataFrame, candles: DataFrame) -> DataFrame:
     times = Series.of(candles.select(*CANDLE_KEY, F.lit(0).alias("version")), version="version")
     pairs = times.windowed(lambda window: {"previous": F.lag("open_time").over(window)}, before=1)
     step = F.col("step_ms")
-    gaps = lookup(pairs.to_frame(), feed_steps(feeds), ["symbol"]).select(
-        "symbol", (floor_to("previous", step) + step).alias("gap_start"), floor_to("open_time", step).alias("gap_end"), step
+    gaps = lookup(pairs.to_frame(), feed_steps(feeds), ["symbol"]).withColumns(
+        {"gap_start": floor_to("previous", step) + step, "gap_end": floor_to("open_time", step)}
     )
     return gaps.where("gap_start < gap_end").selectExpr(
         "symbol", "gap_start", "gap_end", "(gap_end - gap_start) div step_ms AS missing_bars"
@@ -56,7 +56,7 @@ def outage_hours(feeds: DataFrame, candles: DataFrame, min_active: int = 3, sile
     heard = heard.join(hourly_feeds, "symbol", "left_semi")
     by_symbol = Window.partitionBy("symbol")
     counts = (
-        heard.select(hour, (hour == F.min(hour).over(by_symbol)).alias("first"), (hour == F.max(hour).over(by_symbol)).alias("last"))
+        heard.withColumns({"first": hour == F.min(hour).over(by_symbol), "last": hour == F.max(hour).over(by_symbol)})
         .groupBy(hour)
         .agg(F.count("*").alias("heard"), F.count_if("first").alias("started"), F.count_if("last").alias("ended"))
     )

@@ -14,7 +14,7 @@ _REQUEST = ("symbol", "start_time", "end_time")
 
 
 def fetch_failures(attempts: DataFrame, tries: int = 5) -> DataFrame:
-    """By symbol: failed attempts, and the requests that recovered, went unanswered or failed ``tries`` times running."""
+    """By symbol: failed attempts, and requests that recovered, went unanswered or used up their ``tries``."""
     judged = attempts.select(*_REQUEST, "fetch_id", "http_status", readable_rows().isNull().alias("failed"))
     series = Series.of(materialize(judged, "attempts"), keys=_REQUEST, order="fetch_id").windowed(
         lambda window: {"recent_failures": F.count_if("failed").over(window.rowsBetween(1 - tries, 0))},
@@ -30,7 +30,8 @@ def fetch_failures(attempts: DataFrame, tries: int = 5) -> DataFrame:
         "unanswered": F.bool_and("failed"),
         "exhausted": F.max("recent_failures") == tries,
     }
-    requests = series.to_frame().groupBy(*_REQUEST).agg(*(count.cast("long").alias(name) for name, count in counts.items()))
+    per_request = (count.cast("long").alias(name) for name, count in counts.items())
+    requests = series.to_frame().groupBy(*_REQUEST).agg(*per_request)
     return requests.groupBy("symbol").agg(F.count("*").alias("requests"), *(F.sum(name).alias(name) for name in counts))
 
 

@@ -26,7 +26,8 @@ def record(**fields: DataType) -> StructType:
 
 
 def null_row(spark: SparkSession, columns: StructType) -> DataFrame:
-    return spark.sql("SELECT " + ", ".join(f"NULL::{field.dataType.simpleString()} `{field.name}`" for field in columns))
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in columns)
+    return spark.sql(f"SELECT {', '.join(nulls)}")
 
 
 def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Archives with one file per symbol and day, ``YYYY/SYMBOL_YYYYMMDD.parquet``, as single-machine collectors keep."""
+"""Archives with one file per symbol and day, ``YYYY/SYMBOL_YYYYMMDD.TYPE``, as single-machine collectors keep."""
 
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -12,16 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.folders import Folder, quick_listing
-from wickwork.functions.evaluation import once
 from wickwork.operators.recurrence import group_starts
 from wickwork.schema import CANDLE_FIELDS, CANDLE_TYPES, FILE_TYPES, SYMBOL_DAY, record
-from wickwork.sources.catalog import FILE_SYMBOL, parse_file_name
+from wickwork.sources.catalog import FILE_SYMBOL, file_name_parts, is_day_file_name
 from wickwork.validation import require_choice
 
 _FILE_COLUMNS = record(**CANDLE_TYPES)
 
 
-def write_archive(rows: DataFrame, root: str, file_type: str = "parquet", columns: Sequence[str] = CANDLE_FIELDS) -> int:
+def write_archive(
+    rows: DataFrame, root: str, file_type: str = "parquet", columns: Sequence[str] = CANDLE_FIELDS
+) -> int:
     """Write the ``columns`` of each ``symbol`` and ``day`` to a file of their own; return the number of files.
 
     Spark's writer can't choose file names, so each task streams its sorted rows into them. Versions of a candle
@@ -33,7 +34,7 @@ def write_archive(rows: DataFrame, root: str, file_type: str = "parquet", column
 
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, base = _open_location(location)
-        for path, pieces in groupby(_cut_by_file(batches), key=_file_path):
+        for path, pieces in groupby(_cut_by_file(batches), key=lambda piece: _file_path(piece, file_type)):
             year_folder = f"{base}/{path.partition('/')[0]}"
             filesystem.create_dir(year_folder)
             # A retried or speculative task writes under its own hidden name, and only whole files get the real one.
@@ -65,9 +66,10 @@ def read_archive(spark: SparkSession, root: str, file_type: str = "parquet") ->
     with quick_listing(spark):
         rows = spark.read.load(str(root), file_type, _FILE_COLUMNS, **options)
     place = F.col("_metadata.row_index") if file_type == "parquet" else F.monotonically_increasing_id()
-    placed = rows.select("_metadata.file_name", place.alias("write_seq"), *CANDLE_FIELDS)
-    named = placed.withColumn("named", once(parse_file_name(F.col("file_name")))).where("named.day IS NOT NULL")
-    return named.select("named.symbol", "named.day", "write_seq", *CANDLE_FIELDS)
+    name = F.col("_metadata.file_name")
+    # A filter on file metadata alone is applied to the listing, so a stray file is never opened.
+    named = rows.where(is_day_file_name(name)).withColumns({"file": file_name_parts(name), "write_seq": place})
+    return named.select("file.symbol", "file.day", "write_seq", *CANDLE_FIELDS)
 
 
 def _cut_by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,10 +78,10 @@ def _cut_by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
-def _file_path(piece: pa.RecordBatch) -> str:
+def _file_path(piece: pa.RecordBatch, file_type: str) -> str:
     symbol, day = (piece[name][0].as_py() for name in SYMBOL_DAY)
     stamp = day.isoformat().replace("-", "")
-    return f"{stamp[:4]}/{symbol}_{stamp}.parquet"
+    return f"{stamp[:4]}/{symbol}_{stamp}.{file_type}"
 
 
 def _open_location(location: str) -> tuple[FileSystem, str]:

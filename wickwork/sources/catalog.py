@@ -19,13 +19,16 @@ def day_file_path(symbol: str, day: str, file_type: str) -> Column:
     return F.concat(year, F.lit("/"), day_label(symbol, day), F.lit("."), file_type)
 
 
-def parse_file_name(name: Column) -> Column:
-    """A struct with the ``symbol``, ``day`` and ``file_type`` in a day file's name. Any other name has no ``day``."""
+def is_day_file_name(name: Column) -> Column:
+    return name.rlike(rf"\A{_FILE_NAME}") & file_name_parts(name)["day"].isNotNull()
+
+
+def file_name_parts(name: Column) -> Column:
+    """A struct with the ``symbol``, ``day`` and ``file_type`` in a day file's name. An impossible date is null."""
     rest = F.substring_index(name, "_", -1)
     day = F.concat_ws("-", rest.substr(1, 4), rest.substr(5, 2), rest.substr(7, 2)).try_cast("date")
     symbol, file_type = F.substring_index(name, "_", 1), F.substring_index(name, ".", -1)
-    parts = F.struct(symbol.alias("symbol"), day.alias("day"), file_type.alias("file_type"))
-    return F.when(name.rlike(rf"\A{_FILE_NAME}"), parts)
+    return F.struct(symbol.alias("symbol"), day.alias("day"), file_type.alias("file_type"))
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -43,7 +46,7 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 def classify_files(listing: DataFrame) -> DataFrame:
     """Tell day files from temporary and stray ones, and split the path of each day file into its parts."""
     path = F.col("file_path")
-    named = F.when(path.rlike(rf"\A{_FILE_PATH}"), parse_file_name(F.substring_index(path, "/", -1)))
+    named = F.when(path.rlike(rf"\A{_FILE_PATH}"), file_name_parts(F.substring_index(path, "/", -1)))
     parts = {"root": "substring_index(file_path, '/', 1)", **{name: f"named.{name}" for name in _NAME_PARTS}}
     return listing.withColumn("named", once(named)).selectExpr(
         "file_path",

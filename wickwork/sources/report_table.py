@@ -37,8 +37,8 @@ class ReportTable:
 
     def _write(self, rows: DataFrame) -> None:
         column, _, value = _CURRENT.partition("=")
-        writer = rows.withColumn(column, F.lit(value)).write.options(partitionOverwriteMode="dynamic", **PARQUET_OPTIONS)
-        writer.parquet(self.folder.path, "overwrite", column)
+        writer = rows.withColumn(column, F.lit(value)).write.option("partitionOverwriteMode", "dynamic")
+        writer.options(**PARQUET_OPTIONS).parquet(self.folder.path, "overwrite", column)
 
 
 def save_report(rows: DataFrame, root: str) -> DataFrame:

@@ -69,12 +69,16 @@ class LiveFeatures(LiveJob):
             return {"resume_here": F.col("settled") & ~F.lead("settled", default=True).over(window)}
 
         self.table.recover()
+        self._day_index.touch("_SUCCESS")
         needed = self._days_to_load(batch)
-        stored = lookup(self.table.read_partitions(self.table.partitions_of(needed)), needed, SYMBOL_DAY).select(
-            *batch.columns, "settled", *(F.col(name).alias(f"stored_{name}") for name in self._averages.levels)
-        )
+        loaded = lookup(self.table.read_partitions(self.table.partitions_of(needed)), needed, SYMBOL_DAY)
+        levels = (F.col(name).alias(f"stored_{name}") for name in self._averages.levels)
+        stored = loaded.select(*batch.columns, "settled", "indexed", *levels)
         versions = stored.unionByName(batch.withColumn("settled", F.lit(False)), allowMissingColumns=True)
-        series = Series.of(versions.withColumn("version", F.col("msg_seq")), version="version").windowed(last_settled, after=1)
+        self._update_index(versions)
+
+        series = Series.of(versions.withColumn("version", F.col("msg_seq")), version="version")
+        series = series.windowed(last_settled, after=1)
         revised = with_features(series, *self._features).to_frame().where("NOT settled")
         self.table.replace(revised, needed.where("NOT settled").select(*SYMBOL_DAY))
 
@@ -83,21 +87,26 @@ class LiveFeatures(LiveJob):
         return self.table.read().select(*CANDLE_KEY, "close", *shown, *self._averages.macd.outputs)
 
     def _days_to_load(self, batch: DataFrame) -> DataFrame:
-        """The symbol-days that the batch changes, and enough ``settled`` ones before them to fill a window.
-
-        The index notes how many candles each batch brought to each symbol-day. A day holds at least the greatest of
-        those counts, which is enough to tell how far back to go without reading the table.
-        """
-        brought = batch.groupBy(*SYMBOL_DAY).agg(F.count_distinct("open_time").alias("candles"))
-        brought.write.parquet(self._day_index.path, "append")
-        index = self.spark.read.schema(_DAY_INDEX).parquet(self._day_index.path)
+        """The symbol-days that the batch changes, and enough ``settled`` ones before them to fill a window."""
+        index = self.spark.read.schema(_DAY_INDEX).option("recursiveFileLookup", True).parquet(self._day_index.path)
         days = (
-            index.groupBy(*SYMBOL_DAY)
-            .agg(F.max("candles").alias("candles"))
-            .join(batch.groupBy("symbol").agg(F.min("day").alias("first_changed")), "symbol")
-            .withColumn("settled", F.col("day") < F.col("first_changed"))
+            index.unionByName(batch.select(*SYMBOL_DAY, F.col("day").alias("touched")), allowMissingColumns=True)
+            .groupBy(*SYMBOL_DAY)
+            .agg(F.zeroifnull(F.max("candles")).alias("indexed"), F.min("touched").alias("touched"))
+            .withColumn("settled", F.col("day") < F.min("touched").over(Window.partitionBy("symbol")))
+            .where("settled IS NOT NULL")
         )
         later_days = Window.partitionBy("symbol").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-        nearer_candles = F.zeroifnull(F.sum(F.when(F.col("settled"), F.col("candles"))).over(later_days))
+        nearer_candles = F.zeroifnull(F.sum(F.when(F.col("settled"), F.col("indexed"))).over(later_days))
         needed = days.withColumn("nearer_candles", nearer_candles).where(F.col("nearer_candles") < self.window)
-        return materialize(needed.select(*SYMBOL_DAY, "settled"), "days-to-load")
+        return materialize(needed.select(*SYMBOL_DAY, "settled", "indexed"), "days-to-load")
+
+    def _update_index(self, versions: DataFrame) -> None:
+        """Note how many candles each changed symbol-day has, so that finding a window needs no scan of the table.
+
+        Counts stop at one window and are added only when they grow, so a day gets a few entries at most.
+        """
+        candles = F.least(F.count_distinct("open_time"), F.lit(self.window)).alias("candles")
+        days = versions.where("NOT settled").groupBy(*SYMBOL_DAY).agg(candles, F.max("indexed").alias("indexed"))
+        grown = days.where("candles > nvl(indexed, 0)").select(*_DAY_INDEX.names, F.year("day").alias("year"))
+        grown.write.parquet(self._day_index.path, "append", partitionBy="year")

@@ -171,5 +171,7 @@ def _join_sessions(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
         "session", F.count_if("begins").over(in_time)
     )
     return numbered.groupBy(*keys, "session").agg(
-        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), F.sum("messages").alias("messages")
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.sum("messages").alias("messages"),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from wickwork.folders import scratch_scope
 from wickwork.functions.times import utc_day
 from wickwork.settings import overridden
 from wickwork.sources.day_table import DayTable
@@ -52,7 +53,7 @@ class LiveJob:
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for a stream, but what follows are ordinary batch queries.
-        with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}), scratch_scope():
             batch.persist()
             try:
                 self.absorb(batch)
