@@ -6,7 +6,7 @@ import pytest
 from tests.expected.data import Data
 from tests.odd_tables import write_odd_tables
 from wickwork.session import build_session
-from wickwork.settings import BLOCK_ROWS, BROADCAST_ROWS, STORE_BUCKETS
+from wickwork.settings import BROADCAST_ROWS, HOT_KEY_ROWS, STORE_BUCKETS
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +26,7 @@ def strained(spark):
     """A session in which small tables take the paths meant for huge ones, in an awkward time zone."""
     session = spark.newSession()
     options = {
-        BLOCK_ROWS.key: 24,
+        HOT_KEY_ROWS.key: 48,
         BROADCAST_ROWS.key: 12,
         STORE_BUCKETS.key: 3,
         "spark.sql.execution.arrow.maxRecordsPerBatch": 37,

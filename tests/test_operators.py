@@ -4,13 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
-from tests.helpers import physical_plan
+from tests.expected.features import macd
+from tests.helpers import candle_frame, physical_plan
+from tests.odd_tables import bar
+from wickwork.features import Macd
 from wickwork.operators.blocks import BLOCK
 from wickwork.operators.lookup import hot_keys, lookup
 from wickwork.operators.numbering import number_rows
-from wickwork.operators.series import Running, Series
+from wickwork.operators.series import Running, Series, candle_series
 from wickwork.operators.versions import keep_last
-from wickwork.settings import BLOCK_ROWS
 
 
 def skewed(session, rows=900):
@@ -24,7 +26,7 @@ def fullest_block(series):
 
 def test_only_a_dominant_key_is_hot(spark, strained):
     assert hot_keys(skewed(spark), ["symbol"]) is None
-    assert rows_of(hot_keys(skewed(strained), ["symbol"])) == [("HOT", 13)]
+    assert rows_of(hot_keys(skewed(strained), ["symbol"]).table) == [("HOT", 300)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -52,16 +54,28 @@ def test_copies_are_dropped_before_the_shuffle(spark):
 @pytest.mark.parametrize("time", ["id", "id * 60000", "id * id * 100000 - 999999999"])
 def test_blocks_are_even_however_dense_the_series(strained, time):
     series = Series.of(strained.range(600).selectExpr("'HOT' AS symbol", f"{time} AS open_time"))
-    assert fullest_block(series) <= 1.5 * BLOCK_ROWS.get(strained)
+    assert fullest_block(series) <= 1.5 * series.long.size < 600 / 8
 
 
 def test_a_flood_of_versions_does_not_reach_one_task(strained):
     versions = strained.range(3000).selectExpr("'HOT' AS symbol", "least(id, 99) AS open_time", "id", "id AS version")
     series = Series.of(versions, version="version")
-    assert fullest_block(series) <= 2 * BLOCK_ROWS.get(strained)
+    assert fullest_block(series) <= 1.5 * series.long.size < 3000 / 8
     assert_same_rows(rows_of(series.to_frame()), [("HOT", time, 2999 if time == 99 else time) for time in range(100)])
 
 
+def test_a_series_that_is_not_hot_passes_through_its_task_in_pieces(strained):
+    lengths = [1, 47, 48, 49, 96, 97, 130, 2, 3, 111] * 3
+    series = {f"S{place}": [bar(time, 1.0 + time % 11) for time in range(rows)] for place, rows in enumerate(lengths)}
+    arranged = candle_series(candle_frame(strained, **series), "close")
+    assert arranged.long is None
+
+    closes = [1.0 + time % 11 for time in range(max(lengths))]
+    values = list(zip(closes, *macd(closes)))
+    wanted = [(symbol, time, *values[time]) for symbol, bars in series.items() for time in range(len(bars))]
+    assert_same_rows(rows_of(arranged.scan([Macd()]).to_frame()), wanted)
+
+
 def test_windows_reach_across_many_blocks_and_dropped_rows(strained):
     rows = strained.range(500).selectExpr("'HOT' AS symbol", "id * id AS open_time", "id")
     series = Series.of(rows, where=~F.col("id").between(200, 219)).windowed(

@@ -108,6 +108,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are computed from, as Spark knows it without running a job."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(tables.apply(place).stats().sizeInBytes()) for place in range(tables.size()))
+
+
 def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """While open, Spark lists many folders with one task per core instead of one per folder."""
     tasks = str(spark.sparkContext.defaultParallelism)

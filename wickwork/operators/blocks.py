@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from wickwork.folders import materialize
 from wickwork.functions.times import HOUR_MS
-from wickwork.operators.lookup import lookup
+from wickwork.operators.lookup import hot_keys, lookup
 from wickwork.operators.versions import keep_last
-from wickwork.settings import BLOCK_ROWS
 
 BLOCK = "_block"
 
@@ -29,13 +28,6 @@ _SLICES_PER_BLOCK = 32
 LocalChange = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
-def slice_width(order: str, block_rows: int) -> Column:
-    """The aggregate that sizes a series' slices: many to a block on average, and never wider than an hour."""
-    spacing = (F.max(order).cast("double") - F.min(order)) / F.count("*")
-    width = F.least(spacing * (block_rows / _SLICES_PER_BLOCK), F.lit(HOUR_MS))
-    return F.greatest(width, F.lit(1)).alias("_slice_width")
-
-
 @dataclass(frozen=True, eq=False)
 class Blocks:
     """Rows with their ``PLACE``, and the local changes that wait to share one shuffle."""
@@ -48,35 +40,6 @@ class Blocks:
     after: int = 0
     is_costly: bool = False
 
-    @classmethod
-    def cut(
-        cls, rows: DataFrame, widths: DataFrame, keys: tuple[str, ...], order: str, version: str | None, counts: Column
-    ) -> Self:
-        """Cut the series that ``widths`` lists. A position has a rank only if its last version ``counts``."""
-        size, slice_key = BLOCK_ROWS.get(rows.sparkSession), [*keys, "_slice"]
-        slice_number = F.floor(F.col(order) / F.col("_slice_width"))
-        sliced = lookup(rows, widths, keys).select(*rows.columns, slice_number.alias("_slice"))
-        if version:
-            positions = sliced.groupBy(*slice_key, order).agg(
-                F.max_by(counts, version).alias("_counts"), F.count("*").alias("_copies")
-            )
-        else:
-            positions = sliced.withColumns({"_counts": counts, "_copies": F.lit(1)})
-
-        ranked, in_order = F.count_if("_counts"), Window.partitionBy(*keys).orderBy("_slice")
-        slices = positions.groupBy(*slice_key).agg(
-            (F.sum(ranked).over(in_order) - ranked).alias("_slice_start"),
-            F.sum(ranked).over(in_order).alias("_slice_end"),
-            F.max(ranked).over(Window.partitionBy(*keys)).alias("_fullest_slice"),
-            (F.sum("_copies") - ranked).alias("_surplus"),
-        )
-        slices = materialize(slices.withColumn(BLOCK, F.floor(F.col("_slice_start") / size)), "slices")
-
-        # Superseded and unwanted rows are normally dropped inside the blocks, unless they would swamp one.
-        if not slices.groupBy(*keys, BLOCK).agg(F.sum("_surplus").alias("rows")).where(F.col("rows") > size).isEmpty():
-            sliced = (keep_last(sliced, [*keys, order], version) if version else sliced).where(counts)
-        return cls(lookup(sliced, slices, slice_key).select(*rows.columns, *PLACE), keys, size)
-
     def then(self, change: LocalChange, before: int = 0, after: int = 0) -> Self:
         """Queue a change in which a row's result depends on at most ``before`` and ``after`` of its neighbours."""
         return replace(self, changes=(*self.changes, change), before=self.before + before, after=self.after + after)
@@ -102,3 +65,46 @@ class Blocks:
 
     def _block_of(self, rank: str) -> Column:
         return F.expr(f"greatest({rank}, 0) div {self.size}")
+
+
+def split_off_long(
+    rows: DataFrame, keys: tuple[str, ...], order: str, version: str | None, takes_part: Column
+) -> tuple[DataFrame, Blocks | None]:
+    """The rows of the short series, and those of the long ones, if there are any, in blocks."""
+    hot = hot_keys(rows, keys, (F.max(order).cast("double") - F.min(order)).alias("_span"))
+    if hot is None:
+        return rows, None
+
+    # A slice is a small part of a block on average, and never so wide that a dense stretch could swell it.
+    width = F.least(F.col("_span") / F.col("_rows") * (hot.shard_rows / _SLICES_PER_BLOCK), F.lit(HOUR_MS))
+    widths = hot.table.select(*keys, F.greatest(width, F.lit(1)).alias("_width"))
+    sliced = lookup(rows, widths, keys).withColumn("_slice", F.floor(F.col(order) / F.col("_width")))
+    slices = _rank_slices(sliced, keys, order, version, takes_part)
+    slices = materialize(slices.withColumn(BLOCK, F.floor(F.col("_slice_start") / hot.shard_rows)), "slices")
+
+    # Superseded and unwanted rows are dropped inside the blocks, unless they would swamp one.
+    surpluses = slices.groupBy(*keys, BLOCK).agg(F.sum("_surplus").alias("_surplus"))
+    if not surpluses.where(F.col("_surplus") > hot.shard_rows).isEmpty():
+        sliced = (keep_last(sliced, [*keys, order], version) if version else sliced).where(takes_part)
+    placed = lookup(sliced, slices, [*keys, "_slice"]).select(*rows.columns, *PLACE)
+    return lookup(rows, widths, keys, "left_anti").select(*rows.columns), Blocks(placed, keys, hot.shard_rows)
+
+
+def _rank_slices(
+    sliced: DataFrame, keys: Sequence[str], order: str, version: str | None, takes_part: Column
+) -> DataFrame:
+    """The ranks that bound each slice, and its ``_surplus`` rows. A position ranks if its last version takes part."""
+    if version:
+        positions = sliced.groupBy(*keys, "_slice", order).agg(
+            F.max_by(takes_part, version).alias("_ranks"), F.count("*").alias("_versions")
+        )
+    else:
+        positions = sliced.withColumns({"_ranks": takes_part, "_versions": F.lit(1)})
+    ranked, series = F.count_if("_ranks"), Window.partitionBy(*keys)
+    ranked_so_far = F.sum(ranked).over(series.orderBy("_slice"))
+    return positions.groupBy(*keys, "_slice").agg(
+        (ranked_so_far - ranked).alias("_slice_start"),
+        ranked_so_far.alias("_slice_end"),
+        F.max(ranked).over(series).alias("_fullest_slice"),
+        (F.sum("_versions") - ranked).alias("_surplus"),
+    )

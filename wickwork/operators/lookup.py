@@ -1,33 +1,39 @@
 """Many-to-one joins that stay balanced when one key holds much of the large side."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.folders import materialize
-from wickwork.settings import BLOCK_ROWS, BROADCAST_ROWS
+from wickwork.settings import BROADCAST_ROWS, HOT_KEY_ROWS
 
-_NEVER_HOT_BLOCKS = 2
-_ALWAYS_HOT_BLOCKS = 10
+_ALWAYS_HOT_FACTOR = 20
+_FEWEST_SHARDS = 8
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], *details: Column) -> DataFrame | None:
-    """The keys whose rows should be split, with their number of ``_shards`` and the aggregates ``details``.
+class HotKeys(NamedTuple):
+    """The keys whose rows should be split, each with its number of ``_rows``, and how many rows make a shard."""
 
-    Returns None if there is no such key, which takes one pass over the key columns alone. Splitting has a price,
-    so a key of a few blocks is hot only if it holds more than one core's share of all rows.
+    table: DataFrame
+    shard_rows: int
+
+
+def hot_keys(rows: DataFrame, key: Sequence[str], *details: Column) -> HotKeys | None:
+    """Find the keys that would hold up a stage, with the aggregates ``details``; None if there are none.
+
+    Splitting costs extra passes, so within the limits of ``HOT_KEY_ROWS`` a key is hot only if it has more than one
+    core's share of all rows. Finding that no key does takes one pass over the key columns alone.
     """
     spark = rows.sparkSession
-    block_rows = BLOCK_ROWS.get(spark)
     sizes = rows.groupBy(*key).agg(F.count("*").alias("_rows"), *details)
     total, largest = sizes.selectExpr("nvl(sum(_rows), 0)", "nvl(max(_rows), 0)").first()
-    fair_share = total / spark.sparkContext.defaultParallelism
-    limit = min(max(fair_share, _NEVER_HOT_BLOCKS * block_rows), _ALWAYS_HOT_BLOCKS * block_rows)
+    least = HOT_KEY_ROWS.get(spark)
+    limit = min(max(total // spark.sparkContext.defaultParallelism, least), _ALWAYS_HOT_FACTOR * least)
     if largest <= limit:
         return None
-    hot = sizes.where(F.col("_rows") > limit).withColumn("_shards", F.ceil(F.col("_rows") / block_rows))
-    return materialize(hot.drop("_rows"), "hot-keys")
+    return HotKeys(materialize(sizes.where(F.col("_rows") > limit), "hot-keys"), max(limit // _FEWEST_SHARDS, 1))
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,9 +49,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     hot = hot_keys(rows, key)
     if hot is None:
         return rows.join(table, key, how)
-    hot = F.broadcast(hot) if hot.count() <= most else hot
-    shards = F.coalesce("_shards", F.lit(1))
+    sizes = F.broadcast(hot.table) if hot.table.count() <= most else hot.table
+    shards = F.coalesce(F.ceil(F.col("_rows") / hot.shard_rows), F.lit(1))
     # Salting by input partition also spreads rows that are identical, which a hash of their content can't.
-    salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.spark_partition_id(), shards))
-    copied = table.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
-    return salted.drop("_shards").join(copied.drop("_shards"), [*key, "_salt"], how).drop("_salt")
+    salted = rows.join(sizes, key, "left").withColumn("_salt", F.pmod(F.spark_partition_id(), shards))
+    copied = table.join(sizes, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
+    return salted.drop("_rows").join(copied.drop("_rows"), [*key, "_salt"], how).drop("_salt")

@@ -5,7 +5,7 @@ the summaries of a series are folded into the state in which each block starts,
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import pairwise
+from itertools import pairwise, zip_longest
 from typing import Any
 
 import numpy as np
@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, DataType, StructField, StructType
 
+from wickwork.settings import HOT_KEY_ROWS
+
 Values = np.ndarray | pa.Array
 
 
@@ -78,12 +80,23 @@ class Recurrence:
 def scan_series(
     rows: DataFrame, keys: Sequence[str], order: str, recurrences: Sequence[Recurrence], keep: Sequence[str]
 ) -> DataFrame:
-    """Run recurrences over series that each fit in a task. Returns the columns ``keep`` and the new ones."""
+    """Run recurrences over series that each go through one task. Returns the columns ``keep`` and the new ones.
+
+    The task holds about ``HOT_KEY_ROWS`` rows at most; a longer series passes in pieces.
+    """
+    piece_rows = HOT_KEY_ROWS.get(rows.sparkSession)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches, keys):
-            bars, starts = Bars(table), group_starts(table, keys)
-            results = [recurrence.run_many(bars, starts) for recurrence in recurrences]
+        states = []
+        for table, goes_on in _series_and_pieces(batches, keys, piece_rows):
+            bars = Bars(table)
+            if states or goes_on:
+                running = list(zip_longest(recurrences, states))
+                results = [recurrence.run(bars, state) for recurrence, state in running]
+                states = [each.advance(state, each.summarize(bars, state)) for each, state in running if goes_on]
+            else:
+                starts = group_starts(table, keys)
+                results = [recurrence.run_many(bars, starts) for recurrence in recurrences]
             yield from _extended(table.select(keep), recurrences, results).to_batches()
 
     needed = _select(rows, [*keys, order, *keep], recurrences)
@@ -145,17 +158,31 @@ def group_starts(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.nda
     return np.flatnonzero(begins)
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
-    """Cut sorted batches anew, so that no group is divided between two tables."""
-    held: list[pa.RecordBatch] = []
+def _series_and_pieces(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], piece_rows: int
+) -> Iterator[tuple[pa.Table, bool]]:
+    """Cut sorted batches anew, into tables of whole series and pieces of one series; tell if the series goes on.
+
+    Pieces are counted from the start of their series, so its results don't depend on where the batches ended.
+    """
+    held, in_pieces = None, False
     for batch in filter(len, batches):
-        last_start = group_starts(batch, keys)[-1]
-        if last_start > 0:
-            yield pa.Table.from_batches([*held, batch.slice(0, last_start)])
-            held = []
-        held.append(batch.slice(last_start))
+        seen = len(held) - 1 if held else 0
+        held = pa.Table.from_batches([*(held.to_batches() if held else ()), batch])
+        starts = (group_starts(held[seen:], keys)[1:] + seen).tolist()
+        done, first_end = 0, starts[0] if starts else len(held)
+        while first_end - done > piece_rows:
+            yield held[done : done + piece_rows], True
+            done, in_pieces = done + piece_rows, True
+        if starts and in_pieces:
+            yield held[done:first_end], False
+            done, in_pieces = first_end, False
+        if starts and starts[-1] > done:
+            yield held[done : starts[-1]], False
+            done = starts[-1]
+        held = held[done:]
     if held:
-        yield pa.Table.from_batches(held)
+        yield held, False
 
 
 def _select(rows: DataFrame, names: Sequence[str], recurrences: Sequence[Recurrence]) -> DataFrame:

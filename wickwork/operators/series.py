@@ -18,10 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.functions.rolling import SCRATCH, WindowStep
-from wickwork.operators.blocks import BLOCK, PLACE, Blocks, LocalChange, slice_width
-from wickwork.operators.lookup import hot_keys, lookup
+from wickwork.operators.blocks import BLOCK, PLACE, Blocks, LocalChange, split_off_long
+from wickwork.operators.lookup import lookup
 from wickwork.operators.recurrence import Recurrence, scan_blocks, scan_series
-from wickwork.settings import BLOCK_ROWS
 from wickwork.validation import require_columns
 
 
@@ -83,12 +82,7 @@ class Series:
                 part = marked.where("NOT _superseded").drop("_superseded", version)
             return part.where(chosen)
 
-        hot = hot_keys(rows, keys, slice_width(order, BLOCK_ROWS.get(rows.sparkSession)))
-        if hot is None:
-            return cls(keys, order, rows)._changed(settle)
-        widths = hot.drop("_shards")
-        long = Blocks.cut(rows, widths, keys, order, version, chosen)
-        return cls(keys, order, lookup(rows, widths, keys, "left_anti"), long)._changed(settle)
+        return cls(keys, order, *split_off_long(rows, keys, order, version, chosen))._changed(settle)
 
     @classmethod
     def bounded(cls, rows: DataFrame, keys: Sequence[str], order: str) -> Self:

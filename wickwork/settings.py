@@ -21,11 +21,11 @@ class Setting:
         return value
 
 
-# The rows of a hot key are split over tasks in blocks of about this size.
-BLOCK_ROWS = Setting("spark.wickwork.blockRows", 100_000)
+# A key with no more rows than this is never split over several tasks, and one with twenty times as many always is.
+HOT_KEY_ROWS = Setting("spark.wickwork.hotKeyRows", 200_000)
 
 # A lookup table is broadcast only if it has at most this many rows.
-BROADCAST_ROWS = Setting("spark.wickwork.broadcastRows", 500_000)
+BROADCAST_ROWS = Setting("spark.wickwork.broadcastRows", 250_000)
 
 # The number of symbol buckets per day in a store that is being created.
 STORE_BUCKETS = Setting("spark.wickwork.storeBuckets", 1)

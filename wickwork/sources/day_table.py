@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from wickwork.folders import PARQUET_OPTIONS, Folder, OwnFolder, materialize, quick_listing
+from wickwork.folders import PARQUET_OPTIONS, Folder, OwnFolder, input_bytes, materialize, quick_listing
 from wickwork.functions.times import epoch_day
 from wickwork.operators.lookup import lookup
 from wickwork.schema import DATE, FILE_TYPES, SYMBOL_DAY, no_rows, record
@@ -37,9 +37,8 @@ _FORMAT_OPTIONS = {
     },
 }
 
-# A rebalance splits a large day over many tasks. Small days cost by the file, not by the byte, so they must not all
-# be packed into one task either.
-_WRITE_OPTIONS = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+_LEAST_TASK_BYTES = 2 * 2**20
+_MOST_TASK_BYTES = 128 * 2**20
 
 _BUCKETS_MARK = "_buckets-"
 _STAGE = "_stage"
@@ -193,7 +192,7 @@ class DayTable:
             .sortWithinPartitions(*partition, "symbol", self.time)
         )
         options = {"partitionOverwriteMode": "dynamic", **_FORMAT_OPTIONS[self.file_type]}
-        with overridden(placed.sparkSession, _WRITE_OPTIONS):
+        with overridden(placed.sparkSession, _balancing_options(placed)):
             laid_out.write.options(**options).save(self.folder.path, self.file_type, mode, partition)
 
     def _add_to_stage(self, stage: OwnFolder, placed: DataFrame) -> None:
@@ -211,3 +210,17 @@ class DayTable:
 
 def _day_folder(day: date) -> str:
     return f"year={day.year}/day={day}"
+
+
+def _balancing_options(rows: DataFrame) -> dict[str, str]:
+    """Have a rebalance split large days until all cores have work, or into files of a good size if they all do.
+
+    Small days cost by the file and not by the byte, so they must not all be packed into one task either.
+    """
+    core_share = input_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
+    task_bytes = min(max(core_share, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
