@@ -104,7 +104,7 @@ def _feeds():
     return [
         feed("long", "1M", tz="Asia/Kathmandu", ma_windows=[20, 1440, 20, 1], momentum_windows=[1, 700]),
         feed("Dirty", "5m", file_type="csv", tz="America/New_York", min_bytes=100, ma_windows=[3, 1439]),
-        feed("PAGED", "1h", file_type="parquet", min_bytes=0, **on_days(date(2025, 12, 20), 14)),
+        feed("PAGED", "1h", file_type="parquet", min_bytes=0, tz="ROC", **on_days(date(2025, 12, 20), 14)),
         *(feed(f"H{place}", "1H", ma_windows=[3000]) for place in range(6)),
         feed("STILL", "15m", tz="UTC+1", ma_windows=[]),
         feed("SWING", "7m", tz="PST", momentum_windows=[4, None]),

@@ -59,6 +59,12 @@ def test_the_lookback_can_follow_the_interval(spark, raw, tmp_path, bars_per_day
     assert jobs.read().where("SMA_40 IS NOT NULL").count() == warm_rows
 
 
+def test_other_windows_are_refused_for_an_existing_table(spark, raw, tmp_path):
+    FeatureJobs(spark, raw.root, tmp_path / "features", [3], [2]).refresh_yesterday(DAYS[3])
+    with pytest.raises(ValueError, match="other columns"):
+        FeatureJobs(spark, raw.root, tmp_path / "features", [4], [2]).refresh_yesterday(DAYS[3])
+
+
 def test_bad_windows_and_missing_columns_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="positive integer"):
         FeatureJobs(spark, candle_frame(spark), tmp_path, [5, 0])

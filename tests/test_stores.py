@@ -56,7 +56,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(Exception, match="lost"):
         store.load(candles.withColumn("close", F.raise_error("lost").cast("double")))
     store.recover()
-    assert closes(store) == before
+    assert closes(store) == before and not list(tmp_path.rglob("_stage*"))
 
 
 def test_a_stop_during_the_swap_is_finished_by_the_next_writer(spark, tmp_path, monkeypatch):
@@ -89,6 +89,17 @@ def test_only_the_requested_days_are_listed(spark, tmp_path):
     assert [f"day={SECOND}" in path for path in rows.inputFiles()] == [True]
 
 
+def test_an_inventory_reads_only_the_days_that_changed(spark, tmp_path):
+    store, cache = two_days(spark, tmp_path), tmp_path / "inventory"
+    assert sorted(rows_of(store.inventory(cache))) == [("A", FIRST, 2), ("A", SECOND, 1), ("B", FIRST, 1)]
+
+    (counted_before,) = data_files(tmp_path, SECOND)
+    counted_before.write_bytes(b"unreadable on purpose")
+    store.load(candle_frame(spark, A=[bar(START), bar(START)], C=[bar(START + 2 * DAY)]))
+    recounted = [("A", FIRST, 1), ("A", SECOND, 1), ("B", FIRST, 1), ("C", THIRD, 1)]
+    assert sorted(rows_of(store.inventory(cache))) == recounted
+
+
 def test_compaction_clears_an_emptied_day_and_then_changes_nothing(spark, tmp_path):
     store = RawStore(spark, tmp_path)
     filed = [bar(START + DAY, 1.0), bar(START + DAY, 2.0, file_day=FIRST), bar(START + 2 * DAY, 3.0)]

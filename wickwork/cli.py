@@ -24,6 +24,7 @@ from wickwork.sources.raw_store import RawStore
 from wickwork.streaming.candles import ClosedCandleLog, HourlyCandles, LiveIngest, PriceBoard
 from wickwork.streaming.features import LiveFeatures
 from wickwork.streaming.health import FeedMonitor, GapAlerts, UptimeSessions
+from wickwork.streaming.job import DEFAULT_INTERVAL
 from wickwork.streaming.source import message_stream
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -161,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=LIVE_JOBS)
     stream.add_argument("--messages", required=True, help="folder in which messages land as Parquet files")
     stream.add_argument("--root", required=True, help="folder of the job's tables; for ingest, the raw store")
-    stream.add_argument("--every", default="1 minute", help="time between batches")
+    stream.add_argument("--every", default=DEFAULT_INTERVAL, help="time between batches")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--drain", action="store_true", help="stop once all landed messages are read")
 

@@ -98,13 +98,13 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     return folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """Compute ``rows`` once, into a scratch table that survives the loss of any executor.
 
     Unlike a checkpoint, the table can be read back by column and has a size that the optimizer knows.
     """
     path = scratch_folder(rows.sparkSession, label).path
-    rows.write.options(**PARQUET_OPTIONS).parquet(path, "append")
+    rows.write.options(**PARQUET_OPTIONS, **options).parquet(path, "append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

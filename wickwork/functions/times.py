@@ -51,8 +51,10 @@ def day_start(day: Column | str) -> Column:
 
 def local_day_start(day: Column | str, zone: Column | str) -> Column:
     """The first millisecond of a day in a time zone; null if the zone is unknown."""
+    # Java lacks this one alias of the zone database.
+    zone = F.when(_column(zone) == "ROC", "Asia/Taipei").otherwise(_column(zone))
     zero = F.lit(0)
-    midnight = F.try_make_timestamp(F.year(day), F.month(day), F.day(day), zero, zero, zero, _column(zone))
+    midnight = F.try_make_timestamp(F.year(day), F.month(day), F.day(day), zero, zero, zero, zone)
     return F.unix_millis(midnight)
 
 

@@ -1,7 +1,7 @@
 """Which days wait for a fetch or for features.
 
-A folder of day files is judged by its listing, from file sizes. In a day table symbols share files, so there the
-rows of each symbol-day are counted instead.
+A folder of day files is judged by its listing, from file sizes. In a day table symbols share files, so it is
+judged by an inventory of its candles instead.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -30,11 +30,10 @@ def days_to_fetch(feeds: DataFrame, listing: DataFrame) -> DataFrame:
     return wanted_days(feeds).join(files, "file_path", "left").withColumn("reason", reason).where("reason IS NOT NULL")
 
 
-def days_lacking_candles(feeds: DataFrame, stored: DataFrame) -> DataFrame:
-    """The calendar days for which a store holds no candles, or too few."""
-    counted = feed_calendar(feeds).join(bars_by_day(stored), SYMBOL_DAY, "left")
-    bars = F.col("distinct_bars")
-    return counted.where(bars.isNull() | is_incomplete(bars, F.col("bars_per_day")))
+def days_lacking_candles(feeds: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The calendar days for which a store's inventory shows no candles, or too few."""
+    counted, candles = feed_calendar(feeds).join(inventory, SYMBOL_DAY, "left"), F.col("candles")
+    return counted.where(candles.isNull() | is_incomplete(candles, F.col("bars_per_day")))
 
 
 def days_to_compute(listing: DataFrame) -> DataFrame:
@@ -46,10 +45,9 @@ def days_to_compute(listing: DataFrame) -> DataFrame:
     return raw.join(features, SYMBOL_DAY, "left").withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def days_lacking_features(stored: DataFrame, features: DataFrame) -> DataFrame:
+def days_lacking_features(raw_inventory: DataFrame, feature_inventory: DataFrame) -> DataFrame:
     """The symbol-days of a store for which a feature table doesn't hold one row per candle."""
-    computed = features.groupBy(*SYMBOL_DAY).agg(F.count("*").alias("distinct_bars"))
-    return bars_by_day(stored).join(computed, [*SYMBOL_DAY, "distinct_bars"], "left_anti").select(*SYMBOL_DAY)
+    return raw_inventory.join(feature_inventory, [*SYMBOL_DAY, "candles"], "left_anti").select(*SYMBOL_DAY)
 
 
 def in_working_order(pending: DataFrame) -> DataFrame:

@@ -37,22 +37,28 @@ def cluster_days(shapes: DataFrame, regimes: int = 4) -> DataFrame:
     """Add each day's ``regime``.
 
     Lloyd's iterations start from equal groups by direction instead of at random. So the result is repeatable, and
-    never fits worse than that simple cut. Each iteration is one aggregation that returns only the cluster sums.
+    never fits worse than that simple cut. Each iteration is one aggregation that returns only the cluster means.
     """
-    ranked = number_rows(materialize(shapes, "day-shapes"), [], ["direction", *SYMBOL_DAY], "rank")
-    days = ranked.count()
-    regime = F.floor((F.col("rank") - 1) * regimes / max(days, 1)).cast("int")
-    sums = _cluster_sums(ranked, regime, regime)
-    for iteration in range(_MAX_ITERATIONS if days else 0):
-        nearest = _nearest(sums)
-        sums = _cluster_sums(ranked, nearest, regime)
-        if iteration and sum(cluster.newcomers for cluster in sums) <= _SETTLED * days:
+    points = materialize(shapes, "day-shapes")
+    days = points.count()
+    if not days:
+        return points.withColumn("regime", F.lit(0))
+
+    by_direction = F.floor((F.col("rank") - 1) * regimes / days).cast("int")
+    ranked = number_rows(points, [], ["direction", *SYMBOL_DAY], "rank")
+    regime = _nearest(_cluster_means(ranked, by_direction, by_direction))
+    clusters = _cluster_means(points, regime, regime)
+    for _ in range(_MAX_ITERATIONS):
+        nearest = _nearest(clusters)
+        clusters = _cluster_means(points, nearest, regime)
+        if sum(cluster.newcomers for cluster in clusters) <= _SETTLED * days:
             break
         regime = nearest
-    return ranked.select(*shapes.columns, regime.alias("regime"))
+    return points.withColumn("regime", regime)
 
 
-def _cluster_sums(points: DataFrame, regime: Column, previous: Column) -> list[Row]:
+def _cluster_means(points: DataFrame, regime: Column, previous: Column) -> list[Row]:
+    """Each cluster's mean, and how many of its days were in another under ``previous``."""
     assigned = points.withColumns({"regime": regime, "previous": previous})
     newcomers = F.count_if(F.col("regime") != F.col("previous")).alias("newcomers")
     return assigned.groupBy("regime").agg(newcomers, *(F.avg(name).alias(name) for name in SHAPE)).collect()

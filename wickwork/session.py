@@ -4,9 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from wickwork.settings import FIXED_WIDTH_BATCHES
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    **FIXED_WIDTH_BATCHES,
     # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams run the same plans for every batch. These three let them reuse the code that was compiled for it.

@@ -30,6 +30,10 @@ BROADCAST_ROWS = Setting("spark.wickwork.broadcastRows", 250_000)
 # The number of symbol buckets per day in a store that is being created.
 STORE_BUCKETS = Setting("spark.wickwork.storeBuckets", 1)
 
+# Unless its byte limit is lifted, Spark measures an Arrow batch after every row, which takes a quarter of the time
+# of the standard features. Candles have a fixed width, so the limit on rows bounds their batches anyway.
+FIXED_WIDTH_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 
 @contextmanager
 def overridden(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:

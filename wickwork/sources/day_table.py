@@ -8,6 +8,7 @@ Partitions are replaced by Spark's dynamic overwrite, which moves finished folde
 writer at a time.
 """
 
+import zlib
 from collections.abc import Collection
 from datetime import date, timedelta
 from functools import cached_property
@@ -37,10 +38,13 @@ _FORMAT_OPTIONS = {
     },
 }
 
+# The range of what one task writes, in shuffled bytes.
 _LEAST_TASK_BYTES = 2 * 2**20
 _MOST_TASK_BYTES = 128 * 2**20
 
+# Empty files whose names record how a table is laid out, and how far a staged change has come.
 _BUCKETS_MARK = "_buckets-"
+_COLUMNS_MARK = "_columns-"
 _STAGE = "_stage"
 _STAGE_READY = "ready"
 _STAGE_RECOVERED = "recovered"
@@ -129,20 +133,32 @@ class DayTable:
         ``read`` skips.
         """
         stage = OwnFolder(self.spark, self.folder.path, _STAGE)
-        self._add_to_stage(stage, self._placed(rows))
-        if partitions and (emptied := set(partitions) - self.partitions_of(self._read_stage(stage))):
-            places = self.spark.createDataFrame(pa.Table.from_pylist([partition._asdict() for partition in emptied]))
-            self._add_to_stage(stage, places.to(self._placed_schema))
+        try:
+            self._add_to_stage(stage, self._placed(rows))
+            if partitions and (emptied := set(partitions) - self.partitions_of(self._read_stage(stage))):
+                places = pa.Table.from_pylist([partition._asdict() for partition in emptied])
+                self._add_to_stage(stage, self.spark.createDataFrame(places).to(self._placed_schema))
+        except Exception:
+            stage.delete()
+            raise
         self._publish(stage)
 
     def recover(self) -> None:
         """Finish a change that stopped while its partitions were being swapped. A writer calls this before it reads."""
+        if set(self.folder.names(f"{_COLUMNS_MARK}*")) - {self._columns_mark}:
+            # The rows that a change keeps are rewritten too, and would silently lose the columns not named here.
+            raise ValueError(f"{self.folder.path} holds other columns or another file type; write to a new folder")
         for name in self.folder.names(f"{_STAGE}-*"):
             stage = Folder(self.spark, self.folder / name)
             if stage.has(_STAGE_READY) and not stage.has(_STAGE_RECOVERED):
                 self._write(self._read_stage(stage), "overwrite")
                 stage.touch(_STAGE_RECOVERED)
 
+    @property
+    def _columns_mark(self) -> str:
+        described = ",".join([self.file_type, *sorted(field.simpleString() for field in self.columns)])
+        return f"{_COLUMNS_MARK}{zlib.crc32(described.encode()):08x}"
+
     @property
     def _partition_columns(self) -> list[str]:
         return ["year", "day", "bucket"] if self.buckets > 1 else ["year", "day"]
@@ -163,9 +179,12 @@ class DayTable:
         return rows.select(*self.schema.names, F.expr(self._symbol_bucket).alias("bucket"))
 
     def _stored(self, partitions: Collection[Partition]) -> set[Partition]:
-        """The partitions of the days that have a folder."""
-        days = {day for day in {partition.day for partition in partitions} if self.folder.has(_day_folder(day))}
-        return {partition for partition in partitions if partition.day in days}
+        """Those of the partitions that exist."""
+
+        def folder_of(partition: Partition) -> str:
+            return _day_folder(partition.day) + (f"/bucket={partition.bucket}" if self.buckets > 1 else "")
+
+        return {partition for partition in partitions if self.folder.has(folder_of(partition))}
 
     def _scan(self, days: Collection[date] | None, wanted: Column) -> DataFrame:
         names = self.folder.names("year=*") if days is None else map(_day_folder, sorted(days))
@@ -184,6 +203,7 @@ class DayTable:
 
     def _write(self, placed: DataFrame, mode: str) -> None:
         self.folder.touch(f"{_BUCKETS_MARK}{self.buckets}")
+        self.folder.touch(self._columns_mark)
         partition = self._partition_columns
         laid_out = (
             placed.withColumn("year", F.year("day"))

@@ -31,6 +31,9 @@ Fetch = Callable[[str, str, int, int, int], tuple[int, str]]
 # The names of those five arguments in the service's query string.
 _PARAMETERS = ("symbol", "interval", "startTime", "endTime", "limit")
 
+# Spark reads thousands of rows of a row group at a time, which with full pages would take most of a gigabyte.
+_LOG_OPTIONS = {"parquet.block.row.count.limit": "256"}
+
 
 def http_fetch(url: str, timeout_s: float = 15) -> Fetch:
     """Fetches pages from the candle endpoint at ``url``."""
@@ -77,7 +80,7 @@ class ServicePages:
         requests = spread.select("symbol", "bar_interval", "step_ms", day_start("day").alias("cursor"))
         log = requests.mapInArrow(call, columns).select(F.monotonically_increasing_id().alias("fetch_id"), "*")
         # Written down at once, so that no later stage calls the service again.
-        return materialize(log, "attempts")
+        return materialize(log, "attempts", **_LOG_OPTIONS)
 
     def _page_through(self, symbol: str, bar_interval: str, step_ms: int, cursor: int) -> Iterator[dict[str, Any]]:
         end_time, failures = cursor + DAY_MS - 1, 0

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.times import DAY_MS, epoch_ms, utc_day
 from wickwork.schema import CANDLE_FIELDS, CANDLE_TYPES, LONG, STRING, record
 from wickwork.sources.day_table import DayTable
+from wickwork.sources.inventory import count_candles, take_inventory
 from wickwork.validation import require_columns
 
 PLAIN_CANDLES = record(symbol=STRING, **CANDLE_TYPES)
@@ -52,6 +53,10 @@ class RawStore:
         tables = [table for table in self._tables if table is self.parquet or table.exists()]
         return _combined(table.read_partitions(table.partitions_of(symbol_days)) for table in tables)
 
+    def inventory(self, cache_root: str) -> DataFrame:
+        """The number of ``candles`` of each symbol-day. Counts of unchanged days come from the caller's cache."""
+        return take_inventory(self._tables, cache_root)
+
     def recover(self) -> None:
         for table in self._tables:
             table.recover()
@@ -83,6 +88,9 @@ class CandleTable:
     def read_around(self, symbol_days: DataFrame) -> DataFrame:
         return self._rows
 
+    def inventory(self, cache_root: str) -> DataFrame:
+        return count_candles(self._rows)
+
 
 def _combined(parts: Iterable[DataFrame]) -> DataFrame:
     rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)

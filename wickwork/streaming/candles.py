@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
 from wickwork.functions.times import HOUR_MS, utc_day
@@ -9,11 +10,14 @@ from wickwork.operators.lookup import lookup
 from wickwork.operators.resampling import resample
 from wickwork.operators.versions import keep_last
 from wickwork.schema import CANDLE_KEY, CANDLE_TYPES, DOUBLE, LONG, STRING, record
+from wickwork.settings import overridden
 from wickwork.sources.day_table import DayTable
 from wickwork.sources.messages import closed_candles, decode_messages
 from wickwork.sources.raw_store import RawStore, as_stored, write_order
 from wickwork.sources.report_table import ReportTable
-from wickwork.streaming.job import JournaledJob, LiveJob
+from wickwork.streaming.job import DEFAULT_INTERVAL, JournaledJob, LiveJob
+
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class LiveIngest(LiveJob):
@@ -80,6 +84,11 @@ class PriceBoard(LiveJob):
         newest = F.max(F.struct("open_time", "is_closed", "msg_seq", F.col("close").alias("price"), "volume"))
         return updates.groupBy("symbol").agg(newest.alias("newest")).select("symbol", "newest.*")
 
+    def start(self, messages: DataFrame, every: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+        # Every state partition commits a file per batch, so this little state gets just one for each core.
+        with overridden(messages.sparkSession, {_STATE_PARTITIONS: str(self.spark.sparkContext.defaultParallelism)}):
+            return super().start(messages, every)
+
     def absorb(self, batch: DataFrame) -> None:
         self.board.replace(batch)
 

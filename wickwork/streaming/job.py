@@ -17,6 +17,8 @@ from wickwork.settings import overridden
 from wickwork.sources.day_table import DayTable
 from wickwork.sources.messages import decode_messages
 
+DEFAULT_INTERVAL = "1 minute"
+
 
 class LiveJob:
     """Keeps a table under ``root`` current from a stream of messages."""
@@ -40,7 +42,7 @@ class LiveJob:
         """The table as it stands."""
         raise NotImplementedError
 
-    def start(self, messages: DataFrame, every: str | None = "1 minute") -> StreamingQuery:
+    def start(self, messages: DataFrame, every: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Start or resume the job, with a batch at each interval; with None, stop once all is read."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(messages).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
