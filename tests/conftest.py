@@ -16,7 +16,8 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[8]", options)
+    # A failed task gets a second attempt, as on a cluster.
+    session = build_session("local[8, 2]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
 

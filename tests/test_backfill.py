@@ -5,6 +5,7 @@ import json
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import TaskContext
 
 from tests.compare import rows_of
 from tests.expected.data import DAY, day_of
@@ -60,6 +61,19 @@ def test_each_page_is_tried_five_times(spark, tmp_path, failures, outcome):
     assert statuses(result) == [outcome]
 
 
+def test_a_task_that_is_lost_in_the_middle_of_a_day_leaves_no_trace(spark, tmp_path):
+    serve = service([1440] * 3).fetch
+
+    def fetch(symbol, interval, start, end, limit):
+        if start % DAY and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+        return serve(symbol, interval, start, end, limit)
+
+    result = backfill_symbols(spark, ["A"], "1m", DAYS[0], DAYS[2], tmp_path, ServicePages(fetch, page_pause_s=0))
+    assert rows_of(result.days.select("row_count", "saved_rows")) == [(1440, 1440)] * 3
+    assert result.store.read().count() == 3 * 1440
+
+
 def test_a_day_saved_as_csv_leaves_the_parquet_table(spark, tmp_path):
     store = RawStore(spark, tmp_path)
     store.load(candle_frame(spark, A=[bar(START + 7), bar(START + DAY)]))

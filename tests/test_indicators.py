@@ -3,6 +3,7 @@
 from statistics import pstdev
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
@@ -125,6 +126,18 @@ def test_user_defined_features_mix_with_built_in_ones(request, session):
     assert result["day_volume"][-1] == 4 * len(values)
 
 
+def test_blocks_give_the_same_values_when_their_tasks_are_retried(strained):
+    class Unreliable(Macd):
+        def smoothed(self, bars, smooth):
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("lost on purpose")
+            return super().smoothed(bars, smooth)
+
+    values = [100.0 + time * time % 23 for time in range(200)]
+    result = columns_of(closes(strained, values), Unreliable())
+    assert result["ema9_MACD_1226"] == pytest.approx(expected.macd(values)[1], abs=1e-12)
+
+
 def test_an_empty_pipeline_returns_its_input(six_bars):
     assert FeaturePipeline([]).transform(six_bars) is six_bars
 

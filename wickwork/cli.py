@@ -44,6 +44,7 @@ HISTORY_START = date(2017, 1, 1)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that ``argv`` names, and show or write what it returns."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -48,6 +48,7 @@ class FeaturePipeline:
 
 
 def with_features(series: Series, *features: Feature) -> Series:
+    """Apply some features, in order, to rows that are already arranged as series."""
     return FeaturePipeline(features).apply(series)
 
 

@@ -29,6 +29,7 @@ def parse_object(text: Column, fields: StructType) -> Column:
 
 
 def is_object(text: Column) -> Column:
+    """Whether the whole of ``text`` is a JSON object."""
     return parse_object(text, StructType()).isNotNull()
 
 

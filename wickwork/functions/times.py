@@ -22,6 +22,7 @@ def _column(value: Column | str) -> Column:
 
 
 def epoch_day(day: date) -> int:
+    """The number of days since 1970-01-01."""
     return (day - EPOCH).days
 
 

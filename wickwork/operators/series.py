@@ -7,7 +7,7 @@ key first, and treats the two kinds differently:
 * Long series are cut into blocks of about equal size. A window sees a copy of the neighbouring rows that it
   reaches; running aggregates and recurrences pass one summary from block to block.
 
-The results are the same either way.
+The results are the same either way, up to rounding.
 """
 
 from collections.abc import Callable, Mapping, Sequence

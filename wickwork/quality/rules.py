@@ -20,6 +20,8 @@ _AMOUNTS = ("volume", "quote_volume", "num_trades", "taker_buy_base", "taker_buy
 
 
 class CheckedCandles(NamedTuple):
+    """The two tables of ``split_by_rules``, as they were written."""
+
     clean: DataFrame
     quarantined: DataFrame
 
@@ -44,6 +46,7 @@ def time_rules() -> dict[str, Column]:
 
 
 def has_possible_values() -> Column:
+    """Whether a candle breaks none of the ``value_rules``."""
     return ~_any_of(value_rules().values())
 
 

@@ -26,6 +26,7 @@ def record(**fields: DataType) -> StructType:
 
 
 def null_row(spark: SparkSession, columns: StructType) -> DataFrame:
+    """A table of one row in which every column is null."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in columns)
     return spark.sql(f"SELECT {', '.join(nulls)}")
 

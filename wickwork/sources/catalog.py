@@ -20,6 +20,7 @@ def day_file_path(symbol: str, day: str, file_type: str) -> Column:
 
 
 def is_day_file_name(name: Column) -> Column:
+    """Whether a name is ``SYMBOL_YYYYMMDD.TYPE`` with a real date."""
     return name.rlike(rf"\A{_FILE_NAME}") & file_name_parts(name)["day"].isNotNull()
 
 

@@ -51,11 +51,14 @@ _STAGE_RECOVERED = "recovered"
 
 
 class Partition(NamedTuple):
+    """The unit in which a day table is rewritten."""
+
     day: date
     bucket: int
 
 
 def days_between(first: date, last: date) -> list[date]:
+    """The days from ``first`` to ``last``, both included."""
     return [first + timedelta(days) for days in range((last - first).days + 1)]
 
 

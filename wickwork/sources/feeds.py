@@ -81,6 +81,7 @@ def rejected_feeds(feeds: DataFrame) -> DataFrame:
 
 
 def feed_steps(feeds: DataFrame) -> DataFrame:
+    """The bar length of each runnable feed."""
     return runnable_feeds(feeds).select("symbol", "step_ms")
 
 
@@ -96,4 +97,5 @@ def feed_windows(feeds: DataFrame) -> DataFrame:
 
 
 def unusable_windows(feeds: DataFrame) -> DataFrame:
+    """The feeds that ``feed_windows`` leaves out."""
     return check_feeds(feeds).where("NOT windows_ok").select("symbol", "ma_windows", "momentum_windows")
