@@ -5,12 +5,14 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from wickwork.folders import materialize
-from wickwork.settings import BROADCAST_ROWS, HOT_KEY_ROWS
+from wickwork.settings import BROADCAST_BYTES, BROADCAST_ROWS, HOT_KEY_ROWS
 
 _ALWAYS_HOT_FACTOR = 20
 _FEWEST_SHARDS = 8
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 class HotKeys(NamedTuple):
@@ -36,20 +38,26 @@ def hot_keys(rows: DataFrame, key: Sequence[str], *details: Column) -> HotKeys |
     return HotKeys(materialize(sizes.where(F.col("_rows") > limit), "hot-keys"), max(limit // _FEWEST_SHARDS, 1))
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within the limits on rows and on bytes. Lists and structs are measured as text."""
+    wide = [table[field.name].cast("string") for field in table.schema if isinstance(field.dataType, _VARIABLE_WIDTH)]
+    rows, size = table.select(F.count("*"), F.sum(F.octet_length(F.concat_ws("", *wide)))).first()
+    return rows <= BROADCAST_ROWS.get(table.sparkSession) and (size or 0) <= BROADCAST_BYTES.get(table.sparkSession)
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row per key, as an inner, left, left semi or left anti join.
 
-    A table that is counted to be small is broadcast. Otherwise both sides are shuffled, with each hot key salted
+    A table that is measured to be small is broadcast. Otherwise both sides are shuffled, with each hot key salted
     over as many tasks as its size calls for. The table is evaluated twice, so materialize a costly one first.
     """
     key = list(key)
-    most = BROADCAST_ROWS.get(rows.sparkSession)
-    if table.count() <= most:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     hot = hot_keys(rows, key)
     if hot is None:
         return rows.join(table, key, how)
-    sizes = F.broadcast(hot.table) if hot.table.count() <= most else hot.table
+    sizes = F.broadcast(hot.table) if fits_broadcast(hot.table) else hot.table
     shards = F.coalesce(F.ceil(F.col("_rows") / hot.shard_rows), F.lit(1))
     # Salting by input partition also spreads rows that are identical, which a hash of their content can't.
     salted = rows.join(sizes, key, "left").withColumn("_salt", F.pmod(F.spark_partition_id(), shards))

@@ -1,7 +1,8 @@
 """Tuning knobs, read from the Spark session so that ``--conf`` sets them. None of them changes a result."""
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -24,8 +25,9 @@ class Setting:
 # A key with no more rows than this is never split over several tasks, and one with twenty times as many always is.
 HOT_KEY_ROWS = Setting("spark.wickwork.hotKeyRows", 200_000)
 
-# A lookup table is broadcast only if it has at most this many rows.
+# A lookup table is broadcast only if it has at most this many rows, and this many bytes in its texts and lists.
 BROADCAST_ROWS = Setting("spark.wickwork.broadcastRows", 250_000)
+BROADCAST_BYTES = Setting("spark.wickwork.broadcastBytes", 32 * 2**20)
 
 # The number of symbol buckets per day in a store that is being created.
 STORE_BUCKETS = Setting("spark.wickwork.storeBuckets", 1)
@@ -35,17 +37,47 @@ STORE_BUCKETS = Setting("spark.wickwork.storeBuckets", 1)
 FIXED_WIDTH_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
 
 
+class _Overrides:
+    """For each session and option, its own value followed by those of the blocks that are open, in any thread."""
+
+    def __init__(self):
+        self._lock = threading.Lock()
+        self._values: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+
+    def __reduce__(self):
+        """Code that is sent to a task takes no open block along."""
+        return _Overrides, ()
+
+    def open(self, block: object, spark: SparkSession, key: str, value: str) -> None:
+        with self._lock:
+            own = spark.conf.get(key, None)
+            spark.conf.set(key, value)
+            self._values.setdefault((spark, key), {None: own})[block] = value
+
+    def close(self, block: object, spark: SparkSession, key: str) -> None:
+        with self._lock:
+            values = self._values[spark, key]
+            del values[block]
+            if len(values) == 1:
+                del self._values[spark, key]
+            latest = next(reversed(values.values()))
+            if latest is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, latest)
+
+
+_overrides = _Overrides()
+
+
 @contextmanager
 def overridden(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL options for the length of a ``with`` block."""
-    previous = {key: spark.conf.get(key, None) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    try:
+    """Apply tuning options for the length of a ``with`` block.
+
+    Blocks of concurrent jobs may end in any order: the session gets its own values back when the last one does.
+    """
+    with ExitStack() as block:
+        for key, value in options.items():
+            _overrides.open(block, spark, key, value)
+            block.callback(_overrides.close, block, spark, key)
         yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
