@@ -4,17 +4,34 @@ The tables are ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (``d
 (``item_id``, ``text``).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.folders import quick_listing, scratch_folder
 from wickwork.llm import quality
+from wickwork.llm.credentials import STRONG_KINDS, scan_secrets
 from wickwork.llm.decontamination import flag_contaminated
+from wickwork.llm.documents import whole_text, words
+from wickwork.llm.language_model import score_documents
 from wickwork.llm.mixing import Mixture, repeating_weights
 from wickwork.llm.near_dedup import Similarity, find_near_duplicates
+from wickwork.llm.pii import pseudonymize
 from wickwork.llm.sharding import Sharding
+from wickwork.llm.substring_dedup import remove_repeats
+from wickwork.llm.token_counts import ProvenVocabulary, count_tokens
 from wickwork.operators.lookup import lookup
 
+log = logging.getLogger(__name__)
+
+# Spark hides the values of options that have "secret" in their name.
+SURROGATE_SECRET = "spark.wickwork.surrogateSecret"
+
+TOKENIZER_FILE = "byte_bpe_50k.json"
+CONTEXT_TOKENS = 1024
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -58,3 +75,51 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component, where links are a similarity of 85% or more between sets of 3-word shingles."""
     return find_near_duplicates(read_table(spark, folder, "documents"), Similarity(shingle_words=3, percent=85))
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text with its personal data replaced by surrogates, under the key in ``SURROGATE_SECRET``."""
+    secret = spark.conf.get(SURROGATE_SECRET, None)
+    if not secret:
+        log.warning("%s is not set: the surrogates use a public key, under which guesses can be tested", SURROGATE_SECRET)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return pseudonymize(docs, (secret or "public").encode())
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses with the 20-word windows that start earlier too, and a digest of the rest."""
+    cleaned = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.concat_ws(" ", words()), 256).alias("kept_sha256"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's size in bytes and in tokens of the tokenizer in ``$TOKENIZER_DIR``, and whether it fits a context."""
+    vocabulary = ProvenVocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return count_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's log10 probability under a trigram model of nine tenths of the corpus, and under its unigrams."""
+    return score_documents(read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 10 != 0)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that need no second part."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+
+    return scan_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in STRONG_KINDS),
+        F.sha2(listed(of_kinds(*STRONG_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
