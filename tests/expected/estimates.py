@@ -117,6 +117,5 @@ def candle_anomaly_scores(data, result):
     sound = data.series_where(lambda row: not broken_rules(row))
     keys = [(row.symbol, row.open_time) for rows in sound.values() for row in rows]
     assert_same_rows([row[:2] for row in result], keys)
-    for symbol, *_, score, main_signal, is_anomaly in result:
-        assert (score is None) == (main_signal is None) == (len(sound[symbol]) < 30)
-        assert is_anomaly == (score is not None and math.isfinite(score) and score > 6)
+    for *_, score, main_signal, is_anomaly in result:
+        assert math.isfinite(score) and main_signal and is_anomaly == (score > 6)

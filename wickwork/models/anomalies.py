@@ -17,21 +17,25 @@ from wickwork.schema import CANDLE_KEY
 
 SIGNALS = ("price_move", "bar_range", "volume", "trade_count")
 
+# The size of each signal for a symbol. Variances are pooled relative to these, since symbols differ in their units.
+_SCALES = ("pow(mean_bar_range, 2)", "mean_bar_range", "mean_volume", "mean_trade_count")
+
 # Added to each variance, as a share of it and absolutely, so that a constant or duplicated signal does no harm.
 _RELATIVE_RIDGE = 1e-3
 _ABSOLUTE_RIDGE = 1e-10
 
 
-def score_anomalies(candles: DataFrame, threshold: float = 6.0, min_candles: int = 30) -> DataFrame:
+def score_anomalies(candles: DataFrame, threshold: float = 6.0, enough_candles: int = 30) -> DataFrame:
     """Every rule-abiding current candle with its ``anomaly_score``, the signal that stands out most, and a flag.
 
     The mix is learned twice, the second time without the candles that the first flags, so that anomalies don't
-    widen what counts as usual. A symbol with too few candles to learn from has null scores and no flags.
+    widen what counts as usual. What a symbol lacks of ``enough_candles`` is made up by a prior that is pooled over
+    all symbols, so every candle gets a score.
     """
     points = materialize(candle_points(candles), "candle-points")
     score = F.col("anomaly_score")
-    ordinary = _scored(points, _usual_mix(points, min_candles)).where(score <= threshold)
-    scored = _scored(points, _usual_mix(ordinary, 1))
+    ordinary = _scored(points, _usual_mix(points, enough_candles)).where(score <= threshold)
+    scored = _scored(points, _usual_mix(ordinary, enough_candles))
 
     offsets = (
         F.struct(F.abs(F.col(name) - F.col(f"mean_{name}")) / F.sqrt(f"covariance_{i}_{i}"), F.lit(name).alias("name"))
@@ -57,21 +61,27 @@ def candle_points(candles: DataFrame) -> DataFrame:
     return series.to_frame().selectExpr(*CANDLE_KEY, *signals).toDF(*CANDLE_KEY, *SIGNALS)
 
 
-def _usual_mix(points: DataFrame, min_candles: int) -> DataFrame:
+def _usual_mix(points: DataFrame, enough_candles: int) -> DataFrame:
     """Each symbol's means and covariances, and the Cholesky factor of the latter."""
-
-    def covariance(i: int, j: int) -> Column:
-        value = F.covar_pop(SIGNALS[i], SIGNALS[j])
-        return value * (1 + _RELATIVE_RIDGE) + _ABSOLUTE_RIDGE if i == j else value
-
     places = range(len(SIGNALS))
+    cells = {f"covariance_{i}_{j}": (i, j) for i in places for j in range(i + 1)}
     moments = points.groupBy("symbol").agg(
-        F.count("*").alias("candles"),
+        F.least(F.count("*") / enough_candles, F.lit(1.0)).alias("own_share"),
         *(F.avg(name).alias(f"mean_{name}") for name in SIGNALS),
-        *(covariance(i, j).alias(f"covariance_{i}_{j}") for i in places for j in range(i + 1)),
+        *(F.covar_pop(SIGNALS[i], SIGNALS[j]).alias(name) for name, (i, j) in cells.items()),
     )
+    moments = materialize(moments, "moments")
+    relative = [f"least(try_divide(covariance_{i}_{i}, pow({_SCALES[i]}, 2)), 1)" for i in places]
+    pooled = moments.selectExpr(*(f"nvl(sum(own_share * {each}) / sum(own_share), 1)" for each in relative)).first()
+
+    def covariance(name: str, i: int, j: int) -> Column:
+        own = F.col("own_share") * F.col(name)
+        prior = (1 - F.col("own_share")) * pooled[i] * F.expr(_SCALES[i]) ** 2
+        return (own + prior) * (1 + _RELATIVE_RIDGE) + _ABSOLUTE_RIDGE if i == j else own
+
+    blended = moments.withColumns({name: covariance(name, *cell) for name, cell in cells.items()})
     matrix = [[F.col(f"covariance_{i}_{j}") for j in range(i + 1)] for i in places]
-    return materialize(with_cholesky(moments.where(F.col("candles") >= min_candles), matrix, "factor"), "usual-mix")
+    return materialize(with_cholesky(blended, matrix, "factor"), "usual-mix")
 
 
 def _scored(points: DataFrame, mix: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Linear regression for the least absolute error, which MLlib has no loss for."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -8,6 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 _WEIGHTS = "signal string, weight double"
 
 
@@ -30,18 +33,30 @@ class LinearModel:
 
 
 def fit_least_absolute(
-    rows: DataFrame, signals: Sequence[str], target: str, start: LinearModel, least_error: float, passes: int = 4
+    rows: DataFrame,
+    signals: Sequence[str],
+    target: str,
+    start: LinearModel,
+    least_error: float,
+    tolerance: float = 1e-3,
+    max_passes: int = 200,
 ) -> LinearModel:
     """Improve on ``start`` by least squares in which each row weighs the inverse of its last error.
 
     A pass is one aggregation that returns only the normal equations. Errors below ``least_error`` all weigh the
-    same, which keeps the weights finite.
+    same, which keeps the weights finite. The fit has converged once a pass moves the predictions by less than
+    ``tolerance`` of their size; if it hasn't after ``max_passes``, a warning says so.
     """
     products = [f"array({', '.join(f'sum(_weight * `{a}` * `{b}`)' for b in [*signals, target])})" for a in signals]
     model = start
-    for _ in range(passes):
+    for _ in range(max_passes):
         error = F.greatest(F.abs(F.col(target) - model.prediction()), F.lit(least_error))
         equations = np.array(rows.withColumn("_weight", 1 / error).selectExpr(*products).first())
-        weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0]
+        gram = equations[:, :-1]
+        weights = np.linalg.lstsq(gram, equations[:, -1], rcond=1e-10)[0]
+        step = weights - [model.weights.get(name, 0.0) for name in signals]
         model = LinearModel(dict(zip(signals, weights.tolist())))
+        if step @ gram @ step <= tolerance**2 * (weights @ gram @ weights):
+            return model
+    log.warning("The fit of %s did not converge in %d passes", target, max_passes)
     return model

@@ -1,5 +1,6 @@
 """Kinds of trading day, found by k-means over the shapes of all symbol-days."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -10,9 +11,9 @@ from wickwork.folders import materialize
 from wickwork.operators.numbering import number_rows
 from wickwork.schema import SYMBOL_DAY
 
-SHAPE = ("direction", "jumpiness", "stillness")
+log = logging.getLogger(__name__)
 
-_MAX_ITERATIONS = 100
+SHAPE = ("direction", "jumpiness", "stillness")
 
 # The clustering has settled when no more than this share of the days lie nearer to another cluster's mean.
 _SETTLED = 0.01
@@ -33,7 +34,7 @@ def day_shapes(candles: DataFrame, min_moves: int = 10) -> DataFrame:
     )
 
 
-def cluster_days(shapes: DataFrame, regimes: int = 4) -> DataFrame:
+def cluster_days(shapes: DataFrame, regimes: int = 4, max_iterations: int = 500) -> DataFrame:
     """Add each day's ``regime``.
 
     Lloyd's iterations start from equal groups by direction instead of at random. So the result is repeatable, and
@@ -48,12 +49,14 @@ def cluster_days(shapes: DataFrame, regimes: int = 4) -> DataFrame:
     ranked = number_rows(points, [], ["direction", *SYMBOL_DAY], "rank")
     regime = _nearest(_cluster_means(ranked, by_direction, by_direction))
     clusters = _cluster_means(points, regime, regime)
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_iterations):
         nearest = _nearest(clusters)
         clusters = _cluster_means(points, nearest, regime)
         if sum(cluster.newcomers for cluster in clusters) <= _SETTLED * days:
             break
         regime = nearest
+    else:
+        log.warning("The regimes did not converge in %d iterations", max_iterations)
     return points.withColumn("regime", regime)
 
 
