@@ -84,3 +84,27 @@ def test_groups_follow_a_chain_of_links_over_several_stretches_of_hours(spark):
     groups = moving_groups(candle_frame(spark, **chain, ALONE=priced(factors[9], HOUR), FLAT=priced([0] * 99, HOUR)))
     wanted = [("ALONE", "ALONE", 1, 0), ("FLAT", "FLAT", 1, 0)]
     assert sorted(rows_of(groups)) == wanted + [(f"S{at}", "S0", 5, links) for at, links in enumerate([1, 2, 2, 2, 1])]
+
+
+def test_a_symbol_with_few_candles_is_judged_by_the_pooled_prior(spark):
+    rng = random.Random(5)
+    few = random_walk(rng, START, MINUTE, 8, price=1000.0)
+    few[4] |= {"volume": 1e9}
+    candles = candle_frame(spark, A=random_walk(rng, START, MINUTE, 300), FEW=few, ONE=few[:1])
+    scores = score_anomalies(candles).where("symbol <> 'A'").collect()
+    assert len(scores) == 9 and all(math.isfinite(row.anomaly_score) for row in scores)
+    worst = max(scores, key=lambda row: row.anomaly_score)
+    assert (worst.open_time, worst.main_signal) == (START + 4 * MINUTE, "volume")
+
+
+def test_a_fit_converges_or_says_that_it_did_not(spark, tmp_path, caplog):
+    rows = spark.range(1, 500).selectExpr("double(id) AS x", "if(id % 20 = 0, 1e6, 2.0D * id) AS y")
+    shapes = rows.selectExpr(
+        "string(x) AS symbol", "DATE '2026-01-01' AS day", "x / 1e4 AS direction", "sin(x) AS jumpiness", "0D AS stillness"
+    )
+    candles = candle_frame(spark, A=priced(np.random.default_rng(0).normal(0, 0.01, 300)))
+    for limit, warnings in ((200, 0), (1, 3)):
+        fit_least_absolute(rows, ["x"], "y", LinearModel({"x": 1.0}), 1e-6, max_passes=limit)
+        cluster_days(shapes, max_iterations=limit)
+        predict_direction(candles, str(tmp_path / str(limit)), max_iterations=limit)
+        assert caplog.text.count("did not converge") == warnings

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickwork.features import ExponentialAverage, FeaturePipeline, with_features
 from wickwork.features.standard import MA_WINDOWS, MOMENTUM_WINDOWS
-from wickwork.functions.rolling import rolling_mean, running_totals
+from wickwork.functions.rolling import partial_means, rolling_mean
 from wickwork.functions.times import utc_day
 from wickwork.operators.series import Running, Series, candle_series, priced_series
 from wickwork.operators.smoothing import span_weight
@@ -40,7 +40,7 @@ def relative_signals(
 ) -> dict[str, Column]:
     """The close relative to each simple average and to each earlier close, which makes symbols comparable.
 
-    The step needs the ``running_totals`` of the close.
+    The step needs the ``partial_means`` of the close.
     """
     close = F.col("close")
     levels = {f"SMA_{rows}": rolling_mean("close", rows, window) for rows in ma_windows}
@@ -63,7 +63,10 @@ def sweep_windows(
         return {**relative_signals(window, ma_windows, momentum_windows), "outcome": outcome}
 
     series = priced_series(candles).windowed(
-        *running_totals("close"), signals_and_outcome, before=max([*ma_windows, *momentum_windows]), after=horizon
+        *partial_means("close", longest=max(ma_windows, default=1)),
+        signals_and_outcome,
+        before=max([*ma_windows, *momentum_windows]),
+        after=horizon,
     )
     averages = [ExponentialAverage(span) for span in ma_windows]
     signals = {name: F.col(name) for name in series.columns if name.startswith(("SMA_", "MMT_"))}

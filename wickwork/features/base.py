@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql.types import DataType
 
-from wickwork.functions.rolling import WindowStep, running_totals
+from wickwork.functions.rolling import WindowStep, partial_means
 from wickwork.operators.recurrence import Bars, Recurrence
 from wickwork.operators.series import Series
 from wickwork.operators.smoothing import Levels, Smoother, advance_levels
@@ -134,7 +134,8 @@ def _window_steps(features: Sequence[WindowFeature]) -> Iterator[WindowStep]:
     """Features that don't read each other share their steps."""
     for group in consecutive_groups(features, lambda earlier, later: set(earlier.outputs).isdisjoint(later.inputs)):
         if averaged := dict.fromkeys(name for feature in group for name in feature.averaged):
-            yield from running_totals(*averaged)
+            longest = max(feature.rows_before for feature in group if feature.averaged) + 1
+            yield from partial_means(*averaged, longest=longest)
         yield partial(_all_columns, group)
 
 

@@ -13,13 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from wickwork.operators.lookup import lookup
-from wickwork.operators.recurrence import Bars, Recurrence
+from wickwork.features.base import RecurrentFeature
+from wickwork.operators.recurrence import Bars
 from wickwork.operators.series import candle_series
 from wickwork.operators.smoothing import Levels, Smoother, Stretch, advance_levels, span_weight
-from wickwork.schema import DOUBLE
+from wickwork.schema import CANDLE_KEY, DOUBLE
 from wickwork.sources.feeds import feed_windows
 
+WINDOW_LISTS = ("ma_windows", "momentum_windows")
+
 
 class _History(NamedTuple):
     """What a block needs from the blocks before it: the closes that its windows reach, and the averages' levels."""
@@ -34,10 +36,11 @@ class _Summary(NamedTuple):
     stretches: list[Stretch | None]
 
 
-class _ListedWindows(Recurrence):
+class ListedWindows(RecurrentFeature):
     """One array per row: the simple averages, the exponential averages and the momenta, in list order."""
 
-    reads = ("close", "ma_windows", "momentum_windows")
+    inputs = ("close", *WINDOW_LISTS)
+    outputs = ("values",)
     yields = {"values": ArrayType(DOUBLE)}
 
     def run(self, bars: Bars, state: _History | None) -> Mapping[str, pa.Array]:
@@ -46,7 +49,7 @@ class _ListedWindows(Recurrence):
         own = slice(len(history.closes), None)
         smooth = Smoother(levels=history.levels)
         columns = [
-            *(means[own] for means in _rolling_means(reached, spans)),
+            *(_rolling_mean(reached, span)[own] for span in spans),
             *(smooth(closes, span_weight(span)) for span in spans),
             *(_growth(reached, rows)[own] for rows in bars.first("momentum_windows")),
         ]
@@ -68,18 +71,18 @@ class _ListedWindows(Recurrence):
 
 def per_feed_features(feeds: DataFrame, candles: DataFrame) -> DataFrame:
     """One row per current candle and indicator that its symbol's feed lists, for the feeds with usable windows."""
+    series = candle_series(candles, "close").with_attributes(feed_windows(feeds).select("symbol", *WINDOW_LISTS))
+    values = series.scan([ListedWindows()], drop=["close"]).to_frame()
+    cells = values.select(*CANDLE_KEY, *WINDOW_LISTS, F.posexplode("values").alias("place", "feature_value"))
+    return cells.select(*CANDLE_KEY, listed_name(F.col("place")).alias("feature"), "feature_value")
 
-    def named(prefix: str, windows: str) -> Column:
-        return F.transform(windows, lambda rows: F.concat(F.lit(prefix), rows.cast("string")))
-
-    windows = feed_windows(feeds).select("symbol", "ma_windows", "momentum_windows")
-    series = candle_series(candles, "close").with_attributes(windows)
-    values = series.scan([_ListedWindows()], drop=_ListedWindows.reads).to_frame()
 
-    names = F.concat(named("SMA_", "ma_windows"), named("EMA_", "ma_windows"), named("MMT_", "momentum_windows"))
-    labelled = lookup(values, windows.select("symbol", names.alias("names")), ["symbol"])
-    cells = labelled.select("symbol", "open_time", "names", F.posexplode("values").alias("place", "feature_value"))
-    return cells.select("symbol", "open_time", F.get("names", "place").alias("feature"), "feature_value")
+def listed_name(place: Column) -> Column:
+    """The name of the indicator at a place in the ``values`` of ``ListedWindows``."""
+    averages = F.size("ma_windows")
+    kind = F.when(place < averages, "SMA_").when(place < 2 * averages, "EMA_").otherwise("MMT_")
+    rows = F.coalesce(F.get("momentum_windows", place - 2 * averages), F.get("ma_windows", place % averages))
+    return F.concat(kind, rows.cast("string"))
 
 
 def _growth(values: np.ndarray, rows: int) -> np.ndarray:
@@ -89,14 +92,13 @@ def _growth(values: np.ndarray, rows: int) -> np.ndarray:
     return result
 
 
-def _rolling_means(values: np.ndarray, windows: list[int]) -> list[np.ndarray]:
-    """The means that ``functions.rolling.rolling_mean`` gives, by the same compensated running totals."""
-    present = ~np.isnan(values)
-    terms = np.where(present, values, 0.0)
-    total = np.cumsum(np.append(0.0, terms))
-    lost = np.cumsum(np.append(0.0, terms - np.diff(total)))
-    count = np.cumsum(np.append(0, present))
-    return [
-        np.where(_growth(count, rows) == rows, (_growth(total, rows) + _growth(lost, rows)) / rows, np.nan)[1:]
-        for rows in windows
-    ]
+def _rolling_mean(values: np.ndarray, rows: int) -> np.ndarray:
+    """The mean of the last ``rows`` values: the end of one stretch of that length plus the beginning of the next."""
+    result = np.full(len(values), np.nan)
+    if rows <= len(values):
+        scale = 2.0 ** rows.bit_length()
+        stretches = np.append(values / scale, np.zeros(-len(values) % rows)).reshape(-1, rows)
+        sums = stretches.cumsum(axis=1)
+        sums[1:, :-1] += stretches[:-1, :0:-1].cumsum(axis=1)[:, ::-1]
+        result[rows - 1 :] = sums.ravel()[rows - 1 : len(values)] / (rows / scale)
+    return result

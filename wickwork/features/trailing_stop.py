@@ -4,6 +4,8 @@ from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql.types import DataType
 
@@ -14,6 +16,9 @@ from wickwork.schema import DOUBLE, LONG, STRING
 # Whether the trend is up, its extreme, and the number of flips so far.
 State = tuple[bool, float, int]
 
+# By direction: for a trend that begins at each row, the row at which it flips, or the number of rows if it doesn't.
+NextFlips = Mapping[bool, np.ndarray]
+
 
 class _Exits(NamedTuple):
     """How a block ends for a trend that enters it, whatever that trend's extreme is.
@@ -31,7 +36,7 @@ class _Exits(NamedTuple):
 class TrailingStop(RecurrentFeature):
     """``trend``, its ``extreme``, the ``stop_level`` that would flip it, and the number of ``flips`` so far.
 
-    Every close must be above 0.
+    A row whose close is null or not above 0 gets nulls, and leaves the state as it is.
     """
 
     inputs = ("close",)
@@ -47,17 +52,28 @@ class TrailingStop(RecurrentFeature):
         return dict(zip(self.outputs, [STRING, DOUBLE, DOUBLE, LONG]))
 
     def run(self, bars: Bars, state: State | None) -> Mapping[str, Values]:
-        states = self._walk(bars["close"].tolist(), 0, state or _BEFORE_FIRST_CLOSE)
-        path = np.fromiter(states, dtype=[("up", "?"), ("extreme", "f8"), ("flips", "i8")], count=len(bars))
-        up, extreme, flips = (np.ascontiguousarray(path[name]) for name in path.dtype.names)
-        stop_level = np.where(up, self.below, self.above) * extreme
-        return dict(zip(self.outputs, [pc.if_else(up, "up", "down"), extreme, stop_level, flips]))
+        up, extreme, flips = state or _BEFORE_FIRST_CLOSE
+        priced = bars["close"] > 0
+        # The carried extreme stands in front of the closes, like a row at which the carried trend began.
+        closes = np.append(extreme, bars["close"][priced])
+        flipped = np.zeros(len(closes), int)
+        flipped[[row for row, _ in _flips_after(0, up, self._next_flips(closes))]] = 1
+        trend = np.cumsum(flipped)
+        is_up = (trend % 2 == 0) == up
+        extremes = pd.Series(np.where(is_up, closes, -closes)).groupby(trend).cummax().abs().to_numpy()
+        columns = [pc.if_else(is_up, "up", "down"), extremes, np.where(is_up, self.below, self.above) * extremes]
+        rows = pa.array(np.cumsum(priced), mask=~priced)
+        return {name: pc.take(column, rows) for name, column in zip(self.outputs, [*columns, flips + trend])}
 
     def summarize(self, bars: Bars, state: State | None) -> dict[bool, _Exits]:
-        return {up: self._exits(bars["close"], up) for up in (True, False)}
+        closes = bars["close"][bars["close"] > 0]
+        next_flips = self._next_flips(closes)
+        return {up: self._exits(closes, up, next_flips) for up in (True, False) if len(closes)}
 
     def advance(self, state: State | None, summary: dict[bool, _Exits]) -> State:
         up, extreme, flips = state or _BEFORE_FIRST_CLOSE
+        if not summary:
+            return up, extreme, flips
         exits = summary[up]
         stopped = np.flatnonzero(self._stops(exits.worst_closes, extreme, up))
         end = exits.end_after_worst_close[stopped[0]] if len(stopped) else exits.end_after_own_flip
@@ -65,51 +81,57 @@ class TrailingStop(RecurrentFeature):
             return up, (max if up else min)(extreme, exits.best_close), flips
         return end[0], end[1], flips + 1 + end[2]
 
-    def _walk(self, closes: list[float], start: int, state: State) -> Iterator[State]:
-        """The state after each close from ``start`` on."""
-        up, extreme, flips = state
-        below, above = self.below, self.above
-        for row in range(start, len(closes)):
-            close = closes[row]
-            if close < below * extreme if up else close > above * extreme:
-                up, extreme, flips = not up, close, flips + 1
-            elif close > extreme if up else close < extreme:
-                extreme = close
-            yield up, extreme, flips
+    def _next_flips(self, closes: np.ndarray) -> NextFlips:
+        """A trend flips at the first close that has retreated far enough from any close since the trend began."""
+        retreats = {True: _first_below(closes, self.below * closes), False: _first_below(-closes, -self.above * closes)}
+        return {up: np.minimum.accumulate(rows[::-1])[::-1] for up, rows in retreats.items()}
 
     def _stops(self, closes: np.ndarray, extreme: np.ndarray | float, up: bool) -> np.ndarray:
         return closes < self.below * extreme if up else closes > self.above * extreme
 
-    def _exits(self, closes: np.ndarray, up: bool) -> _Exits:
-        highs, lows = np.maximum.accumulate(closes), np.minimum.accumulate(closes)
-        best, worst = (highs, lows) if up else (lows, highs)
-        own_flip = next(iter(np.flatnonzero(self._stops(closes, best, up))), None)
-        worst_rows = np.flatnonzero(np.diff(worst[:own_flip], prepend=np.nan))
-        values, known_ends = closes.tolist(), {}
+    def _exits(self, closes: np.ndarray, up: bool, next_flips: NextFlips) -> _Exits:
+        best_from = {True: np.maximum.accumulate(closes[::-1])[::-1], False: np.minimum.accumulate(closes[::-1])[::-1]}
+        known: dict[tuple[int, bool], State] = {}
+
+        def end_after_flip(row: int) -> State:
+            """The block's last state, counting the later flips only. Paths that share a flip share all after it."""
+            trail = [(row, not up)]
+            for flip in _flips_after(row, not up, next_flips):
+                trail.append(flip)
+                if flip in known:
+                    break
+            last_row, last_up = trail[-1]
+            end_up, extreme, flips = known.get(trail[-1], (last_up, float(best_from[last_up][last_row]), 0))
+            known.update({flip: (end_up, extreme, flips + later) for later, flip in enumerate(reversed(trail))})
+            return known[trail[0]]
+
+        own_flip = int(next_flips[up][0])
+        worst = (np.minimum if up else np.maximum).accumulate(closes[:own_flip])
+        worst_rows = np.flatnonzero(np.diff(worst, prepend=np.nan))
         return _Exits(
             closes[worst_rows],
-            [self._end_after_flip(values, row, not up, known_ends) for row in worst_rows.tolist()],
-            None if own_flip is None else self._end_after_flip(values, int(own_flip), not up, known_ends),
-            float(best[-1]),
+            [end_after_flip(row) for row in worst_rows.tolist()],
+            end_after_flip(own_flip) if own_flip < len(closes) else None,
+            float(best_from[up][0]),
         )
 
-    def _end_after_flip(self, closes: list[float], row: int, up: bool, known: dict[tuple[int, bool], State]) -> State:
-        """The block's last state after a flip at ``row``, counting the later flips only.
-
-        Two paths are the same from a row where both have the same trend and stand at their extreme. ``known``
-        holds the ends for such rows, so the block is walked about once, however many paths are asked for.
-        """
-        end, trail = (up, closes[row], 0), []
-        for at, end in enumerate(self._walk(closes, row + 1, end), row + 1):
-            trend, extreme, flips = end
-            if extreme != closes[at]:
-                continue
-            if joined := known.get((at, trend)):
-                end = joined[0], joined[1], flips + joined[2]
-                break
-            trail.append((at, trend, flips))
-        known.update({(at, trend): (end[0], end[1], end[2] - flips) for at, trend, flips in trail})
-        return end
+
+def _flips_after(row: int, up: bool, next_flips: NextFlips) -> Iterator[tuple[int, bool]]:
+    """The row and the new direction of every flip that follows when a trend begins at ``row``."""
+    while (row := next_flips[up].item(row)) < len(next_flips[up]):
+        up = not up
+        yield row, up
+
+
+def _first_below(values: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For each row, the first later one whose value is below the row's limit; the number of rows if there is none."""
+    lows = [np.append(values, -np.inf)]
+    while (width := 2 ** (len(lows) - 1)) * 2 <= len(values):
+        lows.append(np.minimum(lows[-1], np.append(lows[-1][width:], np.full(width, -np.inf))))
+    found = np.arange(1, len(values) + 1)
+    for level in reversed(range(len(lows))):
+        found += (lows[level][found] >= limits) * 2**level
+    return found
 
 
 # Any positive close is a new high of this state, so a series begins in an up trend at its first close.

@@ -1,6 +1,8 @@
 """Aggregates over the last rows of an ordered window."""
 
+import operator
 from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -11,44 +13,32 @@ WindowStep = Callable[[WindowSpec], Mapping[str, Column]]
 # A column with this prefix only serves later steps, and is dropped after the last.
 SCRATCH = "__"
 
-_ROW = f"{SCRATCH}row"
+# A partial mean covers this many of the next smaller ones. It is a power of two, so that scaling by it is exact.
+_FAN_IN = 8
 
 # Spark compiles a sum that is spelled out, but interprets a fold. Only a short one fits in a method.
 _LONGEST_SPELLED_OUT = 32
 
 
-def running_totals(*names: str) -> tuple[WindowStep, WindowStep]:
-    """The two steps that must come before any ``rolling_mean`` of the named columns.
+def partial_means(*names: str, longest: int) -> list[WindowStep]:
+    """The steps that must come before any ``rolling_mean`` of the named columns over at most ``longest`` rows."""
 
-    What each addition loses to rounding goes into a second total, so a huge value doesn't blur the means after it.
-    """
-
-    def totals(window: WindowSpec) -> Mapping[str, Column]:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        sums = {_helper("earlier", name): F.expr(f"sum(double(`{name}`))").over(earlier) for name in names}
-        return {**sums, _ROW: F.row_number().over(window)}
+    def means_of(size: int, window: WindowSpec) -> Mapping[str, Column]:
+        return {_partial(name, size): _mean_of_parts(name, [size // _FAN_IN] * _FAN_IN, window) for name in names}
 
-    def corrections(window: WindowSpec) -> Mapping[str, Column]:
-        so_far, columns = window.rowsBetween(Window.unboundedPreceding, Window.currentRow), {}
-        for name in names:
-            earlier, value = f"nvl(`{_helper('earlier', name)}`, 0D)", f"nvl(double(`{name}`), 0D)"
-            columns[_helper("total", name)] = F.expr(f"{earlier} + {value}")
-            columns[_helper("lost", name)] = F.expr(f"sum({value} - (({earlier} + {value}) - {earlier}))").over(so_far)
-            columns[_helper("last_null", name)] = F.expr(f"max(if(`{name}` IS NULL, {_ROW}, 0))").over(so_far)
-        return columns
-
-    return totals, corrections
+    return [partial(means_of, size) for size in _part_sizes(longest)[1:]]
 
 
 def rolling_mean(name: str, rows: int, window: WindowSpec) -> Column:
     """The mean of a column's last ``rows`` values; null unless all of them exist.
 
-    Spark adds up a sliding frame anew for every row. This takes the difference of two ``running_totals`` instead,
-    so its cost doesn't depend on ``rows``, and all the means of one column share the totals.
+    Spark adds up a sliding frame anew for every row. This puts the frame together from a few ``partial_means`` of 8,
+    64, ... rows instead, which all means of one column share. No value outside the frame can touch the result.
     """
-    helpers = _helper("total", name), _helper("lost", name)
-    total, lost = (F.col(helper) - F.lag(helper, rows, 0.0).over(window) for helper in helpers)
-    return F.when(F.expr(f"{_ROW} - `{_helper('last_null', name)}` >= {rows}"), (total + lost) / rows)
+    sizes = []
+    for size in reversed(_part_sizes(rows)):
+        sizes += [size] * ((rows - sum(sizes)) // size)
+    return _mean_of_parts(name, sizes, window)
 
 
 def last_values(name: str, rows: int, window: WindowSpec) -> Column:
@@ -66,5 +56,21 @@ def array_total(array: str, size: int, term: str) -> Column:
     return F.expr(" + ".join(term.format(f"get({array}, {place})") for place in range(size)))
 
 
-def _helper(kind: str, name: str) -> str:
-    return f"{SCRATCH}{kind}_{name}"
+def _part_sizes(rows: int) -> list[int]:
+    sizes = [1]
+    while sizes[-1] * _FAN_IN < rows:
+        sizes.append(sizes[-1] * _FAN_IN)
+    return sizes
+
+
+def _mean_of_parts(name: str, sizes: list[int], window: WindowSpec) -> Column:
+    """Each part ends where the one before it begins. Parts are scaled down before they are added, against overflow."""
+    scale, terms = 2 ** (sum(sizes) - 1).bit_length(), []
+    for place, size in enumerate(sizes):
+        share = F.expr(f"`{_partial(name, size)}` * {size / scale!r}D")
+        terms.append(F.lag(share, sum(sizes[:place])).over(window) if place else share)
+    return reduce(operator.add, terms) / (sum(sizes) / scale)
+
+
+def _partial(name: str, size: int) -> str:
+    return name if size == 1 else f"{SCRATCH}mean{size}_{name}"

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wickwork.functions.rolling import rolling_mean, running_totals
+from wickwork.functions.rolling import partial_means, rolling_mean
 from wickwork.models.examples import split_by_time
 from wickwork.models.least_absolute import LinearModel, fit_least_absolute
 from wickwork.operators.series import candle_series
@@ -47,10 +47,11 @@ def range_examples(candles: DataFrame) -> tuple[DataFrame, DataFrame]:
             "calm_long": rolling_mean("root_range", BASELINE_ROWS, window) ** 2,
         }
 
+    means = partial_means("range", "root_range", longest=BASELINE_ROWS)
     series = (
         candle_series(candles, "high", "low", "close", where=F.expr("close > 0 AND high >= low AND low > 0"))
         .with_columns({"range": F.expr("(high - low) / close"), "root_range": F.expr("sqrt((high - low) / close)")})
-        .windowed(*running_totals("range", "root_range"), recent_ranges, before=BASELINE_ROWS - 1, after=1)
+        .windowed(*means, recent_ranges, before=BASELINE_ROWS - 1, after=1)
     )
     is_example = F.col("baseline").isNotNull() & F.col("next_range").isNotNull()
     return split_by_time(series, is_example, "next_range", *SIGNALS)

@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType
 
 from wickwork.analytics.feature_checks import relative_signals
 from wickwork.features.standard import MA_WINDOWS, MOMENTUM_WINDOWS
-from wickwork.functions.rolling import running_totals
+from wickwork.functions.rolling import partial_means
 from wickwork.operators.series import priced_series
 from wickwork.schema import DOUBLE, STRING, no_rows, record
 
@@ -24,7 +24,8 @@ def principal_components(candles: DataFrame, components: int = 3, min_rows: int
     Each is signed so that its largest loading is positive. There are none if the correlations are undefined.
     """
     closes = priced_series(candles)
-    series = closes.windowed(*running_totals("close"), relative_signals, before=max(*MA_WINDOWS, *MOMENTUM_WINDOWS))
+    means = partial_means("close", longest=max(MA_WINDOWS))
+    series = closes.windowed(*means, relative_signals, before=max(*MA_WINDOWS, *MOMENTUM_WINDOWS))
     names = series.columns[len(closes.columns) :]
     correlations = correlation_matrix(series.to_frame().dropna(subset=names), names, min_rows)
     if correlations is None:

@@ -1,5 +1,6 @@
 """Whether the next close is higher or lower: one logistic regression for all symbols."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -7,11 +8,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from wickwork.functions.rolling import rolling_mean, running_totals
+from wickwork.functions.rolling import partial_means, rolling_mean
 from wickwork.models.examples import split_by_time
 from wickwork.operators.series import priced_series
 from wickwork.schema import CANDLE_KEY
 
+log = logging.getLogger(__name__)
+
 HISTORY_ROWS = 20
 
 _LEAST_PROBABILITY = 1e-6
@@ -20,14 +23,17 @@ _LEAST_PROBABILITY = 1e-6
 _SIGNAL_LIMIT = 3.0
 
 
-def predict_direction(candles: DataFrame, model_path: str) -> DataFrame:
+def predict_direction(candles: DataFrame, model_path: str, max_iterations: int = 500) -> DataFrame:
     """Fit on the earlier examples, save the model at ``model_path``, and score the later ones with the saved model."""
     training, held_out = direction_examples(candles)
     if training.isEmpty():
         return held_out.select(*CANDLE_KEY, "went_up", F.lit(0.5).alias("p_up"))
     label = F.col("went_up").cast("double")
     labelled = training.select(array_to_vector("signals").alias("features"), label.alias("label"))
-    LogisticRegression(regParam=0.003, maxIter=25, tol=1e-5).fit(labelled).save(model_path)
+    model = LogisticRegression(regParam=0.003, maxIter=max_iterations, tol=1e-5).fit(labelled)
+    if model.summary.totalIterations >= max_iterations:
+        log.warning("The direction model did not converge in %d iterations", max_iterations)
+    model.save(model_path)
     return score_direction(held_out, model_path)
 
 
@@ -72,7 +78,7 @@ def direction_examples(candles: DataFrame) -> tuple[DataFrame, DataFrame]:
         scaled("momentum", HISTORY_ROWS),
     )
     series = priced_series(candles).windowed(
-        moves, *running_totals("close", "move_size"), means, before=HISTORY_ROWS, after=1
+        moves, *partial_means("close", "move_size", longest=HISTORY_ROWS), means, before=HISTORY_ROWS, after=1
     )
     is_example = F.col("momentum").isNotNull() & (F.col("next_close") != close)
     return split_by_time(series, is_example, (F.col("next_close") > close).alias("went_up"), signals.alias("signals"))

@@ -38,7 +38,6 @@ class Blocks:
     changes: tuple[LocalChange, ...] = ()
     before: int = 0
     after: int = 0
-    is_costly: bool = False
 
     def then(self, change: LocalChange, before: int = 0, after: int = 0) -> Self:
         """Queue a change in which a row's result depends on at most ``before`` and ``after`` of its neighbours."""
@@ -57,11 +56,11 @@ class Blocks:
         return rows.where(F.col(BLOCK) == self._block_of("_slice_start"))
 
     def frame_for_several_passes(self) -> DataFrame:
-        """Like ``frame``, but written down if it is itself the result of several passes."""
-        return materialize(self.frame(), "blocks") if self.is_costly else self.frame()
+        """Like ``frame``, but written down, so that each pass reads only its own columns and repeats no work."""
+        return materialize(self.frame(), "blocks")
 
     def after_passes(self, rows: DataFrame) -> "Blocks":
-        return Blocks(rows, self.keys, self.size, is_costly=True)
+        return Blocks(rows, self.keys, self.size)
 
     def _block_of(self, rank: str) -> Column:
         return F.expr(f"greatest({rank}, 0) div {self.size}")

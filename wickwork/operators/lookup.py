@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from wickwork.folders import materialize
+from wickwork.folders import input_bytes, materialize
 from wickwork.settings import BROADCAST_BYTES, BROADCAST_ROWS, HOT_KEY_ROWS
 
 _ALWAYS_HOT_FACTOR = 20
 _FEWEST_SHARDS = 8
+_CHEAP_TO_RECOUNT_BYTES = 64 * 2**20
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
@@ -26,10 +27,12 @@ def hot_keys(rows: DataFrame, key: Sequence[str], *details: Column) -> HotKeys |
     """Find the keys that would hold up a stage, with the aggregates ``details``; None if there are none.
 
     Splitting costs extra passes, so within the limits of ``HOT_KEY_ROWS`` a key is hot only if it has more than one
-    core's share of all rows. Finding that no key does takes one pass over the key columns alone.
+    core's share of all rows. That takes one pass over the key columns alone.
     """
     spark = rows.sparkSession
     sizes = rows.groupBy(*key).agg(F.count("*").alias("_rows"), *details)
+    if input_bytes(rows) > _CHEAP_TO_RECOUNT_BYTES:
+        sizes = materialize(sizes, "key-sizes")
     total, largest = sizes.selectExpr("nvl(sum(_rows), 0)", "nvl(max(_rows), 0)").first()
     least = HOT_KEY_ROWS.get(spark)
     limit = min(max(total // spark.sparkContext.defaultParallelism, least), _ALWAYS_HOT_FACTOR * least)

@@ -4,8 +4,13 @@ A missing value gives a missing result and leaves the state as it is.
 
 One identity lets the work be split. If a stretch of ``n`` values is smoothed on its own, starting at its first
 value, then having come from an earlier level adds ``(1 - weight) ** n * (level - first value)`` to its last result.
+
+In a long run of zeros a level fades until doubles lose their precision, and the plain loop then comes to rest just
+above 0. Indicators divide such levels by each other, so that last stretch is always taken step by step.
 """
 
+import math
+import sys
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -15,15 +20,19 @@ import pandas as pd
 # From this length on, a series is worth a pandas call of its own. Shorter ones are smoothed all together.
 _OWN_CALL_ROWS = 1024
 
+_LEAST_PRECISE = sys.float_info.min
+
 Levels = Sequence[float | None]
 
 
 class Stretch(NamedTuple):
-    """The summary of consecutive values that were smoothed on their own."""
+    """The summary of consecutive values that were smoothed on their own, up to the ``zeros`` that they end in."""
 
     first_value: float
     last_result: float
     decay: float
+    zeros: int
+    weight: float
 
 
 def span_weight(span: int) -> float:
@@ -37,7 +46,7 @@ def advance_levels(levels: Levels | None, stretches: Sequence[Stretch | None]) -
     for index, (level, stretch) in enumerate(zip(advanced, stretches)):
         if stretch is not None:
             inherited = 0.0 if level is None else stretch.decay * (level - stretch.first_value)
-            advanced[index] = stretch.last_result + inherited
+            advanced[index] = _faded(stretch.last_result + inherited, stretch.weight, stretch.zeros)
     return advanced
 
 
@@ -61,14 +70,39 @@ class Smoother:
             self.stretches.append(None)
             return result
         known = values[present]
-        smoothed = _smooth(known, weight, np.searchsorted(present, self._starts))
-        self.stretches.append(Stretch(known[0], smoothed[-1], (1 - weight) ** len(known)))
-        if level is not None:
-            smoothed += (1 - weight) ** np.arange(1, len(known) + 1) * (level - known[0])
+        if level is None:
+            start, smoothed = known[0], _smooth(known, weight, np.searchsorted(present, self._starts))
+        else:
+            start, smoothed = level, _smooth(np.append(level, known), weight, np.zeros(1, int))[1:]
+        self.stretches.append(_summarize(known, smoothed, start, weight))
         result[present] = smoothed
         return result
 
 
+def _summarize(values: np.ndarray, smoothed: np.ndarray, start: float, weight: float) -> Stretch:
+    if not values.any():
+        return Stretch(0.0, 0.0, 1.0, len(values), weight)
+    zeros = int(np.argmax(values[::-1] != 0))
+    return Stretch(start, smoothed[-zeros - 1], (1 - weight) ** (len(values) - zeros), zeros, weight)
+
+
+def _faded(level: float, weight: float, zeros: int) -> float:
+    """A level after so many zeros."""
+    if weight < 1 and _LEAST_PRECISE < abs(level) < math.inf:
+        precise = min(zeros, int((math.log(_LEAST_PRECISE) - math.log(abs(level))) / math.log1p(-weight)))
+        half_way = (1 - weight) ** (precise / 2)
+        level, zeros = level * half_way * half_way, zeros - precise
+    return _fading(level, weight, zeros)[-1]
+
+
+def _fading(level: float, weight: float, zeros: int) -> list[float]:
+    """A level and what each zero makes of it, as far as it still changes."""
+    path, period = [float(level)], 1 / weight
+    while len(path) <= zeros and abs(following := (period - 1) * path[-1] / period) < abs(path[-1]):
+        path.append(following)
+    return path
+
+
 def _smooth(values: np.ndarray, weight: float, starts: np.ndarray) -> np.ndarray:
     lengths = np.diff(starts, append=len(values))
     is_long = lengths >= _OWN_CALL_ROWS
@@ -78,9 +112,21 @@ def _smooth(values: np.ndarray, weight: float, starts: np.ndarray) -> np.ndarray
         result[rows] = pd.Series(values[rows]).ewm(alpha=weight, adjust=False).mean().to_numpy()
     short_rows = np.repeat(~is_long, lengths)
     result[short_rows] = _smooth_together(values[short_rows], weight, lengths[~is_long])
+    if weight < 1:
+        _redo_faint_runs(result, values, weight, starts)
     return result
 
 
+def _redo_faint_runs(result: np.ndarray, values: np.ndarray, weight: float, starts: np.ndarray) -> None:
+    faint = (values == 0) & (np.abs(result) < _LEAST_PRECISE)
+    faint[starts[starts < len(values)]] = False
+    runs = np.flatnonzero(np.diff(faint, prepend=False, append=False)).reshape(-1, 2)
+    for start, end in runs[result[runs[:, 0] - 1] != 0]:
+        path = _fading(result[start - 1], weight, end - start)
+        result[start:end] = path[-1]
+        result[start - 1 : start - 1 + len(path)] = path
+
+
 def _smooth_together(values: np.ndarray, weight: float, lengths: np.ndarray) -> np.ndarray:
     """Smooth many series at once. Every step doubles the stretch that each result has seen."""
     place = np.arange(len(values)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
