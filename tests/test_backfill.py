@@ -2,6 +2,8 @@
 
 import io
 import json
+from dataclasses import replace
+from datetime import date
 from urllib.error import HTTPError
 
 import pytest
@@ -12,7 +14,11 @@ from tests.expected.data import DAY, day_of
 from tests.helpers import candle_frame, data_files
 from tests.odd_tables import MINUTE, START, bar
 from wickwork.jobs.backfill import backfill_feeds, backfill_symbols
+from wickwork.jobs.compaction import compact_store
+from wickwork.jobs.daily import run_daily
+from wickwork.jobs.features import FeatureJobs
 from wickwork.sources import history_service
+from wickwork.sources.feeds import make_feeds
 from wickwork.sources.history import RecordedPages
 from wickwork.sources.history_service import ServicePages, http_fetch
 from wickwork.sources.raw_store import RawStore
@@ -45,7 +51,8 @@ def statuses(result):
 def test_a_second_run_fetches_only_what_the_first_left(spark, tmp_path, caplog):
     first = backfill_symbols(spark, ["abc"], "1m", DAYS[0], DAYS[4], tmp_path, service([1440, 1426, 1425, 0, None]))
     assert statuses(first) == ["complete 1440", "complete 1426", "incomplete 1425", "no_data 0", "failed 0"]
-    assert all(f"ABC {day} " in caplog.text for day in DAYS[2:])
+    assert all(f"{status}: 1, all listed in {tmp_path}" in caplog.text for status in ("incomplete", "no_data", "failed"))
+    assert sorted(rows_of(spark.read.parquet(f"{tmp_path}/last_backfill").select("day"))) == [(day,) for day in DAYS]
     finished = data_files(tmp_path, DAYS[0])
 
     second = backfill_symbols(spark, ["ABC"], "1m", DAYS[0], DAYS[4], tmp_path, service([1440] * 5))
@@ -93,7 +100,8 @@ def test_feeds_that_cannot_run_are_reported(spark, odd, tmp_path, caplog):
     result = backfill_feeds(feeds, tmp_path, RecordedPages(tables.history_pages))
     reasons = {"BADTYPE": "bad_file_type", "SPRING": "bad_interval"}
     assert dict(rows_of(result.rejected_feeds.select("symbol", "reason"))) == reasons
-    assert "BADTYPE bad_file_type" in caplog.text
+    assert dict(rows_of(spark.read.parquet(f"{tmp_path}/rejected_feeds").select("symbol", "reason"))) == reasons
+    assert f"2, all listed in {tmp_path}/rejected_feeds" in caplog.text
 
 
 def test_http_requests_carry_the_cursor_and_return_refusals(monkeypatch):
@@ -103,3 +111,49 @@ def test_http_requests_carry_the_cursor_and_return_refusals(monkeypatch):
     monkeypatch.setattr(history_service, "urlopen", refuse)
     asked = "https://exchange.invalid/candles?symbol=A&interval=1m&startTime=5&endTime=9&limit=1000"
     assert http_fetch("https://exchange.invalid/candles")("A", "1m", 5, 9, 1000) == (429, asked)
+
+
+def test_a_stopped_run_does_not_fetch_its_saved_days_again(spark, tmp_path):
+    def serving_only(days):
+        serve = service([1440, 700, 1440, 1440, 1440])
+
+        def fetch(symbol, interval, start, end, limit):
+            if (start - START) // DAY not in days:
+                raise RuntimeError("not to be fetched")
+            return serve.fetch(symbol, interval, start, end, limit)
+
+        return replace(serve, fetch=fetch, days_per_task=1)
+
+    with pytest.raises(Exception, match="not to be fetched"):
+        backfill_symbols(spark, ["A"], "1m", DAYS[0], DAYS[4], tmp_path, serving_only([0, 1]))
+    assert RawStore(spark, tmp_path).read().count() == 1440 + 700
+    resumed = backfill_symbols(spark, ["A"], "1m", DAYS[0], DAYS[4], tmp_path, serving_only([2, 3, 4]))
+    assert statuses(resumed) == ["complete 1440", "incomplete 700"] + ["complete 1440"] * 3
+    assert resumed.store.read().count() == 4 * 1440 + 700
+
+
+def test_a_daily_run_that_stops_between_its_stages_ends_with_the_same_tables(spark, tmp_path, monkeypatch):
+    def run(folder):
+        feeds = make_feeds(spark, ["A"], "1m", DAYS[0], DAYS[1])
+        result = run_daily(feeds, service([1440, 1440]), DAYS[4], folder / "raw", folder / "features", None, [3], [2])
+        return sorted(rows_of(result.backfill.store.read())), sorted(rows_of(result.features.read()))
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(FeatureJobs, "compute_days", lambda *arguments: 1 / 0)
+        run(tmp_path / "stopped")
+    raw, features = run(tmp_path / "stopped")
+    assert len(features) == 2 * 1440 and (raw, features) == run(tmp_path / "unbroken")
+
+
+def test_local_days_have_their_true_length(spark, tmp_path):
+    def every_minute(symbol, interval, start, end, limit):
+        return 200, json.dumps([[at] + [1] * 11 for at in range(start, end, MINUTE)[:limit]])
+
+    days, source = (date(2025, 10, 25), date(2025, 10, 27)), ServicePages(every_minute, page_pause_s=0)
+    result = backfill_symbols(spark, ["A"], "1m", *days, tmp_path, source, zone="Europe/Paris")
+    assert statuses(result) == ["complete 1440", "complete 1500", "complete 1440"]
+    assert result.store.read().select("open_time").distinct().count() == 4380
+    with pytest.raises(ValueError, match="local days"):
+        compact_store(result.store)
+    with pytest.raises(ValueError, match="time zone"):
+        backfill_symbols(spark, ["A"], "1m", *days, tmp_path, source, zone="+02:00")

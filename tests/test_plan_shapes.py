@@ -6,7 +6,9 @@ import pytest
 
 from tests.expected.data import YESTERDAY
 from tests.helpers import physical_plan
-from wickwork.plans import features, ingestion
+from wickwork.jobs.features import FeatureJobs
+from wickwork.plans import features, ingestion, schedule
+from wickwork.sources.pages import page_rows, page_summaries
 from wickwork.sources.raw_store import CandleTable
 from wickwork.sources.tables import Tables
 
@@ -31,11 +33,28 @@ def test_a_long_series_is_shuffled_by_block(strained, odd):
     assert re.search(r"hashpartitioning\(symbol#\d+, _block#", plan)
 
 
-@pytest.mark.parametrize("query", [ingestion.history_page_decode, ingestion.live_message_decode])
-def test_json_is_parsed_once(spark, odd, query):
-    assert physical_plan(query(spark, odd.folder)).count("from_json") == 1
+def test_json_is_parsed_once(spark, odd):
+    pages = Tables(spark, odd.folder).history_pages
+    for rows in (page_rows(pages).where("is_good"), page_summaries(pages), ingestion.live_message_decode(spark, odd.folder)):
+        assert physical_plan(rows).count("from_json") == 1
+
+
+def test_paging_does_not_explode_the_rows_of_a_page(spark, odd):
+    assert "posexplode" not in physical_plan(ingestion.paged_history_scan(spark, odd.folder))
 
 
 def test_a_range_of_days_reaches_the_parquet_reader(spark, odd):
-    plan = physical_plan(CandleTable(Tables(spark, odd.folder).candles).read([YESTERDAY]))
+    plan = physical_plan(CandleTable(Tables(spark, odd.folder).candles).versions([YESTERDAY]))
     assert "GreaterThanOrEqual(open_time" in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [schedule.feature_catchup_job, schedule.nightly_feature_run, schedule.outdated_feature_refresh, schedule.lookback_expand],
+)
+def test_the_feature_jobs_scan_only_the_times_that_they_need(spark, odd, monkeypatch, query):
+    loaded = []
+    monkeypatch.setattr(FeatureJobs, "_store_features", lambda jobs, rows, targets: loaded.append(rows))
+    result = query(spark, odd.folder)
+    for rows in loaded or [result]:
+        assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(open_time", physical_plan(rows))

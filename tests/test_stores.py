@@ -17,6 +17,7 @@ from wickwork.jobs.transfer import export_candles, import_archive
 from wickwork.jobs.upsert import upsert_candles
 from wickwork.operators.versions import current_candles
 from wickwork.schema import CANDLE_FIELDS, FILE_TYPES
+from wickwork.settings import BUCKET_BYTES, overridden
 from wickwork.sources.archive import write_archive
 from wickwork.sources.catalog import list_files
 from wickwork.sources.day_table import DayTable
@@ -91,13 +92,14 @@ def test_only_the_requested_days_are_listed(spark, tmp_path):
 
 def test_an_inventory_reads_only_the_days_that_changed(spark, tmp_path):
     store, cache = two_days(spark, tmp_path), tmp_path / "inventory"
-    assert sorted(rows_of(store.inventory(cache))) == [("A", FIRST, 2), ("A", SECOND, 1), ("B", FIRST, 1)]
+    counted = [("A", FIRST, 2), ("A", SECOND, 1), ("B", FIRST, 1)]
+    assert sorted(rows_of(store.inventory(cache).drop("fingerprint"))) == counted
 
     (counted_before,) = data_files(tmp_path, SECOND)
     counted_before.write_bytes(b"unreadable on purpose")
     store.load(candle_frame(spark, A=[bar(START), bar(START)], C=[bar(START + 2 * DAY)]))
     recounted = [("A", FIRST, 1), ("A", SECOND, 1), ("B", FIRST, 1), ("C", THIRD, 1)]
-    assert sorted(rows_of(store.inventory(cache))) == recounted
+    assert sorted(rows_of(store.inventory(cache).drop("fingerprint"))) == recounted
 
 
 def test_compaction_clears_an_emptied_day_and_then_changes_nothing(spark, tmp_path):
@@ -109,6 +111,7 @@ def test_compaction_clears_an_emptied_day_and_then_changes_nothing(spark, tmp_pa
     assert {row.day for row in compact_store(store).where("changed").collect()} == {FIRST, SECOND}
     assert closes(store) == [("A", SECOND, 2.0), ("A", THIRD, 3.0)]
     assert data_files(tmp_path, THIRD) == clean_day
+    assert spark.read.parquet(f"{tmp_path}/parquet").count() == 2
 
     compacted = data_files(tmp_path, "*")
     assert compact_store(store).where("changed").isEmpty()
@@ -144,7 +147,7 @@ def test_an_archive_round_trip_keeps_values_and_versions(spark, tmp_path, file_t
     bars = [bar(START, 1.0), bar(START, 0.1 + 0.2, volume=None), bar(START + 3 * DAY, 1e-300)]
     candles = candle_frame(spark, A1=bars)
     assert write_archive(candles.withColumnRenamed("file_day", "day"), archive, file_type) == 2
-    paths = sorted(row.file_path for row in list_files(spark, archive).collect())
+    paths = sorted(row.file_path for row in list_files(spark, archive).collect() if "_SUCCESS" not in row.file_path)
     assert paths == [f"2025/A1_20251229.{file_type}", f"2026/A1_20260101.{file_type}"]
 
     (archive / f"2025/notes.{file_type}").write_text("not a day file\nat all\n")
@@ -160,10 +163,41 @@ def test_a_day_file_holds_just_the_twelve_fields(spark, tmp_path):
 
 
 def test_a_report_is_replaced_even_by_nothing(spark, tmp_path):
-    assert [save_report(spark.range(rows), tmp_path).count() for rows in (0, 3, 3, 0, 2)] == [0, 3, 3, 0, 2]
+    for rows in (0, 3, 3, 0, 2):
+        assert save_report(spark.range(rows), tmp_path).count() == spark.read.parquet(str(tmp_path)).count() == rows
 
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(1), "test").inputFiles()
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     assert files and all(Path(shared).name in path for path in files)
+
+
+def test_an_empty_file_of_an_archive_is_reported(spark, tmp_path):
+    write_archive(candle_frame(spark, A=[bar(START)]).withColumnRenamed("file_day", "day"), tmp_path / "old")
+    (tmp_path / "old/2025/B_20251229.parquet").touch()
+    report = import_archive(tmp_path / "old", RawStore(spark, tmp_path / "store"))
+    assert sorted(rows_of(report.select("symbol", "row_count", "has_bytes"))) == [("A", 1, True), ("B", 0, False)]
+
+
+def test_a_large_table_chooses_its_own_buckets(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BUCKET_BYTES.key, 1000)
+    candles = materialize(candle_frame(session, **{f"S{place}": [bar(START)] for place in range(20)}), "test")
+    RawStore(session, tmp_path).load(candles)
+    assert 1 < RawStore(spark, tmp_path).parquet.buckets <= 20 and len(closes(RawStore(spark, tmp_path))) == 20
+
+
+def test_times_outside_the_calendar_are_kept_and_reported(spark, tmp_path, caplog):
+    store = RawStore(spark, tmp_path)
+    store.load(candle_frame(spark, A=[bar(START)]).withColumn("open_time", F.lit(1000 * START)))
+    assert store.read([date.max]).count() == 1 and "day=9999-12-31 holds rows" in caplog.text
+
+
+def test_overrides_that_end_out_of_order_leave_the_session_as_it_was(spark):
+    first, second = (overridden(spark, {"spark.wickwork.test": value}) for value in "12")
+    for block in (first, second):
+        block.__enter__()
+    for block, left in ((first, "2"), (second, None)):
+        block.__exit__(None, None, None)
+        assert spark.conf.get("spark.wickwork.test", None) == left

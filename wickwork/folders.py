@@ -6,12 +6,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.settings import overridden
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_UNKNOWN_BYTES = 2**63 - 1
+
 # Prices and amounts rarely repeat, and trying to build dictionaries of them takes a third of the time to write.
 PARQUET_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.enable.dictionary#symbol": "true"}
 
@@ -109,9 +112,18 @@ def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The size of the tables that ``rows`` are computed from, as Spark knows it without running a job."""
+    """The size of the tables that ``rows`` are computed from, as far as Spark knows it without running a job."""
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(tables.apply(place).stats().sizeInBytes()) for place in range(tables.size()))
+    sizes = (int(tables.apply(place).stats().sizeInBytes()) for place in range(tables.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
+def open_location(location: str) -> tuple[FileSystem, str]:
+    """For use in a task: Arrow's file system and path for a location in Hadoop's spelling."""
+    scheme, _, rest = location.partition(":")
+    if scheme == "file":
+        return LocalFileSystem(), rest
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
 def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:

@@ -1,6 +1,6 @@
 """Strict JSON decoding with built-in functions, for text that may be cut off or malformed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _INTEGER = "-?(?:0|[1-9][0-9]*)"
 _NUMBER = _INTEGER + r"(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _CANDLE = r"\A" + ",".join(_INTEGER if kind == LONG else _NUMBER for kind in CANDLE_TYPES.values()) + r"\z"
+_KINDS = list(enumerate(CANDLE_TYPES.items()))
 _END_KEY = "end_of_text"
 
 
@@ -45,8 +46,7 @@ def to_integer(text: Column) -> Column:
 
 def candle_fields(values: str) -> dict[str, Column]:
     """The twelve typed fields from a column with an array of their texts. ``is_candle`` tells whether to trust them."""
-    kinds = enumerate(CANDLE_TYPES.items())
-    return {name: F.expr(f"try_cast(get({values}, {place}) AS {kind.simpleString()})") for place, (name, kind) in kinds}
+    return {name: F.expr(field) for name, field in _typed(values).items()}
 
 
 def is_candle(values: str, allow_nulls: bool) -> Column:
@@ -54,11 +54,24 @@ def is_candle(values: str, allow_nulls: bool) -> Column:
 
     The row must hold the columns of ``candle_fields`` already.
     """
+    return F.expr(_candle_test(values, {name: f"`{name}`" for name in CANDLE_TYPES}, allow_nulls))
+
+
+def all_candles(rows: str) -> Column:
+    """Whether ``is_candle``, with nulls allowed, holds for every array in a column of arrays."""
+    return F.expr(f"forall({rows}, row -> {_candle_test('row', _typed('row'), allow_nulls=True)})")
+
+
+def _typed(values: str) -> dict[str, str]:
+    return {name: f"try_cast(get({values}, {place}) AS {kind.simpleString()})" for place, (name, kind) in _KINDS}
+
+
+def _candle_test(values: str, fields: Mapping[str, str], allow_nulls: bool) -> str:
     tests = [f"size({values}) = {len(CANDLE_TYPES)}"]
-    for place, (name, kind) in enumerate(CANDLE_TYPES.items()):
-        fits = f"`{name}` IS NOT NULL" if kind == LONG else f"abs(`{name}`) < double('infinity')"
+    for place, (name, kind) in _KINDS:
+        fits = f"{fields[name]} IS NOT NULL" if kind == LONG else f"abs({fields[name]}) < double('infinity')"
         tests.append(f"({fits} OR get({values}, {place}) IS NULL)" if allow_nulls and name != "open_time" else fits)
-    return F.coalesce(F.expr(" AND ".join(tests)) & F.array_join(values, ",", "0").rlike(_CANDLE), F.lit(False))
+    return f"nvl({' AND '.join(tests)} AND array_join({values}, ',', '0') RLIKE r'{_CANDLE}', false)"
 
 
 def _parse_whole(

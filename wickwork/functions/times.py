@@ -1,6 +1,10 @@
 """Arithmetic on epoch milliseconds and days. Nothing here depends on the session's or the machine's zone."""
 
+import operator
+from collections.abc import Iterable
 from datetime import date
+from functools import reduce
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +20,8 @@ EPOCH = date(1970, 1, 1)
 UNIT_MS = {"s": SECOND_MS, "m": MINUTE_MS, "h": HOUR_MS, "d": DAY_MS}
 _INTERVAL = r"\A([0-9]{1,6})([smhdSMHD])\z"
 
+_MOST_PUSHED_RANGES = 16
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -37,7 +43,7 @@ def floor_to(time: Column | str, width_ms: Column | int) -> Column:
 
 
 def utc_day(time: Column | str) -> Column:
-    """The UTC day of a time. An absurd time gets the first or last day of the calendar, and fails no job."""
+    """The UTC day of a time. An absurd time gets the first or last day of the calendar, of which day tables warn."""
     days = F.floor(_column(time) / DAY_MS)
     in_calendar = F.when(days < epoch_day(date.min), epoch_day(date.min)).when(
         days > epoch_day(date.max), epoch_day(date.max)
@@ -59,6 +65,19 @@ def local_day_start(day: Column | str, zone: Column | str) -> Column:
     return F.unix_millis(midnight)
 
 
+def may_lie_in(time: str, ranges: Iterable[tuple[int, int]]) -> Column:
+    """A filter that reaches the Parquet reader and holds in all the ranges, each from its start to before its end.
+
+    It leaves out only the widest gaps between them, so that it stays short however many there are.
+    """
+    ranges = sorted(ranges)
+    starts, ends = [start for start, _ in ranges], list(accumulate((end for _, end in ranges), max))
+    gaps = {place: starts[place] - ends[place - 1] for place in range(1, len(ranges)) if starts[place] > ends[place - 1]}
+    cuts = sorted({0, *sorted(gaps, key=gaps.get, reverse=True)[: _MOST_PUSHED_RANGES - 1], len(ranges)})
+    kept = (F.expr(f"{time} >= {starts[first]} AND {time} < {ends[last - 1]}") for first, last in pairwise(cuts))
+    return reduce(operator.or_, kept, F.lit(False))
+
+
 def each_day(first: Column | str, last: Column | str) -> Column:
     """One row per day from ``first`` to ``last``, both included; none if ``first`` is later."""
     return F.explode(F.when(_column(first) <= _column(last), F.sequence(first, last)))

@@ -1,38 +1,54 @@
-"""Clean a raw store of superseded and misfiled rows."""
+"""Clean a raw store of superseded and misfiled rows, and fold its live candles in."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.folders import materialize
+from wickwork.folders import materialize, scratch_scope
 from wickwork.functions.times import utc_day
+from wickwork.operators.lookup import lookup
 from wickwork.operators.versions import keep_last
 from wickwork.schema import CANDLE_KEY, SYMBOL_DAY
-from wickwork.sources.raw_store import RawStore, write_order
+from wickwork.sources.raw_store import RawStore, combined, version_order
 
 
 def compact_store(store: RawStore) -> DataFrame:
-    """Leave only the last version of each candle in the Parquet table, under the day on which it opens.
+    """Leave only the last version of each candle, under the day on which it opens. Live candles go to Parquet.
 
-    A pass over the key columns finds the partitions that change, and only those are read in full and rewritten.
-    Returns the rows before and after, and what moved or was removed, for every symbol-day.
+    A pass over the key columns finds the symbol-days that change, and only their partitions are read in full and
+    rewritten. Returns the rows before and after, and what moved or was removed, for every symbol-day.
+
+    This is the one job that needs the stream to be paused, since it empties the live table.
     """
-    table = store.parquet
-    table.recover()
-    changes = materialize(_changes(table.read()), "compaction")
-    if partitions := table.partitions_of(changes.where("changed")):
-        latest = keep_last(table.read_partitions(partitions), CANDLE_KEY, write_order(), "day")
-        refiled = latest.withColumn("day", utc_day("open_time"))
-        # A misfiled row whose own day doesn't change is superseded by a row there, which wasn't read.
-        table.rewrite(refiled.where(table.lies_in(partitions)), partitions)
-
-    after = table.read().groupBy(*SYMBOL_DAY).agg(F.count("*").alias("rows_after"))
+    store.use_days(local=False)
+    store.recover()
+    live = store.live.read()
+    changes = materialize(_changes(combined([*(table.read() for table in store.batch_tables), live])), "compaction")
+    with scratch_scope():
+        touched = changes.where("changed").select(*SYMBOL_DAY).union(live.select(*SYMBOL_DAY)).distinct()
+        touched = materialize(touched, "touched-days")
+        if not touched.isEmpty():
+            _rewrite(store, touched)
+    if set(store.live.read().inputFiles()) != set(live.inputFiles()):
+        raise RuntimeError(f"a stream is writing to {store.root}; pause it and compact again")
+    store.live.clear(store.live.partitions_of(live))
+
+    after = store.versions().groupBy(*SYMBOL_DAY).agg(F.count("*").alias("rows_after"))
     report = changes.join(after, SYMBOL_DAY, "left").fillna(0, ["rows_after"])
     return report.select(*SYMBOL_DAY, "rows_before", "rows_after", "moved_in", "moved_out", "removed", "changed")
 
 
+def _rewrite(store: RawStore, symbol_days: DataFrame) -> None:
+    rows = lookup(store.rows_around(symbol_days), symbol_days, SYMBOL_DAY, "left_semi")
+    refiled = keep_last(rows, CANDLE_KEY, *version_order(), "day").withColumn("day", utc_day("open_time"))
+    # A misfiled row whose own day doesn't change is superseded by a row there, which wasn't read.
+    current = lookup(refiled, symbol_days, SYMBOL_DAY, "left_semi")
+    # With two tables to write, the second must not be derived from files that the first has replaced.
+    store.replace(materialize(current, "current-candles"), symbol_days)
+
+
 def _changes(stored: DataFrame) -> DataFrame:
     """For each symbol-day, the rows that it holds, gains, hands to another day and loses."""
-    filed = stored.select(*CANDLE_KEY, "day", write_order().alias("version"))
+    filed = stored.select(*CANDLE_KEY, "day", F.struct(*version_order()).alias("version"))
     routes = (
         keep_last(filed, CANDLE_KEY, "version", "day")
         .groupBy("symbol", F.col("day").alias("source"), utc_day("open_time").alias("target"))

@@ -13,9 +13,8 @@ from wickwork.operators.resampling import resample
 from wickwork.schema import SYMBOL_DAY
 from wickwork.sources.archive import read_archive
 from wickwork.sources.catalog import file_name_parts, is_day_file_name, list_files
-from wickwork.sources.day_table import DayTable, days_between
+from wickwork.sources.day_table import DayTable, days_between, save_by_day
 from wickwork.sources.raw_store import PLAIN_CANDLES, RawStore
-from wickwork.sources.report_table import save_report
 
 HOURLY_AND_DAILY = {"1h": HOUR_MS, "1d": DAY_MS}
 
@@ -36,7 +35,7 @@ def import_archive(archive_root: str, store: RawStore, file_type: str = "parquet
     store.load(read_archive(spark, archive_root, file_type), day=F.col("day"))
 
     name = F.substring_index("file_path", "/", -1)
-    listed = list_files(spark, archive_root, f"*.{file_type}").where(is_day_file_name(name))
+    listed = list_files(spark, archive_root).where(is_day_file_name(name) & name.endswith(file_type))
     files = listed.select(name.alias("file_name"), "size_bytes", F.inline(F.array(file_name_parts(name))))
     imported = store.parquet.read().groupBy(*SYMBOL_DAY).agg(
         F.count("*").alias("row_count"),
@@ -65,6 +64,6 @@ def write_resampled(candles: DataFrame, root: str, widths: Mapping[str, int] = H
     labelled = []
     for label, width_ms in sorted(widths.items(), key=lambda width: width[1]):
         source = written[max(finer for finer in written if width_ms % finer == 0)]
-        written[width_ms] = save_report(resample(source, width_ms), f"{root}/{label}")
+        written[width_ms] = save_by_day(resample(source, width_ms), f"{root}/{label}")
         labelled.append(written[width_ms].withColumn("width", F.lit(label)))
     return reduce(DataFrame.unionByName, labelled)

@@ -30,9 +30,9 @@ def days_to_fetch(feeds: DataFrame, listing: DataFrame) -> DataFrame:
     return wanted_days(feeds).join(files, "file_path", "left").withColumn("reason", reason).where("reason IS NOT NULL")
 
 
-def days_lacking_candles(feeds: DataFrame, inventory: DataFrame) -> DataFrame:
-    """The calendar days for which a store's inventory shows no candles, or too few."""
-    counted, candles = feed_calendar(feeds).join(inventory, SYMBOL_DAY, "left"), F.col("candles")
+def days_lacking_candles(calendar: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The days of a feed calendar for which a store's inventory shows no candles, or too few."""
+    counted, candles = calendar.join(inventory, SYMBOL_DAY, "left"), F.col("candles")
     return counted.where(candles.isNull() | is_incomplete(candles, F.col("bars_per_day")))
 
 
@@ -45,9 +45,15 @@ def days_to_compute(listing: DataFrame) -> DataFrame:
     return raw.join(features, SYMBOL_DAY, "left").withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def days_lacking_features(raw_inventory: DataFrame, feature_inventory: DataFrame) -> DataFrame:
-    """The symbol-days of a store for which a feature table doesn't hold one row per candle."""
-    return raw_inventory.join(feature_inventory, [*SYMBOL_DAY, "candles"], "left_anti").select(*SYMBOL_DAY)
+def days_lacking_features(raw_inventory: DataFrame, computed: DataFrame, lookback_days: int) -> DataFrame:
+    """The symbol-days of a store that were not ``computed``, in full, from the candles that it holds now.
+
+    A day's ``inputs`` are the fingerprint of its own candles and those of its lookback, so a correction of one day
+    also outdates the days that warm up on it.
+    """
+    loaded = Window.partitionBy("symbol").orderBy(F.unix_date("day")).rangeBetween(-lookback_days, 0)
+    wanted = raw_inventory.withColumn("inputs", F.sum("fingerprint").over(loaded))
+    return wanted.join(computed, [*SYMBOL_DAY, "candles", "inputs"], "left_anti").select(*SYMBOL_DAY)
 
 
 def in_working_order(pending: DataFrame) -> DataFrame:

@@ -21,11 +21,12 @@ from wickwork.features import (
     with_features,
 )
 from wickwork.features.per_feed import per_feed_features
+from wickwork.folders import scratch_folder
 from wickwork.operators.series import candle_series, priced_series
 from wickwork.schema import CANDLE_FIELDS, CANDLE_KEY
 from wickwork.sources.feeds import unusable_windows
+from wickwork.sources.report_table import report_problems
 from wickwork.sources.tables import Tables
-from wickwork.validation import warn_about
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +83,8 @@ def chained_features(spark: SparkSession, folder: str) -> DataFrame:
 def feed_window_features(spark: SparkSession, folder: str) -> DataFrame:
     """Averages and momentum for all symbols, each with the windows of its own feed."""
     tables = Tables(spark, folder)
-    warn_about(log, "Feeds whose windows aren't usable", unusable_windows(tables.feeds))
+    report = scratch_folder(spark, "reports") / "unusable_windows"
+    report_problems(log, "Feeds whose windows aren't usable", unusable_windows(tables.feeds), report)
     return per_feed_features(tables.feeds, tables.candles)
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickwork.folders import scratch_folder
+from wickwork.folders import materialize, scratch_folder
 from wickwork.functions.times import utc_day
-from wickwork.jobs.backfill import backfill_feeds, fetch_days, scan_days
+from wickwork.jobs.backfill import backfill_feeds, fetch_days, scan_days, with_bounds
 from wickwork.jobs.worklists import backlog, days_to_fetch, wanted_days
 from wickwork.operators.versions import current_candles
 from wickwork.quality.rejects import quarantine_rejects
@@ -71,7 +71,8 @@ def backfill_job(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_day_report(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each day that a backfill attempts comes out complete, incomplete, empty or failed."""
     tables = Tables(spark, folder)
-    return fetch_days(days_to_fetch(tables.feeds, tables.stored_files), RecordedPages(tables.history_pages)).report()
+    due = materialize(with_bounds(days_to_fetch(tables.feeds, tables.stored_files)), "requests")
+    return fetch_days(due, RecordedPages(tables.history_pages)).report()
 
 
 def incomplete_day_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,8 +83,8 @@ def incomplete_day_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_page_decode(spark: SparkSession, folder: str) -> DataFrame:
-    """All recorded responses as typed candles, each traceable to its page."""
-    return decode_pages(Tables(spark, folder).history_pages)
+    """All recorded responses as typed candles, each traceable to its page. Bad rows are set aside and reported."""
+    return decode_pages(Tables(spark, folder).history_pages, scratch_folder(spark, "pages") / "decoded")
 
 
 def live_message_decode(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,9 +10,8 @@ from wickwork.folders import scratch_folder
 from wickwork.plans import TODAY
 from wickwork.quality import completeness, gaps, prices, rules, versions
 from wickwork.schema import CANDLE_KEY
-from wickwork.sources.report_table import save_report
+from wickwork.sources.report_table import report_problems, save_report
 from wickwork.sources.tables import Tables
-from wickwork.validation import warn_about
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +45,8 @@ def feed_freshness(spark: SparkSession, folder: str, today: date = TODAY) -> Dat
 def local_day_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """Each feed's history cut into the days of its own time zone."""
     tables = Tables(spark, folder)
-    warn_about(log, "Feeds with an unknown time zone", completeness.unknown_zones(tables.feeds))
+    report = scratch_folder(spark, "reports") / "unknown_zones"
+    report_problems(log, "Feeds with an unknown time zone", completeness.unknown_zones(tables.feeds), report)
     return completeness.local_days(tables.feeds, tables.candles)
 
 

@@ -15,6 +15,7 @@ from wickwork.plans import TODAY
 from wickwork.schema import CANDLE_FIELDS, CANDLE_KEY
 from wickwork.sources.archive import write_archive
 from wickwork.sources.catalog import classify_files
+from wickwork.sources.pages import decode_pages
 from wickwork.sources.raw_store import RawStore
 from wickwork.sources.tables import Tables
 
@@ -62,7 +63,8 @@ def candle_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all fetched history into a store of the current candles, and tell what became of each row."""
     tables, store = Tables(spark, folder), _new_store(spark)
     store.load(current_candles(tables.candles))
-    outcomes = upsert_candles(store, fetched_candles(tables.history_pages))
+    decoded = decode_pages(tables.history_pages, scratch_folder(spark, "pages") / "decoded")
+    outcomes = upsert_candles(store, fetched_candles(decoded))
     merged = store.read().join(outcomes, CANDLE_KEY, "left").fillna("kept", ["outcome"])
     return merged.select("symbol", *CANDLE_FIELDS, "outcome")
 

@@ -8,10 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.folders import materialize, scratch_scope
 from wickwork.operators.lookup import lookup
 from wickwork.operators.versions import current_candles
 from wickwork.schema import CANDLE_FIELDS
+from wickwork.sources.day_table import save_by_day
 from wickwork.sources.feeds import feed_steps
 from wickwork.sources.report_table import save_report
 
@@ -60,13 +60,11 @@ def with_broken_rules(feeds: DataFrame, candles: DataFrame) -> DataFrame:
 
 def split_by_rules(feeds: DataFrame, candles: DataFrame, clean_root: str, quarantine_root: str) -> CheckedCandles:
     """Write the current candles that break no rule to one table, and the others, with their rules, to another."""
-    is_clean = F.size("broken_rules") == 0
-    with scratch_scope():
-        checked = materialize(with_broken_rules(feeds, candles), "checked")
-        return CheckedCandles(
-            save_report(checked.where(is_clean).drop("broken_rules"), clean_root),
-            save_report(checked.where(~is_clean), quarantine_root),
-        )
+    checked, is_clean = with_broken_rules(feeds, candles), F.size("broken_rules") == 0
+    return CheckedCandles(
+        save_by_day(checked.where(is_clean).drop("broken_rules"), clean_root),
+        save_report(checked.where(~is_clean), quarantine_root),
+    )
 
 
 def _any_of(conditions: Iterable[Column]) -> Column:

@@ -29,8 +29,9 @@ HOT_KEY_ROWS = Setting("spark.wickwork.hotKeyRows", 200_000)
 BROADCAST_ROWS = Setting("spark.wickwork.broadcastRows", 250_000)
 BROADCAST_BYTES = Setting("spark.wickwork.broadcastBytes", 32 * 2**20)
 
-# The number of symbol buckets per day in a store that is being created.
+# A new table divides its days into symbol buckets: at least this many, and enough for about this many bytes in each.
 STORE_BUCKETS = Setting("spark.wickwork.storeBuckets", 1)
+BUCKET_BYTES = Setting("spark.wickwork.bucketBytes", 256 * 2**20)
 
 # Unless its byte limit is lifted, Spark measures an Arrow batch after every row, which takes a quarter of the time
 # of the standard features. Candles have a fixed width, so the limit on rows bounds their batches anyway.

@@ -7,11 +7,10 @@ from itertools import chain, groupby, pairwise
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.csv import CSVWriter
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.folders import Folder, quick_listing
+from wickwork.folders import Folder, open_location, quick_listing
 from wickwork.operators.recurrence import group_starts
 from wickwork.schema import CANDLE_FIELDS, CANDLE_TYPES, FILE_TYPES, SYMBOL_DAY, record
 from wickwork.sources.catalog import FILE_SYMBOL, file_name_parts, is_day_file_name
@@ -27,13 +26,14 @@ def write_archive(
 
     Spark's writer can't choose file names, so each task streams its sorted rows into them. Versions of a candle
     stand in the order of their ``write_seq``, if they have one. Symbols that can't be part of a name are left out.
+    As with any table, all executors must see the same ``root``.
     """
     require_choice("file_type", file_type, FILE_TYPES)
     folder = Folder(rows.sparkSession, root)
     location, open_writer = folder.path, pq.ParquetWriter if file_type == "parquet" else CSVWriter
 
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, base = _open_location(location)
+        filesystem, base = open_location(location)
         for path, pieces in groupby(_cut_by_file(batches), key=lambda piece: _file_path(piece, file_type)):
             year_folder = f"{base}/{path.partition('/')[0]}"
             filesystem.create_dir(year_folder)
@@ -82,11 +82,3 @@ def _file_path(piece: pa.RecordBatch, file_type: str) -> str:
     symbol, day = (piece[name][0].as_py() for name in SYMBOL_DAY)
     stamp = day.isoformat().replace("-", "")
     return f"{stamp[:4]}/{symbol}_{stamp}.{file_type}"
-
-
-def _open_location(location: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a location in Hadoop's spelling."""
-    scheme, _, rest = location.partition(":")
-    if scheme == "file":
-        return LocalFileSystem(), rest
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")

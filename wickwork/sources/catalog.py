@@ -1,17 +1,26 @@
 """Listings of folders that keep one file per symbol and day, as ``ROOT/YYYY/SYMBOL_YYYYMMDD.TYPE``."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from wickwork.folders import Folder, quick_listing
+from wickwork.folders import Folder, open_location
 from wickwork.functions.evaluation import once
 from wickwork.functions.times import day_label
+from wickwork.schema import STORED_FILES, null_row
 
 FILE_SYMBOL = "[A-Z0-9]+"
 _FILE_NAME = rf"{FILE_SYMBOL}_(?!0000)[0-9]{{8}}\.(?:parquet|csv)\z"
 _FILE_PATH = rf"(?:raw|features)/([0-9]{{4}})/(?={FILE_SYMBOL}_\1){_FILE_NAME}"
 _NAME_PARTS = ("symbol", "day", "file_type")
 
+# So many levels of folders are dealt out to tasks before these list all that lies below: table, year and day.
+_LEVELS_DEALT_OUT = 3
+
 
 def day_file_path(symbol: str, day: str, file_type: str) -> Column:
     """``YYYY/SYMBOL_YYYYMMDD.TYPE``, from three columns."""
@@ -32,16 +41,31 @@ def file_name_parts(name: Column) -> Column:
     return F.struct(symbol.alias("symbol"), day.alias("day"), file_type.alias("file_type"))
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Path below ``folder``, size and change time of every file whose name matches. Spark leaves out empty files."""
-    root = Folder(spark, folder).path
-    with quick_listing(spark):
-        files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Path below ``folder``, size and change time of every file.
+
+    Spark's own listing leaves out empty and hidden files, so here the tasks list the folders.
+    """
+    location, columns = Folder(spark, folder).path, to_arrow_schema(STORED_FILES)
+
+    def with_folders_opened(entries: DataFrame, recursive: bool) -> DataFrame:
+        """An entry without a size is a folder."""
+
+        def open_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filesystem, base = open_location(location)
+            for batch in batches:
+                yield batch.filter(batch["size_bytes"].is_valid()).cast(columns)
+                for path in batch["file_path"].filter(batch["size_bytes"].is_null()).to_pylist():
+                    below = FileSelector(f"{base}/{path}" if path else base, allow_not_found=True, recursive=recursive)
+                    found = [(each.path[len(base) + 1 :], each.size, each.mtime) for each in filesystem.get_file_info(below)]
+                    yield pa.RecordBatch.from_pylist([dict(zip(columns.names, row)) for row in found], columns)
+
+        return entries.mapInArrow(open_folders, STORED_FILES)
+
+    entries = null_row(spark, STORED_FILES)
+    for _ in range(_LEVELS_DEALT_OUT):
+        entries = with_folders_opened(entries, recursive=False)
+    return with_folders_opened(entries.repartition(spark.sparkContext.defaultParallelism, "file_path"), recursive=True)
 
 
 def classify_files(listing: DataFrame) -> DataFrame:

@@ -8,8 +8,11 @@ Partitions are replaced by Spark's dynamic overwrite, which moves finished folde
 writer at a time.
 """
 
+import logging
+import math
 import zlib
 from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from functools import cached_property
 from typing import NamedTuple
@@ -20,12 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from wickwork.folders import PARQUET_OPTIONS, Folder, OwnFolder, input_bytes, materialize, quick_listing
-from wickwork.functions.times import epoch_day
+from wickwork.functions.times import epoch_day, floor_to, may_lie_in, utc_day
 from wickwork.operators.lookup import lookup
-from wickwork.schema import DATE, FILE_TYPES, SYMBOL_DAY, no_rows, record
-from wickwork.settings import STORE_BUCKETS, overridden
+from wickwork.schema import DATE, FILE_TYPES, STRING, SYMBOL_DAY, no_rows, record
+from wickwork.settings import BUCKET_BYTES, STORE_BUCKETS, overridden
 from wickwork.validation import require_choice
 
+log = logging.getLogger(__name__)
+
 _FORMAT_OPTIONS = {
     "parquet": PARQUET_OPTIONS,
     "csv": {
@@ -49,6 +54,8 @@ _STAGE = "_stage"
 _STAGE_READY = "ready"
 _STAGE_RECOVERED = "recovered"
 
+_CLEARED_AT_ONCE = 8
+
 
 class Partition(NamedTuple):
     """The unit in which a day table is rewritten."""
@@ -79,13 +86,24 @@ class DayTable:
         marks = self.folder.names(f"{_BUCKETS_MARK}*")
         return int(marks[0].removeprefix(_BUCKETS_MARK)) if marks else STORE_BUCKETS.get(self.spark)
 
-    def adopt_buckets(self, other: "DayTable") -> None:
-        """Divide days as ``other`` does, so that a partition of this table can be derived from one of that."""
-        self.buckets = other.buckets
-
     def exists(self) -> bool:
         return bool(self.folder.names("year=*"))
 
+    def days(self) -> set[date]:
+        """The days that have a folder."""
+        return {date.fromisoformat(name.removeprefix("day=")) for name in self.folder.names("year=*/day=????-??-??")}
+
+    def partitions(self, days: Collection[date] | None = None) -> set[Partition]:
+        """The partitions that exist, on some days or on all. Takes one call to the file system per day."""
+        if self.buckets == 1:
+            stored = self.days() if days is None else [day for day in days if self.folder.has(_day_folder(day))]
+            return {Partition(day, 0) for day in stored}
+        return {
+            Partition(day, int(name.removeprefix("bucket=")))
+            for day in (self.days() if days is None else days)
+            for name in self.folder.names(f"{_day_folder(day)}/bucket=*")
+        }
+
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The whole table, or some days of it. Other days aren't even listed, and absent ones are skipped."""
         return self._scan(days, F.lit(True))
@@ -95,6 +113,28 @@ class DayTable:
         whole_days = len(partitions) == len(days) * self.buckets
         return self.read(days) if whole_days else self._scan(days, self._among(partitions, "bucket"))
 
+    def read_symbol_days(self, symbol_days: DataFrame) -> DataFrame:
+        """The rows of some symbol-days, with the other columns of ``symbol_days``."""
+        return lookup(self.read_partitions(self.partitions_of(symbol_days)), symbol_days, SYMBOL_DAY)
+
+    def read_periods(self, periods: DataFrame, length_ms: int) -> DataFrame:
+        """The rows in some stretches of time, each given by its ``symbol``, its ``day`` and its start, the ``period``.
+
+        The stretches' times reach the Parquet reader, so it skips the files that were appended for other times.
+        """
+        places = periods.select("day", F.expr(self._symbol_bucket), "period").distinct().collect()
+        rows = self.read_partitions({Partition(day, bucket) for day, bucket, _ in places})
+        near = rows.where(may_lie_in(self.time, {(place.period, place.period + length_ms) for place in places}))
+        wanted = periods.select("symbol", "period")
+        return lookup(near.withColumn("period", floor_to(self.time, length_ms)), wanted, wanted.columns, "left_semi")
+
+    def read_by_file(self) -> DataFrame:
+        """The ``symbol`` and ``day`` of every row that can still be read, and the ``_metadata`` of its file."""
+        if not self.exists():
+            return no_rows(self.spark, record(symbol=STRING, day=DATE, _metadata=record(file_path=STRING)))
+        rows = self._load([self.folder / "year=*/day=*"], ignoreCorruptFiles=True, mode="PERMISSIVE")
+        return rows.select(*SYMBOL_DAY, "_metadata")
+
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions that some symbol-days lie in. There are at most days times buckets, however many rows."""
         return {Partition(*row) for row in rows.select("day", F.expr(self._symbol_bucket)).distinct().collect()}
@@ -105,12 +145,16 @@ class DayTable:
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
+        self._choose_buckets(rows)
         self._write(self._placed(rows), "append")
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace each partition that ``rows`` touch, whole. The rows must not have been read from this table."""
-        self.recover()
-        self._write(self._placed(rows), "overwrite")
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        if self.exists():
+            self.recover()
+            self.rewrite(rows, self.partitions())
+        else:
+            self.replace(rows)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the stored rows that match ``keys``, and keep all others.
@@ -122,40 +166,67 @@ class DayTable:
         touched = set()
         if self.exists():
             keys = materialize(rows.select(*SYMBOL_DAY).distinct(), "keys") if keys is None else keys
-            touched = self._stored(self.partitions_of(keys))
+            touched = self.partitions_of(keys)
+            touched &= self.partitions({partition.day for partition in touched})
         if not touched:
+            self._choose_buckets(rows)
             self._write(self._placed(rows), "overwrite")
             return
         kept = lookup(self.read_partitions(touched), keys, keys.columns, "left_anti")
         self.rewrite(kept.unionByName(rows.select(*self.schema.names)), touched)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
-        """Like ``overwrite``, for rows derived from this table, after ``recover``. Also empties ``partitions``.
+        """Replace each partition that ``rows`` touch, whole, and empty the rest of ``partitions``.
 
-        Spark can't write an empty partition, so one that is left without rows holds a single row of nulls, which
-        ``read`` skips.
+        The rows may be derived from this table, if it was read after ``recover``.
         """
         stage = OwnFolder(self.spark, self.folder.path, _STAGE)
         try:
-            self._add_to_stage(stage, self._placed(rows))
+            self._placed(rows).write.options(**PARQUET_OPTIONS).parquet(stage / "rows")
             if partitions and (emptied := set(partitions) - self.partitions_of(self._read_stage(stage))):
                 places = pa.Table.from_pylist([partition._asdict() for partition in emptied])
-                self._add_to_stage(stage, self.spark.createDataFrame(places).to(self._placed_schema))
+                self.spark.createDataFrame(places).write.parquet(stage / "emptied")
         except Exception:
             stage.delete()
             raise
         self._publish(stage)
 
+    def clear(self, partitions: Collection[Partition]) -> None:
+        """Leave each of the partitions with one file that has no rows."""
+        nothing = no_rows(self.spark, self.columns)
+
+        def clear_one(partition: Partition) -> None:
+            path = _day_folder(partition.day) + (f"/bucket={partition.bucket}" if self.buckets > 1 else "")
+            nothing.write.options(**_FORMAT_OPTIONS[self.file_type]).save(self.folder / path, self.file_type, "overwrite")
+
+        with ThreadPoolExecutor(_CLEARED_AT_ONCE) as pool:
+            list(pool.map(clear_one, partitions))
+
+    def require_settled(self) -> None:
+        """Raise if a change is being swapped in, or has stopped halfway: a reader could then miss whole days."""
+        if self._pending_stages():
+            raise RuntimeError(f"a write to {self.folder.path} is unfinished; wait for its job, or run that again")
+
     def recover(self) -> None:
         """Finish a change that stopped while its partitions were being swapped. A writer calls this before it reads."""
         if set(self.folder.names(f"{_COLUMNS_MARK}*")) - {self._columns_mark}:
             # The rows that a change keeps are rewritten too, and would silently lose the columns not named here.
             raise ValueError(f"{self.folder.path} holds other columns or another file type; write to a new folder")
-        for name in self.folder.names(f"{_STAGE}-*"):
-            stage = Folder(self.spark, self.folder / name)
-            if stage.has(_STAGE_READY) and not stage.has(_STAGE_RECOVERED):
-                self._write(self._read_stage(stage), "overwrite")
-                stage.touch(_STAGE_RECOVERED)
+        for stage in self._pending_stages():
+            self._swap_in(stage)
+            stage.touch(_STAGE_RECOVERED)
+
+    def _pending_stages(self) -> list[Folder]:
+        stages = (Folder(self.spark, self.folder / name) for name in self.folder.names(f"{_STAGE}-*"))
+        return [stage for stage in stages if stage.has(_STAGE_READY) and not stage.has(_STAGE_RECOVERED)]
+
+    def _choose_buckets(self, rows: DataFrame) -> None:
+        """Size the buckets of a new table by the share of its input that the fullest day has."""
+        wanted = input_bytes(rows) / BUCKET_BYTES.get(self.spark)
+        if wanted > self.buckets and not self.folder.names(f"{_BUCKETS_MARK}*"):
+            days = rows.groupBy("day").agg(F.count("*").alias("rows"), F.count_distinct("symbol").alias("symbols"))
+            share, symbols = days.selectExpr("nvl(max(rows) / sum(rows), 0)", "nvl(max(symbols), 0)").first()
+            self.buckets = max(self.buckets, min(math.ceil(wanted * share), symbols))
 
     @property
     def _columns_mark(self) -> str:
@@ -181,28 +252,21 @@ class DayTable:
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names, F.expr(self._symbol_bucket).alias("bucket"))
 
-    def _stored(self, partitions: Collection[Partition]) -> set[Partition]:
-        """Those of the partitions that exist."""
-
-        def folder_of(partition: Partition) -> str:
-            return _day_folder(partition.day) + (f"/bucket={partition.bucket}" if self.buckets > 1 else "")
-
-        return {partition for partition in partitions if self.folder.has(folder_of(partition))}
-
     def _scan(self, days: Collection[date] | None, wanted: Column) -> DataFrame:
         names = self.folder.names("year=*") if days is None else map(_day_folder, sorted(days))
         paths = [self.folder / name for name in names if self.folder.has(name)]
         if not paths:
             return no_rows(self.spark, self.schema)
+        return self._load(paths).where(wanted).select(*self.schema.names)
+
+    def _load(self, paths: list[str], **options: object) -> DataFrame:
         declared = StructType([*self.columns, *record(year=IntegerType(), day=DATE)])
+        options = {"basePath": self.folder.path, **_FORMAT_OPTIONS[self.file_type], **options}
+        data_files = f"part-*.{self.file_type}"
         with quick_listing(self.spark):
-            rows = self.spark.read.load(
-                paths, self.file_type, declared, basePath=self.folder.path, **_FORMAT_OPTIONS[self.file_type]
-            )
-        if self.file_type == "csv":
-            # CSV reads empty text as null.
-            rows = rows.fillna({"symbol": ""})
-        return rows.where(wanted & F.col(self.time).isNotNull()).select(*self.schema.names)
+            rows = self.spark.read.load(paths, self.file_type, declared, pathGlobFilter=data_files, **options)
+        # CSV reads empty text as null.
+        return rows.fillna({"symbol": ""}) if self.file_type == "csv" else rows
 
     def _write(self, placed: DataFrame, mode: str) -> None:
         self.folder.touch(f"{_BUCKETS_MARK}{self.buckets}")
@@ -217,9 +281,8 @@ class DayTable:
         options = {"partitionOverwriteMode": "dynamic", **_FORMAT_OPTIONS[self.file_type]}
         with overridden(placed.sparkSession, _balancing_options(placed)):
             laid_out.write.options(**options).save(self.folder.path, self.file_type, mode, partition)
-
-    def _add_to_stage(self, stage: OwnFolder, placed: DataFrame) -> None:
-        placed.write.options(**PARQUET_OPTIONS).parquet(stage / "rows", "append")
+        for edge in filter(self.folder.has, map(_day_folder, (date.min, date.max))):
+            log.warning("%s holds rows whose time is outside the calendar; is it in milliseconds?", self.folder / edge)
 
     def _read_stage(self, stage: Folder) -> DataFrame:
         return self.spark.read.schema(self._placed_schema).parquet(stage / "rows")
@@ -227,9 +290,21 @@ class DayTable:
     def _publish(self, stage: OwnFolder) -> None:
         """Swap staged partitions in. A swap deletes before it moves, so the stage is kept until all are done."""
         stage.touch(_STAGE_READY)
-        self._write(self._read_stage(stage), "overwrite")
+        self._swap_in(stage)
         stage.delete(first=_STAGE_READY)
 
+    def _swap_in(self, stage: Folder) -> None:
+        self._write(self._read_stage(stage), "overwrite")
+        if stage.has("emptied"):
+            self.clear([Partition(*row) for row in self.spark.read.parquet(stage / "emptied").collect()])
+
+
+def save_by_day(candles: DataFrame, root: str) -> DataFrame:
+    """Make ``candles`` the whole day table at ``root``, each under its UTC day, and return them as they were written."""
+    table = DayTable(candles.sparkSession, root, record(**{field.name: field.dataType for field in candles.schema}))
+    table.replace_all(candles.withColumn("day", utc_day("open_time")))
+    return table.read().drop("day")
+
 
 def _day_folder(day: date) -> str:
     return f"year={day.year}/day={day}"

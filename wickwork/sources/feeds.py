@@ -1,14 +1,16 @@
 """The settings of the tracked symbols: defaults, validation and what follows from them."""
 
+import zoneinfo
 from collections.abc import Sequence
 from datetime import date
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.features.standard import LONGEST_FIXED_WINDOW, MA_WINDOWS, MINUTE_BARS_PER_DAY, MOMENTUM_WINDOWS
-from wickwork.functions.times import bars_per_day, each_day, interval_ms
+from wickwork.functions.times import bars_per_day, each_day, interval_ms, local_day_start
 from wickwork.schema import FEEDS, FILE_TYPES
 
 DEFAULT_FILE_TYPE = "parquet"
@@ -23,11 +25,13 @@ def make_feeds(
     start: date,
     end: date,
     file_type: str = DEFAULT_FILE_TYPE,
+    zone: str = DEFAULT_ZONE,
 ) -> DataFrame:
     """A feeds table in which all the symbols have the same settings."""
     settings = {
         "bar_interval": interval,
         "file_type": file_type,
+        "tz": zone,
         "start_day": start,
         "end_day": end,
         "ma_windows": list(MA_WINDOWS),
@@ -73,11 +77,23 @@ def runnable_feeds(feeds: DataFrame) -> DataFrame:
     return check_feeds(feeds).where("interval_ok AND file_type_ok")
 
 
-def rejected_feeds(feeds: DataFrame) -> DataFrame:
-    """The feeds that can't run, with the reason."""
-    reason = F.when(F.col("interval_ok"), "bad_file_type").otherwise("bad_interval")
-    rejected = check_feeds(feeds).where("NOT (interval_ok AND file_type_ok)")
-    return rejected.select("symbol", reason.alias("reason"), "bar_interval", "file_type")
+def rejected_feeds(feeds: DataFrame, local_days: bool = False) -> DataFrame:
+    """The feeds that can't run, with the reason. Their zone counts only if they are to run by ``local_days``."""
+    reason = F.when(~F.col("interval_ok"), "bad_interval").when(~F.col("file_type_ok"), "bad_file_type")
+    if local_days:
+        reason = reason.when(~has_known_zone(), "bad_zone")
+    rejected = check_feeds(feeds).select("symbol", reason.alias("reason"), "bar_interval", "file_type", "tz")
+    return rejected.where("reason IS NOT NULL")
+
+
+def has_known_zone() -> Column:
+    """Spark also accepts offsets and abbreviations, so a feed's ``tz`` is checked against the zone database as well."""
+    return F.expr(f"tz IN ({_zone_names()})") & local_day_start("start_day", "tz").isNotNull()
+
+
+@cache
+def _zone_names() -> str:
+    return ",".join(f"'{name}'" for name in sorted(zoneinfo.available_timezones() | {"UTC"}))
 
 
 def feed_steps(feeds: DataFrame) -> DataFrame:

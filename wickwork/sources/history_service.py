@@ -4,7 +4,7 @@ import json
 import time
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from http.client import HTTPException
 from typing import Any
 from urllib.error import HTTPError
@@ -18,8 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wickwork.folders import materialize
-from wickwork.functions.times import DAY_MS, day_start
-from wickwork.schema import HISTORY_PAGES, SYMBOL_DAY
+from wickwork.schema import DATE, HISTORY_PAGES, SYMBOL_DAY, record
 from wickwork.sources.pages import HTTP_OK
 from wickwork.validation import require_positive_int
 
@@ -53,7 +52,8 @@ def http_fetch(url: str, timeout_s: float = 15) -> Fetch:
 class ServicePages:
     """Pages through each day with ``fetch``, trying a failed request again, and logs every attempt.
 
-    At most ``connections`` tasks call at a time. A broken connection counts as a timeout.
+    At most ``connections`` tasks call at a time. Each fetches about ``days_per_task`` days before the backfill
+    saves them, which is all that a lost task or a stopped run fetches again. A broken connection counts as a timeout.
     """
 
     fetch: Fetch
@@ -61,13 +61,18 @@ class ServicePages:
     tries: int = 5
     retry_pause_s: float = 2.0
     page_pause_s: float = 0.2
+    days_per_task: int = 200
 
     def __post_init__(self) -> None:
-        require_positive_int("connections", self.connections)
-        require_positive_int("tries", self.tries)
+        for name in ("connections", "tries", "days_per_task"):
+            require_positive_int(name, getattr(self, name))
+
+    @property
+    def days_per_wave(self) -> int:
+        return self.connections * self.days_per_task
 
     def attempts(self, days: DataFrame) -> DataFrame:
-        columns = StructType([field for field in HISTORY_PAGES if field.name != "fetch_id"])
+        columns = StructType([*(field for field in HISTORY_PAGES if field.name != "fetch_id"), *record(day=DATE)])
         arrow_columns = to_arrow_schema(columns)
 
         def call(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,20 +82,22 @@ class ServicePages:
                         yield pa.RecordBatch.from_pylist([attempt], arrow_columns)
 
         spread = days.repartition(self.connections, *SYMBOL_DAY)
-        requests = spread.select("symbol", "bar_interval", "step_ms", day_start("day").alias("cursor"))
+        requests = spread.select(*SYMBOL_DAY, "bar_interval", "step_ms", "day_start", "day_end")
         log = requests.mapInArrow(call, columns).select(F.monotonically_increasing_id().alias("fetch_id"), "*")
         # Written down at once, so that no later stage calls the service again.
         return materialize(log, "attempts", **_LOG_OPTIONS)
 
-    def _page_through(self, symbol: str, bar_interval: str, step_ms: int, cursor: int) -> Iterator[dict[str, Any]]:
-        end_time, failures = cursor + DAY_MS - 1, 0
+    def _page_through(
+        self, symbol: str, day: date, bar_interval: str, step_ms: int, day_start: int, day_end: int
+    ) -> Iterator[dict[str, Any]]:
+        cursor, end_time, failures = day_start, day_end - 1, 0
         while cursor <= end_time and failures < self.tries:
             try:
                 status, body = self.fetch(symbol, bar_interval, cursor, end_time, PAGE_ROWS)
             except (OSError, HTTPException):
                 status, body = None, None
             request = {"symbol": symbol, "bar_interval": bar_interval, "start_time": cursor, "end_time": end_time}
-            yield {**request, "fetched_at": datetime.now(UTC), "http_status": status, "body": body}
+            yield {**request, "day": day, "fetched_at": datetime.now(UTC), "http_status": status, "body": body}
 
             rows = _rows_in(body) if status == HTTP_OK else None
             time.sleep(self.retry_pause_s if rows is None else self.page_pause_s)

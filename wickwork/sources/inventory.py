@@ -1,48 +1,56 @@
-"""How many candles each symbol-day of a store holds, without scanning the whole store every night."""
+"""What each symbol-day of a store holds, without scanning the whole store every night."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Collection, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wickwork.folders import materialize, scratch_scope
-from wickwork.schema import DATE, LONG, STRING, SYMBOL_DAY, no_rows, record
-from wickwork.sources.catalog import list_files
+from wickwork.folders import materialize, quick_listing, scratch_scope
+from wickwork.operators.versions import keep_last
+from wickwork.schema import CANDLE_FIELDS, LONG, SYMBOL_DAY, record
 from wickwork.sources.day_table import DayTable
 from wickwork.sources.report_table import ReportTable
 
-_COLUMNS = record(symbol=STRING, day=DATE, candles=LONG, files=LONG)
+
+def candle_hash() -> Column:
+    """A hash of the twelve fields. The sum of these is a fingerprint of any set of candles."""
+    return F.hash(F.xxhash64(*CANDLE_FIELDS)).cast("long")
 
 
 def count_candles(rows: DataFrame) -> DataFrame:
-    """The number of distinct ``candles`` filed under each symbol and day."""
-    return rows.groupBy(*SYMBOL_DAY).agg(F.count_distinct("open_time").alias("candles"))
+    """The number of current ``candles`` filed under each symbol and day, and their ``fingerprint``."""
+    hashed = rows.select(*SYMBOL_DAY, "open_time", "write_seq", candle_hash().alias("hash"))
+    current = keep_last(hashed, [*SYMBOL_DAY, "open_time"], "write_seq")
+    return current.groupBy(*SYMBOL_DAY).agg(F.count("*").alias("candles"), F.sum("hash").alias("fingerprint"))
 
 
-def take_inventory(tables: Sequence[DayTable], cache_root: str) -> DataFrame:
-    """``count_candles`` over some day tables together, reading only the days whose files have changed.
+def take_inventory(
+    tables: Sequence[DayTable], summarize: Callable[[Collection[date]], DataFrame], cache_root: str
+) -> DataFrame:
+    """What ``summarize`` gives for all days of some tables, calling it only for the days whose files have changed.
 
-    Every write gives its files new names, so a hash of a day's names tells whether the counts that were last kept
-    at ``cache_root`` still hold. Losing that cache costs one full count and nothing else.
+    Every write gives its files new names, so a hash of a day's names tells whether the rows that were last kept
+    at ``cache_root`` still hold. Losing that cache costs one full pass and nothing else.
     """
-    spark = tables[0].spark
-    written = [table for table in tables if table.exists()]
+    nothing, written = summarize([]), [table for table in tables if table.exists()]
     if not written:
-        return no_rows(spark, _COLUMNS).drop("files")
+        return nothing
 
-    cache = ReportTable(spark, cache_root, _COLUMNS)
+    cache = ReportTable(nothing.sparkSession, cache_root, StructType([*nothing.schema, *record(files=LONG)]))
     with scratch_scope():
         days = materialize(_files_by_day(written), "files-by-day")
         counted = cache.read().select(*days.columns).distinct()
         changed = [row.day for row in days.join(counted, days.columns, "left_anti").collect()]
-        rows = reduce(DataFrame.union, (table.read(changed).select(*SYMBOL_DAY, "open_time") for table in written))
         unchanged = cache.read().join(days, days.columns, "left_semi")
-        cache.replace(unchanged.unionByName(count_candles(rows).join(days, "day")))
+        cache.replace(unchanged.unionByName(summarize(changed).join(days, "day")))
     return cache.read().drop("files")
 
 
 def _files_by_day(tables: Sequence[DayTable]) -> DataFrame:
-    paths = reduce(DataFrame.union, (list_files(table.spark, table.folder.path) for table in tables))
-    day = F.regexp_extract("file_path", "/day=([^/]+)/", 1).try_cast("date")
-    return paths.groupBy(day.alias("day")).agg(F.bit_xor(F.xxhash64("file_path")).alias("files")).dropna()
+    spark = tables[0].spark
+    with quick_listing(spark):
+        files = spark.read.load([table.folder.path for table in tables], "binaryFile", recursiveFileLookup=True)
+    day = F.regexp_extract("path", ".*/day=([^/]+)/", 1).try_cast("date")
+    return files.groupBy(day.alias("day")).agg(F.bit_xor(F.xxhash64("path")).alias("files")).dropna()

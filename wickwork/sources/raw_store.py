@@ -1,29 +1,49 @@
-"""The raw store: the candles of all feeds, in one day table per file type."""
+"""The raw store: the candles of all feeds, in three day tables that read as one.
 
-from collections.abc import Collection, Iterable
+``parquet`` and ``csv`` hold what the batch jobs import and fetch. The stream only ever appends to ``live``, so a batch
+costs what its own rows cost, and the two kinds of writer can work at the same time. A reader gets the live version of
+a candle in place of any other; compaction makes that final.
+"""
+
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.functions.times import DAY_MS, epoch_ms, utc_day
-from wickwork.schema import CANDLE_FIELDS, CANDLE_TYPES, LONG, STRING, record
+from wickwork.functions.times import DAY_MS, epoch_ms, may_lie_in, utc_day
+from wickwork.operators.versions import keep_last
+from wickwork.schema import CANDLE_FIELDS, CANDLE_KEY, CANDLE_TYPES, LONG, STRING, SYMBOL_DAY, record
 from wickwork.sources.day_table import DayTable
 from wickwork.sources.inventory import count_candles, take_inventory
 from wickwork.validation import require_columns
 
 PLAIN_CANDLES = record(symbol=STRING, **CANDLE_TYPES)
 
-# An imported row keeps its write_seq and a live row its msg_seq. A fetched row has neither.
+# An imported row keeps its write_seq and a live row its msg_seq. A fetched row has neither, and an upsert over a
+# live row has both: it outranks that message, but no later one.
 _VERSIONED_CANDLES = record(symbol=STRING, **CANDLE_TYPES, write_seq=LONG, msg_seq=LONG)
 
 _LAST_WRITE = 2**63 - 1
 
+_LOCAL_DAYS_MARK = "_local-days"
+
+DayRanges = Sequence[tuple[date, date]]
+
+
+def version_order() -> list[Column]:
+    """Ranks the stored versions of a candle: imported ones by ``write_seq``, then a fetched one, then the live ones."""
+    return [F.col("msg_seq"), _write_order(), F.col("write_seq")]
+
 
-def write_order() -> Column:
-    """Ranks the stored versions of a candle: imported ones by ``write_seq``, then a fetched one, then a live one."""
-    return F.coalesce("write_seq", F.when(F.col("msg_seq").isNull(), _LAST_WRITE - 1).otherwise(_LAST_WRITE))
+def is_live() -> Column:
+    """Whether a row that was read from a store came from the live feed."""
+    return F.col("write_seq") == _LAST_WRITE
+
+
+def _write_order() -> Column:
+    return F.when(F.col("msg_seq").isNull(), F.coalesce("write_seq", F.lit(_LAST_WRITE - 1))).otherwise(_LAST_WRITE)
 
 
 def as_stored(candles: DataFrame, day: Column | None = None) -> DataFrame:
@@ -34,7 +54,7 @@ def as_stored(candles: DataFrame, day: Column | None = None) -> DataFrame:
 
 
 class RawStore:
-    """``<root>/parquet`` holds imported, live and fetched candles; ``<root>/csv`` the days fetched for CSV feeds."""
+    """The tables under one ``root``. One batch job and one stream may write to it at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         if not root:
@@ -42,33 +62,88 @@ class RawStore:
         self.root = str(root)
         self.parquet = DayTable(spark, f"{root}/parquet", _VERSIONED_CANDLES)
         self.csv = DayTable(spark, f"{root}/csv", PLAIN_CANDLES, "csv")
-        self._tables = (self.parquet, self.csv)
+        self.live = DayTable(spark, f"{root}/live", _VERSIONED_CANDLES)
+        self.batch_tables = (self.parquet, self.csv)
+        self.tables = (*self.batch_tables, self.live)
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """All stored rows of some days, or of all, in either file type. ``write_seq`` orders a candle's versions."""
-        return _combined(table.read(days) for table in self._tables)
-
-    def read_around(self, symbol_days: DataFrame) -> DataFrame:
-        """The partitions that hold some symbol-days, with the other symbols that share them."""
-        tables = [table for table in self._tables if table is self.parquet or table.exists()]
-        return _combined(table.read_partitions(table.partitions_of(symbol_days)) for table in tables)
+        """The rows of some days, or of all. Imported copies and revisions all stay, ordered by ``write_seq``."""
+        if not self.live.exists():
+            return self.versions(days)
+        rows = combined(table.read(days) for table in self.tables)
+        contested = F.col("day").isin([row.day for row in self.live.read(days).select("day").distinct().collect()])
+        winners = _latest_messages(rows.where(contested))
+        others = rows.where(contested & F.col("msg_seq").isNull()).join(winners, CANDLE_KEY, "left_anti")
+        return _ordered(combined([rows.where(~contested), winners, others]))
+
+    def versions(self, days: Collection[date] | None = None) -> DataFrame:
+        """Like ``read``, but cheaper, for a caller that keeps only the greatest ``write_seq`` of each candle anyway."""
+        return self._with_one_message(combined(table.read(days) for table in self._in_use()))
+
+    def versions_around(self, symbol_days: DataFrame) -> DataFrame:
+        """The ``versions`` in the partitions that hold some symbol-days, with the other symbols that share them."""
+        return self._with_one_message(self.rows_around(symbol_days))
+
+    def versions_within(self, ranges: DayRanges) -> DataFrame:
+        """The ``versions`` on the days from the first to the last of any of the ranges."""
+        stored = {day for table in self.tables for day in table.days()}
+        return self.versions([day for day in stored if any(first <= day <= last for first, last in ranges)])
+
+    def rows_around(self, symbol_days: DataFrame) -> DataFrame:
+        """All rows in the partitions of some symbol-days, with the columns that they are stored with and their type."""
+        return combined(
+            table.read_partitions(table.partitions_of(symbol_days)).withColumn("file_type", F.lit(table.file_type))
+            for table in self._in_use()
+        )
 
     def inventory(self, cache_root: str) -> DataFrame:
-        """The number of ``candles`` of each symbol-day. Counts of unchanged days come from the caller's cache."""
-        return take_inventory(self._tables, cache_root)
+        """``count_candles`` of the whole store. The rows of unchanged days come from the caller's cache."""
+        return take_inventory(self.tables, lambda days: count_candles(self.versions(days)), cache_root)
 
     def recover(self) -> None:
-        for table in self._tables:
+        for table in self.batch_tables:
             table.recover()
 
-    def load(self, candles: DataFrame, day: Column | None = None) -> None:
-        """Store candles as they are, as Parquet, in place of what their symbol-days held."""
-        self.parquet.replace(as_stored(candles, day))
+    def require_settled(self) -> None:
+        for table in self.batch_tables:
+            table.require_settled()
+
+    def use_days(self, local: bool) -> None:
+        """Raise unless the store's days are of the given kind: those of each feed's own zone, or those of UTC."""
+        folder = self.parquet.folder
+        if local and not any(table.exists() for table in self.tables):
+            folder.touch(_LOCAL_DAYS_MARK)
+        if folder.has(_LOCAL_DAYS_MARK) != local:
+            raise ValueError(f"{self.root} holds {'UTC' if local else 'local'} days; write to another store")
 
-    def replace_days(self, candles: DataFrame, symbol_days: DataFrame) -> None:
-        """Replace whole symbol-days with ``candles``, each in the ``file_type`` that its rows name, and in no other."""
-        for table in self._tables:
-            table.replace(as_stored(candles.where(F.col("file_type") == table.file_type)), symbol_days)
+    def load(self, candles: DataFrame, day: Column | None = None) -> None:
+        """Store candles as they are, as Parquet, in place of what batch jobs had stored for their symbol-days."""
+        self.use_days(local=False)
+        stored = as_stored(candles, day)
+        self.parquet.replace(stored)
+        if self.csv.exists():
+            self.csv.replace(stored.limit(0), stored.select(*SYMBOL_DAY).distinct())
+
+    def replace(self, candles: DataFrame, keys: DataFrame) -> None:
+        """Put ``candles`` in place of the rows that match ``keys``, each under its ``day`` and in its ``file_type``."""
+        for table in self.batch_tables:
+            table.replace(as_stored(candles.where(F.col("file_type") == table.file_type), F.col("day")), keys)
+
+    def replace_fetched(self, candles: DataFrame) -> None:
+        """``replace`` the whole symbol-days of ``candles``, but for the live rows that compaction has put there."""
+        symbol_days = candles.select(*SYMBOL_DAY).distinct()
+        if self.live.exists():
+            folded = self.parquet.read_symbol_days(symbol_days).where("msg_seq IS NOT NULL")
+            candles = combined([candles, folded.withColumn("file_type", F.lit(self.parquet.file_type))])
+        self.replace(candles, symbol_days)
+
+    def _in_use(self) -> list[DayTable]:
+        return [table for table in self.tables if table is self.parquet or table.exists()]
+
+    def _with_one_message(self, rows: DataFrame) -> DataFrame:
+        if self.live.exists():
+            rows = rows.where(F.col("msg_seq").isNull()).unionByName(_latest_messages(rows))
+        return _ordered(rows)
 
 
 class CandleTable:
@@ -78,20 +153,39 @@ class CandleTable:
         require_columns(candles.columns, ["symbol", "write_seq", *CANDLE_FIELDS], "a table of raw candles")
         self._rows = candles.select("symbol", utc_day("open_time").alias("day"), "write_seq", *CANDLE_FIELDS)
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
+    def versions(self, days: Collection[date] | None = None) -> DataFrame:
         if days is None:
             return self._rows
-        # The range of times reaches the Parquet reader, which the list of days can't.
-        in_range = F.col("open_time").between(epoch_ms(min(days)), epoch_ms(max(days)) + DAY_MS - 1)
-        return self._rows.where(in_range & F.col("day").isin(*days))
+        return self.versions_within([(day, day) for day in days]).where(F.col("day").isin(list(days)))
+
+    def versions_around(self, symbol_days: DataFrame) -> DataFrame:
+        return self.versions_within([(row.day, row.day) for row in symbol_days.select("day").distinct().collect()])
 
-    def read_around(self, symbol_days: DataFrame) -> DataFrame:
-        return self._rows
+    def versions_within(self, ranges: DayRanges) -> DataFrame:
+        # Ranges of times reach the Parquet reader, which a list of days can't.
+        times = [(epoch_ms(first), epoch_ms(last) + DAY_MS) for first, last in ranges]
+        return self._rows.where(may_lie_in("open_time", times))
 
     def inventory(self, cache_root: str) -> DataFrame:
         return count_candles(self._rows)
 
+    def require_settled(self) -> None:
+        """A plain table has no writes in stages."""
+
+
+def open_raw(spark: SparkSession, raw: str | DataFrame) -> RawStore | CandleTable:
+    """The store at a root, or a table of candles that stands in for one."""
+    return CandleTable(raw) if isinstance(raw, DataFrame) else RawStore(spark, raw)
+
+
+def combined(parts: Iterable[DataFrame]) -> DataFrame:
+    """Rows of the store's tables together. CSV rows get nulls for the version columns."""
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+
+
+def _latest_messages(rows: DataFrame) -> DataFrame:
+    return keep_last(rows.where(F.col("msg_seq").isNotNull()), CANDLE_KEY, "msg_seq", "write_seq")
+
 
-def _combined(parts: Iterable[DataFrame]) -> DataFrame:
-    rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
-    return rows.select("symbol", "day", write_order().alias("write_seq"), *CANDLE_FIELDS)
+def _ordered(rows: DataFrame) -> DataFrame:
+    return rows.select("symbol", "day", _write_order().alias("write_seq"), *CANDLE_FIELDS)

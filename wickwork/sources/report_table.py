@@ -1,21 +1,19 @@
 """A table that every run replaces whole, such as alerts or a quarantine."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickwork.folders import PARQUET_OPTIONS, Folder
-from wickwork.schema import no_rows, null_row
+from wickwork.schema import no_rows
 
 _CURRENT = "snapshot=current"
 
 
 class ReportTable:
-    """Parquet files in one partition, so that Spark swaps a new version in only once it is completely written.
-
-    Spark can't write an empty partition, so a report that becomes empty holds a single row of nulls. ``read`` skips
-    it by the first column, which must otherwise never be null.
-    """
+    """Parquet files in one partition, so that Spark swaps a new version in only once it is completely written."""
 
     def __init__(self, spark: SparkSession, root: str, columns: StructType):
         self.spark, self.folder, self.columns = spark, Folder(spark, root), columns
@@ -23,14 +21,14 @@ class ReportTable:
     def read(self) -> DataFrame:
         if not self.folder.has(_CURRENT):
             return no_rows(self.spark, self.columns)
-        rows = self.spark.read.schema(self.columns).parquet(self.folder / _CURRENT)
-        return rows.where(F.col(self.columns.names[0]).isNotNull())
+        return self.spark.read.schema(self.columns).parquet(self.folder / _CURRENT)
 
     def replace(self, rows: DataFrame) -> None:
         old_files = self._files()
         self._write(rows.select(*self.columns.names))
-        if old_files and self._files() == old_files:
-            self._write(null_row(self.spark, self.columns))
+        if self._files() == old_files:
+            # Without rows Spark swaps nothing in. Written directly, they give a file that holds just the schema.
+            no_rows(self.spark, self.columns).write.parquet(self.folder / _CURRENT, "overwrite")
 
     def _files(self) -> list[str]:
         return self.folder.names(f"{_CURRENT}/*")
@@ -46,3 +44,11 @@ def save_report(rows: DataFrame, root: str) -> DataFrame:
     table = ReportTable(rows.sparkSession, root, rows.schema)
     table.replace(rows)
     return table.read()
+
+
+def report_problems(log: logging.Logger, problem: str, rows: DataFrame, root: str) -> DataFrame:
+    """Like ``save_report``, and if there are any rows, warn with their number and where to read them all."""
+    report = save_report(rows, root)
+    if count := report.count():
+        log.warning("%s: %d, all listed in %s", problem, count, root)
+    return report

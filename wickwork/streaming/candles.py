@@ -6,16 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
 from wickwork.functions.times import HOUR_MS, utc_day
-from wickwork.operators.lookup import lookup
 from wickwork.operators.resampling import resample
 from wickwork.operators.versions import keep_last
 from wickwork.schema import CANDLE_KEY, CANDLE_TYPES, DOUBLE, LONG, STRING, record
 from wickwork.settings import overridden
 from wickwork.sources.day_table import DayTable
 from wickwork.sources.messages import closed_candles, decode_messages
-from wickwork.sources.raw_store import RawStore, as_stored, write_order
+from wickwork.sources.raw_store import RawStore, as_stored
 from wickwork.sources.report_table import ReportTable
-from wickwork.streaming.job import DEFAULT_INTERVAL, JournaledJob, LiveJob
+from wickwork.streaming.job import DEFAULT_INTERVAL, JournaledJob, LiveJob, touched_periods
 
 _STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -23,8 +22,8 @@ _STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 class LiveIngest(LiveJob):
     """Upserts closed candles into the raw store at ``root``, each under the day on which it opens.
 
-    A live candle replaces any other version. It is stored with its ``msg_seq``, so that the latest message wins in
-    whatever order the batches come.
+    A live candle replaces any other version. It is appended with its ``msg_seq``, so that the latest message wins in
+    whatever order the batches come, and no stored row is read or written again.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -32,17 +31,11 @@ class LiveIngest(LiveJob):
         self.store = RawStore(spark, root)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
+        self.store.use_days(local=False)
         return as_stored(closed_candles(messages))
 
     def absorb(self, batch: DataFrame) -> None:
-        table = self.store.parquet
-        table.recover()
-        if touched := table.partitions_of(batch):
-            key = ["day", *CANDLE_KEY]
-            contested = batch.select(*key, F.lit(True).alias("contested")).distinct()
-            stored = lookup(table.read_partitions(touched), contested, key, "left")
-            rivals, others = (stored.where(test).drop("contested") for test in ("contested", "contested IS NULL"))
-            table.rewrite(others.unionByName(keep_last(rivals.unionByName(batch), key, "msg_seq", write_order())))
+        self.store.live.append(batch)
 
     def read(self) -> DataFrame:
         return self.store.read().drop("write_seq")
@@ -61,9 +54,9 @@ class ClosedCandleLog(LiveJob):
         return closed_candles(messages).select(utc_day("open_time").alias("day"), *self._COLUMNS.names)
 
     def absorb(self, batch: DataFrame) -> None:
-        # A copy lies in the same partition as its original, so only the touched partitions need to be checked.
-        if touched := self.log.partitions_of(batch):
-            self.log.append(batch.distinct().join(self.log.read_partitions(touched), "msg_seq", "left_anti"))
+        # A copy opens in the same hour as its original, so only the touched hours need to be checked.
+        logged = self.log.read_periods(touched_periods(batch, "open_time", HOUR_MS), HOUR_MS)
+        self.log.append(batch.distinct().join(logged, "msg_seq", "left_anti"))
 
     def read(self) -> DataFrame:
         return self.log.read().drop("day")
@@ -109,6 +102,7 @@ class HourlyCandles(JournaledJob):
         source_bars=LONG,
     )
     summary_time = "hour_start"
+    period_ms = HOUR_MS
 
     def wanted(self) -> Column:
         return F.col("is_closed")

@@ -3,23 +3,22 @@
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from wickwork.features import Macd, Momentum, SimpleAverage, SmoothedFeature, with_features
-from wickwork.folders import Folder, materialize
 from wickwork.functions.times import utc_day
 from wickwork.operators.lookup import lookup
 from wickwork.operators.recurrence import Bars
 from wickwork.operators.series import Series
 from wickwork.operators.smoothing import Smoother, span_weight
-from wickwork.schema import CANDLE_KEY, DATE, DOUBLE, LONG, STRING, SYMBOL_DAY, record
+from wickwork.operators.versions import keep_last
+from wickwork.schema import CANDLE_KEY, DOUBLE, LONG, STRING, record
 from wickwork.sources.day_table import DayTable
 from wickwork.sources.messages import closed_candles
+from wickwork.streaming.day_index import DayIndex
 from wickwork.streaming.job import LiveJob
 
-_DAY_INDEX = record(symbol=STRING, day=DATE, candles=LONG)
-
 
 class _ResumedAverages(SmoothedFeature):
     """An exponential average and MACD that go on from the ``stored_`` values of the last ``settled`` row."""
@@ -49,8 +48,8 @@ class _ResumedAverages(SmoothedFeature):
 class LiveFeatures(LiveJob):
     """Averages, momentum and MACD of the closed live candles.
 
-    A batch changes a symbol's rows from the earliest day that it touches. Only those are computed again; the rows
-    before are settled, and the last few of them supply the windows and the levels of the averages.
+    A batch changes a symbol's rows from its earliest candle on. Only those are computed again, and are appended as a
+    new revision; the rows before are settled, and the last few of them supply the windows and the averages' levels.
     """
 
     def __init__(self, spark: SparkSession, root: str, window: int = 20):
@@ -58,8 +57,9 @@ class LiveFeatures(LiveJob):
         self.window, self._averages = window, _ResumedAverages(window)
         self._features = (SimpleAverage(window), Momentum(window), self._averages)
         values = dict.fromkeys(["close", *(name for feature in self._features for name in feature.outputs)], DOUBLE)
-        self.table = DayTable(spark, f"{root}/features", record(symbol=STRING, open_time=LONG, msg_seq=LONG, **values))
-        self._day_index = Folder(spark, f"{root}/day_index")
+        columns = record(symbol=STRING, open_time=LONG, msg_seq=LONG, revision=LONG, **values)
+        self.table = DayTable(spark, f"{root}/features", columns)
+        self._index = DayIndex(spark, f"{root}/day_index", reach=window)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return closed_candles(messages).select(utc_day("open_time").alias("day"), *CANDLE_KEY, "msg_seq", "close")
@@ -68,45 +68,22 @@ class LiveFeatures(LiveJob):
         def last_settled(window: WindowSpec) -> Mapping[str, Column]:
             return {"resume_here": F.col("settled") & ~F.lead("settled", default=True).over(window)}
 
-        self.table.recover()
-        self._day_index.touch("_SUCCESS")
-        needed = self._days_to_load(batch)
-        loaded = lookup(self.table.read_partitions(self.table.partitions_of(needed)), needed, SYMBOL_DAY)
+        loaded = self.table.read_symbol_days(self._index.days_to_load(batch))
         levels = (F.col(name).alias(f"stored_{name}") for name in self._averages.levels)
-        stored = loaded.select(*batch.columns, "settled", "indexed", *levels)
+        stored = loaded.select(*batch.columns, "revision", "settled", "indexed", *levels)
         versions = stored.unionByName(batch.withColumn("settled", F.lit(False)), allowMissingColumns=True)
-        self._update_index(versions)
+        self._index.note(versions, F.count_distinct("open_time"))
 
-        series = Series.of(versions.withColumn("version", F.col("msg_seq")), version="version")
-        series = series.windowed(last_settled, after=1)
+        earliest = batch.groupBy("symbol").agg(F.min("open_time").alias("earliest"))
+        versions = lookup(versions, earliest, ["symbol"]).withColumns(
+            {"settled": F.col("open_time") < F.col("earliest"), "version": F.struct("msg_seq", "revision")}
+        )
+        series = Series.of(versions, version="version").windowed(last_settled, after=1)
         revised = with_features(series, *self._features).to_frame().where("NOT settled")
-        self.table.replace(revised, needed.where("NOT settled").select(*SYMBOL_DAY))
+        revision = loaded.selectExpr("nvl(max(revision), 0) + 1").first()[0]
+        self.table.append(revised.withColumn("revision", F.lit(revision).cast(LONG)))
 
     def read(self) -> DataFrame:
         shown = [f"{kind}_{self.window}" for kind in ("SMA", "EMA", "MMT")]
-        return self.table.read().select(*CANDLE_KEY, "close", *shown, *self._averages.macd.outputs)
-
-    def _days_to_load(self, batch: DataFrame) -> DataFrame:
-        """The symbol-days that the batch changes, and enough ``settled`` ones before them to fill a window."""
-        index = self.spark.read.schema(_DAY_INDEX).option("recursiveFileLookup", True).parquet(self._day_index.path)
-        days = (
-            index.unionByName(batch.select(*SYMBOL_DAY, F.col("day").alias("touched")), allowMissingColumns=True)
-            .groupBy(*SYMBOL_DAY)
-            .agg(F.zeroifnull(F.max("candles")).alias("indexed"), F.min("touched").alias("touched"))
-            .withColumn("settled", F.col("day") < F.min("touched").over(Window.partitionBy("symbol")))
-            .where("settled IS NOT NULL")
-        )
-        later_days = Window.partitionBy("symbol").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-        nearer_candles = F.zeroifnull(F.sum(F.when(F.col("settled"), F.col("indexed"))).over(later_days))
-        needed = days.withColumn("nearer_candles", nearer_candles).where(F.col("nearer_candles") < self.window)
-        return materialize(needed.select(*SYMBOL_DAY, "settled", "indexed"), "days-to-load")
-
-    def _update_index(self, versions: DataFrame) -> None:
-        """Note how many candles each changed symbol-day has, so that finding a window needs no scan of the table.
-
-        Counts stop at one window and are added only when they grow, so a day gets a few entries at most.
-        """
-        candles = F.least(F.count_distinct("open_time"), F.lit(self.window)).alias("candles")
-        days = versions.where("NOT settled").groupBy(*SYMBOL_DAY).agg(candles, F.max("indexed").alias("indexed"))
-        grown = days.where("candles > nvl(indexed, 0)").select(*_DAY_INDEX.names, F.year("day").alias("year"))
-        grown.write.parquet(self._day_index.path, "append", partitionBy="year")
+        latest = keep_last(self.table.read(), CANDLE_KEY, "revision")
+        return latest.select(*CANDLE_KEY, "close", *shown, *self._averages.macd.outputs)

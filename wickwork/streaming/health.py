@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from wickwork.functions.times import HOUR_MS, MINUTE_MS, floor_to
+from wickwork.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_to
 from wickwork.schema import LONG, STRING, SYMBOL_DAY, record
-from wickwork.sources.report_table import ReportTable
+from wickwork.sources.day_table import DayTable
+from wickwork.streaming.day_index import DayIndex
 from wickwork.streaming.job import JournaledJob
 
 LATE_AFTER_MS = MINUTE_MS
@@ -33,6 +34,7 @@ class FeedMonitor(JournaledJob):
         max_delay_ms=LONG,
     )
     summary_time = "hour_start"
+    period_ms = HOUR_MS
 
     def wanted(self) -> Column:
         return F.lit(True)
@@ -54,17 +56,21 @@ class FeedMonitor(JournaledJob):
 class UptimeSessions(JournaledJob):
     """The stretches in which each subscription received messages without a long silence.
 
-    The summary holds each day's sessions, a few hundred per symbol at most, and these are joined across midnight.
+    The summary holds each day's sessions, a few hundred per symbol at most. A second table holds them joined to
+    the days before, as they stood at the end of each day, so a batch needs only the last day that it doesn't change.
     """
 
     journal_columns = record(symbol=STRING, msg_seq=LONG, received_time=LONG)
     journal_time = "received_time"
     summary_columns = record(symbol=STRING, start_time=LONG, end_time=LONG, messages=LONG)
     summary_time = "start_time"
+    period_ms = DAY_MS
+    _SO_FAR = record(symbol=STRING, start_time=LONG, end_time=LONG, messages=LONG, goes_on=_BOOLEAN)
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.sessions = ReportTable(spark, f"{root}/sessions", self.summary_columns)
+        self.sessions = DayTable(spark, f"{root}/sessions", self._SO_FAR, time="end_time")
+        self._index = DayIndex(spark, f"{root}/day_index", reach=1)
 
     def wanted(self) -> Column:
         return F.lit(True)
@@ -76,21 +82,26 @@ class UptimeSessions(JournaledJob):
             F.max("received_time").alias("end_time"),
             F.count("*").alias("messages"),
         )
-        return _join_sessions(cells, SYMBOL_DAY)
+        return _sessions_so_far(cells, SYMBOL_DAY).where("NOT goes_on")
 
     def absorb(self, batch: DataFrame) -> None:
         super().absorb(batch)
-        self.sessions.replace(_join_sessions(self.summary.read(), ["symbol"]))
+        days = self._index.days_to_load(batch)
+        changed = self.summary.read_symbol_days(days.where("NOT settled"))
+        self._index.note(changed, F.count("*"))
+        pieces = self.sessions.read_symbol_days(days.where("settled")).drop("goes_on").unionByName(changed)
+        self.sessions.replace(_sessions_so_far(pieces, ["symbol"]), days.select(*SYMBOL_DAY))
 
     def read(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().where("NOT goes_on").select(*self.summary_columns.names)
 
 
 class GapAlerts(JournaledJob):
     """The open gaps between closed candles. A late candle shrinks, splits or withdraws its gap.
 
     The summary holds each day's suspects, the candles that don't directly follow another of that day, and what the
-    day hands to the next. Gaps across days are then settled from the summary alone.
+    day hands to the next. Gaps across days are then found in the summary, from the last untouched day that has a
+    closed candle on. A gap is filed under the day on which it ends.
     """
 
     journal_columns = record(symbol=STRING, msg_seq=LONG, open_time=LONG, close_time=LONG, is_closed=_BOOLEAN)
@@ -105,12 +116,14 @@ class GapAlerts(JournaledJob):
         ends_day=_BOOLEAN,
     )
     summary_time = "open_time"
+    period_ms = DAY_MS
     _GAPS = record(symbol=STRING, gap_end=LONG, gap_start=LONG, gap_ms=LONG, had_update=_BOOLEAN)
     _HANDED_ON = ("close_time", "update_time")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.gaps = ReportTable(spark, f"{root}/gaps", self._GAPS)
+        self.gaps = DayTable(spark, f"{root}/gaps", self._GAPS, time="gap_end")
+        self._index = DayIndex(spark, f"{root}/day_index", reach=1)
 
     def wanted(self) -> Column:
         return F.col("is_closed").isNotNull()
@@ -132,10 +145,13 @@ class GapAlerts(JournaledJob):
 
     def absorb(self, batch: DataFrame) -> None:
         super().absorb(batch)
-        self.gaps.replace(self._open_gaps(self.summary.read()))
+        days = self._index.days_to_load(batch)
+        summary = self.summary.read_symbol_days(days)
+        self._index.note(summary, F.count("close_time"))
+        self.gaps.replace(self._open_gaps(summary), days.where("NOT settled").select(*SYMBOL_DAY))
 
     def read(self) -> DataFrame:
-        return self.gaps.read()
+        return self.gaps.read().drop("day")
 
     def _open_gaps(self, summary: DataFrame) -> DataFrame:
         earlier_days = Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
@@ -150,8 +166,8 @@ class GapAlerts(JournaledJob):
             {f"earlier_{name}": F.coalesce(f"earlier_{name}", f"handed_{name}") for name in self._HANDED_ON}
         )
         start, end = _gap_start(), F.col("open_time")
-        return suspects.where(end > start).select(
-            "symbol",
+        return suspects.where((end > start) & ~F.col("settled")).select(
+            *SYMBOL_DAY,
             end.alias("gap_end"),
             start.alias("gap_start"),
             F.try_subtract(end, start).alias("gap_ms"),
@@ -163,15 +179,15 @@ def _gap_start() -> Column:
     return F.try_add(F.col("earlier_close_time"), F.lit(1))
 
 
-def _join_sessions(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join disjoint pieces of sessions that no long silence separates."""
-    in_time = Window.partitionBy(*keys).orderBy("start_time")
-    silence = F.col("start_time") - F.lag("end_time").over(in_time)
-    numbered = pieces.withColumn("begins", silence > LONGEST_SILENCE_MS).withColumn(
-        "session", F.count_if("begins").over(in_time)
-    )
-    return numbered.groupBy(*keys, "session").agg(
-        F.min("start_time").alias("start_time"),
-        F.max("end_time").alias("end_time"),
-        F.sum("messages").alias("messages"),
-    )
+def _sessions_so_far(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Extend each of some disjoint pieces back to the last long silence, and tell whether its session ``goes_on``."""
+    in_time = Window.partitionBy(*keys).orderBy("end_time")
+    numbered = pieces.withColumns(
+        {
+            "begins": F.col("start_time") - F.lag("end_time").over(in_time) > LONGEST_SILENCE_MS,
+            "goes_on": F.lead("start_time").over(in_time) - F.col("end_time") <= LONGEST_SILENCE_MS,
+        }
+    ).withColumn("session", F.count_if("begins").over(in_time))
+    so_far = Window.partitionBy(*keys, "session").orderBy("end_time")
+    totals = {"start_time": F.min("start_time").over(so_far), "messages": F.sum("messages").over(so_far)}
+    return numbered.withColumns(totals).fillna(False, ["goes_on"])

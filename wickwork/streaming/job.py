@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wickwork.folders import scratch_scope
-from wickwork.functions.times import utc_day
+from wickwork.folders import materialize, scratch_scope
+from wickwork.functions.times import DAY_MS, floor_to, utc_day
+from wickwork.schema import SYMBOL_DAY
 from wickwork.settings import overridden
 from wickwork.sources.day_table import DayTable
 from wickwork.sources.messages import decode_messages
@@ -20,6 +21,11 @@ from wickwork.sources.messages import decode_messages
 DEFAULT_INTERVAL = "1 minute"
 
 
+def touched_periods(batch: DataFrame, time: str, length_ms: int) -> DataFrame:
+    """The ``symbol``, ``day`` and start of each ``period`` in which a batch has rows."""
+    return batch.select(*SYMBOL_DAY, floor_to(time, length_ms).alias("period")).distinct()
+
+
 class LiveJob:
     """Keeps a table under ``root`` current from a stream of messages."""
 
@@ -64,7 +70,7 @@ class LiveJob:
 
 
 class JournaledJob(LiveJob):
-    """Appends every batch to a journal, and sums up anew each day of the journal that the batch touched.
+    """Appends every batch to a journal, and sums up anew each symbol's hours, or days, that the batch touched.
 
     A batch that is repeated lands in the journal twice, so ``summarize`` must count each message once.
     """
@@ -73,6 +79,7 @@ class JournaledJob(LiveJob):
     journal_time: ClassVar[str]
     summary_columns: ClassVar[StructType]
     summary_time: ClassVar[str]
+    period_ms: ClassVar[int]
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
@@ -84,7 +91,7 @@ class JournaledJob(LiveJob):
         raise NotImplementedError
 
     def summarize(self, journal: DataFrame) -> DataFrame:
-        """The summary of whole symbol-days of the journal. Each row's time must lie in the day that it sums up."""
+        """The summary of whole periods of the journal. A row's time is its hour's start, or lies in its day."""
         raise NotImplementedError
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -92,11 +99,15 @@ class JournaledJob(LiveJob):
         return decoded.select(utc_day(self.journal_time).alias("day"), *self.journal_columns.names)
 
     def absorb(self, batch: DataFrame) -> None:
-        if touched := self.journal.partitions_of(batch):
-            self.journal.append(batch)
-            self.summary.adopt_buckets(self.journal)
-            summary = self.summarize(self.journal.read_partitions(touched))
-            self.summary.overwrite(summary.withColumn("day", utc_day(self.summary_time)))
+        self.journal.append(batch)
+        if self.period_ms == DAY_MS:
+            touched = materialize(batch.select(*SYMBOL_DAY).distinct(), "touched")
+            summary = self.summarize(self.journal.read_symbol_days(touched))
+        else:
+            touched = materialize(touched_periods(batch, self.journal_time, self.period_ms), "touched")
+            summary = self.summarize(self.journal.read_periods(touched, self.period_ms))
+        replaced = touched.withColumnRenamed("period", self.summary_time)
+        self.summary.replace(summary.withColumn("day", utc_day(self.summary_time)), replaced)
 
     def read(self) -> DataFrame:
         return self.summary.read().drop("day")

@@ -1,13 +1,8 @@
-"""Argument checks and data warnings that several modules share."""
+"""Argument checks that several modules share."""
 
-import logging
 from collections.abc import Iterable
 from numbers import Integral
 
-from pyspark.sql import DataFrame
-
-_ROWS_IN_WARNING = 10
-
 
 def require_positive_int(name: str, value: object) -> None:
     if isinstance(value, bool) or not isinstance(value, Integral) or value <= 0:
@@ -24,11 +19,3 @@ def require_columns(available: Iterable[str], needed: Iterable[str], reader: str
     missing = sorted(set(needed) - set(available))
     if missing:
         raise KeyError(f"{reader} reads columns that don't exist: {', '.join(missing)}")
-
-
-def warn_about(log: logging.Logger, problem: str, rows: DataFrame) -> None:
-    """Log one warning that quotes the first few of ``rows``; nothing if there are none."""
-    found = rows.take(_ROWS_IN_WARNING + 1)
-    if found:
-        quoted = "; ".join(" ".join(map(str, row)) for row in found[:_ROWS_IN_WARNING])
-        log.warning("%s: %s%s", problem, quoted, "; and more" if len(found) > _ROWS_IN_WARNING else "")
