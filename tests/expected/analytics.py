@@ -219,3 +219,17 @@ def indicator_components(data):
             signed = axis if axis[np.abs(axis).argmax()] > 0 else -axis
             for name, loading in zip(relative_signals([], kinds), signed.tolist()):
                 yield component, name, float(variances[component - 1]) / 9, loading
+
+
+def strategy_backtest(data):
+    for symbol, rows in data.priced.items():
+        closes = column(rows)
+        for fast, slow in combinations(MA_WINDOWS, 2):
+            is_long, trades, long_bars, equity, peak, worst = False, 0, 0, 1.0, 1.0, 1.0
+            for before, close, quick, steady in zip([None, *closes], closes, sma(closes, fast), sma(closes, slow)):
+                equity *= close / before if is_long else 1
+                if is_long != (steady is not None and quick - steady > 1e-9 * steady):
+                    is_long, trades, equity = not is_long, trades + 1, equity * 0.999
+                long_bars, peak = long_bars + is_long, max(peak, equity)
+                worst = min(worst, equity / peak)
+            yield symbol, fast, slow, trades, long_bars, equity, worst, closes[-1] / closes[0]

@@ -8,7 +8,7 @@ import numpy as np
 
 from tests.compare import assert_same_rows
 from tests.expected.analytics import by_day
-from tests.expected.data import day_of, grouped
+from tests.expected.data import calendar, day_of, grouped, symbol_day
 from tests.expected.features import column, sma
 from tests.expected.quality import broken_rules
 
@@ -119,3 +119,13 @@ def candle_anomaly_scores(data, result):
     assert_same_rows([row[:2] for row in result], keys)
     for *_, score, main_signal, is_anomaly in result:
         assert math.isfinite(score) and main_signal and is_anomaly == (score > 6)
+
+
+def store_folder_audit(data, result):
+    raw, listed = grouped(data.current.values(), symbol_day), data.parquet_days("features")
+    wanted = []
+    for key in set(raw) | {(symbol, day) for symbol, feed in data.runnable.items() for day in calendar(feed)}:
+        rows = len(raw.get(key, []))
+        features = rows if key in listed else 0
+        wanted.append((*key, rows, features, rows > 0, features > 0, "none" if features else "features" if rows else "fetch"))
+    assert_same_rows([(*row[:4], row[4] > 0, row[5] > 0, row[6]) for row in result], wanted)

@@ -4,6 +4,7 @@ from itertools import pairwise
 
 from tests.expected.data import HOUR, by_symbol, fields_of, grouped, symbol_day
 from tests.expected.features import column, ema, macd, momentum, per_candle, sma
+from tests.expected.ingestion import saved_days
 from tests.expected.store import rolled_up
 
 
@@ -11,6 +12,17 @@ def live_ingest_job(data):
     return [(*symbol_day(row), *fields_of(row)) for row in (data.current | data.live).values()]
 
 
+def concurrent_collection_job(data):
+    saved = saved_days(data)
+    origins = {
+        "stored": [row for row in data.current.values() if symbol_day(row) not in saved],
+        "backfill": [row for rows in saved.values() for row in rows],
+        "live": data.live.values(),
+    }
+    store = {(row.symbol, row.open_time): (row, origin) for origin, rows in origins.items() for row in rows}
+    return [(*symbol_day(row), *fields_of(row), origin) for row, origin in store.values()]
+
+
 def stream_closed_candles(data):
     return [(row.msg_seq, row.symbol, row.sent_time, *fields_of(row.candle)) for row in data.messages if row.closed]
 

@@ -2,8 +2,8 @@
 
 from datetime import timedelta
 
-from tests.expected.data import YESTERDAY, fields_of, grouped, micros, symbol_day
-from tests.expected.features import standard_set
+from tests.expected.data import DAY, YESTERDAY, day_of, fields_of, grouped, known, micros, symbol_day
+from tests.expected.features import column, ema, momentum, sma, standard_set
 from tests.expected.ingestion import pending_features, saved_days
 
 
@@ -86,3 +86,24 @@ def daily_run(data):
     saved = saved_days(data)
     days = current_days(data) | saved
     return feature_rows(days, set(saved) | pending_days(data) | yesterdays(days))
+
+
+def corrected_feature_days(data):
+    new = {(row.symbol, row.open_time): row for page in data.pages for row in known(page.rows or [])}
+    same = {key for key, row in data.current.items() if key in new and fields_of(row) == fields_of(new[key])}
+    changed = {symbol_day(row) for key, row in new.items() if key not in same}
+    return changed | ({(symbol, day + timedelta(1)) for symbol, day in changed} & set(current_days(data)))
+
+
+def interval_lookback_features(data):
+    for feed in (feed for feed in data.feeds if feed.step and feed.usable):
+        series, back = data.series.get(feed.symbol, []), feed.longest * feed.step // DAY + 1
+        for day in {day_of(row.open_time) for row in series}:
+            loaded = [row for row in series if 0 <= (day - day_of(row.open_time)).days <= back]
+            features = {name: values for name, values in standard_set(loaded).items() if name[:3] not in "SMA EMA MMT"}
+            features |= {f"SMA_{n}": sma(column(loaded), n) for n in feed.ma_windows}
+            features |= {f"EMA_{n}": ema(column(loaded), n) for n in feed.ma_windows}
+            features |= {f"MMT_{n}": momentum(column(loaded), n) for n in feed.momentum_windows}
+            for name, values in features.items():
+                own = ((row, value) for row, value in zip(loaded, values) if day_of(row.open_time) == day)
+                yield from ((feed.symbol, day, row.open_time, back, name, value) for row, value in own)

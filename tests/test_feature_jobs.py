@@ -3,12 +3,18 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.expected.data import DAY, HOUR, day_of
 from tests.helpers import candle_frame, data_files
 from tests.odd_tables import START, bar
+from wickwork.jobs.audit import audit_folders
 from wickwork.jobs.features import FeatureJobs
+from wickwork.jobs.feed_features import FeedFeatureJob
+from wickwork.jobs.upsert import upsert_candles
+from wickwork.sources.day_table import DayTable
+from wickwork.sources.feeds import make_feeds
 from wickwork.sources.raw_store import RawStore
 
 DAYS = [day_of(START + days * DAY) for days in range(4)]
@@ -70,3 +76,63 @@ def test_bad_windows_and_missing_columns_are_refused(spark, tmp_path):
         FeatureJobs(spark, candle_frame(spark), tmp_path, [5, 0])
     with pytest.raises(KeyError, match="close"):
         FeatureJobs(spark, candle_frame(spark).drop("close"), tmp_path)
+
+
+def test_a_correction_outdates_its_day_and_the_next(spark, raw, tmp_path):
+    jobs = FeatureJobs(spark, raw.root, tmp_path / "features", [3], [2])
+    jobs.catch_up()
+    upsert_candles(raw, candle_frame(spark, A=[bar(START + 23 * HOUR, 99.0, HOUR)]).drop("write_seq"))
+    assert sorted(rows_of(jobs.catch_up())) == [("A", DAYS[0]), ("A", DAYS[1])]
+    assert jobs.read().where("SMA_3 > 30").count() == 3 and jobs.catch_up().isEmpty()
+
+
+def test_unfinished_writes_are_refused_in_the_store_and_finished_in_the_feature_table(spark, raw, tmp_path, monkeypatch):
+    def stopped_in_the_swap(job):
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(DayTable, "_swap_in", lambda *arguments: 1 / 0)
+            job()
+
+    jobs = FeatureJobs(spark, raw.root, tmp_path / "features", [3], [2])
+    jobs.refresh_yesterday(DAYS[3])
+    stopped_in_the_swap(lambda: raw.load(candle_frame(spark, C=hourly(2, 1))))
+    with pytest.raises(RuntimeError, match="unfinished"):
+        jobs.catch_up()
+    raw.recover()
+    stopped_in_the_swap(jobs.catch_up)
+    assert jobs.catch_up().isEmpty()
+    assert jobs.read().count() == jobs.read().select("symbol", "open_time").distinct().count() == 5 * 24
+
+
+def test_each_feed_gets_its_own_windows_and_enough_days_to_fill_them(spark, raw, tmp_path):
+    raw.load(candle_frame(spark, A=hourly(-9, 9)))
+    own_windows = F.expr("if(symbol = 'A', array(200), array(2))")
+    feeds = make_feeds(spark, ["A", "B"], "1h", DAYS[0], DAYS[3]).withColumn("ma_windows", own_windows)
+    job = FeedFeatureJob(feeds, raw.root, tmp_path / "features")
+    for _ in range(2):
+        job.compute_days(raw.read([DAYS[2]]))
+    averages = job.read().where("feature LIKE 'SMA%'").groupBy("symbol", "feature").agg(F.count("feature_value"))
+    assert sorted(rows_of(averages)) == [("A", "SMA_200", 24), ("B", "SMA_2", 23)]
+
+
+def test_an_audit_finds_damaged_and_foreign_files_and_its_worklist_mends_them(spark, raw, tmp_path):
+    root, feeds = tmp_path / "features", make_feeds(spark, ["A"], "1h", DAYS[0], DAYS[2])
+    jobs = FeatureJobs(spark, raw.root, root, [3], [2])
+    jobs.catch_up()
+    sound = audit_folders(feeds, raw.root, root, tmp_path / "report")
+    assert sound.problem_files.isEmpty() and rows_of(sound.days.select("pending").distinct()) == [("none",)]
+
+    # The files are damaged on purpose.
+    (emptied,), (cut_off,), (deleted,) = map(data_files, (raw.root, root, root), DAYS[:3])
+    emptied.write_bytes(b"")
+    cut_off.write_bytes(cut_off.read_bytes()[:-20])
+    deleted.unlink()
+    for name in ("notes.txt", "upload.tmp"):
+        deleted.with_name(name).write_text("no candles")
+    audit = audit_folders(feeds, raw.root, root, tmp_path / "report")
+    assert sorted(row.kind for row in audit.problem_files.collect()) == ["damaged", "damaged", "stray", "temporary"]
+    assert rows_of(audit.worklist("fetch")) == [("A", DAYS[0])]
+    assert sorted(rows_of(audit.worklist("features"))) == [("A", DAYS[1]), ("A", DAYS[2]), ("B", DAYS[2])]
+
+    jobs.table.clear(audit.damaged_partitions(jobs.table))
+    jobs.compute_days(audit.worklist("features"))
+    assert jobs.read().count() == 4 * 24

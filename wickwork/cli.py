@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickwork import schema
 from wickwork.features.standard import MA_WINDOWS, MINUTE_BARS_PER_DAY, MOMENTUM_WINDOWS
+from wickwork.jobs.audit import audit_folders
 from wickwork.jobs.backfill import backfill_symbols
 from wickwork.jobs.compaction import compact_store
 from wickwork.jobs.daily import run_daily
 from wickwork.jobs.features import FeatureJobs
+from wickwork.jobs.feed_features import FeedFeatureJob
 from wickwork.jobs.transfer import export_candles, import_archive
 from wickwork.operators.versions import current_candles
 from wickwork.plans.registry import all_queries
 from wickwork.session import build_session
 from wickwork.sources.archive import write_archive
+from wickwork.sources.feeds import DEFAULT_ZONE
 from wickwork.sources.history import PageSource, RecordedPages
 from wickwork.sources.history_service import ServicePages, http_fetch
 from wickwork.sources.raw_store import RawStore
@@ -62,8 +65,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fetch the days that the raw store lacks for some symbols."""
-    source = _page_source(spark, args)
-    return backfill_symbols(spark, args.symbols, args.interval, args.start, args.end, args.raw, source, args.type).days
+    wanted = args.symbols, args.interval, args.start, args.end
+    return backfill_symbols(spark, *wanted, args.raw, _page_source(spark, args), args.type, args.zone).days
 
 
 def _features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -76,9 +79,20 @@ def _features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return jobs.run_nightly(args.today, _listing(spark, args))
 
 
+def _feed_features(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compute features with each feed's own windows, and a lookback that follows its interval."""
+    job = FeedFeatureJob(_feeds(spark, args), args.raw, args.features)
+    job.compute_days(job.raw.versions(args.days))
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Tell from the files of a raw store and a feature table which days are pending, and list the problem files."""
+    return audit_folders(_feeds(spark, args), args.raw, args.features, args.report).days.where("pending <> 'none'")
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Backfill all feeds, then bring the features up to date."""
-    feeds = spark.read.schema(schema.FEEDS).parquet(args.feeds)
+    feeds = _feeds(spark, args)
     windows = {name: getattr(args, name) for name in ("ma_windows", "momentum_windows", "bars_per_day")}
     source, listing = _page_source(spark, args), _listing(spark, args)
     return run_daily(feeds, source, args.today, args.raw, args.features, listing, **windows).computed_days
@@ -94,7 +108,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Remove superseded rows from the raw store, and move misfiled ones."""
+    """Remove superseded rows from the raw store, move misfiled ones, and fold the live candles in."""
     return compact_store(RawStore(spark, args.raw)).where("changed")
 
 
@@ -112,6 +126,10 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
         export_candles(current_candles(stored), args.target, args.type)
 
 
+def _feeds(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.read.schema(schema.FEEDS).parquet(args.feeds)
+
+
 def _page_source(spark: SparkSession, args: argparse.Namespace) -> PageSource:
     if args.pages:
         return RecordedPages(spark.read.schema(schema.HISTORY_PAGES).parquet(args.pages))
@@ -124,7 +142,9 @@ def _listing(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 
 def _parser() -> argparse.ArgumentParser:
     today = datetime.now(UTC).date()
-    raw, typed, fetching, computing = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    raw, features, feeds, typed, fetching, computing = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    features.add_argument("--features", required=True, help="root of the feature table")
+    feeds.add_argument("--feeds", required=True, help="table of feeds")
     raw.add_argument("--raw", required=True, help="root of the raw store")
     typed.add_argument("--type", choices=schema.FILE_TYPES, default="parquet", help="file type")
 
@@ -133,9 +153,8 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--pages", help="table of recorded attempts to answer from instead")
     fetching.add_argument("--connections", type=int, default=4, help="most calls at a time")
 
-    computing.add_argument("--features", required=True, help="root of the feature table")
     computing.add_argument("--today", type=date.fromisoformat, default=today)
-    computing.add_argument("--listing", help="table of day files to find pending days by, instead of row counts")
+    computing.add_argument("--listing", help="table of day files to find pending days by, instead of fingerprints")
     computing.add_argument("--ma-windows", type=int, nargs="+", default=MA_WINDOWS)
     computing.add_argument("--momentum-windows", type=int, nargs="+", default=MOMENTUM_WINDOWS)
     computing.add_argument("--bars-per-day", type=int, default=MINUTE_BARS_PER_DAY, help="sizes the lookback")
@@ -158,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--interval", default="1m")
     backfill.add_argument("--start", type=date.fromisoformat, default=HISTORY_START)
     backfill.add_argument("--end", type=date.fromisoformat, default=today)
+    backfill.add_argument("--zone", default=DEFAULT_ZONE, help="time zone of the store's days")
 
     stream = add("stream", _stream)
     stream.add_argument("job", choices=LIVE_JOBS)
@@ -167,8 +187,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--drain", action="store_true", help="stop once all landed messages are read")
 
-    add("features", _features, raw, computing).add_argument("task", choices=["catch-up", "yesterday", "nightly"])
-    add("daily", _daily, raw, fetching, computing).add_argument("--feeds", required=True, help="table of feeds")
+    tasks = ["catch-up", "yesterday", "nightly"]
+    add("features", _features, raw, features, computing).add_argument("task", choices=tasks)
+    by_feed = add("feed-features", _feed_features, raw, features, feeds)
+    by_feed.add_argument("--days", type=date.fromisoformat, nargs="+", help="days to compute; by default all")
+    add("daily", _daily, raw, features, feeds, fetching, computing)
+    add("audit", _audit, raw, features, feeds).add_argument("--report", required=True, help="table of problem files")
     add("compact", _compact, raw)
     add("import", _import, raw, typed).add_argument("archive", help="folder with one subfolder per year")
     export = add("export", _export, raw, typed)

@@ -104,9 +104,9 @@ class Series:
         """Add columns that depend on their own row only."""
         return self._changed(lambda rows, partition: rows.withColumns(dict(columns)))
 
-    def with_attributes(self, table: DataFrame) -> Self:
-        """Add the columns of a table with one row per series. A series that it doesn't list is dropped."""
-        return self._changed(lambda rows, partition: lookup(rows, table, self.keys))
+    def with_attributes(self, table: DataFrame, by: Sequence[str] = ()) -> Self:
+        """Add the columns of a table that is unique by the keys, or ``by`` some of them. Unlisted series are dropped."""
+        return self._changed(lambda rows, partition: lookup(rows, table, by or self.keys))
 
     def windowed(self, *steps: WindowStep, before: int = 0, after: int = 0) -> Self:
         """Add window expressions that together reach at most ``before`` rows back and ``after`` rows ahead.

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickwork.analytics import comovement, feature_checks, market, risk, signals
+from wickwork.analytics import backtest, comovement, feature_checks, market, risk, signals
 from wickwork.features import standard_pipeline
 from wickwork.operators.series import candle_series
 from wickwork.sources.tables import Tables
@@ -82,3 +82,8 @@ def window_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def warmup_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Where a one-day warm-up leaves the 200-bar exponential average off its whole-history value."""
     return feature_checks.restart_drift(Tables(spark, folder).candles)
+
+
+def strategy_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How a long-or-flat strategy on each pair of the production averages fares after fees, against simply holding."""
+    return backtest.backtest_crossovers(Tables(spark, folder).candles)

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.folders import scratch_folder
+from wickwork.jobs.collection import collect_together
 from wickwork.operators.versions import current_candles
+from wickwork.sources.history import RecordedPages
+from wickwork.sources.raw_store import RawStore
 from wickwork.sources.tables import Tables
 from wickwork.streaming.candles import ClosedCandleLog, HourlyCandles, LiveIngest, PriceBoard
 from wickwork.streaming.features import LiveFeatures
@@ -20,6 +23,14 @@ def live_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     return job.drain(replay(tables.live_messages))
 
 
+def concurrent_collection_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill a store of the current candles while the live stream writes to it, and tell where each candle is from."""
+    tables, store = Tables(spark, folder), RawStore(spark, scratch_folder(spark, "collection") / "raw")
+    store.load(current_candles(tables.candles))
+    pages = RecordedPages(tables.history_pages)
+    return collect_together(tables.feeds, pages, replay(tables.live_messages), store.root, tables.stored_files)
+
+
 def stream_closed_candles(spark: SparkSession, folder: str) -> DataFrame:
     """Log every delivered version of every closed candle, each once."""
     return _replayed(ClosedCandleLog, spark, folder)

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.features.standard import MA_WINDOWS, MOMENTUM_WINDOWS, lookback_days
 from wickwork.folders import scratch_folder
+from wickwork.jobs.audit import audit_folders
 from wickwork.jobs.daily import run_daily
 from wickwork.jobs.features import FeatureJobs, with_lookback
+from wickwork.jobs.feed_features import FeedFeatureJob
+from wickwork.jobs.upsert import fetched_candles, upsert_candles
 from wickwork.jobs.worklists import days_to_compute, in_working_order, lookback_report, outdated_features
 from wickwork.operators.versions import current_candles, keep_last
 from wickwork.plans import TODAY
 from wickwork.schema import SYMBOL_DAY
+from wickwork.sources.catalog import day_files
 from wickwork.sources.history import RecordedPages
+from wickwork.sources.pages import decode_pages
 from wickwork.sources.raw_store import CandleTable, RawStore
 from wickwork.sources.tables import Tables
 
@@ -66,6 +71,35 @@ def outdated_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read()
 
 
+def corrected_feature_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the fetched history into a store whose features are up to date, and return the days that are recomputed.
+
+    No listing is needed: the catch-up finds the corrected days, and those that warm up on them, by fingerprints.
+    """
+    tables, root = Tables(spark, folder), scratch_folder(spark, "corrections")
+    store, jobs = RawStore(spark, root / "raw"), FeatureJobs(spark, root / "raw", root / "features")
+    store.load(current_candles(tables.candles))
+    jobs.catch_up()
+    upsert_candles(store, fetched_candles(decode_pages(tables.history_pages, root / "decoded")))
+    return jobs.catch_up()
+
+
+def interval_lookback_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Compute and store every day's features with its feed's own windows and lookback, and return them one by one."""
+    tables = Tables(spark, folder)
+    job = FeedFeatureJob(tables.feeds, tables.candles, scratch_folder(spark, "features").path)
+    job.compute_days()
+    return job.read()
+
+
+def store_folder_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the current candles and the features of the listed days, then judge each symbol-day by those two folders."""
+    tables, root = Tables(spark, folder), scratch_folder(spark, "audit")
+    RawStore(spark, root / "raw").load(current_candles(tables.candles))
+    FeatureJobs(spark, root / "raw", root / "features").compute_days(day_files(tables.stored_files, "features"))
+    return audit_folders(tables.feeds, root / "raw", root / "features", root / "problem_files").days
+
+
 def nightly_feature_run(spark: SparkSession, folder: str, today: date = TODAY) -> DataFrame:
     """Run the catch-up and then yesterday into one feature table, and report what it holds."""
     tables = Tables(spark, folder)
