@@ -1,4 +1,5 @@
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -23,7 +24,9 @@ def corpus():
 
     texts = [" ".join(patch() + patch() + patch()) for _ in range(80)]
     texts += ["\n".join(edited(source, seed, 12)) for seed in range(8)]
-    texts += [" ".join((prose(period, period) * 40)[: period + extra]) for period in range(1, 25) for extra in (19, 20)]
+    for period, extra in product(range(1, 25), (19, 20, 23)):
+        cycle = [f"w{period}-{extra}-{place % period}" for place in range(period + extra)]
+        texts += [" ".join(cycle), " ".join([*prose(rng.random(), 9), *map(str.upper, cycle), *prose(rng.random(), 9)])]
     texts += [" ".join(rng.choices("ab", k=1500)) for _ in range(3)] + odd_texts() + [text_of("long", 100_000)]
     rng.shuffle(texts)
     return list(enumerate(texts, -5))

@@ -86,7 +86,8 @@ def _factors(docs: DataFrame, width: int) -> DataFrame:
 
 def _reference_blocks(texts: DataFrame, width: int) -> DataFrame:
     """The stretches of windows whose minimizers occur more than once, cut into blocks: ``doc_id, start, text``."""
-    runs = texts.mapInArrow(
+    # The sort gives a retried task the same batches, and so the same keys, whatever order its rows come in.
+    runs = texts.sortWithinPartitions("doc_id").mapInArrow(
         lambda batches: _minimizer_runs(batches, width), "key long, doc_id long, start int, length int, shared boolean"
     )
     shared = runs.withColumn("shared", F.col("shared") | (F.count("*").over(Window.partitionBy("key")) > 1))
@@ -121,7 +122,7 @@ def _links_to_earlier_blocks(blocks: DataFrame, width: int) -> DataFrame:
 
 
 def _minimizer_runs(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Runs of consecutive windows that have the same minimizer; ``shared`` if the batch itself holds it twice."""
+    """Runs of consecutive windows that have the same minimizer; ``shared`` if the batch itself may hold it twice."""
     gram = max(2 * width // 5, 1)
     grams_per_window = width - gram + 1
     for batch in text_slices(batches):
@@ -129,29 +130,42 @@ def _minimizer_runs(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[p
         owner, position = split.windows(width)
         if not len(owner):
             continue
-        least, span = gram_hashes(split.hashes, gram), 1
-        while span < grams_per_window:
-            step = min(span, grams_per_window - span)
-            least, span = np.minimum(least[:-step], least[step:]), span + step
-        first = np.flatnonzero(run_starts(owner, least[position]))
-        length = np.diff(first, append=len(owner))
-        doc_id, start = batch["doc_id"].to_numpy()[owner[first]], position[first] - split.starts[owner[first]]
-        order = np.argsort(least[position[first]])
-        minimizer = least[position[first]][order]
-        leads = run_starts(minimizer)
-        # One occurrence of a gram serves only so many windows, so a longer run holds its minimizer twice.
-        shared = ~leads | np.append(~leads[1:], False) | (length[order] > grams_per_window)
+        grams = gram_hashes(split.hashes, gram)
+        minimizer = _sliding_minimum(grams, grams_per_window)[position]
+        first = np.flatnonzero(run_starts(owner, minimizer))
+        order = np.argsort(minimizer[first])
+        length = np.diff(first, append=len(owner))[order]
+        owner, position, minimizer = (values[first[order]] for values in (owner, position, minimizer))
+        doc_id, leads = batch["doc_id"].to_numpy()[owner], run_starts(minimizer)
+        in_another_run = ~leads | np.append(~leads[1:], False)
         yield pa.record_batch(
             {
-                "key": _shuffle_keys(minimizer, leads, doc_id[order], start[order]),
-                "doc_id": doc_id[order],
-                "start": start[order].astype(np.int32),
-                "length": length[order].astype(np.int32),
-                "shared": shared,
+                "key": _shuffle_keys(minimizer, leads, doc_id, position),
+                "doc_id": doc_id,
+                "start": (position - split.starts[owner]).astype(np.int32),
+                "length": length.astype(np.int32),
+                "shared": in_another_run | _may_repeat_itself(grams, position, length, grams_per_window),
             }
         )
 
 
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _may_repeat_itself(grams: np.ndarray, start: np.ndarray, length: np.ndarray, usual_length: int) -> np.ndarray:
+    """Whether two windows of one run could be equal. They would begin with the same gram, less than its length apart."""
+    comes_again = np.zeros(len(grams), bool)
+    for distance in range(1, usual_length):
+        comes_again[:-distance] |= grams[:-distance] == grams[distance:]
+    before = np.append(0, np.cumsum(comes_again))
+    return (length > usual_length) | (before[start + length] > before[start])
+
+
 def _windows(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The windows of some blocks, with their source if the batch itself holds an earlier one."""
     for batch in text_slices(batches):
