@@ -6,6 +6,8 @@ The tables are ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (``d
 
 import logging
 import os
+from collections.abc import Callable
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def sql_of(query: Callable) -> str:
+    """The statement, in DuckDB's dialect, that lies beside a query whose result SQL can express."""
+    return (files(__package__) / f"{query.__name__}.sql").read_text("utf-8")
+
+
+def standard_vocabulary(tokenizer_dir: str | None = None) -> ProvenVocabulary:
+    """The byte-level BPE of 50,000 tokens in a folder of tokenizers, by default in ``$TOKENIZER_DIR``."""
+    return ProvenVocabulary.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
 def standard_mixture(docs: DataFrame) -> Mixture:
     """Sources weigh 3, 1 and 2 in turn and share 150% of the corpus, none for more than two epochs."""
     return Mixture(docs, repeating_weights(docs, (3, 1, 2)), scale=1.5, max_epochs=2)
@@ -93,9 +105,8 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each text's size in bytes and in tokens of the tokenizer in ``$TOKENIZER_DIR``, and whether it fits a context."""
-    vocabulary = ProvenVocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    return count_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary).select(
+    """Each text's size in bytes and in tokens of the standard vocabulary, and whether it fits a context."""
+    return count_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), standard_vocabulary()).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
         "n_tokens",

@@ -6,7 +6,8 @@ shard into one of its halves. A shard's number is its prefix behind a leading on
 
 A row weighs the UTF-8 bytes of its text (none if null) and eight for its id. A row that is over the limit by itself
 gets a shard of its own. Rows with the same ``doc_id`` and text stay together, unless they would overfill a shard; then
-they are numbered and spread. An empty table has no shards, and empty buckets are left out.
+they are numbered, and spread by a hash of all their columns and that number. An empty table has no shards,
+and empty buckets are left out.
 """
 
 from pyspark.sql import Column, DataFrame, Window
