@@ -127,5 +127,6 @@ def store_folder_audit(data, result):
     for key in set(raw) | {(symbol, day) for symbol, feed in data.runnable.items() for day in calendar(feed)}:
         rows = len(raw.get(key, []))
         features = rows if key in listed else 0
-        wanted.append((*key, rows, features, rows > 0, features > 0, "none" if features else "features" if rows else "fetch"))
+        pending = "none" if features else "features" if rows else "fetch"
+        wanted.append((*key, rows, features, rows > 0, features > 0, pending))
     assert_same_rows([(*row[:4], row[4] > 0, row[5] > 0, row[6]) for row in result], wanted)

@@ -51,7 +51,8 @@ def statuses(result):
 def test_a_second_run_fetches_only_what_the_first_left(spark, tmp_path, caplog):
     first = backfill_symbols(spark, ["abc"], "1m", DAYS[0], DAYS[4], tmp_path, service([1440, 1426, 1425, 0, None]))
     assert statuses(first) == ["complete 1440", "complete 1426", "incomplete 1425", "no_data 0", "failed 0"]
-    assert all(f"{status}: 1, all listed in {tmp_path}" in caplog.text for status in ("incomplete", "no_data", "failed"))
+    for status in ("incomplete", "no_data", "failed"):
+        assert f"{status}: 1, all listed in {tmp_path}/last_backfill" in caplog.text
     assert sorted(rows_of(spark.read.parquet(f"{tmp_path}/last_backfill").select("day"))) == [(day,) for day in DAYS]
     finished = data_files(tmp_path, DAYS[0])
 

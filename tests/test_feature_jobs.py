@@ -86,7 +86,7 @@ def test_a_correction_outdates_its_day_and_the_next(spark, raw, tmp_path):
     assert jobs.read().where("SMA_3 > 30").count() == 3 and jobs.catch_up().isEmpty()
 
 
-def test_unfinished_writes_are_refused_in_the_store_and_finished_in_the_feature_table(spark, raw, tmp_path, monkeypatch):
+def test_catch_up_refuses_a_half_written_store_and_finishes_its_own_stopped_run(spark, raw, tmp_path, monkeypatch):
     def stopped_in_the_swap(job):
         with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
             patch.setattr(DayTable, "_swap_in", lambda *arguments: 1 / 0)

@@ -100,7 +100,7 @@ def test_a_symbol_with_few_candles_is_judged_by_the_pooled_prior(spark):
 def test_a_fit_converges_or_says_that_it_did_not(spark, tmp_path, caplog):
     rows = spark.range(1, 500).selectExpr("double(id) AS x", "if(id % 20 = 0, 1e6, 2.0D * id) AS y")
     shapes = rows.selectExpr(
-        "string(x) AS symbol", "DATE '2026-01-01' AS day", "x / 1e4 AS direction", "sin(x) AS jumpiness", "0D AS stillness"
+        "string(x) AS symbol", "current_date AS day", "x / 1e4 AS direction", "sin(x) AS jumpiness", "0D AS stillness"
     )
     candles = candle_frame(spark, A=priced(np.random.default_rng(0).normal(0, 0.01, 300)))
     for limit, warnings in ((200, 0), (1, 3)):

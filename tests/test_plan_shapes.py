@@ -35,7 +35,8 @@ def test_a_long_series_is_shuffled_by_block(strained, odd):
 
 def test_json_is_parsed_once(spark, odd):
     pages = Tables(spark, odd.folder).history_pages
-    for rows in (page_rows(pages).where("is_good"), page_summaries(pages), ingestion.live_message_decode(spark, odd.folder)):
+    messages = ingestion.live_message_decode(spark, odd.folder)
+    for rows in (page_rows(pages).where("is_good"), page_summaries(pages), messages):
         assert physical_plan(rows).count("from_json") == 1
 
 
@@ -50,7 +51,12 @@ def test_a_range_of_days_reaches_the_parquet_reader(spark, odd):
 
 @pytest.mark.parametrize(
     "query",
-    [schedule.feature_catchup_job, schedule.nightly_feature_run, schedule.outdated_feature_refresh, schedule.lookback_expand],
+    [
+        schedule.feature_catchup_job,
+        schedule.nightly_feature_run,
+        schedule.outdated_feature_refresh,
+        schedule.lookback_expand,
+    ],
 )
 def test_the_feature_jobs_scan_only_the_times_that_they_need(spark, odd, monkeypatch, query):
     loaded = []

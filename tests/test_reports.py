@@ -15,12 +15,18 @@ FEEDS = [
     for place in range(25)
 ]
 REQUEST = {"fetch_id": 1, "symbol": "A", "bar_interval": "1m", "start_time": START, "end_time": START + 99}
-PAGE = {"fetched_at": moment(START), "http_status": 200, "body": json.dumps([[START + at] + ["x"] * 11 for at in range(25)])}
+BAD_ROWS = [[START + at] + ["x"] * 11 for at in range(25)]
+PAGE = {"fetched_at": moment(START), "http_status": 200, "body": json.dumps(BAD_ROWS)}
 
 
 @pytest.mark.parametrize(
     "query",
-    [features.feed_window_features, quality.local_day_partitions, ingestion.backfill_job, ingestion.history_page_decode],
+    [
+        features.feed_window_features,
+        quality.local_day_partitions,
+        ingestion.backfill_job,
+        ingestion.history_page_decode,
+    ],
 )
 def test_all_of_many_rejects_are_reported(spark, tmp_path, caplog, query):
     assert query(spark, str(write_tables(tmp_path, feeds=FEEDS, history_pages=[REQUEST | PAGE]))).isEmpty()

@@ -35,7 +35,8 @@ def backtest_crossovers(candles: DataFrame, windows: Sequence[int] = MA_WINDOWS,
 
     # Equity is a running product, so its logarithm is a running sum.
     def step(pair: str) -> Column:
-        return F.expr(f"if(was_long_{pair}, log_return, 0) + if(long_{pair} != was_long_{pair}, {math.log1p(-fee)}D, 0)")
+        paid = f"if(long_{pair} != was_long_{pair}, {math.log1p(-fee)}D, 0)"
+        return F.expr(f"if(was_long_{pair}, log_return, 0) + {paid}")
 
     def result(pair: str) -> Column:
         equity = F.col(f"equity_{pair}")

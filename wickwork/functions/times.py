@@ -72,7 +72,7 @@ def may_lie_in(time: str, ranges: Iterable[tuple[int, int]]) -> Column:
     """
     ranges = sorted(ranges)
     starts, ends = [start for start, _ in ranges], list(accumulate((end for _, end in ranges), max))
-    gaps = {place: starts[place] - ends[place - 1] for place in range(1, len(ranges)) if starts[place] > ends[place - 1]}
+    gaps = {place: start - end for place, (start, end) in enumerate(zip(starts[1:], ends), 1) if start > end}
     cuts = sorted({0, *sorted(gaps, key=gaps.get, reverse=True)[: _MOST_PUSHED_RANGES - 1], len(ranges)})
     kept = (F.expr(f"{time} >= {starts[first]} AND {time} < {ends[last - 1]}") for first, last in pairwise(cuts))
     return reduce(operator.or_, kept, F.lit(False))

@@ -48,7 +48,7 @@ class Audit:
 
     def damaged_partitions(self, table: DayTable) -> list[Partition]:
         """What to ``clear`` in a table before its days are fetched or computed again."""
-        damaged = self.problem_files.where((F.col("kind") == "damaged") & F.col("path").startswith(table.folder / "year="))
+        damaged = self.problem_files.where("kind = 'damaged'").where(F.col("path").startswith(table.folder / "year="))
         day, bucket = (F.regexp_extract("path", rf".*/{name}=([^/]+)/", 1) for name in Partition._fields)
         places = damaged.select(day.cast("date"), F.zeroifnull(bucket.try_cast("int"))).distinct()
         return [Partition(*place) for place in places.collect()]
@@ -57,7 +57,7 @@ class Audit:
 def audit_folders(feeds: DataFrame, raw_root: str, feature_root: str, report_root: str) -> Audit:
     """Tell for every stored or wanted symbol-day its rows and bytes in both folders, and which work is pending.
 
-    A partition with an empty or cut-off file counts as holding nothing. All problem files are listed at ``report_root``.
+    A partition with an empty or cut-off file counts as holding nothing. Problem files are listed at ``report_root``.
     """
     spark = feeds.sparkSession
     tables = {
@@ -111,12 +111,14 @@ def _classified_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
         .otherwise("stray")
     )
     path = F.concat(F.lit(f"{location}/"), "file_path")
-    return list_files(spark, root).withColumn("whole", whole).select(path.alias("path"), kind.alias("kind"), "size_bytes")
+    files = list_files(spark, root).withColumn("whole", whole)
+    return files.select(path.alias("path"), kind.alias("kind"), "size_bytes")
 
 
 def _rows_by_file(table: DayTable) -> DataFrame:
     counts = table.read_by_file().groupBy(*SYMBOL_DAY, "_metadata.file_path").count()
-    return counts.withColumn("path", F.concat(F.lit(table.folder.path), F.regexp_extract("file_path", ".*(/year=.*)", 1)))
+    below_table = F.regexp_extract("file_path", ".*(/year=.*)", 1)
+    return counts.withColumn("path", F.concat(F.lit(table.folder.path), below_table))
 
 
 def _parent() -> Column:

@@ -61,13 +61,14 @@ class FeedFeatureJob:
         return self.table.read().select(*SYMBOL_DAY, "open_time", "lookback_days", cells)
 
     def _with_lookback(self, targets: DataFrame) -> DataFrame:
-        """Every stored row once for each ``target`` day that loads it. A lookback may be far longer than the history."""
+        """Every stored row once for each ``target`` day that loads it. A lookback may be longer than any history."""
         reaches = targets.groupBy("day").agg(F.max("lookback_days")).collect()
-        rows = self.raw.versions_within([(day - timedelta(min(back, (day - date.min).days)), day) for day, back in reaches])
+        ranges = [(day - timedelta(min(back, (day - date.min).days)), day) for day, back in reaches]
+        rows = self.raw.versions_within(ranges)
         by_symbol = targets.groupBy("symbol", "lookback_days").agg(F.collect_list("day").alias("targets"))
         readers = F.filter("targets", lambda target: F.date_diff(target, "day").between(0, F.col("lookback_days")))
-        days = rows.select(*SYMBOL_DAY).distinct().join(by_symbol, "symbol").select(*SYMBOL_DAY, readers.alias("targets"))
-        loaded = lookup(rows, materialize(days, "readers"), SYMBOL_DAY)
+        days = rows.select(*SYMBOL_DAY).distinct().join(by_symbol, "symbol")
+        loaded = lookup(rows, materialize(days.select(*SYMBOL_DAY, readers.alias("targets")), "readers"), SYMBOL_DAY)
         return loaded.withColumn("target", F.explode("targets")).drop("targets")
 
 

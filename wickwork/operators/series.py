@@ -105,7 +105,7 @@ class Series:
         return self._changed(lambda rows, partition: rows.withColumns(dict(columns)))
 
     def with_attributes(self, table: DataFrame, by: Sequence[str] = ()) -> Self:
-        """Add the columns of a table that is unique by the keys, or ``by`` some of them. Unlisted series are dropped."""
+        """Add the columns of a table that is unique by the keys, or ``by`` some. Unlisted series are dropped."""
         return self._changed(lambda rows, partition: lookup(rows, table, by or self.keys))
 
     def windowed(self, *steps: WindowStep, before: int = 0, after: int = 0) -> Self:

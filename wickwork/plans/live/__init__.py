@@ -24,7 +24,7 @@ def live_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def concurrent_collection_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill a store of the current candles while the live stream writes to it, and tell where each candle is from."""
+    """Backfill a store of the current candles while the live stream writes to it, and tell each candle's origin."""
     tables, store = Tables(spark, folder), RawStore(spark, scratch_folder(spark, "collection") / "raw")
     store.load(current_candles(tables.candles))
     pages = RecordedPages(tables.history_pages)

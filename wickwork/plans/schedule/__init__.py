@@ -93,7 +93,7 @@ def interval_lookback_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_folder_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the current candles and the features of the listed days, then judge each symbol-day by those two folders."""
+    """Store the current candles and the features of the listed days, then judge each day by those two folders."""
     tables, root = Tables(spark, folder), scratch_folder(spark, "audit")
     RawStore(spark, root / "raw").load(current_candles(tables.candles))
     FeatureJobs(spark, root / "raw", root / "features").compute_days(day_files(tables.stored_files, "features"))

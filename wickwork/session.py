@@ -9,7 +9,6 @@ from wickwork.settings import FIXED_WIDTH_BATCHES
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    **FIXED_WIDTH_BATCHES,
     # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams run the same plans for every batch. These three let them reuse the code that was compiled for it.
@@ -19,7 +18,13 @@ _DEFAULTS = {
 }
 
 
-def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("wickwork").config(map={**_DEFAULTS, **(options or {})})
+def build_session(
+    master: str | None = None, options: Mapping[str, str] | None = None, fixed_width: bool = True
+) -> SparkSession:
+    """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies.
+
+    Pass ``fixed_width=False`` for work on texts, whose batches have to be bounded by bytes as well as by rows.
+    """
+    defaults = _DEFAULTS | FIXED_WIDTH_BATCHES if fixed_width else _DEFAULTS
+    builder = SparkSession.builder.appName("wickwork").config(map={**defaults, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -57,7 +57,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
                 yield batch.filter(batch["size_bytes"].is_valid()).cast(columns)
                 for path in batch["file_path"].filter(batch["size_bytes"].is_null()).to_pylist():
                     below = FileSelector(f"{base}/{path}" if path else base, allow_not_found=True, recursive=recursive)
-                    found = [(each.path[len(base) + 1 :], each.size, each.mtime) for each in filesystem.get_file_info(below)]
+                    infos = filesystem.get_file_info(below)
+                    found = [(each.path[len(base) + 1 :], each.size, each.mtime) for each in infos]
                     yield pa.RecordBatch.from_pylist([dict(zip(columns.names, row)) for row in found], columns)
 
         return entries.mapInArrow(open_folders, STORED_FILES)

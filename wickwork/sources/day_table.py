@@ -197,7 +197,7 @@ class DayTable:
 
         def clear_one(partition: Partition) -> None:
             path = _day_folder(partition.day) + (f"/bucket={partition.bucket}" if self.buckets > 1 else "")
-            nothing.write.options(**_FORMAT_OPTIONS[self.file_type]).save(self.folder / path, self.file_type, "overwrite")
+            nothing.write.save(self.folder / path, self.file_type, "overwrite", **_FORMAT_OPTIONS[self.file_type])
 
         with ThreadPoolExecutor(_CLEARED_AT_ONCE) as pool:
             list(pool.map(clear_one, partitions))
@@ -300,7 +300,7 @@ class DayTable:
 
 
 def save_by_day(candles: DataFrame, root: str) -> DataFrame:
-    """Make ``candles`` the whole day table at ``root``, each under its UTC day, and return them as they were written."""
+    """Make ``candles`` the whole day table at ``root``, each under its UTC day, and return them as written."""
     table = DayTable(candles.sparkSession, root, record(**{field.name: field.dataType for field in candles.schema}))
     table.replace_all(candles.withColumn("day", utc_day("open_time")))
     return table.read().drop("day")
