@@ -77,7 +77,8 @@ def language_model_scores(docs, smoothing):
     def ngrams_to(tokens, end):
         return [tuple(tokens[start : end + 1]) for start in range(end, max(end - smoothing.order, -1), -1)]
 
-    seen = [gram for _, tokens, trains in texts if trains for end in range(1, len(tokens)) for gram in ngrams_to(tokens, end)]
+    training = [tokens for _, tokens, trains in texts if trains]
+    seen = [gram for tokens in training for end in range(1, len(tokens)) for gram in ngrams_to(tokens, end)]
     counts, histories = Counter(seen), Counter(gram[:-1] for gram in seen)
     total = histories[()] + smoothing.added * (sum(len(gram) == 1 for gram in counts) + 1)
     rows = []

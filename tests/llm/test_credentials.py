@@ -11,12 +11,12 @@ SECRET_KEY = "Made/Up+Key" + "xY9" * 9 + "zz"
 
 def found_in(spark, texts, **options):
     rows = sorted(scan_secrets(frame(spark, list(enumerate(texts))), **options).collect())
-    return [[(span.kind, text[span.start : span.end], span.linked) for span in row.spans] for row, text in zip(rows, texts)]
+    return [[(kind, texts[i][start:end], linked) for kind, start, end, linked in spans] for i, spans in rows]
 
 
 def test_strong_spans_equal_brute_force(spark):
     rng = random.Random(0)
-    pieces = ["token", "API_key", "Passwd", "ſecret", "=", ": ", '"', " ", "\n\n", "😀", "AKIA", "TEST1234", "00ff00ff", "."]
+    pieces = [*"token API_key Passwd ſecret = 😀 AKIA TEST1234 00ff00ff .".split(), ": ", '"', " ", "\n\n"]
     texts = odd_texts() + ["".join(rng.choices(pieces, k=120)) for _ in range(300)] + ["a" * 300_000, "token=" * 20_000]
     rows = sorted(scan_secrets(frame(spark, list(enumerate(texts)))).collect())
     found = [[tuple(span[:3]) for span in row.spans if span.kind in STRONG_KINDS] for row in rows]
@@ -25,15 +25,18 @@ def test_strong_spans_equal_brute_force(spark):
 
 
 def test_weak_candidates_need_a_complementary_part_in_their_scope(spark):
+    def linked(**parts):
+        return [(kind, value, True) for kind, value in parts.items()]
+
     cases = {
-        f"id {ACCESS}\nkey {SECRET_KEY}": [("access", ACCESS, True), ("secret_key", SECRET_KEY, True)],
+        f"id {ACCESS}\nkey {SECRET_KEY}": linked(access=ACCESS, secret_key=SECRET_KEY),
         f"{SECRET_KEY} {SECRET_KEY}": [],
         f"{ACCESS}\n \n{SECRET_KEY}": [("access", ACCESS, False)],
         "[one]\nuser = ann\n[two]\npwd = pa55!": [],
-        "pwd: 'pa55!', User: ann": [("password", "pa55!", True), ("user", "ann", True)],
+        "pwd: 'pa55!', User: ann": linked(password="pa55!", user="ann"),
         "user=ann host=db.test see https://docs.test/page": [],
-        "pg://ann:pa55!@db.test:5432/app": [("user", "ann", True), ("password", "pa55!", True), ("endpoint", "db.test:5432", True)],
-        "endpoint = https://api.test\ntoken = made-up-token": [("endpoint", "api.test", True), ("assign", "made-up-token", True)],
+        "pg://ann:pa55!@db.test:5432/app": linked(user="ann", password="pa55!", endpoint="db.test:5432"),
+        "endpoint = https://api.test\ntoken = made-up-token": linked(endpoint="api.test", assign="made-up-token"),
     }
     assert found_in(spark, list(cases)) == list(cases.values())
 

@@ -16,7 +16,9 @@ def sentences(seed, count):
     return " ".join(random.Random(seed).choices(phrases, k=count))
 
 
-@pytest.mark.parametrize(("order", "chunk_bytes", "shard_tokens"), [(3, 2**22, 10**6), (1, 900, 40_000), (4, 3000, 30_000)])
+@pytest.mark.parametrize(
+    ("order", "chunk_bytes", "shard_tokens"), [(3, 2**22, 10**6), (1, 900, 40_000), (4, 3000, 30_000)]
+)
 def test_scores_equal_brute_force_however_the_corpus_is_cut(spark, order, chunk_bytes, shard_tokens):
     texts = [sentences(seed, seed) for seed in range(70)] + odd_texts() + odd_texts()[:-1]
     docs = [(i, text, i % 4 != 0) for i, text in enumerate(texts)] + [(None, "ONE more", None), (1, texts[1], True)]

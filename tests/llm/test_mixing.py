@@ -42,4 +42,5 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, strained)
         assert abs(sum(row.size * row.copies for row in rows if row.source == source) - target) <= 20
     copies = {source: {row.copies for row in rows if row.source == source} for source in targets}
     assert copies == {"hot": {1, 2}, "small": {2}, None: {1, 2}, "light": {0, 1}, "unlisted": {0}}
-    assert Counter(row.doc_id for row in mixture.documents().collect()) == Counter({row.doc_id: row.copies for row in rows})
+    mixed = Counter(row.doc_id for row in mixture.documents().collect())
+    assert mixed == Counter({row.doc_id: row.copies for row in rows})

@@ -38,11 +38,13 @@ def test_slicing_buckets_and_shuffling_lookups_change_nothing(strained):
 def test_the_join_finds_every_unlinked_pair_within_the_radius_once(spark, chunk_errors, linked):
     rng = np.random.default_rng(1)
     signatures = np.where(rng.random((90, 24)) < 0.2, rng.integers(1, 60_000, (90, 24)), 0).astype(SYMBOL)
-    table = frame(spark, [(i, row.tobytes(), 1) for i, row in enumerate(signatures)], "doc_id long, signature binary, weight long")
+    rows = [(i, signature.tobytes(), 1) for i, signature in enumerate(signatures)]
+    table = frame(spark, rows, "doc_id long, signature binary, weight long")
     index = MultiIndex(24, 7, chunk_errors, slice_weight=4000)
     members = index.shared_buckets(table).withColumn("component", F.expr(f"IF(doc_id < {linked}, 0, doc_id)"))
     found = index.close_pairs(members, table).select("doc_id", F.explode("partners"))
-    expected = [(a, b) for a, b in combinations(range(90), 2) if (signatures[a] != signatures[b]).sum() <= 7 and b >= linked]
+    unlinked = [(a, b) for a, b in combinations(range(90), 2) if b >= linked]
+    expected = [(a, b) for a, b in unlinked if (signatures[a] != signatures[b]).sum() <= 7]
     assert len(expected) > 500 and sorted(rows_of(found)) == expected
 
 

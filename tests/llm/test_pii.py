@@ -22,7 +22,7 @@ MENTIONS = {
     "others": ["000-12-3456", "GB82 WEST 1234 5698 7654 32", 'token = "00ff00ff00ff00ff"'],
     "elsewhere": ["jo.99@mail.example.com", "Mrs. Quillfeather"],
 }
-HARMLESS = [*odd_texts(), "Version 1.2.3.4.5 of Apache License 2.0, 2024-01-15 12:30:45, pi 3.1415926535897932, std::abs"]
+HARMLESS = [*odd_texts(), "Version 1.2.3.4.5 of Apache License 2.0", "2024-01-15 12:30:45 3.1415926535897932 std::abs"]
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +86,7 @@ def test_crowded_formats_still_give_distinct_surrogates_that_are_nobody_s_value(
     values = [("ipv4", f"1.{a}.{b}.{c}") for a in range(10) for b in range(10) for c in range(10)]
     values += [("family_name", first + second) for first in "bcdfghjklmnprstvwz" for second in "aeiou"]
     one, same, other = (
-        {row.value: row.surrogate for row in assign_surrogates(frame(spark, rows, "kind string, value string"), key).collect()}
+        dict(assign_surrogates(frame(spark, rows, "kind string, value string"), key).drop("kind").collect())
         for rows, key in ((values, KEY), (values[::-1] * 2, KEY), (values[:3], b"another key"))
     )
     assert len(set(one.values())) == len(values) and not one.keys() & one.values()

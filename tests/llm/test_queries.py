@@ -99,7 +99,8 @@ def test_each_source_supplies_its_water_filled_target(result, texts):
 def test_token_counts_equal_the_library(result, texts):
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")
     counts = {i: len(tokenizer.encode(text, add_special_tokens=False)) for i, text in texts.items()}
-    assert_same_rows(result(queries.token_counts), [(i, len(texts[i].encode()), n, n > 1024) for i, n in counts.items()])
+    expected = [(i, len(texts[i].encode()), count, count > 1024) for i, count in counts.items()]
+    assert_same_rows(result(queries.token_counts), expected)
 
 
 def test_every_document_is_in_one_written_shard(result, texts):

@@ -20,7 +20,8 @@ def corpus():
 
     def patch():
         start = rng.randrange(800)
-        return source[start : start + rng.choice([5, 19, 20, 21, 35, 300])] + prose(rng.random(), rng.choice([0, 0, 1, 30]))
+        copied, own = rng.choice([5, 19, 20, 21, 35, 300]), rng.choice([0, 0, 1, 30])
+        return source[start : start + copied] + prose(rng.random(), own)
 
     texts = [" ".join(patch() + patch() + patch()) for _ in range(80)]
     texts += ["\n".join(edited(source, seed, 12)) for seed in range(8)]
@@ -37,7 +38,8 @@ def test_factors_cover_exactly_the_matching_windows(target, reference, width, ow
     reference = target if own else reference
     factors = list(long_factors(target, reference, width, 0 if own else None))
     assert all(target[at : at + size] == reference[source : source + size] for at, source, size in factors)
-    starts = [at for at in range(len(target) - width + 1) if 0 <= reference.find(target[at : at + width]) < (at if own else 99)]
+    sources = [reference.find(target[at : at + width]) for at in range(len(target) - width + 1)]
+    starts = [at for at, source in enumerate(sources) if source >= 0 and (source < at or not own)]
     covered = {place for at, _, size in factors for place in range(at, at + size)}
     assert covered == {at + step for at in starts for step in range(width)}
 
@@ -49,7 +51,7 @@ def test_removal_equals_brute_force(request, session, width):
     rows = remove_repeats(frame(request.getfixturevalue(session), docs), width).collect()
     assert {row.doc_id: brute_force.words(row.text) for row in rows} == kept
     lengths = {doc_id: len(brute_force.words(text)) for doc_id, text in docs}
-    assert all((row.n_words, row.n_words - row.n_removed) == (lengths[row.doc_id], len(kept[row.doc_id])) for row in rows)
+    assert all(row.n_words == lengths[row.doc_id] == row.n_removed + len(kept[row.doc_id]) for row in rows)
 
 
 def test_every_factor_points_at_the_same_words_in_an_earlier_place(spark):
@@ -65,4 +67,5 @@ def test_layout_survives_and_ids_may_be_null_or_repeated(spark):
     passage = text_of(1, 20)
     docs = [(1, f"  {passage}"), (1, f"  {passage}"), (2, f"a\n\nb\t{passage}\nc\n"), (None, passage), (3, None)]
     cleaned = remove_repeats(frame(spark, docs)).select("doc_id", "text", "n_removed")
-    assert_same_rows(rows_of(cleaned), [(1, f"  {passage}", 0), (2, "a\n\nb\tc\n", 20), (None, passage, 0), (3, None, 0)])
+    expected = [(1, f"  {passage}", 0), (2, "a\n\nb\tc\n", 20), (None, passage, 0), (3, None, 0)]
+    assert_same_rows(rows_of(cleaned), expected)

@@ -11,6 +11,7 @@ from tests.llm.samples import frame, odd_texts
 from wickwork.llm.token_counts import ProvenVocabulary, TokenCounter, count_tokens
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
+TRICKY_PIECES = [" ", "\n", "'s", "'", "the", "7", "\x1c", "\x85", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +38,7 @@ def test_counts_equal_the_library(spark, vocabulary, library_count):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([" ", "\n", "'s", "'", "the", "7", "\x1c", "\x85", "<|endoftext|>"]) | st.text(max_size=3)))
+@given(st.lists(st.sampled_from(TRICKY_PIECES) | st.text(max_size=3)))
 def test_any_text_counts_the_same(counter, library_count, pieces):
     assert counter.count("".join(pieces)) == library_count("".join(pieces))
 

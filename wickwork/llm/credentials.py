@@ -1,6 +1,6 @@
 """Secret scanning with multipart credential linking.
 
-Many credentials come in parts: an identifier, a secret, and the endpoint that they open. Some parts give themselves away
+Many credentials come in parts: an identifier, a secret, and the endpoint that they open. Some give themselves away
 and are always reported. Others, such as a user name, a short password or a URL, are everywhere; they are *weak*
 candidates, and are reported only if an interval join finds a complementary part nearby in the same scope. Blank lines,
 ``[section]`` headers and ``---`` lines end a scope.
@@ -122,7 +122,8 @@ def _linked_parts(parts: DataFrame, reach: int) -> DataFrame:
 
     ours, theirs = parts.withColumn("bin", bins(reach)).alias("ours"), parts.withColumn("bin", bins(0)).alias("theirs")
     pairs = [(one, other) for one, others in COMPLEMENTS.items() for other in others]
-    complementary = F.concat_ws(" ", "ours.kind", "theirs.kind").isin([" ".join(way) for pair in pairs for way in (pair, pair[::-1])])
+    both_ways = [" ".join(way) for pair in pairs for way in (pair, pair[::-1])]
+    complementary = F.concat_ws(" ", "ours.kind", "theirs.kind").isin(both_ways)
     gap = F.greatest(F.col("ours.start") - F.col("theirs.end"), F.col("theirs.start") - F.col("ours.end"))
     together = [F.col(f"ours.{name}") == F.col(f"theirs.{name}") for name in ("row", "scope", "bin")]
     return ours.join(theirs, [*together, complementary, gap.between(0, reach)], "left_semi").drop("bin")
@@ -135,7 +136,8 @@ def _find_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hinted = pc.match_substring_regex(batch["text"], detector.hint).to_numpy(zero_copy_only=False)
             for row in np.flatnonzero(hinted).tolist():
                 suspects[row].append(detector)
-        parts = [_parts_of(batch["text"][row].as_py(), suspects[row]) if row in suspects else [] for row in range(len(batch))]
+        found = {row: _parts_of(batch["text"][row].as_py(), detectors) for row, detectors in suspects.items()}
+        parts = [found.get(row, []) for row in range(len(batch))]
         yield pa.record_batch({"doc_id": batch["doc_id"], "parts": pa.array(parts, pa.list_(_PART))})
 
 

@@ -97,7 +97,7 @@ def _grow(examples: Examples, bad: np.ndarray, covered: np.ndarray) -> tuple[Con
 
 
 def _best_splits(statistic: str, values: np.ndarray, bad: np.ndarray) -> list[tuple[float, float, Condition]]:
-    """The threshold with the greatest FOIL gain in each direction, with the relative width of the gap that it lies in."""
+    """The threshold with the greatest FOIL gain in each direction, and the relative width of the gap around it."""
     distinct, which = np.unique(values, return_inverse=True)
     if len(distinct) < 2:
         return []

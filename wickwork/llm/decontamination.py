@@ -2,7 +2,7 @@
 
 A mask such as ``1101111`` hashes the tokens under its ones and ignores those under its zeros, so a seed survives
 substitutions that fall on the zeros. Seeds of the documents are joined to those of the benchmark, and the windows
-around each hit are then compared token by token. See Kucherov, Noé and Roytberg, "Multiseed Lossless Filtration" (2005).
+around each hit are then compared token by token (Kucherov, Noé and Roytberg, 2005).
 
 Tokens are lower-cased runs of letters and digits, so case, punctuation and layout hide nothing. Null and empty texts
 match nothing, on either side. Every row is judged by its own text, even if its ``doc_id`` is null or repeated.

@@ -22,7 +22,9 @@ from wickwork.llm.backoff_automaton import ROOT, BackoffAutomaton
 from wickwork.llm.ngram_counts import CHUNK_BYTES, END, SHARD_TOKENS, Chunk, count_ngrams, encode_chunks
 from wickwork.validation import require_positive_int
 
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 @dataclass(frozen=True)

@@ -58,7 +58,8 @@ class Mixture:
         self._docs = docs
         self._draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", whole_text()), 64 - _DRAW_BITS)
         size = F.size(words()).cast("long")
-        self._sizes = stored(docs.select("doc_id", _source_key(), size.alias("size"), self._draw.alias("draw")), "sizes")
+        sizes = docs.select("doc_id", _source_key(), size.alias("size"), self._draw.alias("draw"))
+        self._sizes = stored(sizes, "sizes")
         self._plan = stored(_plan(self._sizes, weights, scale, max_epochs), "mix-plan")
 
     def targets(self) -> DataFrame:

@@ -43,7 +43,7 @@ class NGrams(NamedTuple):
 
 @dataclass(frozen=True)
 class Chunk:
-    """Some documents as one run of token ``codes``, which begins with an ``END`` and indexes the hashes in ``words``."""
+    """Documents as one run of token ``codes``, which begins with an ``END`` and indexes the hashes in ``words``."""
 
     codes: np.ndarray
     words: np.ndarray
@@ -59,7 +59,7 @@ class Chunk:
 
     @property
     def bounds(self) -> np.ndarray:
-        """The positions of the ``END``s. Document ``i`` follows bound ``i``, and has bound ``i + 1`` as its last token."""
+        """The positions of the ``END``s. Document ``i`` follows bound ``i``, and ends with bound ``i + 1``."""
         return np.flatnonzero(self.codes == END)
 
     def ngrams(self, order: int) -> NGrams:

@@ -29,7 +29,8 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     found = F.regexp_extract_all("text", mention_pattern(F.col("text")), 0)
     mentions = docs.select(row_key().alias("doc"), "text").select("doc", F.posexplode(found).alias("place", "mention"))
     mention, kind = F.col("mention"), F.col("kind")
-    mentions = stored(mentions.withColumn("kind", kind_of(mention)).withColumn("value", value_of(mention, kind)), "mentions")
+    mentions = mentions.withColumn("kind", kind_of(mention)).withColumn("value", value_of(mention, kind))
+    mentions = stored(mentions, "mentions")
 
     spelled = lookup(mentions, assign_surrogates(mentions, key), ["kind", "value"]).select(
         "doc", F.struct("place", "kind", spelled_like(mention, kind, F.col("surrogate")).alias("text")).alias("edit")
@@ -37,7 +38,8 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     edits = stored(spelled.groupBy("doc").agg(F.sort_array(F.collect_set("edit")).alias("edits")), "edits")
 
     text, applied = F.col("row.text"), F.coalesce("edits", F.array())
-    pieces = F.zip_with(F.split(text, mention_pattern(text)), F.col("edits.text"), lambda gap, new: F.concat_ws("", gap, new))
+    between = F.split(text, mention_pattern(text))
+    pieces = F.zip_with(between, F.col("edits.text"), lambda gap, new: F.concat_ws("", gap, new))
     return unpacked(
         lookup(packed(docs, doc=row_key()), edits, ["doc"], "left"),
         text=F.when(F.col("edits").isNull(), text).otherwise(F.concat_ws("", pieces)),
@@ -62,7 +64,8 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         drawn = waiting.withColumn("digest", once(keyed_digest(key, F.concat_ws(":", kind, F.lit(attempt), value))))
         surrogate = proposal(kind, value, F.col("digest"), F.lit(attempt)).alias("surrogate")
         proposed = stored(drawn.select(kind, value, surrogate), "proposals")
-        judged = stored(_check_collisions(proposed, settled.select("surrogate").union(entities.select(value))), "claims")
+        taken = settled.select("surrogate").union(entities.select(value))
+        judged = stored(_check_collisions(proposed, taken), "claims")
         settled = settled.union(judged.where("stands").select(kind, value, "surrogate"))
         waiting = judged.where("NOT stands").select(kind, value)
         if waiting.isEmpty():

@@ -49,24 +49,28 @@ def proposal(kind: Column, value: Column, digest: Column, attempt: Column) -> Co
             even, odd = LETTERS[script]
             return F.when(place % 2 == 0, one_of(even, place)).otherwise(one_of(odd, place))
 
-        chosen = F.when(character.rlike(r"\p{N}"), draw(place, 10).cast("string")).when(character.rlike(r"\P{L}"), character)
+        chosen = F.when(character.rlike(r"\p{N}"), draw(place, 10).cast("string"))
+        chosen = chosen.when(character.rlike(r"\P{L}"), character)
         for script in LETTERS:
             chosen = chosen.when(character.rlike(rf"\p{{Is{script}}}"), letter(script))
         return chosen.otherwise(letter("Latin"))
 
     def in_same_class(character: Column, place: Column) -> Column:
         classes = ("0123456789", "abcdef", "ABCDEF", "ghijklmnopqrstuvwxyz", "GHIJKLMNOPQRSTUVWXYZ")
-        return F.coalesce(*(F.when(F.contains(F.lit(each), character), one_of(each, place)) for each in classes), character)
+        drawn = (F.when(F.contains(F.lit(each), character), one_of(each, place)) for each in classes)
+        return F.coalesce(*drawn, character)
 
     def octet(digits: Column, place: Column) -> Column:
         least, choices = (F.lit(options)[F.length(digits) - 1] for options in ([1, 10, 100], [9, 90, 155]))
         return F.when(extra > 0, draw(place, 256)).otherwise(least + draw(place, choices)).cast("string")
 
     top_level_domain = F.when(kind == "email", F.regexp_extract(value, r"\.[^.]+$", 0)).otherwise("")
-    stem = F.concat(F.repeat(F.left(value, F.lit(1)), extra), F.left(value, F.length(value) - F.length(top_level_domain)))
+    stem = F.left(value, F.length(value) - F.length(top_level_domain))
+    stem = F.concat(F.repeat(F.left(value, F.lit(1)), extra), stem)
 
     def with_check_digits(drawn: Column) -> Column:
-        return F.when(kind == "card", _as_card(value, drawn)).when(kind == "iban", _as_iban(value, drawn)).otherwise(drawn)
+        as_card = F.when(kind == "card", _as_card(value, drawn))
+        return as_card.when(kind == "iban", _as_iban(value, drawn)).otherwise(drawn)
 
     return (
         F.when(kind.isin("email", "family_name"), F.concat(_each_character(stem, in_same_script), top_level_domain))
@@ -118,6 +122,10 @@ def _luhn_sum(digits: Column) -> Column:
 def _as_iban(value: Column, drawn: Column) -> Column:
     """Keep the country, and give the new account its check digits by ISO 7064."""
     country, account = F.left(value, F.lit(2)), F.substr(drawn, F.lit(5))
-    numbers = F.transform(_characters(F.concat(account, country, F.lit("00"))), lambda each: F.conv(each, 36, 10).cast("int"))
-    rest = F.aggregate(numbers, F.lit(0), lambda total, number: (total * F.when(number > 9, 100).otherwise(10) + number) % 97)
+
+    def appended(rest: Column, character: Column) -> Column:
+        number = F.conv(character, 36, 10).cast("int")
+        return (rest * F.when(number > 9, 100).otherwise(10) + number) % 97
+
+    rest = F.aggregate(_characters(F.concat(account, country, F.lit("00"))), F.lit(0), appended)
     return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)

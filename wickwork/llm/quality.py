@@ -126,7 +126,7 @@ def _count_repeat_words(tokens: Column) -> Column:
 
 
 def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The items that share their ``key`` with another. They must sort by that key first, which makes twins neighbours."""
+    """The items that share their ``key`` with another. They must sort by that key first."""
 
     def twins(ordered: Column) -> Column:
         def has_twin(item: Column, place: Column) -> Column:

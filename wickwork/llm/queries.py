@@ -12,7 +12,7 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickwork.folders import quick_listing, scratch_folder
+from wickwork.folders import input_bytes, quick_listing, scratch_folder
 from wickwork.llm import quality
 from wickwork.llm.credentials import STRONG_KINDS, scan_secrets
 from wickwork.llm.decontamination import flag_contaminated
@@ -34,11 +34,21 @@ SURROGATE_SECRET = "spark.wickwork.surrogateSecret"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus. If it is one small file, which a single task would read, it is dealt out to all cores first."""
+    docs = read_table(spark, folder, "documents")
+    if input_bytes(docs) <= _ROW_GROUP_BYTES and len(docs.inputFiles()) == 1:
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
+
+
 def sql_of(query: Callable) -> str:
     """The statement, in DuckDB's dialect, that lies beside a query whose result SQL can express."""
     return (files(__package__) / f"{query.__name__}.sql").read_text("utf-8")
@@ -56,26 +66,26 @@ def standard_mixture(docs: DataFrame) -> Mixture:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document shares 13 tokens in a row with a benchmark item, two substitutions allowed."""
-    return flag_contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return flag_contaminated(read_documents(spark, folder), read_table(spark, folder, "benchmark"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's base counts, and whether the base rules and those learned from the labels keep it."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = read_documents(spark, folder).select("doc_id", "text")
     judged = quality.judge(docs, quality.learn_rules(docs, read_table(spark, folder, "labels")))
     return judged.select("doc_id", *quality.BASE_COUNTS, "base_failed", "kept", "rule")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the standard mixture takes from each document, repeats counted."""
-    allocation = standard_mixture(read_table(spark, folder, "documents")).allocation()
+    allocation = standard_mixture(read_documents(spark, folder)).allocation()
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return allocation.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as shards, and tell from the written files which shard holds each document."""
-    sharding = Sharding(read_table(spark, folder, "documents"))
+    sharding = Sharding(read_documents(spark, folder))
     path = scratch_folder(spark, "shards") / "corpus"
     sharding.write(path)
     with quick_listing(spark):
@@ -86,27 +96,27 @@ def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's component, where links are a similarity of 85% or more between sets of 3-word shingles."""
-    return find_near_duplicates(read_table(spark, folder, "documents"), Similarity(shingle_words=3, percent=85))
+    return find_near_duplicates(read_documents(spark, folder), Similarity(shingle_words=3, percent=85))
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every text with its personal data replaced by surrogates, under the key in ``SURROGATE_SECRET``."""
     secret = spark.conf.get(SURROGATE_SECRET, None)
     if not secret:
-        log.warning("%s is not set: the surrogates use a public key, under which guesses can be tested", SURROGATE_SECRET)
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+        log.warning("%s is not set, so anyone can test guesses against the surrogates", SURROGATE_SECRET)
+    docs = read_documents(spark, folder).select("doc_id", "text")
     return pseudonymize(docs, (secret or "public").encode())
 
 
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses with the 20-word windows that start earlier too, and a digest of the rest."""
-    cleaned = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    cleaned = remove_repeats(read_documents(spark, folder).select("doc_id", "text"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.concat_ws(" ", words()), 256).alias("kept_sha256"))
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each text's size in bytes and in tokens of the standard vocabulary, and whether it fits a context."""
-    return count_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), standard_vocabulary()).select(
+    return count_tokens(read_documents(spark, folder).select("doc_id", "text"), standard_vocabulary()).select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
         "n_tokens",
@@ -116,7 +126,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each text's log10 probability under a trigram model of nine tenths of the corpus, and under its unigrams."""
-    return score_documents(read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 10 != 0)
+    return score_documents(read_documents(spark, folder), F.crc32(F.col("doc_id").cast("string")) % 10 != 0)
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,9 +136,10 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.concat_ws(",", texts)
 
-    return scan_secrets(read_table(spark, folder, "documents")).select(
+    return scan_secrets(read_documents(spark, folder)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in STRONG_KINDS),
         F.sha2(listed(of_kinds(*STRONG_KINDS)), 256).alias("base_sha256"),

@@ -93,7 +93,8 @@ def _reference_blocks(texts: DataFrame, width: int) -> DataFrame:
     shared = runs.withColumn("shared", F.col("shared") | (F.count("*").over(Window.partitionBy("key")) > 1))
     starts, ends = F.collect_list("start"), F.collect_list(F.col("start") + F.col("length"))
     stretches = F.arrays_zip(
-        F.sort_array(F.array_except(starts, ends)).alias("start"), F.sort_array(F.array_except(ends, starts)).alias("end")
+        F.sort_array(F.array_except(starts, ends)).alias("start"),
+        F.sort_array(F.array_except(ends, starts)).alias("end"),
     )
     stretches = stored(shared.where("shared").groupBy("doc_id").agg(stretches.alias("stretches")), "stretches")
 
@@ -158,7 +159,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _may_repeat_itself(grams: np.ndarray, start: np.ndarray, length: np.ndarray, usual_length: int) -> np.ndarray:
-    """Whether two windows of one run could be equal. They would begin with the same gram, less than its length apart."""
+    """Whether two windows of one run could be equal, for which they would have to begin with the same gram."""
     comes_again = np.zeros(len(grams), bool)
     for distance in range(1, usual_length):
         comes_again[:-distance] |= grams[:-distance] == grams[distance:]
@@ -200,7 +201,8 @@ def _shuffle_keys(hashes: np.ndarray, leads: np.ndarray, doc_id: np.ndarray, pos
 def _parse(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         factors = []
-        for doc_id, start, source_id, source_start, passage, block in rows_of(batch, *_BLOCK, *_SOURCE, "passage", "text"):
+        pairs = rows_of(batch, *_BLOCK, *_SOURCE, "passage", "text")
+        for doc_id, start, source_id, source_start, passage, block in pairs:
             lead = start - source_start if doc_id == source_id else None
             for factor in long_factors(passage.split(), block.split(), width, lead):
                 begin = start + factor.start

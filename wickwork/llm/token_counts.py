@@ -114,6 +114,6 @@ def _as_entry(text: str) -> str:
 def _require_byte_level_bpe(definition: dict) -> None:
     split, model = definition["pre_tokenizer"] or {}, definition["model"]
     plain_split = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
-    greedy = [token for token in definition["added_tokens"] if token["lstrip"] or token["rstrip"] or token["single_word"]]
+    greedy = any(token[flag] for token in definition["added_tokens"] for flag in ("lstrip", "rstrip", "single_word"))
     if not plain_split or definition["normalizer"] or greedy or model["type"] != "BPE" or model["dropout"]:
         raise ValueError("the shortcut needs a byte-level BPE tokenizer that neither normalizes nor strips its input")
