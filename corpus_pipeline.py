@@ -5,14 +5,17 @@ Each stage takes a session, the documents that the stage before it kept, and the
 are called. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.folders import scratch_folder, scratch_scope
 from wickwork.llm.decontamination import decontaminate
 from wickwork.llm.near_dedup import drop_near_duplicates
 from wickwork.llm.quality import keep_good, learn_rules
-from wickwork.llm.queries import read_table, standard_mixture
+from wickwork.llm.queries import read_documents, read_table, standard_mixture
 from wickwork.llm.sharding import Sharding
+from wickwork.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared checkpoint folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     results = scratch_folder(spark, "pipeline")
     for name, stage in STAGES:
         with scratch_scope():
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             result.write.parquet(results / name)
         docs = spark.read.schema(result.schema).parquet(results / name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into training shards.")
+    parser.add_argument("tables", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args()
+    run(build_session(fixed_width=False), args.tables).write.parquet(args.output, partitionBy="shard")
+
+
+if __name__ == "__main__":
+    main()
