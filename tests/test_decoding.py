@@ -9,7 +9,7 @@ from tests.odd_tables import START, bar, moment, page_body, payload
 from wickwork.quality.rejects import rejected_messages, rejected_pages
 from wickwork.schema import CANDLE_FIELDS, HISTORY_PAGES, LIVE_MESSAGES
 from wickwork.sources.messages import decode_messages
-from wickwork.sources.pages import decode_pages
+from wickwork.sources.pages import decode_pages, page_summaries
 
 PIECES = [*"[]{}\",:.-+eE0 \n\t\\/'", "", "null", "true", "[]", "{}", '""', "1e5", "NaN", "é", "\\u0031", "9" * 19]
 
@@ -49,23 +49,25 @@ def test_damaged_messages(spark):
     )
 
 
-def test_damaged_pages(spark):
+def test_damaged_pages(spark, tmp_path):
     bodies = list(damaged(page_body([bar(START), bar(START + 1, volume=None)]), 6000))
     pages, read = page_frame(spark, bodies), [page_candles("A", 200, body) for body in bodies]
     rows = [(at, index, row) for at, page in enumerate(read) for index, row in enumerate(page or [])]
     assert_same_rows(
-        rows_of(decode_pages(pages).select("fetch_id", "row_index", *CANDLE_FIELDS)),
+        rows_of(decode_pages(pages, f"{tmp_path}/decoded").select("fetch_id", "row_index", *CANDLE_FIELDS)),
         [(at, index, *fields_of(row)) for at, index, row in rows if row],
         tolerance=0,
     )
     unreadable = [(at, -1) for at, page in enumerate(read) if page is None]
     bad_rows = [(at, index) for at, index, row in rows if not row]
     assert_same_rows(rows_of(rejected_pages(pages).select("source_id", "row_index")), unreadable + bad_rows)
+    summaries = [(at, len(page), all(page)) for at, page in enumerate(read) if page is not None]
+    assert_same_rows(rows_of(page_summaries(pages).select("fetch_id", "size", "all_good")), summaries)
 
 
-def test_both_formats_decode_to_the_same_candle(spark):
+def test_both_formats_decode_to_the_same_candle(spark, tmp_path):
     candle = bar(START, 0.1 + 0.2, num_trades=2**62)
-    fetched = decode_pages(page_frame(spark, [page_body([candle])]))
+    fetched = decode_pages(page_frame(spark, [page_body([candle])]), f"{tmp_path}/decoded")
     live = decode_messages(message_frame(spark, [payload(candle)]))
     assert [rows.select(*CANDLE_FIELDS).first().asDict() for rows in (fetched, live)] == [candle, candle]
 
