@@ -44,3 +44,8 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, strained)
     assert copies == {"hot": {1, 2}, "small": {2}, None: {1, 2}, "light": {0, 1}, "unlisted": {0}}
     mixed = Counter(row.doc_id for row in mixture.documents().collect())
     assert mixed == Counter({row.doc_id: row.copies for row in rows})
+
+
+def test_empty_texts_are_not_repeated_beyond_the_cap(spark):
+    docs = frame(spark, [(i, "" if i else "word", "a") for i in range(200)], DOCS)
+    assert Mixture(docs, repeating_weights(docs, [1]), scale=3, max_epochs=2).documents().count() == 400

@@ -97,7 +97,7 @@ def _plan(sizes: DataFrame, weights: DataFrame, scale: float, max_epochs: float)
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     targets = fill_targets(sources, scale * total, max_epochs).withColumn("epochs", epochs)
     rests = targets.select("key", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("rest"))
-    return targets.join(_cuts(sizes, cells, rests), "key", "left")
+    return targets.join(_cuts(sizes, cells, rests.where("rest > 0")), "key", "left")
 
 
 def _cuts(sizes: DataFrame, cells: DataFrame, rests: DataFrame) -> DataFrame:
