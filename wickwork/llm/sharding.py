@@ -2,7 +2,7 @@
 
 A shard holds the rows whose hashes begin with its prefix. A bucket that is over the byte limit, and no other, splits on
 the next bit. So the shards are a seeded shuffle of the corpus, and when the corpus grows, a row only ever moves from a
-shard into one of its halves. A shard's number is its prefix behind a leading one: 1 splits into 2 and 3, 2 into 4 and 5.
+shard into one of its halves. A shard's number is its prefix behind a leading one, so shard 2 splits into 4 and 5.
 
 A row weighs the UTF-8 bytes of its text (none if null) and eight for its id. A row that is over the limit by itself
 gets a shard of its own. Rows with the same ``doc_id`` and text stay together, unless they would overfill a shard; then
@@ -43,7 +43,12 @@ class Sharding:
             spread = _spread_copies(lookup(rows, piles, ["path"], "left_semi"))
             rows = lookup(rows, piles, ["path"], "left_anti").unionByName(spread)
             entries = lookup(entries, piles, ["path"], "left_anti").unionByName(spread.drop("row"))
-        self._rows, self._shards = rows, _split_buckets(entries, max_bytes)
+        self._shards = _split_buckets(entries, max_bytes)
+        self._depth = max(self._shards.count() - 1, 0).bit_length()
+        slotted = rows.withColumn("slot", F.shiftright("path", _HASH_BITS - self._depth))
+        found = lookup(slotted, stored(_directory(self._shards, self._depth), "directory"), ["slot"])
+        bucket = F.expr(f"filter(buckets, each -> shiftright(path, {_HASH_BITS} - each.depth) = each.shard)[0]")
+        self._rows = found.select("row", "row_bytes", "path", bucket.alias("bucket"))
 
     def manifest(self) -> DataFrame:
         """Each ``shard`` with the ``depth`` of its prefix in bits, its ``shard_bytes`` and its ``shard_rows``."""
@@ -51,15 +56,13 @@ class Sharding:
 
     def assigned(self) -> DataFrame:
         """Every row with its ``shard`` and its ``row_bytes``, which replace any columns of those names."""
-        depth = self._shards.count().bit_length()
-        slotted = self._rows.withColumn("slot", F.shiftright("path", _HASH_BITS - depth))
-        found = lookup(slotted, stored(_directory(self._shards, depth), "directory"), ["slot"])
-        shard = F.expr(f"filter(buckets, bucket -> shiftright(path, {_HASH_BITS} - bucket.depth) = bucket.shard)[0]")
-        return unpacked(found, shard=shard["shard"], row_bytes=F.col("row_bytes"))
+        return _with_shard(self._rows)
 
     def clustered(self) -> DataFrame:
-        """Like ``assigned``, with the rows of each shard together in one partition, in a repeatable shuffled order."""
-        return self.assigned().repartition("shard").sortWithinPartitions("shard", F.xxhash64("doc_id"))
+        """Like ``assigned``, with a partition for each slot of the directory, and the rows in order of their hashes."""
+        slots = 2**self._depth
+        dealt = self._rows.repartitionById(slots, (F.col("bucket.first_slot") - slots).cast("int"))
+        return _with_shard(dealt.sortWithinPartitions("path"))
 
     def write(self, path: str) -> None:
         """Write one Parquet file per shard to ``path/shard=N``, and the manifest. ``path`` must not exist."""
@@ -67,6 +70,10 @@ class Sharding:
         self._shards.write.parquet(f"{path}/_manifest/shards")
 
 
+def _with_shard(rows: DataFrame) -> DataFrame:
+    return unpacked(rows, shard=F.col("bucket.shard"), row_bytes=F.col("row_bytes"))
+
+
 def _path(*parts: Column | str) -> Column:
     """A hash behind a leading one, so that shifting it right gives the number of its bucket at any depth."""
     return F.shiftrightunsigned(F.xxhash64(F.lit("shard"), *parts), 64 - _HASH_BITS).bitwiseOR(F.lit(1 << _HASH_BITS))
@@ -134,5 +141,5 @@ def _directory(shards: DataFrame, depth: int) -> DataFrame:
            array(shiftright(shard, depth - {depth})),
            sequence(shiftleft(shard, {depth} - depth), shiftleft(shard + 1, {depth} - depth) - 1))
     """)
-    slotted = shards.withColumn("slot", F.explode(slots))
-    return slotted.groupBy("slot").agg(F.collect_list(F.struct("shard", "depth")).alias("buckets"))
+    slotted = shards.withColumn("first_slot", slots[0]).withColumn("slot", F.explode(slots))
+    return slotted.groupBy("slot").agg(F.collect_list(F.struct("shard", "depth", "first_slot")).alias("buckets"))
