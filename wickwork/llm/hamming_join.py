@@ -58,7 +58,7 @@ class MultiIndex:
     def shared_buckets(self, signatures: DataFrame) -> DataFrame:
         """Index rows (``doc_id``, ``signature``, ``weight``), and keep the members of buckets that hold several.
 
-        Adds the ``probe`` and its ``key``, the bucket's smallest id as its ``pivot``, and its number of ``slices``.
+        Adds the ``probe`` and its ``key``, the bucket's smallest id as its ``pivot``, and its ``bucket_weight``.
         """
         # Every row becomes many keys, so the size of the files says little about how many tasks that takes.
         tasks = math.ceil(signatures.count() * len(self.probes) / _KEYS_PER_TASK)
@@ -71,7 +71,7 @@ class MultiIndex:
             "doc_id", "probe", F.xxhash64("probe", *symbols).alias("key"), self._weight().alias("weight")
         )
         buckets = keys.groupBy("key").agg(
-            F.min("doc_id").alias("pivot"), F.count("*").alias("size"), self._slices(F.sum("weight")).alias("slices")
+            F.min("doc_id").alias("pivot"), F.count("*").alias("size"), F.sum("weight").alias("bucket_weight")
         )
         shared = stored(buckets.where("size > 1").drop("size"), "buckets")
         return stored(keys.join(shared, "key"), "bucket-members")

@@ -35,6 +35,9 @@ _SKETCHES = "doc_id long, n_shingles long, fingerprint binary, signature binary"
 _PIVOTS_TRIED = 2
 _LINKS_PER_BATCH = 10_000
 
+# A pivot meets about this many shingles in one tile.
+_STAR_WEIGHT = 10_000
+
 # So many shingles stay in the processor's cache while all permutations pass over them.
 _SHINGLES_AT_ONCE = 32_768
 
@@ -157,9 +160,9 @@ def _min_hashes(sets: list[np.ndarray], permutations: int) -> np.ndarray:
 def _visits_to_pivots(members: DataFrame) -> DataFrame:
     """Bring each document to the pivots with which it shares most buckets. A popular pivot goes to many tiles."""
     votes = members.where("doc_id != pivot").repartition("doc_id").groupBy("doc_id", "pivot")
-    votes = votes.agg(F.count("*").alias("shared"), F.max("slices").alias("slices"))
+    votes = votes.agg(F.count("*").alias("shared"), F.ceil(F.max("bucket_weight") / _STAR_WEIGHT).alias("stars"))
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("shared"), "pivot"))
-    tile = F.xxhash64("pivot", F.pmod(F.xxhash64("doc_id"), "slices")).alias("tile")
+    tile = F.xxhash64("pivot", F.pmod(F.xxhash64("doc_id"), "stars")).alias("tile")
     chosen = votes.withColumn("rank", rank).where(F.col("rank") <= _PIVOTS_TRIED)
     stars = chosen.groupBy(tile, "pivot").agg(F.collect_list("doc_id").alias("guests"))
     visits = """inline(concat(
