@@ -122,9 +122,8 @@ class MultiIndex:
         firsts = np.flatnonzero(run_starts(tile))
         sizes = np.diff(firsts, append=len(tile))
         stop = np.repeat(firsts + sizes, sizes)
-        start = np.select(
-            [side == 0, side < 0], [np.arange(len(tile)) + 1, stop - np.repeat(np.add.reduceat(side > 0, firsts), sizes)], stop
-        )
+        upper_side = stop - np.repeat(np.add.reduceat(side > 0, firsts), sizes)
+        start = np.select([side == 0, side < 0], [np.arange(len(tile)) + 1, upper_side], stop)
 
         def close(rows: np.ndarray) -> np.ndarray:
             pairs = np.stack([np.repeat(rows, (stop - start)[rows]), ranges(start[rows], (stop - start)[rows])])

@@ -182,7 +182,8 @@ def _confirm(visits: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             yield pa.record_batch([pa.array(ends, pa.int64()) for ends in zip(*some)], ["low", "high"])
 
     tiles = visits.join(texts.withColumn("text", F.col("text").cast("binary")), "doc_id").repartition("tile")
-    return stored(tiles.sortWithinPartitions("tile", "doc_id").mapInArrow(confirm_tiles, "low long, high long"), "links")
+    links = tiles.sortWithinPartitions("tile", "doc_id").mapInArrow(confirm_tiles, "low long, high long")
+    return stored(links, "links")
 
 
 def _spanning_links(tile: Iterable[tuple], similarity: Similarity) -> Iterator[tuple[int, int]]:
