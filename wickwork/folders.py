@@ -14,6 +14,7 @@ from wickwork.settings import overridden
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _UNKNOWN_BYTES = 2**63 - 1
+_SMALL_INPUT_BYTES = 32 * 2**20
 
 # Prices and amounts rarely repeat, and trying to build dictionaries of them takes a third of the time to write.
 PARQUET_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.enable.dictionary#symbol": "true"}
@@ -118,6 +119,13 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < _UNKNOWN_BYTES)
 
 
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal out rows that are costly to process, if their input is so small that a single task may read it all."""
+    if input_bytes(rows) > _SMALL_INPUT_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def open_location(location: str) -> tuple[FileSystem, str]:
     """For use in a task: Arrow's file system and path for a location in Hadoop's spelling."""
     scheme, _, rest = location.partition(":")

@@ -67,8 +67,8 @@ def _mean_of_parts(name: str, sizes: list[int], window: WindowSpec) -> Column:
     """Each part ends where the one before it begins. Parts are scaled down before they are added, against overflow."""
     scale, terms = 2 ** (sum(sizes) - 1).bit_length(), []
     for place, size in enumerate(sizes):
-        share = F.expr(f"`{_partial(name, size)}` * {size / scale!r}D")
-        terms.append(F.lag(share, sum(sizes[:place])).over(window) if place else share)
+        part = F.col(f"`{_partial(name, size)}`")
+        terms.append((F.lag(part, sum(sizes[:place])).over(window) if place else part) * (size / scale))
     return reduce(operator.add, terms) / (sum(sizes) / scale)
 
 
