@@ -4,6 +4,10 @@ A mask such as ``1101111`` hashes the tokens under its ones and ignores those un
 substitutions that fall on the zeros. Seeds of the documents are joined to those of the benchmark, and the windows
 around each hit are then compared token by token (Kucherov, Noé and Roytberg, 2005).
 
+Items that share a template share seeds, and comparing each hit of such a *crowded* seed with all of them would be
+quadratic. Those hits are verified by a second join instead, on masks that span a whole window and ignore only the
+substituted places. Both ways give the same matches.
+
 Tokens are lower-cased runs of letters and digits, so case, punctuation and layout hide nothing. Null and empty texts
 match nothing, on either side. Every row is judged by its own text, even if its ``doc_id`` is null or repeated.
 """
@@ -29,6 +33,9 @@ _PIECE_TOKENS = 256
 # The most seed hashes, of 8 bytes each, that are broadcast at once.
 SEEDS_PER_PASS = 4_000_000
 
+# A seed is crowded if the benchmark has it in more different contexts than this.
+CROWD = 64
+
 
 def _ones(mask: str) -> list[int]:
     return [place for place, bit in enumerate(mask) if bit == "1"]
@@ -60,50 +67,57 @@ class SeedFamily:
     def shortest_span(self) -> int:
         return min(map(len, self.masks))
 
+    @property
+    def window_masks(self) -> list[list[int]]:
+        """A mask for every way in which a window, or a shorter item, may match: zeros stand at the substitutions."""
+        places = range(self.window)
+        changes = (changed for count in range(self.substitutions + 1) for changed in combinations(places, count))
+        unchanged = [[1] * width for width in range(self.shortest_item, self.window)]
+        return unchanged + [[int(place not in changed) for place in places] for changed in changes]
+
     def _survives(self, mask: str, changed: set[int]) -> bool:
         shifts = range(self.window - len(mask) + 1)
         return any(changed.isdisjoint(shift + place for place in _ones(mask)) for shift in shifts)
 
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily(), seeds_per_pass: int = SEEDS_PER_PASS
+    docs: DataFrame,
+    benchmark: DataFrame,
+    family: SeedFamily = SeedFamily(),
+    seeds_per_pass: int = SEEDS_PER_PASS,
+    crowd: int = CROWD,
 ) -> DataFrame:
-    """Every window of a document that matches a window of a benchmark item (``item_id``, ``text``).
+    """Every window of a document that matches a window of a benchmark item (``item_id``, ``text``), once.
 
-    Returns ``doc`` (its ``doc_id`` and ``text_hash``), ``item_id``, the window's ``start`` and ``end`` in tokens, and
-    the fewest ``substitutions`` with which it matches. The corpus is never shuffled, only its hits are. It is read
-    once for every ``seeds_per_pass`` distinct seeds of the benchmark.
+    Returns ``doc`` (its ``doc_id`` and ``text_hash``), the window's ``start`` and ``end`` in tokens, the fewest
+    ``substitutions`` with which it matches, and the smallest ``item_id``, null first, that matches so well. The corpus
+    is never shuffled, only its hits are. It is read once for every ``seeds_per_pass`` distinct seeds of the benchmark.
+    Neither that number nor ``crowd`` changes the result.
     """
-    items = _seeds(benchmark.select(F.col("item_id").alias("owner"), "text"), family)
-    item_seeds = stored(
-        _in_context(items, family)
-        .select(
-            "seed",
-            F.col("owner").alias("item_id"),
-            F.col("context").alias("item_context"),
-            F.col("lead").alias("item_lead"),
-            F.least("n_tokens", F.lit(family.window)).alias("width"),
-        )
-        .distinct(),
-        "item-seeds",
-    )
-    wanted = stored(item_seeds.select("seed").distinct(), "wanted-seeds")
-    passes = max(math.ceil(wanted.count() / seeds_per_pass), 1)
+    items = _in_context(_seeds(benchmark.select(F.struct("item_id").alias("owner"), "text"), family), family)
+    places = items.groupBy("seed", "context", "lead", F.least("n_tokens", F.lit(family.window)).alias("width"))
+    item_seeds = stored(places.agg(F.min("owner").alias("item")), "item-seeds")
+    wanted = stored(item_seeds.groupBy("seed").agg((F.count("*") > crowd).alias("crowded")), "wanted-seeds")
+    n_seeds, n_crowded = wanted.select(F.count("*"), F.count_if("crowded")).first()
+    passes = max(math.ceil(n_seeds / seeds_per_pass), 1)
     doc_seeds = _seeds(docs.select(row_key().alias("owner"), "text"), family)
 
     def hits_of(part: int) -> DataFrame:
-        hits = doc_seeds.join(F.broadcast(wanted.where(F.pmod("seed", F.lit(passes)) == part)), "seed", "left_semi")
+        hits = doc_seeds.join(F.broadcast(wanted.where(F.pmod("seed", F.lit(passes)) == part)), "seed")
         return stored(_in_context(hits, family), "seed-hits")
 
     hits = reduce(DataFrame.union, map(hits_of, range(passes)))
-    matches = lookup(hits, item_seeds, ["seed"]).select("owner", "item_id", F.inline(_matching_windows(family)))
-    return matches.groupBy(F.col("owner").alias("doc"), "item_id", "start", "end").agg(
-        F.min("substitutions").alias("substitutions")
-    )
+    matches = _verify_by_comparing(hits.where("NOT crowded"), item_seeds, family)
+    if n_crowded:
+        crowds = lookup(item_seeds, wanted.where("crowded"), ["seed"], "left_semi")
+        matches = matches.unionByName(_verify_by_masks(hits.where("crowded"), crowds, family))
+    windows = matches.groupBy(F.col("owner").alias("doc"), "start", "end")
+    closest = windows.agg(F.min(F.struct("substitutions", "item.item_id")).alias("closest"))
+    return closest.select("doc", "start", "end", "closest.*")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily()) -> DataFrame:
-    """For every row: ``doc_id``, whether it is ``contaminated``, and by ``n_items`` items in ``n_windows`` windows."""
+    """For every row: ``doc_id``, whether it is ``contaminated``, in ``n_windows`` that are closest to ``n_items``."""
     counts = (F.count_distinct(F.struct("item_id")).alias("n_items"), F.count_distinct("start").alias("n_windows"))
     found = stored(find_overlaps(docs, benchmark, family).groupBy("doc").agg(*counts), "contaminated")
     return lookup(docs.select(row_key().alias("doc")), found, ["doc"], "left").select(
@@ -145,14 +159,34 @@ def _seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:
 def _in_context(seeds: DataFrame, family: SeedFamily) -> DataFrame:
     """Keep of a piece only the ``context`` that windows around the seed can reach, ``lead`` tokens of it before."""
     lead = F.least("at", F.lit(family.window - family.shortest_span))
-    return seeds.select(
-        "owner",
-        "seed",
-        "n_tokens",
-        (F.col("offset") + F.col("at")).alias("position"),
-        lead.alias("lead"),
-        F.slice("tokens", F.col("at") - lead + 1, lead + family.window).alias("context"),
-    )
+    context = F.slice("tokens", F.col("at") - lead + 1, lead + family.window)
+    placed = seeds.withColumns({"position": F.col("offset") + F.col("at"), "lead": lead, "context": context})
+    return placed.drop("tokens", "offset", "at")
+
+
+def _verify_by_comparing(hits: DataFrame, item_seeds: DataFrame, family: SeedFamily) -> DataFrame:
+    """Compare each hit with every context in which the benchmark has its seed."""
+    theirs = item_seeds.withColumnsRenamed({"context": "item_context", "lead": "item_lead"})
+    return lookup(hits, theirs, ["seed"]).select("owner", "item", F.inline(_matching_windows(family)))
+
+
+def _verify_by_masks(hits: DataFrame, item_seeds: DataFrame, family: SeedFamily) -> DataFrame:
+    """Look the windows around each hit up under all ``window_masks``. That costs the same for any number of items."""
+    theirs = _masked_windows(item_seeds, family, "item", "width").where(F.size("mask") == F.col("width"))
+    known = stored(theirs.groupBy("key").agg(F.min("item").alias("item")), "item-windows")
+    ours = _masked_windows(hits, family, "owner", (F.col("position") - F.col("back")).alias("start"))
+    end, substitutions = F.col("start") + F.size("mask"), F.size(F.array_remove("mask", 1))
+    found = lookup(ours.withColumns({"end": end, "substitutions": substitutions}), known, ["key"])
+    return found.select("owner", "item", "start", "end", "substitutions")
+
+
+def _masked_windows(seeds: DataFrame, family: SeedFamily, *kept: Column | str) -> DataFrame:
+    """The ``key`` under each ``mask`` of every distinct window that begins ``back`` tokens before one of the seeds."""
+    tokens = F.slice("context", F.col("lead") - F.col("back") + 1, family.window).alias("tokens")
+    windows = seeds.withColumn("back", F.explode(F.sequence(F.lit(0), "lead"))).select(*kept, tokens).distinct()
+    masks = F.from_json(F.lit(str(family.window_masks)), "array<array<int>>")
+    fitting = windows.withColumn("mask", F.explode(masks)).where(F.size("mask") <= F.size("tokens"))
+    return fitting.withColumn("key", F.xxhash64(F.transform("mask", lambda bit, place: bit * F.col("tokens")[place])))
 
 
 def _matching_windows(family: SeedFamily) -> Column:
