@@ -1,6 +1,7 @@
 import hmac
 import ipaddress
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ MENTIONS = {
     "addresses": ["192.0.2.44", "2001:db8::8a2e:370"],
     "others": ["000-12-3456", "GB82 WEST 1234 5698 7654 32", 'token = "00ff00ff00ff00ff"'],
     "elsewhere": ["jo.99@mail.example.com", "Mrs. Quillfeather"],
+    "streets": ["221 Old Plumb Street", "12, rue de la Zorbe", "Pflaumenstraße 7b", "Calle del Zorzal, 40"],
+    "devices": ["00:00:5e:00:53:af", "00:00:5E:00:53:AF"],
 }
 HARMLESS = [*odd_texts(), "Version 1.2.3.4.5 of Apache License 2.0", "2024-01-15 12:30:45 3.1415926535897932 std::abs"]
 
@@ -82,6 +85,24 @@ def test_all_spellings_of_an_entity_get_one_surrogate_in_all_documents(new):
     assert phones[0][1:] == phones[1] and phones[2] == phones[3] and cards[0] == cards[1] != cards[2]
 
 
+def test_street_addresses_keep_their_form_and_devices_their_identity(new):
+    forms = [r"\d{3} \w{3} \w{5} Street", r"\d\d, rue de la \w{5}", r"\w{8}straße \d\w", r"Calle del \w{6}, \d\d"]
+    assert all(map(re.fullmatch, forms, new["streets"]))
+    assert not re.search("Plumb|Zorbe|Pflaumen|Zorzal", " ".join(new["streets"]))
+    assert list(map(shape, new["devices"])) == list(map(shape, MENTIONS["devices"]))
+    assert new["devices"][0].upper() == new["devices"][1]
+
+
+def test_people_in_one_text_stay_distinct(spark):
+    men = GIVEN_NAMES["Latin", "male"].split()
+    stems = ["".join(letters) for letters in product("ЦЩЭЮЯЫЁЙ", "цщэюяыёйбв", "цщэюяыёйбвгджзклм")]
+    families = [f"Dr {stem}{ending}" for stem in stems for ending in ("ов", "ин", "юк", "як", "ых")]
+    docs = [(0, "John Quillfeather met " + ", ".join(men)), *enumerate(families, 1)]
+    first, *others = (row.text for row in sorted(pseudonymize(frame(spark, docs), KEY).collect()))
+    assert sorted(first.partition(" met ")[2].split(", ")) == sorted(men)
+    assert len(set(others)) == len(families)
+
+
 def test_crowded_formats_still_give_distinct_surrogates_that_are_nobody_s_value(spark):
     values = [("ipv4", f"1.{a}.{b}.{c}") for a in range(10) for b in range(10) for c in range(10)]
     values += [("family_name", first + second) for first in "bcdfghjklmnprstvwz" for second in "aeiou"]

@@ -21,6 +21,15 @@ TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Seño
 # Endings of family names that show gender, and that a surrogate therefore keeps.
 GENDERED_ENDINGS = "ová ska ski ева ова ина ская ев ов ин ский ου ος ης".split()
 
+# The words that mark a street address, by language, and those that may link them to its name. All stay in the text.
+STREET_TYPES = {
+    "English": "Ave Avenue Blvd Boulevard Drive Lane Rd Road St Street".split(),
+    "French": "allée avenue boulevard chemin impasse quai rue".split(),
+    "German": "allee gasse platz strasse straße weg".split(),
+    "Spanish": "Avenida Calle Camino Paseo Plaza".split(),
+}
+STREET_LINKS = "de del des du la las los".split()
+
 # For each script, the letters that a surrogate has at even and at odd places: consonants and vowels where it has both.
 LETTERS = {
     "Latin": ("bcdfghjklmnprstvwz", "aeiou"),

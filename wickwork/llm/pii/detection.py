@@ -5,13 +5,25 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wickwork.llm.pii.alphabets import ALL_GIVEN_NAMES, GENDERED_ENDINGS, TITLES
+from wickwork.llm.documents import bind
+from wickwork.llm.pii.alphabets import ALL_GIVEN_NAMES, GENDERED_ENDINGS, STREET_LINKS, STREET_TYPES, TITLES
 
 _OPENS = r"(?<![\p{L}\p{N}])"
 _CLOSES = r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9a-fA-F]{1,4}"
 _NORTH_AMERICAN_PHONE = r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}"
+_NAME_WORD = r"\p{Lu}\p{Ll}[\p{L}\p{M}]{0,40}+"
+_GIVEN_NAME = "|".join(ALL_GIVEN_NAMES)
+
+_STREET_TYPE = {language: f"(?:{'|'.join(words)})" for language, words in STREET_TYPES.items()}
+_STREET_NAME = rf"(?:(?:{'|'.join(STREET_LINKS)}) ){{0,2}}{_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,2}}"
+_STREET_ADDRESSES = (
+    rf"\d{{1,5}} {_STREET_NAME} {_STREET_TYPE['English']}",
+    rf"\d{{1,4}},? {_STREET_TYPE['French']} {_STREET_NAME}",
+    rf"{_NAME_WORD}(?= \d)(?<={_STREET_TYPE['German']}) \d{{1,3}}[a-z]?",
+    rf"{_STREET_TYPE['Spanish']} {_STREET_NAME},? \d{{1,4}}",
+)
 
 # The formats of the kinds that can be told by their looks. A card number counts even if its check digit is wrong.
 _NUMBERS = {
@@ -23,6 +35,8 @@ _NUMBERS = {
 _FORMATS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{M}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
     "ipv6": rf"{_HEX}:(?:(?:{_HEX}:){{6}}{_HEX}|(?:{_HEX}:){{1,5}}(?::{_HEX}){{1,5}})",
+    "mac": r"[0-9a-fA-F]{2}(?::[0-9a-fA-F]{2}){5}",
+    "street": rf"(?=[\d\p{{Lu}}])(?:{'|'.join(_STREET_ADDRESSES)})",
     "iban": r"[A-Z]{2}\d\d ?[A-Z0-9]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
 }
 _SECRET = (
@@ -31,11 +45,10 @@ _SECRET = (
 )
 _STRUCTURED = "|".join([*_FORMATS.values(), rf"(?=[\d+(])(?<!\d\.)(?:{'|'.join(_NUMBERS.values())})(?!\.\d)", _SECRET])
 
-_NAME_WORD = r"\p{Lu}\p{Ll}[\p{L}\p{M}]{0,40}+"
 _FURTHER_NAME = rf"[ -](?:\p{{Lu}}[.'’] ?)?{_NAME_WORD}"
 _PERSON = (
     rf"(?=\p{{Lu}}){_OPENS}(?:(?:{'|'.join(TITLES)})\.? (?:\p{{Lu}}[.'’] ?)?{_NAME_WORD}"
-    rf"|(?:{'|'.join(ALL_GIVEN_NAMES)}){_FURTHER_NAME})(?:{_FURTHER_NAME}){{0,2}}"
+    rf"|(?:{_GIVEN_NAME}){_FURTHER_NAME})(?:{_FURTHER_NAME}){{0,2}}"
 )
 _GENDERED_ENDING = rf"(?iu)(?<=...)(?:{'|'.join(GENDERED_ENDINGS)})$"
 
@@ -47,11 +60,12 @@ def mention_pattern(text: Column) -> Column:
     """A regular expression for all mentions in ``text``.
 
     A person is recognized by a title, or by a known given name before another name. Each word of that name is then a
-    mention wherever the text has it, also alone or in capitals.
+    mention wherever the text has it, also alone or in capitals. So are all other known given names in such a text,
+    since one that stayed could be taken for the person who gets it as a surrogate.
     """
     people = F.concat_ws(" ", F.regexp_extract_all(text, F.lit(_PERSON), 0))
     names = F.array_except(F.regexp_extract_all(people, F.lit(_NAME_WORD), 0), F.lit(TITLES))
-    choices = F.concat_ws("|", F.lit("(?!)"), names)
+    choices = bind(names, lambda found: F.concat_ws("|", F.lit("(?!)"), found, F.when(F.size(found) > 0, _GIVEN_NAME)))
     return F.concat(F.lit(rf"{_OPENS}(?:{_STRUCTURED}|(?=\p{{Lu}})(?iu:"), choices, F.lit(f")){_CLOSES}"))
 
 
@@ -79,5 +93,11 @@ def gendered_ending(mention: Column) -> Column:
     return F.regexp_extract(mention, _GENDERED_ENDING, 0)
 
 
+def street_pieces(address: Column) -> Column:
+    """A lower-case address as its single characters, except that the words which any address has stay whole."""
+    types = "|".join(_STREET_TYPE.values()).lower()
+    return F.regexp_extract_all(address, F.lit(f"(?:{types}|{_OPENS}(?:{'|'.join(STREET_LINKS)})){_CLOSES}|."), 0)
+
+
 def _is(mention: Column, pattern: str) -> Column:
     return mention.rlike(rf"\A(?:{pattern})\z")

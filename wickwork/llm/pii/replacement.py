@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.evaluation import once
 from wickwork.llm.documents import packed, row_key, stored, unpacked
-from wickwork.llm.pii.detection import kind_of, mention_pattern, value_of
+from wickwork.llm.pii.detection import gendered_ending, kind_of, mention_pattern, value_of
 from wickwork.llm.pii.surrogates import keyed_digest, other_given_name, proposal, spelled_like
 from wickwork.operators.lookup import lookup
 
@@ -16,7 +16,7 @@ _MOST_ATTEMPTS = 40
 
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
-    """Replace names, emails, phone, card, account and social security numbers, IP addresses and assigned secrets.
+    """Replace names; street, email, IP and MAC addresses; phone, card, account and social security numbers; secrets.
 
     All mentions of an entity, in any document and spelling, get the same surrogate, and different entities get
     different ones. Adds ``n_entities`` and ``entity_kinds``, which replace any columns of those names. A text without
@@ -78,4 +78,6 @@ def _check_collisions(proposed: DataFrame, taken: DataFrame) -> DataFrame:
     contested = lookup(taken, proposed.select("surrogate"), ["surrogate"], "left_semi").distinct()
     claims = proposed.unionByName(contested, allowMissingColumns=True)
     rank = F.row_number().over(Window.partitionBy("surrogate").orderBy(F.asc_nulls_first("kind"), "value"))
-    return claims.withColumn("stands", rank == 1).where(F.col("kind").isNotNull())
+    # A stem that has a gendered ending of its own would read like a shorter stem with that ending put back.
+    ambiguous = (F.col("kind") == "family_name") & (gendered_ending(F.col("surrogate")) != "")
+    return claims.withColumn("stands", (rank == 1) & ~ambiguous).where(F.col("kind").isNotNull())

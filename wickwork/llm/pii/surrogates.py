@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wickwork.llm.documents import bind
 from wickwork.llm.pii.alphabets import GIVEN_NAMES, LETTERS
-from wickwork.llm.pii.detection import LAID_OUT, gendered_ending
+from wickwork.llm.pii.detection import LAID_OUT, gendered_ending, street_pieces
 
 # The block size and the two pads of HMAC-SHA256 (RFC 2104).
 _BLOCK_BYTES, _INNER_PAD, _OUTER_PAD = 64, 0x36, 0x5C
@@ -60,6 +60,10 @@ def proposal(kind: Column, value: Column, digest: Column, attempt: Column) -> Co
         drawn = (F.when(F.contains(F.lit(each), character), one_of(each, place)) for each in classes)
         return F.coalesce(*drawn, character)
 
+    def in_other_street(piece: Column, place: Column) -> Column:
+        kept_or_digit = F.when(F.length(piece) > 1, piece).when(piece.rlike(r"\d"), one_of("123456789", place))
+        return kept_or_digit.otherwise(in_same_script(piece, place))
+
     def octet(digits: Column, place: Column) -> Column:
         least, choices = (F.lit(options)[F.length(digits) - 1] for options in ([1, 10, 100], [9, 90, 155]))
         return F.when(extra > 0, draw(place, 256)).otherwise(least + draw(place, choices)).cast("string")
@@ -74,6 +78,7 @@ def proposal(kind: Column, value: Column, digest: Column, attempt: Column) -> Co
 
     return (
         F.when(kind.isin("email", "family_name"), F.concat(_each_character(stem, in_same_script), top_level_domain))
+        .when(kind == "street", F.concat_ws("", F.transform(street_pieces(stem), in_other_street)))
         .when(kind == "ipv4", F.concat_ws(".", F.transform(F.split(value, r"\."), octet)))
         .otherwise(bind(_each_character(value, in_same_class), with_check_digits))
     )
