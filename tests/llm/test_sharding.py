@@ -1,5 +1,8 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import frame
 from wickwork.llm.sharding import Sharding
@@ -45,3 +48,21 @@ def test_written_shards_are_one_file_each_and_hold_the_corpus(spark, tmp_path):
     files = Counter(path.parent.name for path in tmp_path.glob("out/shard=*/*.parquet"))
     manifest = spark.read.parquet(f"{tmp_path}/out/_manifest/shards").collect()
     assert len(files) > 4 and files == {f"shard={row.shard}": 1 for row in manifest}
+
+
+def test_few_tasks_still_get_whole_shards(spark):
+    sharding = Sharding(frame(spark, [(i, "word " * (i % 50)) for i in range(600)]), 2000)
+    placed = sharding.clustered(task_bits=2).select("shard", F.spark_partition_id().alias("task")).collect()
+    assert len(placed) == 600 and {row.task for row in placed} == {0, 1, 2, 3}
+    assert len(set(placed)) == sharding.manifest().count() > 32
+
+
+def test_the_rows_of_a_shard_are_written_in_one_order_however_they_come(spark, tmp_path):
+    docs = [(i, "word " * (i % 50)) for i in range(300)]
+
+    def written(rows, partitions):
+        folder = tmp_path / str(partitions)
+        Sharding(frame(spark, rows, partitions=partitions), 5000).write(str(folder))
+        return {path.parent.name: pq.read_table(path)["doc_id"].to_pylist() for path in folder.glob("*=*/*.parquet")}
+
+    assert written(docs, 2) == written(docs[::-1], 5) != {}

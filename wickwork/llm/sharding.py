@@ -25,6 +25,9 @@ _HASH_BITS = 62
 # One pass over the hashes decides this many successive splits.
 _BITS_PER_PASS = 10
 
+# Shards are written by at most 2**17 tasks. In a larger directory, neighbouring slots share a task.
+TASK_BITS = 17
+
 # Copies of one row are numbered in runs of this length, so that many tasks share the work.
 _COPIES_PER_RUN = 4096
 
@@ -48,7 +51,7 @@ class Sharding:
         slotted = rows.withColumn("slot", F.shiftright("path", _HASH_BITS - self._depth))
         found = lookup(slotted, stored(_directory(self._shards, self._depth), "directory"), ["slot"])
         bucket = F.expr(f"filter(buckets, each -> shiftright(path, {_HASH_BITS} - each.depth) = each.shard)[0]")
-        self._rows = found.select("row", "row_bytes", "path", bucket.alias("bucket"))
+        self._rows = found.withColumn("bucket", bucket).select("row", "row_bytes", "path", "bucket.*")
 
     def manifest(self) -> DataFrame:
         """Each ``shard`` with the ``depth`` of its prefix in bits, its ``shard_bytes`` and its ``shard_rows``."""
@@ -58,11 +61,11 @@ class Sharding:
         """Every row with its ``shard`` and its ``row_bytes``, which replace any columns of those names."""
         return _with_shard(self._rows)
 
-    def clustered(self) -> DataFrame:
-        """Like ``assigned``, with a partition for each slot of the directory, and the rows in order of their hashes."""
-        slots = 2**self._depth
-        dealt = self._rows.repartitionById(slots, (F.col("bucket.first_slot") - slots).cast("int"))
-        return _with_shard(dealt.sortWithinPartitions("path"))
+    def clustered(self, task_bits: int = TASK_BITS) -> DataFrame:
+        """Like ``assigned``, with each shard whole in one of at most ``2**task_bits`` partitions, in order of hash."""
+        bits = min(self._depth, task_bits)
+        task = F.shiftright("first_slot", self._depth - bits) - 2**bits
+        return _with_shard(self._rows.repartitionById(2**bits, task.cast("int")).sortWithinPartitions("shard", "path"))
 
     def write(self, path: str) -> None:
         """Write one Parquet file per shard to ``path/shard=N``, and the manifest. ``path`` must not exist."""
@@ -71,7 +74,7 @@ class Sharding:
 
 
 def _with_shard(rows: DataFrame) -> DataFrame:
-    return unpacked(rows, shard=F.col("bucket.shard"), row_bytes=F.col("row_bytes"))
+    return unpacked(rows, shard=F.col("shard"), row_bytes=F.col("row_bytes"))
 
 
 def _path(*parts: Column | str) -> Column:
