@@ -101,6 +101,8 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Follow a folder of landed live messages."""
     job, messages = LIVE_JOBS[args.job](spark, args.root), message_stream(spark, args.messages, args.files_per_batch)
+    if args.compact:
+        job.compact()
     if args.drain:
         return job.drain(messages)
     job.start(messages, args.every).awaitTermination()
@@ -186,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", default=DEFAULT_INTERVAL, help="time between batches")
     stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--drain", action="store_true", help="stop once all landed messages are read")
+    stream.add_argument("--compact", action="store_true", help="first merge the files that earlier batches appended")
 
     tasks = ["catch-up", "yesterday", "nightly"]
     add("features", _features, raw, features, computing).add_argument("task", choices=tasks)

@@ -11,7 +11,7 @@ writer at a time.
 import logging
 import math
 import zlib
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 from functools import cached_property
@@ -56,6 +56,9 @@ _STAGE_RECOVERED = "recovered"
 
 _CLEARED_AT_ONCE = 8
 
+# All files of one write have the same identifier in their names.
+_WRITE_ID = r"/part-\d+-([0-9a-f-]{36})[^/]*$"
+
 
 class Partition(NamedTuple):
     """The unit in which a day table is rewritten."""
@@ -191,6 +194,14 @@ class DayTable:
             raise
         self._publish(stage)
 
+    def compact(self, still_needed: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite each partition that has files of several writes, with those of its rows that are ``still_needed``."""
+        self.recover()
+        writes = F.count_distinct(F.regexp_extract("_metadata.file_path", _WRITE_ID, 1)).alias("writes")
+        counted = self.read_by_file().groupBy("day", F.expr(self._symbol_bucket)).agg(writes)
+        if fragmented := {Partition(day, bucket) for day, bucket, _ in counted.where("writes > 1").collect()}:
+            self.rewrite(still_needed(self.read_partitions(fragmented)), fragmented)
+
     def clear(self, partitions: Collection[Partition]) -> None:
         """Leave each of the partitions with one file that has no rows."""
         nothing = no_rows(self.spark, self.columns)

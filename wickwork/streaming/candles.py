@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
 from wickwork.functions.times import HOUR_MS, utc_day
+from wickwork.jobs.compaction import compact_store
 from wickwork.operators.resampling import resample
 from wickwork.operators.versions import keep_last
 from wickwork.schema import CANDLE_KEY, CANDLE_TYPES, DOUBLE, LONG, STRING, record
 from wickwork.settings import overridden
-from wickwork.sources.day_table import DayTable
 from wickwork.sources.messages import closed_candles, decode_messages
 from wickwork.sources.raw_store import RawStore, as_stored
 from wickwork.sources.report_table import ReportTable
@@ -40,6 +40,9 @@ class LiveIngest(LiveJob):
     def read(self) -> DataFrame:
         return self.store.read().drop("write_seq")
 
+    def compact(self) -> None:
+        compact_store(self.store)
+
 
 class ClosedCandleLog(LiveJob):
     """An append-only log with every delivered version of every closed candle, each once."""
@@ -48,7 +51,7 @@ class ClosedCandleLog(LiveJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.log = DayTable(spark, f"{root}/log", self._COLUMNS)
+        self.log = self.day_table("log", self._COLUMNS)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return closed_candles(messages).select(utc_day("open_time").alias("day"), *self._COLUMNS.names)
@@ -61,6 +64,9 @@ class ClosedCandleLog(LiveJob):
     def read(self) -> DataFrame:
         return self.log.read().drop("day")
 
+    def compact(self) -> None:
+        self.log.compact(lambda rows: rows)
+
 
 class PriceBoard(LiveJob):
     """Each symbol's newest bar, finished or not. Its state is one row per symbol, which Spark's state store holds."""

@@ -14,7 +14,6 @@ from wickwork.operators.series import Series
 from wickwork.operators.smoothing import Smoother, span_weight
 from wickwork.operators.versions import keep_last
 from wickwork.schema import CANDLE_KEY, DOUBLE, LONG, STRING, record
-from wickwork.sources.day_table import DayTable
 from wickwork.sources.messages import closed_candles
 from wickwork.streaming.day_index import DayIndex
 from wickwork.streaming.job import LiveJob
@@ -58,7 +57,7 @@ class LiveFeatures(LiveJob):
         self._features = (SimpleAverage(window), Momentum(window), self._averages)
         values = dict.fromkeys(["close", *(name for feature in self._features for name in feature.outputs)], DOUBLE)
         columns = record(symbol=STRING, open_time=LONG, msg_seq=LONG, revision=LONG, **values)
-        self.table = DayTable(spark, f"{root}/features", columns)
+        self.table = self.day_table("features", columns)
         self._index = DayIndex(spark, f"{root}/day_index", reach=window)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -85,5 +84,11 @@ class LiveFeatures(LiveJob):
 
     def read(self) -> DataFrame:
         shown = [f"{kind}_{self.window}" for kind in ("SMA", "EMA", "MMT")]
-        latest = keep_last(self.table.read(), CANDLE_KEY, "revision")
-        return latest.select(*CANDLE_KEY, "close", *shown, *self._averages.macd.outputs)
+        return _last_revisions(self.table.read()).select(*CANDLE_KEY, "close", *shown, *self._averages.macd.outputs)
+
+    def compact(self) -> None:
+        self.table.compact(_last_revisions)
+
+
+def _last_revisions(rows: DataFrame) -> DataFrame:
+    return keep_last(rows, CANDLE_KEY, "revision")

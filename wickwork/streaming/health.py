@@ -8,7 +8,6 @@ from pyspark.sql.types import BooleanType
 
 from wickwork.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_to
 from wickwork.schema import LONG, STRING, SYMBOL_DAY, record
-from wickwork.sources.day_table import DayTable
 from wickwork.streaming.day_index import DayIndex
 from wickwork.streaming.job import JournaledJob
 
@@ -69,7 +68,7 @@ class UptimeSessions(JournaledJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.sessions = DayTable(spark, f"{root}/sessions", self._SO_FAR, time="end_time")
+        self.sessions = self.day_table("sessions", self._SO_FAR, "end_time")
         self._index = DayIndex(spark, f"{root}/day_index", reach=1)
 
     def wanted(self) -> Column:
@@ -122,7 +121,7 @@ class GapAlerts(JournaledJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.gaps = DayTable(spark, f"{root}/gaps", self._GAPS, time="gap_end")
+        self.gaps = self.day_table("gaps", self._GAPS, "gap_end")
         self._index = DayIndex(spark, f"{root}/day_index", reach=1)
 
     def wanted(self) -> Column:

@@ -35,6 +35,12 @@ class LiveJob:
         if not root:
             raise ValueError(f"{type(self).__name__} needs a root folder to write to")
         self.spark, self.root = spark, str(root)
+        self._tables: list[DayTable] = []
+
+    def day_table(self, name: str, columns: StructType, time: str = "open_time") -> DayTable:
+        """One of the job's own tables. A change to it that stopped halfway is finished before any batch reads it."""
+        self._tables.append(DayTable(self.spark, f"{self.root}/{name}", columns, time=time))
+        return self._tables[-1]
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -48,8 +54,13 @@ class LiveJob:
         """The table as it stands."""
         raise NotImplementedError
 
+    def compact(self) -> None:
+        """Merge the files that batches have appended, if any, and drop superseded rows. The job must not be running."""
+
     def start(self, messages: DataFrame, every: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Start or resume the job, with a batch at each interval; with None, stop once all is read."""
+        for table in self._tables:
+            table.recover()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(messages).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         return writer.trigger(**trigger).option("checkpointLocation", f"{self.root}/checkpoint").start()
@@ -83,8 +94,8 @@ class JournaledJob(LiveJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.journal = DayTable(spark, f"{root}/journal", self.journal_columns, time=self.journal_time)
-        self.summary = DayTable(spark, f"{root}/summary", self.summary_columns, time=self.summary_time)
+        self.journal = self.day_table("journal", self.journal_columns, self.journal_time)
+        self.summary = self.day_table("summary", self.summary_columns, self.summary_time)
 
     def wanted(self) -> Column:
         """Which decoded messages go into the journal."""
@@ -111,3 +122,6 @@ class JournaledJob(LiveJob):
 
     def read(self) -> DataFrame:
         return self.summary.read().drop("day")
+
+    def compact(self) -> None:
+        self.journal.compact(lambda rows: rows.distinct())
