@@ -95,8 +95,9 @@ def gendered_ending(mention: Column) -> Column:
 
 def street_pieces(address: Column) -> Column:
     """A lower-case address as its single characters, except that the words which any address has stay whole."""
-    types = "|".join(_STREET_TYPE.values()).lower()
-    return F.regexp_extract_all(address, F.lit(f"(?:{types}|{_OPENS}(?:{'|'.join(STREET_LINKS)})){_CLOSES}|."), 0)
+    whole_words = "|".join([*_STREET_TYPE.values(), *STREET_LINKS]).lower()
+    kept = f"(?:{_OPENS}(?:{whole_words})|{_STREET_TYPE['German']}){_CLOSES}"
+    return F.regexp_extract_all(address, F.lit(f"{kept}|."), 0)
 
 
 def _is(mention: Column, pattern: str) -> Column:
