@@ -52,7 +52,7 @@ def test_written_shards_are_one_file_each_and_hold_the_corpus(spark, tmp_path):
 
 def test_few_tasks_still_get_whole_shards(spark):
     sharding = Sharding(frame(spark, [(i, "word " * (i % 50)) for i in range(600)]), 2000)
-    placed = sharding.clustered(task_bits=2).select("shard", F.spark_partition_id().alias("task")).collect()
+    placed = sharding.clustered(most_tasks=4).select("shard", F.spark_partition_id().alias("task")).collect()
     assert len(placed) == 600 and {row.task for row in placed} == {0, 1, 2, 3}
     assert len(set(placed)) == sharding.manifest().count() > 32
 

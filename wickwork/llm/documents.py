@@ -1,5 +1,6 @@
 """What all operators on documents share: words, row identity, and durable intermediate tables."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,9 @@ from wickwork.settings import overridden
 # In Spark's regular expressions, white space is the space and the ASCII characters 9 to 13, and nothing else.
 WORD = r"\S+"
 
+# A shuffle that is sized by the data has at most this many tasks; beyond that, each takes more groups in turn.
+MOST_TASKS = 2**17
+
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -64,6 +68,11 @@ def stored(rows: DataFrame, label: str, **options: str) -> DataFrame:
         return materialize(rows, label, compression="zstd", **options)
 
 
+def task_count(work: int, per_task: int = 1) -> int:
+    """How many tasks a shuffle needs for so much work."""
+    return min(max(math.ceil(work / per_task), 1), MOST_TASKS)
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Of the rows that share a ``doc_id``, keep one with the greatest text. Rows without an id all stay."""
     counts = docs.select("doc_id").dropna().groupBy("doc_id").count()

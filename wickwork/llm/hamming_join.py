@@ -5,7 +5,6 @@ chunk with at most ``chunk_errors`` differences. Each way to place that many err
 is the rest of the chunk. So every pair within the radius shares the key of some probe.
 """
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.llm.batches import ranges, run_starts, runs_within
-from wickwork.llm.documents import stored
+from wickwork.llm.documents import stored, task_count
 
 SYMBOL = np.dtype("<u2")
 
@@ -61,8 +60,7 @@ class MultiIndex:
         Adds the ``probe`` and its ``key``, the bucket's smallest id as its ``pivot``, and its ``bucket_weight``.
         """
         # Every row becomes many keys, so the size of the files says little about how many tasks that takes.
-        tasks = math.ceil(signatures.count() * len(self.probes) / _KEYS_PER_TASK)
-        signatures = signatures.repartition(max(tasks, 1), "doc_id")
+        signatures = signatures.repartition(task_count(signatures.count() * len(self.probes), _KEYS_PER_TASK), "doc_id")
         longest = max(map(len, self.probes))
         offsets = [[1 + SYMBOL.itemsize * place for place in (kept + kept)[:longest]] for kept in self.probes]
         table = F.from_json(F.lit(str(offsets)), "array<array<int>>")

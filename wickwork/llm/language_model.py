@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.llm.backoff_automaton import ROOT, BackoffAutomaton
+from wickwork.llm.documents import task_count
 from wickwork.llm.ngram_counts import CHUNK_BYTES, END, SHARD_TOKENS, Chunk, count_ngrams, encode_chunks
 from wickwork.validation import require_positive_int
 
@@ -97,7 +98,7 @@ def score_documents(
         )
 
     texts, answers = (
-        side.repartition(max(n_chunks // 2, 1), "chunk").groupBy("chunk")
+        side.repartition(task_count(n_chunks, 2), "chunk").groupBy("chunk")
         for side in (chunks, reduce(DataFrame.union, counts))
     )
     return texts.cogroup(answers).applyInArrow(score_chunk, _SCORES)

@@ -13,7 +13,7 @@ and empty buckets are left out.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.llm.documents import packed, stored, unpacked, whole_text
+from wickwork.llm.documents import MOST_TASKS, packed, stored, unpacked, whole_text
 from wickwork.operators.lookup import lookup
 from wickwork.validation import require_positive_int
 
@@ -25,9 +25,6 @@ _HASH_BITS = 62
 # One pass over the hashes decides this many successive splits.
 _BITS_PER_PASS = 10
 
-# Shards are written by at most 2**17 tasks. In a larger directory, neighbouring slots share a task.
-TASK_BITS = 17
-
 # Copies of one row are numbered in runs of this length, so that many tasks share the work.
 _COPIES_PER_RUN = 4096
 
@@ -61,9 +58,9 @@ class Sharding:
         """Every row with its ``shard`` and its ``row_bytes``, which replace any columns of those names."""
         return _with_shard(self._rows)
 
-    def clustered(self, task_bits: int = TASK_BITS) -> DataFrame:
-        """Like ``assigned``, with each shard whole in one of at most ``2**task_bits`` partitions, in order of hash."""
-        bits = min(self._depth, task_bits)
+    def clustered(self, most_tasks: int = MOST_TASKS) -> DataFrame:
+        """Like ``assigned``, with each shard whole in one of at most ``most_tasks`` partitions, in order of hash."""
+        bits = min(self._depth, most_tasks.bit_length() - 1)
         task = F.shiftright("first_slot", self._depth - bits) - 2**bits
         return _with_shard(self._rows.repartitionById(2**bits, task.cast("int")).sortWithinPartitions("shard", "path"))
 
