@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.llm.batches import Words, gram_hashes, run_starts, text_slices
-from wickwork.llm.documents import stored, whole_text
+from wickwork.llm.documents import stored, task_count, whole_text
 
 # The code of the token that ends every text. It also stands before the first word, as its whole history.
 END = 0
@@ -27,7 +27,7 @@ CHUNK_BYTES = 4 * 2**20
 SHARD_TOKENS = 1_500_000
 
 _CHUNKS = "doc_ids array<long>, training array<boolean>, n_tokens long, train_tokens long, codes binary, words binary"
-_ANSWERS = "chunk long, shard long, counts array<long>, n_distinct long"
+_ANSWERS = "chunk long, shard int, counts array<long>, n_distinct long"
 
 # Rows of these tables are large, so the writer has to look at its size after each of them.
 _LARGE_ROWS = {"parquet.block.size": str(16 * 2**20), "parquet.page.size.row.check.min": "1"}
@@ -95,9 +95,9 @@ def count_ngrams(chunks: DataFrame, order: int, shards: int) -> DataFrame:
     The column ``n_distinct`` adds up to the number of different n-grams in the training texts.
     """
     asked = chunks.drop("doc_ids").mapInArrow(
-        lambda batches: _ask(batches, order, shards), "chunk long, shard long, hashes binary, counts array<long>"
+        lambda batches: _ask(batches, order, shards), "chunk long, shard int, hashes binary, counts array<long>"
     )
-    answers = asked.repartition(shards, "shard").groupBy("shard").applyInArrow(_answer, _ANSWERS)
+    answers = asked.repartitionById(task_count(shards), "shard").groupBy("shard").applyInArrow(_answer, _ANSWERS)
     return stored(answers.withColumn("order", F.lit(order)), "ngram-counts", **_LARGE_ROWS)
 
 
@@ -126,7 +126,7 @@ def _ask(batches: Iterable[pa.RecordBatch], order: int, shards: int) -> Iterator
             grams = chunk.ngrams(order)
             learned = grams.at[1:][np.repeat(chunk.training, np.diff(chunk.bounds))]
             counts = np.bincount(learned[learned >= 0], minlength=len(grams.hashes))
-            shard = ((grams.hashes >> 32) * np.uint64(shards) >> 32).astype(np.int64)
+            shard = ((grams.hashes >> 32) * np.uint64(shards) >> 32).astype(np.int32)
             first = np.flatnonzero(run_starts(shard))
             offsets = np.append(first, len(shard)).astype(np.int32)
             buffers = [None, pa.py_buffer(offsets * 8), pa.py_buffer(grams.hashes)]
