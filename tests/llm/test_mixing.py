@@ -49,3 +49,13 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, strained)
 def test_empty_texts_are_not_repeated_beyond_the_cap(spark):
     docs = frame(spark, [(i, "" if i else "word", "a") for i in range(200)], DOCS)
     assert Mixture(docs, repeating_weights(docs, [1]), scale=3, max_epochs=2).documents().count() == 400
+
+
+def test_the_bound_on_sorted_rows_changes_no_document_s_copies(spark):
+    rows = [(i, "word " * (i % 5), "hot" if i % 9 else None) for i in range(20_000)] + [(7, "a b", "copied")] * 10
+    docs = frame(spark, rows, DOCS)
+    weights = frame(spark, [("hot", 1780.0), (None, 220.0), ("copied", 1.0)], "source string, weight double")
+    in_one_pass, in_many = (
+        sorted(Mixture(docs, weights, 1.4, 2, sorted_rows=bound).allocation().collect()) for bound in (len(rows), 1)
+    )
+    assert in_one_pass == in_many and {row.copies for row in in_many} == {1, 2}

@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from wickwork.llm.documents import packed, stored, unpacked, whole_text, words
 from wickwork.operators.lookup import lookup
 from wickwork.operators.numbering import number_rows
+from wickwork.validation import require_positive_int
+
+SORTED_ROWS = 100_000
 
 _DRAW_BITS = 62
 
-# The seeded order is cut into 2**10 cells. Only the cell in which a source's sample ends is sorted.
-_CELL_SHIFT = _DRAW_BITS - 10
+# Each pass cuts a stretch of the seeded order into cells, by so many more bits of the draws.
+_CELL_BITS = 10
+_FIRST_SHIFT = _DRAW_BITS - _CELL_BITS
 
 
 def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -50,9 +54,21 @@ def fill_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFr
 
 
 class Mixture:
-    """A mix of ``docs`` that has ``scale`` times their words, by a table of each ``source`` and its ``weight``."""
+    """A mix of ``docs`` that has ``scale`` times their words, by a table of each ``source`` and its ``weight``.
+
+    No task sorts more than ``sorted_rows`` documents of one source. That bound doesn't change the result.
+    """
 
-    def __init__(self, docs: DataFrame, weights: DataFrame, scale: float, max_epochs: float, seed: int = 0):
+    def __init__(
+        self,
+        docs: DataFrame,
+        weights: DataFrame,
+        scale: float,
+        max_epochs: float,
+        seed: int = 0,
+        sorted_rows: int = SORTED_ROWS,
+    ):
+        require_positive_int("sorted_rows", sorted_rows)
         if scale < 0 or max_epochs <= 0:
             raise ValueError("scale must not be negative, and max_epochs must be positive")
         self._docs = docs
@@ -60,7 +76,7 @@ class Mixture:
         size = F.size(words()).cast("long")
         sizes = docs.select("doc_id", _source_key(), size.alias("size"), self._draw.alias("draw"))
         self._sizes = stored(sizes, "sizes")
-        self._plan = stored(_plan(self._sizes, weights, scale, max_epochs), "mix-plan")
+        self._plan = stored(_plan(self._sizes, weights, scale, max_epochs, sorted_rows), "mix-plan")
 
     def targets(self) -> DataFrame:
         """Each ``source`` with its ``source_size``, ``weight`` and ``target``."""
@@ -86,10 +102,9 @@ def _copies() -> Column:
     return F.col("epochs") + F.when(F.col("draw") < F.col("cut"), 1).otherwise(0)
 
 
-def _plan(sizes: DataFrame, weights: DataFrame, scale: float, max_epochs: float) -> DataFrame:
+def _plan(sizes: DataFrame, weights: DataFrame, scale: float, max_epochs: float, sorted_rows: int) -> DataFrame:
     """Per source: its target, its whole ``epochs``, and the ``cut`` below which a draw earns one more copy."""
-    sizes = sizes.withColumn("cell", F.shiftright("draw", _CELL_SHIFT))
-    cells = stored(sizes.groupBy("key", "cell").agg(F.sum("size").alias("size")), "cells")
+    cells = stored(_cells(sizes, _FIRST_SHIFT), "cells")
     wanted = weights.groupBy(_source_key()).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     sources = cells.groupBy("key").agg(F.sum("size").alias("source_size")).join(wanted, "key", "left")
     sources = stored(sources.withColumn("weight", F.greatest(F.nanvl("weight", F.lit(0.0)), F.lit(0.0))), "sources")
@@ -97,18 +112,28 @@ def _plan(sizes: DataFrame, weights: DataFrame, scale: float, max_epochs: float)
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     targets = fill_targets(sources, scale * total, max_epochs).withColumn("epochs", epochs)
     rests = targets.select("key", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("rest"))
-    return targets.join(_cuts(sizes, cells, rests.where("rest > 0")), "key", "left")
+    return targets.join(_cuts(sizes, cells, rests.where("rest > 0"), sorted_rows), "key", "left")
 
 
-def _cuts(sizes: DataFrame, cells: DataFrame, rests: DataFrame) -> DataFrame:
-    """The draw at which the running total of each source's words comes nearest to its ``rest``."""
+def _cells(sizes: DataFrame, shift: int) -> DataFrame:
+    """Each source's words and ``rows`` in every ``cell`` of draws that differ only in their last ``shift`` bits."""
+    cells = sizes.groupBy("key", F.shiftright("draw", shift).alias("cell"))
+    return cells.agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
 
-    def still_needed(order: str) -> Column:
-        return F.col("rest") - (F.sum("size").over(Window.partitionBy("key").orderBy(order)) - F.col("size"))
 
-    needs = cells.join(rests, "key").withColumn("rest", still_needed("cell"))
-    last_cells = stored(needs.where("rest >= 0 AND rest < size").select("key", "cell", "rest"), "last-cells")
-    draws = lookup(sizes, last_cells, ["key", "cell"]).groupBy("key", "cell", "rest", "draw")
-    needs = draws.agg(F.sum("size").alias("size")).withColumn("rest", still_needed("draw"))
-    cut = F.when(F.col("rest") > F.col("size") / 2, F.col("draw") + 1).otherwise(F.shiftleft("cell", _CELL_SHIFT))
-    return needs.groupBy("key").agg(F.max(cut).alias("cut"))
+def _cuts(sizes: DataFrame, cells: DataFrame, rests: DataFrame, sorted_rows: int) -> DataFrame:
+    """The draw at which the running total of each source's words comes nearest to its ``rest``.
+
+    This is a radix selection. Only the cell in which the rest runs out is divided further: into smaller cells while
+    it has many rows, and at last into single draws.
+    """
+    rest, size, shift = F.col("rest"), F.col("size"), _FIRST_SHIFT
+    words_before = F.sum(size).over(Window.partitionBy("key").orderBy("cell")) - size
+    while True:
+        last = cells.join(rests, "key").withColumn("rest", rest - words_before).where((rest >= 0) & (rest < size))
+        if shift == 0:
+            return last.select("key", (F.col("cell") + F.when(rest > size / 2, 1).otherwise(0)).alias("cut"))
+        last = stored(last, "last-cells")
+        inside = lookup(sizes.withColumn("cell", F.shiftright("draw", shift)), last, ["key", "cell"], "left_semi")
+        shift = 0 if last.where(F.col("rows") > sorted_rows).isEmpty() else max(shift - _CELL_BITS, 0)
+        cells, rests = _cells(inside, shift), last.select("key", "rest")
