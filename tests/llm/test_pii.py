@@ -93,6 +93,25 @@ def test_street_addresses_keep_their_form_and_devices_their_identity(new):
     assert new["devices"][0].upper() == new["devices"][1]
 
 
+def test_unlisted_names_are_found_by_an_introduction_or_by_their_email_address(spark):
+    texts = [
+        "My name is Zorla Quillby. Ask for Quillby.",
+        "From: Zorla Quillby <zorla.quillby@example.com>",
+        "Ich heiße Zorla.",
+        "Меня зовут Зюля.",
+        "From: Release Team <builds@example.com>",
+        "My name is on the list. The Quillby Act.",
+    ]
+    spoken, mailed, german, russian, team, nobody = (
+        row.text for row in sorted(pseudonymize(frame(spark, list(enumerate(texts))), KEY).collect())
+    )
+    given, family = re.fullmatch(r"My name is (\w+) (\w+)\. Ask for \2\.", spoken).groups()
+    assert mailed.startswith(f"From: {given} {family} <") and german == f"Ich heiße {given}."
+    assert not re.search("(?i)zorla|quillby|зюля", spoken + mailed + russian)
+    assert re.fullmatch(r"Меня зовут [А-Я][а-я]{3}\.", russian)
+    assert team.startswith("From: Release Team <") and nobody == texts[-1]
+
+
 def test_people_in_one_text_stay_distinct(spark):
     men = GIVEN_NAMES["Latin", "male"].split()
     stems = ["".join(letters) for letters in product("ЦЩЭЮЯЫЁЙ", "цщэюяыёйбв", "цщэюяыёйбвгджзклм")]

@@ -18,6 +18,15 @@ ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names.spli
 # Forms of address. They announce a name and stay in the text.
 TITLES = "Dr Frau Herr Madame Miss Mlle Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
 
+# Phrases, in any case, after which a name follows. They stay in the text as well.
+INTRODUCTIONS = [
+    "full name:", "last name:", "my name is", "surname:",
+    "je m'appelle", "nom de famille :",
+    "ich heiße", "mein Name ist", "Nachname:",
+    "apellido:", "me llamo", "mi nombre es",
+    "меня зовут",
+]
+
 # Endings of family names that show gender, and that a surrogate therefore keeps.
 GENDERED_ENDINGS = "ová ska ski ева ова ина ская ев ов ин ский ου ος ης".split()
 

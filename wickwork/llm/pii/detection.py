@@ -6,7 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wickwork.llm.documents import bind
-from wickwork.llm.pii.alphabets import ALL_GIVEN_NAMES, GENDERED_ENDINGS, STREET_LINKS, STREET_TYPES, TITLES
+from wickwork.llm.pii.alphabets import (
+    ALL_GIVEN_NAMES,
+    GENDERED_ENDINGS,
+    INTRODUCTIONS,
+    STREET_LINKS,
+    STREET_TYPES,
+    TITLES,
+)
 
 _OPENS = r"(?<![\p{L}\p{N}])"
 _CLOSES = r"(?![\p{L}\p{N}])"
@@ -46,10 +53,14 @@ _SECRET = (
 _STRUCTURED = "|".join([*_FORMATS.values(), rf"(?=[\d+(])(?<!\d\.)(?:{'|'.join(_NUMBERS.values())})(?!\.\d)", _SECRET])
 
 _FURTHER_NAME = rf"[ -](?:\p{{Lu}}[.'’] ?)?{_NAME_WORD}"
-_PERSON = (
-    rf"(?=\p{{Lu}}){_OPENS}(?:(?:{'|'.join(TITLES)})\.? (?:\p{{Lu}}[.'’] ?)?{_NAME_WORD}"
-    rf"|(?:{_GIVEN_NAME}){_FURTHER_NAME})(?:{_FURTHER_NAME}){{0,2}}"
+_NAME_BEGINNINGS = (
+    rf"(?:{'|'.join(TITLES)})\.? (?:\p{{Lu}}[.'’] ?)?{_NAME_WORD}",
+    rf"(?:{_GIVEN_NAME}){_FURTHER_NAME}",
+    rf"(?<=(?iu:{'|'.join(INTRODUCTIONS)}) ){_NAME_WORD}",
+    # Two words that the email address behind them spells out, as in a mail header.
+    rf"(?<given>{_NAME_WORD}) (?<family>{_NAME_WORD})(?=[,:]? [<(]?(?iu:\k<given>[._]\k<family>)\d{{0,4}}@)",
 )
+_PERSON = rf"(?=\p{{Lu}}\p{{Ll}}){_OPENS}(?:{'|'.join(_NAME_BEGINNINGS)})(?:{_FURTHER_NAME}){{0,2}}"
 _GENDERED_ENDING = rf"(?iu)(?<=...)(?:{'|'.join(GENDERED_ENDINGS)})$"
 
 # Kinds whose value is their last digits and letters, whatever separates these.
@@ -59,9 +70,10 @@ LAID_OUT = ("phone", "card", "ssn", "iban")
 def mention_pattern(text: Column) -> Column:
     """A regular expression for all mentions in ``text``.
 
-    A person is recognized by a title, or by a known given name before another name. Each word of that name is then a
-    mention wherever the text has it, also alone or in capitals. So are all other known given names in such a text,
-    since one that stayed could be taken for the person who gets it as a surrogate.
+    A person is recognized by a title, an introduction, a known given name before another name, or an email address
+    that follows the name and repeats it. Each word of that name is then a mention wherever the text has it, also alone
+    or in capitals. So are all other known given names in such a text, since one that stayed could be taken for the
+    person who gets it as a surrogate.
     """
     people = F.concat_ws(" ", F.regexp_extract_all(text, F.lit(_PERSON), 0))
     names = F.array_except(F.regexp_extract_all(people, F.lit(_NAME_WORD), 0), F.lit(TITLES))
