@@ -12,17 +12,20 @@ class DayIndex:
     """How many rows each symbol-day has, counted up to the ``reach`` that the job looks back over.
 
     A count stops growing at that reach, so the index is written for the first rows of a day and not for every batch.
+    Its versions go to two tables in turn. A stop in the moment of a swap can lose the table that is being replaced,
+    but the other then still has all that the repeated batch needs.
     """
 
     def __init__(self, spark: SparkSession, root: str, reach: int):
         self.reach = reach
-        self._table = ReportTable(spark, root, record(symbol=STRING, day=DATE, indexed=LONG))
+        columns = record(symbol=STRING, day=DATE, indexed=LONG, version=LONG)
+        self._tables = [ReportTable(spark, path, columns) for path in (root, f"{root}_alternate")]
 
     def days_to_load(self, batch: DataFrame) -> DataFrame:
         """Each touched symbol's days from the first touched one on, and enough ``settled`` ones to reach back over."""
         touched = batch.select(*SYMBOL_DAY, F.col("day").alias("touched"))
         days = (
-            self._table.read()
+            self._read()
             .unionByName(touched, allowMissingColumns=True)
             .groupBy(*SYMBOL_DAY)
             .agg(F.max("indexed").alias("indexed"), F.min("touched").alias("touched"))
@@ -40,5 +43,15 @@ class DayIndex:
         counts = days.agg(F.least(rows, F.lit(self.reach)).alias("indexed"), F.max("indexed").alias("before"))
         grown = materialize(counts.where("indexed > nvl(before, -1)").drop("before"), "grown-days")
         if not grown.isEmpty():
-            merged = self._table.read().unionByName(grown).groupBy(*SYMBOL_DAY)
-            self._table.replace(merged.agg(F.max("indexed").alias("indexed")))
+            self._write_next_version(grown)
+
+    def _read(self) -> DataFrame:
+        """Both versions. Counts only grow, so a symbol-day's greatest is its current one."""
+        return DataFrame.union(*(table.read() for table in self._tables))
+
+    def _write_next_version(self, grown: DataFrame) -> None:
+        known = self._read()
+        version = known.selectExpr("nvl(max(version), 0) + 1").first()[0]
+        days = known.drop("version").unionByName(grown).groupBy(*SYMBOL_DAY)
+        merged = days.agg(F.max("indexed").alias("indexed"), F.lit(version).cast(LONG).alias("version"))
+        self._tables[version % 2].replace(merged)
