@@ -101,7 +101,7 @@ def strong_secrets(text):
     assign = r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     patterns = [("assign", f"(?ai){assign}", 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, least in patterns
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least

@@ -24,6 +24,15 @@ def test_strong_spans_equal_brute_force(spark):
     assert {span[0] for spans in found for span in spans} == set(STRONG_KINDS)
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_counts_as_length(spark):
+    texts = ['😀 "API_key": "made-up-1234"', "password = made-up-123", "user=ann password=made-up-1234"]
+    assert found_in(spark, texts) == [
+        [("assign", 'API_key": "made-up-1234', False)],
+        [],
+        [("user", "ann", True), ("assign", "password=made-up-1234", True)],
+    ]
+
+
 def test_weak_candidates_need_a_complementary_part_in_their_scope(spark):
     def linked(**parts):
         return [(kind, value, True) for kind, value in parts.items()]
@@ -36,7 +45,9 @@ def test_weak_candidates_need_a_complementary_part_in_their_scope(spark):
         "pwd: 'pa55!', User: ann": linked(password="pa55!", user="ann"),
         "user=ann host=db.test see https://docs.test/page": [],
         "pg://ann:pa55!@db.test:5432/app": linked(user="ann", password="pa55!", endpoint="db.test:5432"),
-        "endpoint = https://api.test\ntoken = made-up-token": linked(endpoint="api.test", assign="made-up-token"),
+        "endpoint = https://api.test\ntoken = made-up-token": linked(
+            endpoint="api.test", assign="token = made-up-token"
+        ),
     }
     assert found_in(spark, list(cases)) == list(cases.values())
 

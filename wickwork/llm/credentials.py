@@ -29,7 +29,8 @@ REACH = 400
 class Detector(NamedTuple):
     """A part is the last group of a leftmost non-overlapping match, if that is long enough.
 
-    Texts are first sifted by ``hint``, which matches wherever a part could, and needs no backtracking.
+    With ``whole_match`` that group still has to be long enough, but the part is all of the match, such as a name with
+    its value. Texts are first sifted by ``hint``, which matches wherever a part could, and needs no backtracking.
     """
 
     kind: str
@@ -37,6 +38,7 @@ class Detector(NamedTuple):
     hint: str
     pattern: str
     min_length: int = 1
+    whole_match: bool = False
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -52,7 +54,7 @@ _BASE64 = "[A-Za-z0-9+/]"
 
 # Spans that start at the same place are listed in this order.
 DETECTORS = (
-    Detector("assign", False, _SECRET_NAMES + _IS, f"{_SECRET_NAMES}{_IS}([A-Za-z0-9+/_.=-]+)", 12),
+    Detector("assign", False, _SECRET_NAMES + _IS, f"{_SECRET_NAMES}{_IS}([A-Za-z0-9+/_.=-]+)", 12, whole_match=True),
     Detector("access", False, "AKIA", "(AKIA[A-Z0-9]+)", 18),
     Detector("hex", False, "[0-9a-f]{16}", "([0-9a-f]{16,})"),
     Detector(
@@ -142,13 +144,14 @@ def _find_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _parts_of(text: str, detectors: Iterable[Detector]) -> list[tuple[str, int, int, int]]:
-    """A weak candidate is left out where an earlier detector has found the very same span."""
+    """A weak candidate is left out where an earlier detector has found the very same value."""
     scope_ends = [match.start() for match in re.finditer(_SCOPE_END, text)]
     parts, taken = [], set()
     for detector in detectors:
         for match in re.finditer(detector.pattern, text, re.ASCII):
-            start, end = span = match.span(match.lastindex)
-            if end - start >= detector.min_length and not (detector.weak and span in taken):
+            value = match.span(match.lastindex)
+            if len(match[match.lastindex]) >= detector.min_length and not (detector.weak and value in taken):
+                start, end = match.span() if detector.whole_match else value
                 parts.append((detector.kind, start, end, bisect_right(scope_ends, start)))
-                taken.add(span)
+                taken.add(value)
     return parts
