@@ -10,6 +10,7 @@ from wickwork.features.indicators import Macd
 from wickwork.features.pipeline import FeaturePipeline
 from wickwork.jobs.features import FeatureJobs
 from wickwork.settings import BUCKET_BYTES, overridden
+from wickwork.sources.day_table import DayTable
 from wickwork.sources.tables import Tables
 
 
@@ -45,3 +46,18 @@ def test_features_are_computed_once_and_written_where_they_are_computed(spark, o
         jobs.catch_up()
     assert seen.value == jobs.read().count() > 0
     assert "Exchange" not in written[jobs.table.folder.path].partition("MapInArrow")[0]
+
+
+def seconds_of_a_day(spark, symbols):
+    symbol, time = f"string(id % {symbols}) AS symbol", f"id div {symbols} * 1000 AS open_time"
+    return spark.range(86_400 * symbols).selectExpr("DATE '1970-01-01' AS day", symbol, time, "rand(1) AS close")
+
+
+def test_replacing_a_symbol_day_shuffles_none_of_its_neighbours(spark, tmp_path, written):
+    rows = seconds_of_a_day(spark, 5)
+    table = DayTable(spark, str(tmp_path), rows.drop("day").schema)
+    table.replace(rows)
+    table.replace(rows.where("symbol = '0' AND open_time = 0"))
+    assert dict(table.read().groupBy("symbol").count().collect()) == {"0": 1, **dict.fromkeys("1234", 86_400)}
+    [staged] = [plan for path, plan in written.items() if "/_stage-" in path]
+    assert "Exchange" not in staged.partition("FileScan")[0] + written[table.folder.path]
