@@ -3,14 +3,19 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.compare import assert_same_rows, rows_of
 from tests.expected.data import DAY
 from tests.helpers import physical_plan
 from tests.odd_tables import START
 from wickwork.features.indicators import Macd
 from wickwork.features.pipeline import FeaturePipeline
 from wickwork.jobs.features import FeatureJobs
+from wickwork.operators.lookup import lookup_by_day
+from wickwork.operators.versions import current_candles
+from wickwork.schema import CANDLE_KEY
 from wickwork.settings import BUCKET_BYTES, overridden
 from wickwork.sources.day_table import DayTable
+from wickwork.sources.raw_store import RawStore
 from wickwork.sources.tables import Tables
 
 
@@ -61,3 +66,27 @@ def test_replacing_a_symbol_day_shuffles_none_of_its_neighbours(spark, tmp_path,
     assert dict(table.read().groupBy("symbol").count().collect()) == {"0": 1, **dict.fromkeys("1234", 86_400)}
     [staged] = [plan for path, plan in written.items() if "/_stage-" in path]
     assert "Exchange" not in staged.partition("FileScan")[0] + written[table.folder.path]
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_by_day_equals_a_join(strained, how):
+    rows = strained.range(300).selectExpr("nullif(string(id % 3), '2') AS symbol", f"id * {DAY // 50} AS open_time")
+    table = rows.where(f"open_time < {3 * DAY // 2}").selectExpr("*", "open_time + 1 AS found")
+    found, joined = lookup_by_day(rows.union(rows), table, CANDLE_KEY, how), rows.join(table, CANDLE_KEY, how)
+    assert sorted(map(str, found.collect())) == sorted(map(str, 2 * joined.collect()))
+
+
+def test_the_current_candles_are_found_and_stored_with_one_shuffle(spark, odd, tmp_path, written):
+    store, candles = RawStore(spark, str(tmp_path)), Tables(spark, odd.folder).candles
+    store.load_current(candles)
+    current = current_candles(candles)
+    assert_same_rows(rows_of(store.read().select(*current.columns)), rows_of(current), tolerance=0)
+    assert written[store.parquet.folder.path].count("Exchange") == 1
+
+
+def test_a_large_day_is_divided_into_shares_of_whole_symbols_within_buckets(strained, tmp_path):
+    rows = seconds_of_a_day(strained, 12)
+    table = DayTable(strained, str(tmp_path), rows.drop("day").schema)
+    shares = table.with_shares(rows).selectExpr("_share", "pmod(hash(symbol), 3)", "symbol").distinct().collect()
+    assert len(shares) == 12 and len({share for share, *_ in shares}) > table.buckets
+    assert all(share % table.buckets == bucket for share, bucket, _ in shares)

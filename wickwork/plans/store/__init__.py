@@ -10,6 +10,7 @@ from wickwork.functions.times import day_label
 from wickwork.jobs.compaction import compact_store
 from wickwork.jobs.transfer import export_candles, import_archive, read_series, write_resampled
 from wickwork.jobs.upsert import fetched_candles, upsert_candles
+from wickwork.operators.lookup import lookup_by_day
 from wickwork.operators.versions import current_candles
 from wickwork.plans import TODAY
 from wickwork.schema import CANDLE_FIELDS, CANDLE_KEY
@@ -62,10 +63,10 @@ def store_compaction(spark: SparkSession, folder: str) -> DataFrame:
 def candle_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all fetched history into a store of the current candles, and tell what became of each row."""
     tables, store = Tables(spark, folder), _new_store(spark)
-    store.load(current_candles(tables.candles))
+    store.load_current(tables.candles)
     decoded = decode_pages(tables.history_pages, scratch_folder(spark, "pages") / "decoded")
     outcomes = upsert_candles(store, fetched_candles(decoded))
-    merged = store.read().join(outcomes, CANDLE_KEY, "left").fillna("kept", ["outcome"])
+    merged = lookup_by_day(store.read(), outcomes, CANDLE_KEY, "left").fillna("kept", ["outcome"])
     return merged.select("symbol", *CANDLE_FIELDS, "outcome")
 
 
