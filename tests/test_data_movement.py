@@ -12,6 +12,7 @@ from wickwork.features.pipeline import FeaturePipeline
 from wickwork.jobs.features import FeatureJobs
 from wickwork.operators.lookup import lookup_by_day
 from wickwork.operators.versions import current_candles
+from wickwork.plans import ingestion
 from wickwork.schema import CANDLE_KEY
 from wickwork.settings import BUCKET_BYTES, overridden
 from wickwork.sources.day_table import DayTable
@@ -90,3 +91,9 @@ def test_a_large_day_is_divided_into_shares_of_whole_symbols_within_buckets(stra
     shares = table.with_shares(rows).selectExpr("_share", "pmod(hash(symbol), 3)", "symbol").distinct().collect()
     assert len(shares) == 12 and len({share for share, *_ in shares}) > table.buckets
     assert all(share % table.buckets == bucket for share, bucket, _ in shares)
+
+
+def test_fetched_rows_are_deduplicated_where_their_pages_are_parsed(spark, odd, written):
+    ingestion.backfill_day_report(spark, odd.folder)
+    [plan] = [plan for path, plan in written.items() if "/wickwork-fetched-" in path]
+    assert "Exchange" not in plan.partition("posexplode")[0]
