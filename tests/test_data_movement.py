@@ -12,7 +12,7 @@ from wickwork.features.pipeline import FeaturePipeline
 from wickwork.jobs.features import FeatureJobs
 from wickwork.operators.lookup import lookup_by_day
 from wickwork.operators.versions import current_candles
-from wickwork.plans import ingestion
+from wickwork.plans import ingestion, schedule
 from wickwork.schema import CANDLE_KEY
 from wickwork.settings import BUCKET_BYTES, overridden
 from wickwork.sources.day_table import DayTable
@@ -97,3 +97,9 @@ def test_fetched_rows_are_deduplicated_where_their_pages_are_parsed(spark, odd,
     ingestion.backfill_day_report(spark, odd.folder)
     [plan] = [plan for path, plan in written.items() if "/wickwork-fetched-" in path]
     assert "Exchange" not in plan.partition("posexplode")[0]
+
+
+def test_the_features_of_each_feed_are_not_shuffled(spark, odd, written):
+    schedule.interval_lookback_features(spark, odd.folder)
+    [plan] = [plan for plan in written.values() if "MapInArrow" in plan]
+    assert "Exchange" not in plan.partition("MapInArrow")[0]

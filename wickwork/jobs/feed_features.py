@@ -14,7 +14,7 @@ from wickwork.functions.times import DAY_MS
 from wickwork.operators.lookup import lookup
 from wickwork.operators.series import Series
 from wickwork.schema import CANDLE_TYPES, DOUBLE, LONG, STRING, SYMBOL_DAY, record
-from wickwork.sources.day_table import DayTable
+from wickwork.sources.day_table import SHARE, DayTable
 from wickwork.sources.feeds import check_feeds, feed_windows
 from wickwork.sources.raw_store import open_raw
 from wickwork.sources.report_table import report_problems
@@ -50,10 +50,12 @@ class FeedFeatureJob:
         wanted = (self.raw.versions() if symbol_days is None else symbol_days).select(*SYMBOL_DAY).distinct()
         with scratch_scope():
             targets = materialize(wanted.join(settings.drop(*WINDOW_LISTS), "symbol"), "targets")
-            series = Series.of(self._with_lookback(targets), keys=["symbol", "target"], version="write_seq")
+            shared, together = self.table.with_shares(self._with_lookback(targets), "target"), ["target", SHARE]
+            series = Series.of(shared, keys=["symbol", *together], version="write_seq", together=together)
             series = series.with_attributes(settings, by=["symbol"])
             rows = with_features(series, ListedWindows(), *_FIXED_FEATURES).to_frame().where("day = target")
-            self.table.replace(rows.withColumn("features", _features_by_name()), targets.select(*SYMBOL_DAY))
+            rows = rows.withColumn("features", _features_by_name())
+            self.table.replace(rows, targets.select(*SYMBOL_DAY), gathered=True)
 
     def read(self) -> DataFrame:
         """The table with one row per candle and feature."""
