@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_same_rows, rows_of
 from tests.expected.data import DAY
-from tests.helpers import physical_plan
+from tests.helpers import data_files, physical_plan
 from tests.odd_tables import START
 from wickwork.features.indicators import Macd
 from wickwork.features.pipeline import FeaturePipeline
@@ -103,3 +103,9 @@ def test_the_features_of_each_feed_are_not_shuffled(spark, odd, written):
     schedule.interval_lookback_features(spark, odd.folder)
     [plan] = [plan for plan in written.values() if "MapInArrow" in plan]
     assert "Exchange" not in plan.partition("MapInArrow")[0]
+
+
+def test_evenly_spaced_times_take_next_to_no_space(spark, tmp_path):
+    rows = seconds_of_a_day(spark, 1).drop("close")
+    DayTable(spark, str(tmp_path), rows.drop("day").schema).replace(rows)
+    assert 0 < sum(path.stat().st_size for path in data_files(tmp_path, "1970-01-01")) < 10_000
