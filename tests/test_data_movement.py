@@ -1,5 +1,9 @@
 """How often the jobs compute, shuffle and write their rows."""
 
+from datetime import date
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -15,6 +19,7 @@ from wickwork.operators.versions import current_candles
 from wickwork.plans import ingestion, schedule
 from wickwork.schema import CANDLE_KEY
 from wickwork.settings import BUCKET_BYTES, overridden
+from wickwork.sources.archive import read_archive
 from wickwork.sources.day_table import DayTable
 from wickwork.sources.raw_store import RawStore
 from wickwork.sources.tables import Tables
@@ -109,3 +114,14 @@ def test_evenly_spaced_times_take_next_to_no_space(spark, tmp_path):
     rows = seconds_of_a_day(spark, 1).drop("close")
     DayTable(spark, str(tmp_path), rows.drop("day").schema).replace(rows)
     assert 0 < sum(path.stat().st_size for path in data_files(tmp_path, "1970-01-01")) < 10_000
+
+
+def test_the_tasks_list_and_read_a_parquet_archive(spark, tmp_path):
+    for name in ("2025/AAA_20250102", "2025/notes", "_temporary/BBB_20250102"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        pq.write_table(pa.table({"Open_Time": range(5000), "other": range(5000)}), tmp_path / f"{name}.parquet")
+    (tmp_path / "2025/CCC_20250102.parquet").touch()
+    rows = read_archive(spark, str(tmp_path))
+    found = sorted(map(tuple, rows.select("symbol", "day", "write_seq", "open_time", "close").collect()))
+    assert found == [("AAA", date(2025, 1, 2), place, place, None) for place in range(5000)]
+    assert not [path for path in rows.inputFiles() if "AAA_" in path]

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickwork.folders import COMPACT_OPTIONS, materialize, scratch_scope
 from wickwork.functions.times import DAY_MS, HOUR_MS, utc_day
 from wickwork.operators.numbering import number_rows
 from wickwork.operators.resampling import resample
@@ -32,7 +33,10 @@ def import_archive(archive_root: str, store: RawStore, file_type: str = "parquet
     Returns one row per file, with what the store then holds for it.
     """
     spark = store.parquet.spark
-    store.load(read_archive(spark, archive_root, file_type), day=F.col("day"))
+    with scratch_scope():
+        # Loading may take several passes, and only the first should have to open every file.
+        rows = materialize(read_archive(spark, archive_root, file_type), "archive-rows", **COMPACT_OPTIONS)
+        store.load(rows, day=F.col("day"))
 
     name = F.substring_index("file_path", "/", -1)
     listed = list_files(spark, archive_root).where(is_day_file_name(name) & name.endswith(file_type))

@@ -2,21 +2,32 @@
 
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, groupby, pairwise
+from datetime import date
+from itertools import chain, groupby, islice, pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.csv import CSVWriter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from wickwork.folders import Folder, open_location, quick_listing
+from wickwork.folders import Folder, materialize, open_location, quick_listing
 from wickwork.operators.recurrence import group_starts
-from wickwork.schema import CANDLE_FIELDS, CANDLE_TYPES, FILE_TYPES, SYMBOL_DAY, record
-from wickwork.sources.catalog import FILE_SYMBOL, file_name_parts, is_day_file_name
+from wickwork.schema import CANDLE_FIELDS, CANDLE_TYPES, DATE, FILE_TYPES, LONG, STRING, SYMBOL_DAY, record
+from wickwork.sources.catalog import FILE_SYMBOL, file_name_parts, is_day_file_name, list_files
 from wickwork.validation import require_choice
 
 _FILE_COLUMNS = record(**CANDLE_TYPES)
+_ROW_COLUMNS = record(symbol=STRING, day=DATE, write_seq=LONG, **CANDLE_TYPES)
+
+# The folders that Spark's readers pass over.
+_HIDDEN = r"(?:\A|/)(?:\.|_[^/=]*/)"
+
+_TASK_BYTES = 32 * 2**20
+_PIECE_ROWS = 2048
+_PIECES_PER_BATCH = 64
 
 
 def write_archive(
@@ -60,18 +71,65 @@ def read_archive(spark: SparkSession, root: str, file_type: str = "parquet") ->
     ``write_seq`` grows along each file, so of two versions of a candle in a file the later one counts.
     """
     require_choice("file_type", file_type, FILE_TYPES)
-    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*.{file_type}"}
-    if file_type == "csv":
-        options |= {"header": True, "multiLine": True, "mode": "FAILFAST"}
+    if not Folder(spark, root).has(""):
+        raise FileNotFoundError(f"there is no archive at {root}")
+    rows = _read_parquet_files(spark, root) if file_type == "parquet" else _read_csv_files(spark, root)
+    return rows.select(*_ROW_COLUMNS.names)
+
+
+def _read_csv_files(spark: SparkSession, root: str) -> DataFrame:
+    options = {"header": True, "multiLine": True, "mode": "FAILFAST"}
     with quick_listing(spark):
-        rows = spark.read.load(str(root), file_type, _FILE_COLUMNS, **options)
-    place = F.col("_metadata.row_index") if file_type == "parquet" else F.monotonically_increasing_id()
-    name = F.col("_metadata.file_name")
+        rows = spark.read.csv(str(root), _FILE_COLUMNS, recursiveFileLookup=True, pathGlobFilter="*.csv", **options)
+    name, place = F.col("_metadata.file_name"), F.monotonically_increasing_id()
     # A filter on file metadata alone is applied to the listing, so a stray file is never opened.
     named = rows.where(is_day_file_name(name)).withColumns({"file": file_name_parts(name), "write_seq": place})
     return named.select("file.symbol", "file.day", "write_seq", *CANDLE_FIELDS)
 
 
+def _read_parquet_files(spark: SparkSession, root: str) -> DataFrame:
+    """Day files are many and tiny. Spark's reader would hold their listing in one place, and is slow to open each."""
+    location, columns = Folder(spark, root).path, to_arrow_schema(_ROW_COLUMNS)
+
+    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = open_location(location)
+        for listed in chain.from_iterable(batch.to_pylist() for batch in batches):
+            path = f"{base}/{listed['file_path']}"
+            try:
+                with filesystem.open_input_file(path) as file:
+                    yield from _day_file_rows(pq.ParquetFile(file), listed["symbol"], listed["day"], columns)
+            except pa.ArrowException as error:
+                raise ValueError(f"{path} can't be read as a day file") from error
+
+    def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unsent = pieces(batches)
+        while some := list(islice(unsent, _PIECES_PER_BATCH)):
+            yield from pa.Table.from_batches(some).combine_chunks().to_batches()
+
+    name = F.substring_index("file_path", "/", -1)
+    files = list_files(spark, root).where((F.col("size_bytes") > 0) & ~F.col("file_path").rlike(_HIDDEN))
+    files = files.where(is_day_file_name(name) & name.endswith(".parquet"))
+    files = materialize(files.select("file_path", "size_bytes", F.inline(F.array(file_name_parts(name)))), "day-files")
+    size = files.select(F.zeroifnull(F.sum("size_bytes"))).first()[0]
+    tasks = max(spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
+    return files.repartition(tasks, "file_path").mapInArrow(read_files, _ROW_COLUMNS)
+
+
+def _day_file_rows(file: pq.ParquetFile, symbol: str, day: date, columns: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """As in Spark, columns are found by name in either case, and one that the file lacks is null."""
+    done = 0
+    for batch in file.iter_batches(_PIECE_ROWS, use_threads=False):
+        size, found = len(batch), dict(zip(map(str.lower, batch.schema.names), batch.columns))
+        found |= {
+            "symbol": pa.repeat(pa.scalar(symbol, pa.string()), size),
+            "day": pa.repeat(pa.scalar(day, pa.date32()), size),
+            "write_seq": pa.array(np.arange(done, done + size)),
+        }
+        arrays = [found[field.name] if field.name in found else pa.nulls(size, field.type) for field in columns]
+        yield pa.RecordBatch.from_arrays(arrays, schema=columns)
+        done += size
+
+
 def _cut_by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         for start, end in pairwise([*group_starts(batch, SYMBOL_DAY), len(batch)]):
