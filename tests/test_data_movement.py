@@ -21,7 +21,7 @@ from wickwork.schema import CANDLE_KEY
 from wickwork.settings import BUCKET_BYTES, overridden
 from wickwork.sources.archive import read_archive
 from wickwork.sources.day_table import DayTable
-from wickwork.sources.raw_store import RawStore
+from wickwork.sources.raw_store import RawStore, as_stored
 from wickwork.sources.tables import Tables
 
 
@@ -125,3 +125,16 @@ def test_the_tasks_list_and_read_a_parquet_archive(spark, tmp_path):
     found = sorted(map(tuple, rows.select("symbol", "day", "write_seq", "open_time", "close").collect()))
     assert found == [("AAA", date(2025, 1, 2), place, place, None) for place in range(5000)]
     assert not [path for path in rows.inputFiles() if "AAA_" in path]
+
+
+def test_only_symbol_days_with_live_candles_are_joined_with_those(strained, odd, tmp_path):
+    store, candles = RawStore(strained, str(tmp_path)), Tables(strained, odd.folder).candles
+    keys = strained.range(80).selectExpr("string(id % 2) AS symbol", "id AS open_time")
+    rows = keys.crossJoin(candles.drop(*CANDLE_KEY).limit(1))
+    store.load(rows)
+    live = rows.where("symbol = '0' AND open_time < 60").drop("ignore")
+    store.live.append(as_stored(live.selectExpr("*", "-7L AS ignore", "1L AS msg_seq")))
+    merged = store.read()
+    assert any("_day#" in line and "LeftSemi" in line for line in physical_plan(merged).splitlines())
+    found = sorted((row.open_time, row.ignore == -7) for row in merged.collect())
+    assert found == [(time, time % 2 == 0 and time < 60) for time in range(80)]

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.folders import scratch_folder
 from wickwork.jobs.collection import collect_together
-from wickwork.operators.versions import current_candles
 from wickwork.sources.history import RecordedPages
 from wickwork.sources.raw_store import RawStore
 from wickwork.sources.tables import Tables
@@ -19,14 +18,14 @@ def live_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the closed live candles into a store of the current candles."""
     tables = Tables(spark, folder)
     job = LiveIngest(spark, scratch_folder(spark, "live") / "raw")
-    job.store.load(current_candles(tables.candles))
+    job.store.load_current(tables.candles)
     return job.drain(replay(tables.live_messages))
 
 
 def concurrent_collection_job(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill a store of the current candles while the live stream writes to it, and tell each candle's origin."""
     tables, store = Tables(spark, folder), RawStore(spark, scratch_folder(spark, "collection") / "raw")
-    store.load(current_candles(tables.candles))
+    store.load_current(tables.candles)
     pages = RecordedPages(tables.history_pages)
     return collect_together(tables.feeds, pages, replay(tables.live_messages), store.root, tables.stored_files)
 
