@@ -21,6 +21,7 @@ from wickwork.schema import CANDLE_KEY
 from wickwork.settings import BUCKET_BYTES, overridden
 from wickwork.sources.archive import read_archive
 from wickwork.sources.day_table import DayTable
+from wickwork.sources.history import within_days
 from wickwork.sources.raw_store import RawStore, as_stored
 from wickwork.sources.tables import Tables
 
@@ -138,3 +139,14 @@ def test_only_symbol_days_with_live_candles_are_joined_with_those(strained, odd,
     assert any("_day#" in line and "LeftSemi" in line for line in physical_plan(merged).splitlines())
     found = sorted((row.open_time, row.ignore == -7) for row in merged.collect())
     assert found == [(time, time % 2 == 0 and time < 60) for time in range(80)]
+
+
+def test_more_days_than_a_broadcast_has_rows_are_matched_without_shuffling_the_rows(strained):
+    bounds = f"id * {DAY} - 5 AS day_start", f"(id + 1) * {DAY} - 5 AS day_end"
+    days = strained.range(-15, 15).selectExpr("'AAA' AS symbol", "id AS day", *bounds)
+    rows = days.selectExpr("symbol", "day AS wanted", "explode(array(day_start, day_end - 1)) AS open_time")
+    with overridden(strained, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = within_days(rows, "open_time", days)
+        assert "BroadcastHashJoin" in physical_plan(joined)
+        found = sorted((row.wanted, row.day) for row in joined.collect())
+    assert found == sorted(2 * [(day, day) for day in range(-15, 15)])
