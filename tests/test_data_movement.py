@@ -135,7 +135,7 @@ def test_only_symbol_days_with_live_candles_are_joined_with_those(strained, odd,
     store.load(rows)
     live = rows.where("symbol = '0' AND open_time < 60").drop("ignore")
     store.live.append(as_stored(live.selectExpr("*", "-7L AS ignore", "1L AS msg_seq")))
-    merged = store.read()
+    merged = store.read(measured=True)
     assert any("_day#" in line and "LeftSemi" in line for line in physical_plan(merged).splitlines())
     found = sorted((row.open_time, row.ignore == -7) for row in merged.collect())
     assert found == [(time, time % 2 == 0 and time < 60) for time in range(80)]

@@ -24,6 +24,7 @@ def collect_together(
         backfill = backfill_feeds(feeds, raw_root, source, listing)
     finally:
         stream.awaitTermination()
-    rows = lookup(backfill.store.read(), backfill.saved_days.withColumn("saved", F.lit(True)), SYMBOL_DAY, "left")
+    saved = backfill.saved_days.withColumn("saved", F.lit(True))
+    rows = lookup(backfill.store.read(measured=True), saved, SYMBOL_DAY, "left")
     origin = F.when(is_live(), "live").when(F.col("saved"), "backfill").otherwise("stored")
     return rows.select(*SYMBOL_DAY, *CANDLE_FIELDS, origin.alias("origin"))
