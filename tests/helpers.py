@@ -1,3 +1,4 @@
+import uuid
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,3 +24,17 @@ def data_files(root, day):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_read(spark, job):
+    """How many rows the tasks read from files while ``job`` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for each in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(each).stageIds}
+    return sum(metrics.lastStageAttempt(stage).inputRecords() for stage in stages)

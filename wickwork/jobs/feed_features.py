Plan per-feed features from one count of the candles

Symptom: interval_lookback_features scanned the candles five times to compute its features once.
Evidence: Target days, lookback readers, write shares and the search for long series each took their own pass. 261,754 candles cost 1,542,768 rows read in 32 stages; a run on 2,612,615 had read 13,221,415 when it was stopped at 3,070 MB of executor memory.
Fix: Count each symbol-day once and derive all four from that tally. with_shares and Series.of take it in place of their own pass, so large days and long series are split as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2339 -> 1999 s, shuffle 3.43 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 3.56 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 713 -> 713 MB; at 6 GB of input CPU 12143 -> 9352 s, shuffle 31.79 -> 30.27 GB, spill 0.07 -> 0.00 GB, read 23.92 -> 21.99 GB, longest task 34 -> 25 s, peak JVM execution memory of a task 860 -> 730 MB; with hot keys, at 1 GB of input CPU 1907 -> 1776 s, shuffle 3.40 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 3.29 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 646 -> 646 MB.

@@ -11,6 +11,7 @@ from wickwork.features import Dmi, Macd, with_features
 from wickwork.features.per_feed import WINDOW_LISTS, ListedWindows, listed_name
 from wickwork.folders import materialize, scratch_scope
 from wickwork.functions.times import DAY_MS
+from wickwork.operators.blocks import tally_by
 from wickwork.operators.lookup import lookup
 from wickwork.operators.series import Series
 from wickwork.schema import CANDLE_TYPES, DOUBLE, LONG, STRING, SYMBOL_DAY, record
@@ -47,11 +48,16 @@ class FeedFeatureJob:
         report_problems(log, "Feeds without features", rejected, self.table.folder / "_rejected_feeds")
 
         settings = feed_windows(self.feeds).where("interval_ok").select("symbol", *WINDOW_LISTS, _lookback_days())
-        wanted = (self.raw.versions() if symbol_days is None else symbol_days).select(*SYMBOL_DAY).distinct()
         with scratch_scope():
+            if symbol_days is None:
+                stored = materialize(tally_by(self.raw.versions(), SYMBOL_DAY), "stored-days")
+                wanted = stored.select(*SYMBOL_DAY)
+            else:
+                stored, wanted = None, symbol_days.select(*SYMBOL_DAY).distinct()
             targets = materialize(wanted.join(settings.drop(*WINDOW_LISTS), "symbol"), "targets")
-            shared, together = self.table.with_shares(self._with_lookback(targets), "target"), ["target", SHARE]
-            series = Series.of(shared, keys=["symbol", *together], version="write_seq", together=together)
+            loaded, tally = self._with_lookback(targets, stored)
+            shared, together = self.table.with_shares(loaded, "target", tally), ["target", SHARE]
+            series = Series.of(shared, keys=["symbol", *together], version="write_seq", together=together, tally=tally)
             series = series.with_attributes(settings, by=["symbol"])
             rows = with_features(series, ListedWindows(), *_FIXED_FEATURES).to_frame().where("day = target")
             rows = rows.withColumn("features", _features_by_name())
@@ -62,16 +68,24 @@ class FeedFeatureJob:
         cells = F.explode("features").alias("feature", "feature_value")
         return self.table.read().select(*SYMBOL_DAY, "open_time", "lookback_days", cells)
 
-    def _with_lookback(self, targets: DataFrame) -> DataFrame:
-        """Every stored row once for each ``target`` day that loads it. A lookback may be longer than any history."""
+    def _with_lookback(self, targets: DataFrame, stored: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """Every stored row once for each ``target`` day that loads it, and a tally of those by symbol and target.
+
+        ``stored`` is the tally of all symbol-days, if it has been taken. A lookback may be longer than any history.
+        """
         reaches = targets.groupBy("day").agg(F.max("lookback_days")).collect()
         ranges = [(day - timedelta(min(back, (day - date.min).days)), day) for day, back in reaches]
         rows = self.raw.versions_within(ranges)
         by_symbol = targets.groupBy("symbol", "lookback_days").agg(F.collect_list("day").alias("targets"))
         readers = F.filter("targets", lambda target: F.date_diff(target, "day").between(0, F.col("lookback_days")))
-        days = rows.select(*SYMBOL_DAY).distinct().join(by_symbol, "symbol")
-        loaded = lookup(rows, materialize(days.select(*SYMBOL_DAY, readers.alias("targets")), "readers"), SYMBOL_DAY)
-        return loaded.withColumn("target", F.explode("targets")).drop("targets")
+        days = (tally_by(rows, SYMBOL_DAY) if stored is None else stored).join(by_symbol, "symbol")
+        days = materialize(days.withColumn("targets", readers).drop("lookback_days"), "readers")
+        loaded = lookup(rows, days.select(*SYMBOL_DAY, "targets"), SYMBOL_DAY)
+        return _for_each_target(loaded), _for_each_target(days)
+
+
+def _for_each_target(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("target", F.explode("targets")).drop("targets")
 
 
 def _lookback_days() -> Column:

@@ -66,18 +66,34 @@ class Blocks:
         return F.expr(f"greatest({rank}, 0) div {self.size}")
 
 
+def tally_by(rows: DataFrame, key: Sequence[str], order: str = "open_time") -> DataFrame:
+    """The number of ``_rows`` of each key, and their ``_first`` and ``_last`` position."""
+    ends = F.min(order).alias("_first"), F.max(order).alias("_last")
+    return rows.groupBy(*key).agg(F.count("*").alias("_rows"), *ends)
+
+
 def split_off_long(
-    rows: DataFrame, keys: tuple[str, ...], order: str, version: str | None, takes_part: Column
+    rows: DataFrame,
+    keys: tuple[str, ...],
+    order: str,
+    version: str | None,
+    takes_part: Column,
+    tally: DataFrame | None = None,
 ) -> tuple[DataFrame, Blocks | None]:
     """The rows of the short series, and those of the long ones, if there are any, in blocks."""
-    hot = hot_keys(rows, keys, (F.max(order).cast("double") - F.min(order)).alias("_span"))
+    if tally is None:
+        counted_by = keys
+        hot = hot_keys(rows, keys, _span(order, order))
+    else:
+        counted_by = [name for name in keys if name in tally.columns]
+        hot = hot_keys(tally, counted_by, _span("_first", "_last"), weight="_rows")
     if hot is None:
         return rows, None
 
     # A slice is a small part of a block on average, and never so wide that a dense stretch could swell it.
     width = F.least(F.col("_span") / F.col("_rows") * (hot.shard_rows / _SLICES_PER_BLOCK), F.lit(HOUR_MS))
-    widths = hot.table.select(*keys, F.greatest(width, F.lit(1)).alias("_width"))
-    sliced = lookup(rows, widths, keys).withColumn("_slice", F.floor(F.col(order) / F.col("_width")))
+    widths = hot.table.select(*counted_by, F.greatest(width, F.lit(1)).alias("_width"))
+    sliced = lookup(rows, widths, counted_by).withColumn("_slice", F.floor(F.col(order) / F.col("_width")))
     slices = _rank_slices(sliced, keys, order, version, takes_part)
     slices = materialize(slices.withColumn(BLOCK, F.floor(F.col("_slice_start") / hot.shard_rows)), "slices")
 
@@ -86,7 +102,11 @@ def split_off_long(
     if not surpluses.where(F.col("_surplus") > hot.shard_rows).isEmpty():
         sliced = (keep_last(sliced, [*keys, order], version) if version else sliced).where(takes_part)
     placed = lookup(sliced, slices, [*keys, "_slice"]).select(*rows.columns, *PLACE)
-    return lookup(rows, widths, keys, "left_anti").select(*rows.columns), Blocks(placed, keys, hot.shard_rows)
+    return lookup(rows, widths, counted_by, "left_anti").select(*rows.columns), Blocks(placed, keys, hot.shard_rows)
+
+
+def _span(first: str, last: str) -> Column:
+    return (F.max(last).cast("double") - F.min(first)).alias("_span")
 
 
 def _rank_slices(

@@ -24,14 +24,15 @@ class HotKeys(NamedTuple):
     shard_rows: int
 
 
-def hot_keys(rows: DataFrame, key: Sequence[str], *details: Column) -> HotKeys | None:
+def hot_keys(rows: DataFrame, key: Sequence[str], *details: Column, weight: str | None = None) -> HotKeys | None:
     """Find the keys that would hold up a stage, with the aggregates ``details``; None if there are none.
 
     Splitting costs extra passes, so within the limits of ``HOT_KEY_ROWS`` a key is hot only if it has more than one
-    core's share of all rows. That takes one pass over the key columns alone.
+    core's share of all rows. That takes one pass over the key columns alone. For rows that are counts themselves,
+    ``weight`` names the column that tells how many each stands for.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy(*key).agg(F.count("*").alias("_rows"), *details)
+    sizes = rows.groupBy(*key).agg((F.sum(weight) if weight else F.count("*")).alias("_rows"), *details)
     if input_bytes(rows) > _CHEAP_TO_RECOUNT_BYTES:
         sizes = materialize(sizes, "key-sizes")
     total, largest = sizes.selectExpr("nvl(sum(_rows), 0)", "nvl(max(_rows), 0)").first()

@@ -67,12 +67,16 @@ class Series:
         version: str | None = None,
         where: Column | None = None,
         together: Sequence[str] = (),
+        tally: DataFrame | None = None,
     ) -> Self:
         """Arrange ``rows`` as series. This runs one job, over the key columns, to find the long ones.
 
         With ``version``, only the greatest version of each position is kept and the column is dropped; without it,
         positions must be unique. ``where`` then chooses the rows that take part. Short series that agree in
         ``together``, some of the keys, are computed by the same task, so that it can also write them.
+
+        With a ``tally`` of the rows from ``tally_by``, the job reads that instead. It may lack keys that follow from
+        the others, and may count a series in several parts.
         """
         keys = tuple(keys)
         require_columns(rows.columns, [*keys, order, *filter(None, [version])], "a series")
@@ -85,7 +89,7 @@ class Series:
                 part = marked.where("NOT _superseded").drop("_superseded", version)
             return part.where(chosen)
 
-        short, long = split_off_long(rows, keys, order, version, chosen)
+        short, long = split_off_long(rows, keys, order, version, chosen, tally)
         short = short.repartition(*together) if together else short
         return cls(keys, order, short, long, tuple(together))._changed(settle)
 

@@ -164,13 +164,14 @@ class DayTable:
         """Whether a row's symbol and day belong to one of the partitions."""
         return self._among(partitions, self._symbol_bucket)
 
-    def with_shares(self, rows: DataFrame, day: str = "day") -> DataFrame:
+    def with_shares(self, rows: DataFrame, day: str = "day", tally: DataFrame | None = None) -> DataFrame:
         """Give a ``SHARE`` to the rows from which those of the table will be computed, for the ``day`` they go to.
 
         Work that is partitioned by that day and the share leaves its results ``gathered``: they can be written by
         the tasks that compute them. This takes one pass over the two key columns, which also sizes a new table.
+        With a ``tally`` that has the number of ``_rows`` by symbol and that day, the pass reads that instead.
         """
-        days = _day_sizes(rows, day)
+        days = _day_sizes(rows, day) if tally is None else _day_sizes(tally, day, weight="_rows")
         self._choose_buckets(rows, days)
         even = sum(each.rows for each in days) // (_SHARES_PER_CORE * self.spark.sparkContext.defaultParallelism)
         day_rows = self.buckets * min(max(even, _LEAST_SHARE_ROWS), _MOST_SHARE_ROWS)
@@ -370,8 +371,8 @@ def _day_folder(day: date) -> str:
     return f"year={day.year}/day={day}"
 
 
-def _day_sizes(rows: DataFrame, day: str = "day") -> list[Row]:
-    sizes = F.count("*").alias("rows"), F.count_distinct("symbol").alias("symbols")
+def _day_sizes(rows: DataFrame, day: str = "day", weight: str | None = None) -> list[Row]:
+    sizes = (F.sum(weight) if weight else F.count("*")).alias("rows"), F.count_distinct("symbol").alias("symbols")
     return rows.groupBy(F.col(day).alias("day")).agg(*sizes).collect()
 
 
