@@ -1,10 +1,13 @@
 """How often the jobs read their rows, and what becomes of odd ones. All candles are made up for the tests."""
 
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
-from tests.expected.data import DAY, HOUR, day_of
-from tests.helpers import frame, rows_read
+from tests.expected.data import DAY, HOUR, day_of, start_of
+from tests.helpers import frame, physical_plan, rows_read
 from tests.odd_tables import MINUTE, START, bar, stored
 from wickwork.folders import materialize
 from wickwork.functions.times import utc_day
@@ -14,6 +17,7 @@ from wickwork.operators.series import Series
 from wickwork.schema import CANDLES, DATE, STRING, SYMBOL_DAY, record
 from wickwork.sources.day_table import SHARE, DayTable
 from wickwork.sources.feeds import make_feeds
+from wickwork.sources.raw_store import RawStore, as_stored
 
 FIRST, SECOND = day_of(START), day_of(START + DAY)
 
@@ -64,3 +68,36 @@ def test_a_tally_gives_the_same_shares_as_a_count_of_the_rows(spark, tmp_path):
         for tally in (None, tally_by(rows, SYMBOL_DAY))
     )
     assert tallied == counted and len(set(counted.values())) > 1
+
+
+def fetched(spark, file_type, **series):
+    return as_stored(candle_file(spark, stored(series)).drop("write_seq")).withColumn("file_type", F.lit(file_type))
+
+
+def test_saving_fetched_days_reads_their_neighbours_only_to_stage_and_to_swap_them(spark, tmp_path):
+    store, rows = RawStore(spark, tmp_path), stored({"A": bars(2)})
+    store.load(candle_file(spark, rows))
+    new = fetched(spark, "parquet", B=bars(2, HOUR))
+    assert rows_read(spark, lambda: store.replace_fetched(new)) // len(rows) == 2
+    assert dict(store.read().groupBy("symbol").count().collect()) == {"A": len(rows), "B": 48}
+
+
+@pytest.mark.parametrize("day", [FIRST, date(1582, 10, 10)])
+def test_days_that_move_to_csv_leave_parquet_and_their_neighbours_stay(spark, tmp_path, day):
+    store, alone, shared = RawStore(spark, tmp_path), start_of(day), start_of(day) + DAY
+    rows = stored({"A": [bar(alone, 1.0), bar(shared, 2.0)]})
+    store.load(candle_file(spark, rows + 2 * [rows[1] | {"symbol": None}]))
+    store.replace_fetched(fetched(spark, "csv"))
+    store.replace_fetched(fetched(spark, "csv", A=[bar(alone, 3.0), bar(shared, 4.0)]))
+    assert rows_of(store.parquet.read().select("symbol", "close")) == 2 * [(None, 2.0)]
+    assert sorted(rows_of(store.csv.read().select("symbol", "close"))) == [("A", 3.0), ("A", 4.0)]
+
+
+def test_a_measured_read_resolves_live_candles_once_and_equals_a_plain_one(strained, tmp_path):
+    store, rows = RawStore(strained, tmp_path), stored({"A": bars(1, HOUR), "": bars(1, DAY)})
+    candles = candle_file(strained, 2 * [*rows, rows[0] | {"symbol": None}])
+    store.load(candles)
+    store.live.append(as_stored(candles.where(f"open_time < {START + 20 * HOUR}").selectExpr("*", "1L AS msg_seq")))
+    measured = store.read(measured=True)
+    assert "Window" not in physical_plan(measured)
+    assert sorted(map(str, measured.collect())) == sorted(map(str, store.read().collect()))

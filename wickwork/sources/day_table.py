Find fetched days and live winners once when collecting

Symptom: concurrent_collection_job read 22,049,531 rows to return 2,916,023.
Evidence: Each step worked out the same few keys from the full rows. Fetched candles were scanned 8 times, all 2.87M staged rows were read just to list their partitions, and the store was searched for live versions 3 times.
Fix: Tally the fetched symbol-days once for the store and the report, search the stage only for partitions that get no new rows, and resolve the live candles once in a measured read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1862 -> 1362 s, shuffle 2.55 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 6.24 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 14510 -> 4760 s, shuffle 25.02 -> 15.60 GB, spill 0.00 -> 0.00 GB, read 59.42 -> 38.39 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 1032 -> 495 MB; with hot keys, at 1 GB of input CPU 1350 -> 1204 s, shuffle 2.25 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 5.94 -> 5.78 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 305 -> 285 MB.

@@ -71,6 +71,9 @@ _STAGE = "_stage"
 _STAGE_READY = "ready"
 _STAGE_RECOVERED = "recovered"
 
+# By default a filter's dates reach the Parquet reader in Java's old calendar, which lacks some days.
+_EXACT_DATE_FILTERS = {"spark.sql.datetime.java8API.enabled": "true"}
+
 _CLEARED_AT_ONCE = 8
 _SMALL_FILES_PER_PARTITION = 3
 
@@ -194,17 +197,26 @@ class DayTable:
         else:
             self.replace(rows)
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None, gathered: bool = False) -> None:
+    def replace(
+        self, rows: DataFrame, keys: DataFrame | None = None, gathered: bool = False, tally: DataFrame | None = None
+    ) -> None:
         """Put ``rows`` in place of the stored rows that match ``keys``, and keep all others.
 
         ``keys`` holds distinct values of ``symbol``, ``day`` and any further columns, at least those of ``rows``.
         By default it is their symbol-days. For ``gathered``, see ``with_shares``.
+
+        A ``tally`` lists every symbol-day of ``keys`` with how many ``_rows`` it gets at least, which may be 0. It
+        saves the passes that find out which partitions are touched, and which are left empty.
         """
         self.recover()
-        touched = set()
+        touched, added = set(), {}
         if self.exists():
             keys = materialize(rows.select(*SYMBOL_DAY).distinct(), "keys") if keys is None else keys
-            touched = self.partitions_of(keys)
+            if tally is None:
+                touched = self.partitions_of(keys)
+            else:
+                added = self._rows_by_partition(tally)
+                touched = set(added)
             touched &= self.partitions({partition.day for partition in touched})
         if not touched:
             if not gathered:
@@ -216,10 +228,11 @@ class DayTable:
             kept = lookup_by_day(stored, keys, keys.columns, "left_anti", self.time)
         else:
             kept = lookup(stored, keys, keys.columns, "left_anti")
+        unfilled = {partition for partition in touched if not added.get(partition)}
         if _needs_merging(stored, len(touched)):
-            self.rewrite(kept.unionByName(rows.select(*self.schema.names)), touched)
+            self.rewrite(kept.unionByName(rows.select(*self.schema.names)), unfilled)
         else:
-            self._rewrite(self._placed(kept).union(self._placed(rows) if gathered else self._balanced(rows)), touched)
+            self._rewrite(self._placed(kept).union(self._placed(rows) if gathered else self._balanced(rows)), unfilled)
 
     def rewrite(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> None:
         """Replace each partition that ``rows`` touch, whole, and empty the rest of ``partitions``.
@@ -235,7 +248,7 @@ class DayTable:
             in_order = placed.sortWithinPartitions("day", "bucket", "symbol", self.time)
             with overridden(placed.sparkSession, _balancing_options(placed)):
                 in_order.write.options(**_FORMAT_OPTIONS["parquet"]).parquet(stage / "rows")
-            if partitions and (emptied := set(partitions) - self.partitions_of(self._read_stage(stage))):
+            if partitions and (emptied := self._absent_from(stage, partitions)):
                 places = pa.Table.from_pylist([partition._asdict() for partition in emptied])
                 self.spark.createDataFrame(places).write.parquet(stage / "emptied")
         except Exception:
@@ -308,6 +321,10 @@ class DayTable:
         numbers = ",".join(str(epoch_day(each.day) * self.buckets + each.bucket) for each in partitions)
         return F.expr(f"bigint(unix_date(day)) * {self.buckets} + {bucket} IN ({numbers})")
 
+    def _rows_by_partition(self, tally: DataFrame) -> dict[Partition, int]:
+        counted = tally.groupBy("day", F.expr(self._symbol_bucket)).agg(F.sum("_rows"))
+        return {Partition(day, bucket): rows for day, bucket, rows in counted.collect()}
+
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names, F.expr(self._symbol_bucket).alias("bucket"))
 
@@ -348,6 +365,12 @@ class DayTable:
     def _read_stage(self, stage: Folder) -> DataFrame:
         return self.spark.read.schema(self._placed_schema).parquet(stage / "rows")
 
+    def _absent_from(self, stage: Folder, partitions: Collection[Partition]) -> set[Partition]:
+        """Those of the partitions that have no staged rows. The stage is sorted by day, so other days are skipped."""
+        days = ",".join(sorted({f"DATE '{partition.day}'" for partition in partitions}))
+        with overridden(self.spark, _EXACT_DATE_FILTERS):
+            return set(partitions) - self.partitions_of(self._read_stage(stage).where(f"day IN ({days})"))
+
     def _publish(self, stage: OwnFolder) -> None:
         """Swap staged partitions in. A swap deletes before it moves, so the stage is kept until all are done."""
         stage.touch(_STAGE_READY)

@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickwork.folders import COMPACT_OPTIONS, materialize
 from wickwork.functions.times import DAY_MS, epoch_ms, may_lie_in, utc_day
 from wickwork.operators.lookup import lookup_by_day
 from wickwork.operators.versions import current_candles, keep_last
-from wickwork.schema import CANDLE_FIELDS, CANDLE_KEY, CANDLE_TYPES, LONG, STRING, SYMBOL_DAY, record
+from wickwork.schema import CANDLE_FIELDS, CANDLE_KEY, CANDLE_TYPES, FILE_TYPES, LONG, STRING, SYMBOL_DAY, record
 from wickwork.sources.day_table import SHARE, DayTable
 from wickwork.sources.inventory import count_candles, take_inventory
 from wickwork.validation import require_columns
@@ -54,6 +55,12 @@ def as_stored(candles: DataFrame, day: Column | None = None) -> DataFrame:
     return filed.select("day", *_VERSIONED_CANDLES.names)
 
 
+def tally_days(candles: DataFrame, *details: Column) -> DataFrame:
+    """Write down the candles' symbol-days, with their rows of each ``file_type`` and the aggregates ``details``."""
+    counts = (F.count_if(F.col("file_type") == name).alias(f"{name}_rows") for name in FILE_TYPES)
+    return materialize(candles.groupBy(*SYMBOL_DAY).agg(*counts, *details), "day-tally")
+
+
 class RawStore:
     """The tables under one ``root``. One batch job and one stream may write to it at a time."""
 
@@ -70,7 +77,8 @@ class RawStore:
     def read(self, days: Collection[date] | None = None, measured: bool = False) -> DataFrame:
         """The rows of some days, or of all. Imported copies and revisions all stay, ordered by ``write_seq``.
 
-        With ``measured``, the store's live candles are counted at once, so that only their symbol-days are shuffled.
+        With ``measured``, the store's live candles are resolved and counted at once, so that they are looked for only
+        once and only their symbol-days are shuffled.
         """
         if not self.live.exists():
             return self.versions(days)
@@ -79,8 +87,8 @@ class RawStore:
         winners = _latest_messages(rows.where(contested))
         rivals = rows.where(contested & F.col("msg_seq").isNull())
         if measured:
-            won = rows.where(contested & F.col("msg_seq").isNotNull()).select(*CANDLE_KEY).distinct()
-            others = lookup_by_day(rivals, won, CANDLE_KEY, "left_anti")
+            winners = materialize(winners, "live-candles", **COMPACT_OPTIONS)
+            others = lookup_by_day(rivals, winners.select(*CANDLE_KEY), CANDLE_KEY, "left_anti")
         else:
             others = rivals.join(winners, CANDLE_KEY, "left_anti")
         return _ordered(combined([rows.where(~contested), winners, others]))
@@ -140,18 +148,24 @@ class RawStore:
         self.parquet.replace(as_stored(current, F.col("day")), gathered=True)
         self._drop_csv_days(as_stored(candles))
 
-    def replace(self, candles: DataFrame, keys: DataFrame) -> None:
-        """Put ``candles`` in place of the rows that match ``keys``, each under its ``day`` and in its ``file_type``."""
+    def replace(self, candles: DataFrame, keys: DataFrame, tally: DataFrame | None = None) -> None:
+        """Put ``candles`` in place of the rows that match ``keys``, each under its ``day`` and in its ``file_type``.
+
+        A ``tally`` from ``tally_days`` saves passes over the rows. It must cover every symbol-day of ``keys``.
+        """
         for table in self.batch_tables:
-            table.replace(as_stored(candles.where(F.col("file_type") == table.file_type), F.col("day")), keys)
+            rows = as_stored(candles.where(F.col("file_type") == table.file_type), F.col("day"))
+            own_tally = None if tally is None else tally.withColumnRenamed(f"{table.file_type}_rows", "_rows")
+            table.replace(rows, keys, tally=own_tally)
 
-    def replace_fetched(self, candles: DataFrame) -> None:
+    def replace_fetched(self, candles: DataFrame, tally: DataFrame | None = None) -> None:
         """``replace`` the whole symbol-days of ``candles``, but for the live rows that compaction has put there."""
-        symbol_days = candles.select(*SYMBOL_DAY).distinct()
+        tally = tally_days(candles) if tally is None else tally
+        symbol_days = tally.select(*SYMBOL_DAY)
         if self.live.exists():
             folded = self.parquet.read_symbol_days(symbol_days).where("msg_seq IS NOT NULL")
             candles = combined([candles, folded.withColumn("file_type", F.lit(self.parquet.file_type))])
-        self.replace(candles, symbol_days)
+        self.replace(candles, symbol_days, tally)
 
     def _drop_csv_days(self, stored: DataFrame) -> None:
         if self.csv.exists():
