@@ -12,9 +12,12 @@ from tests.odd_tables import MINUTE, START, bar, stored
 from wickwork.folders import materialize
 from wickwork.functions.times import utc_day
 from wickwork.jobs.feed_features import FeedFeatureJob
+from wickwork.jobs.upsert import upsert_candles
+from wickwork.operators import lookup
 from wickwork.operators.blocks import tally_by
 from wickwork.operators.series import Series
 from wickwork.schema import CANDLES, DATE, STRING, SYMBOL_DAY, record
+from wickwork.settings import BROADCAST_ROWS, overridden
 from wickwork.sources.day_table import SHARE, DayTable
 from wickwork.sources.feeds import make_feeds
 from wickwork.sources.raw_store import RawStore, as_stored
@@ -101,3 +104,34 @@ def test_a_measured_read_resolves_live_candles_once_and_equals_a_plain_one(strai
     measured = store.read(measured=True)
     assert "Window" not in physical_plan(measured)
     assert sorted(map(str, measured.collect())) == sorted(map(str, store.read().collect()))
+
+
+def test_a_large_upsert_counts_the_stored_rows_once(spark, tmp_path):
+    store, rows = RawStore(spark, tmp_path), stored({"A": bars(2)})
+    store.load(candle_file(spark, rows))
+    new = candle_file(spark, stored({"A": bars(2, HOUR, close=7.0)})).drop("write_seq")
+    with overridden(spark, {BROADCAST_ROWS.key: "12"}):
+        # One pass each to count, to compare and to swap, and two to stage the touched symbol-days and the others.
+        assert rows_read(spark, lambda: upsert_candles(store, new)) // len(rows) == 5
+    assert dict(store.read().groupBy("close").count().collect()) == {7.0: 48, 10.0: len(rows) - 48}
+
+
+@pytest.mark.parametrize(("copies", "salted_joins"), [(2, 0), (200, 2)])
+def test_an_upsert_replaces_all_copies_and_salts_only_a_flood(strained, tmp_path, monkeypatch, copies, salted_joins):
+    found, hot_keys = [], lookup.hot_keys
+
+    def watched(*arguments):
+        found.append(hot_keys(*arguments))
+        return found[-1]
+
+    store, rows = RawStore(strained, tmp_path), stored({"A": bars(1, HOUR)})
+    nameless = rows[0] | {"symbol": None}
+    store.load(candle_file(strained, [*rows[:-1], *copies * rows[:1], nameless]))
+    corrected = [row | {"close": None} for row in rows[:20]]
+    new = candle_file(strained, [*corrected, *rows[20:], nameless]).drop("write_seq")
+    monkeypatch.setattr(lookup, "hot_keys", watched)
+    outcomes = dict(upsert_candles(store, new).groupBy("outcome").count().collect())
+    assert outcomes == {"updated": 20, "unchanged": 3, "inserted": 2}
+    merged = set(rows_of(store.read().groupBy("symbol", "close").count()))
+    assert merged == {("A", None, 20), ("A", 10.0, 4), (None, 10.0, 2)}
+    assert sum(hot is not None for hot in found) == salted_joins

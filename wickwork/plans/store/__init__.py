@@ -66,7 +66,8 @@ def candle_upsert(spark: SparkSession, folder: str) -> DataFrame:
     store.load_current(tables.candles)
     decoded = decode_pages(tables.history_pages, scratch_folder(spark, "pages") / "decoded")
     outcomes = upsert_candles(store, fetched_candles(decoded))
-    merged = lookup_by_day(store.read(), outcomes, CANDLE_KEY, "left").fillna("kept", ["outcome"])
+    # The merged store has one row per candle.
+    merged = lookup_by_day(store.read(), outcomes, CANDLE_KEY, "left", may_be_hot=False).fillna("kept", ["outcome"])
     return merged.select("symbol", *CANDLE_FIELDS, "outcome")
 
 
